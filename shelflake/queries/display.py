@@ -1,0 +1,22 @@
+"""Shaping records into the flat rows that queries return."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelflake.functions.text import comma_joined
+
+DESCRIPTION = ("id", "title", "subtitle", "url", "image", "price_sale", "price_original", "gender", "age_group")
+
+
+def flat(rows: DataFrame, *columns: str) -> DataFrame:
+    """Select ``columns``, with lists of text joined by commas."""
+    lists = {name for name, data_type in rows.dtypes if data_type == "array<string>"}
+    return rows.select(*(comma_joined(F.col(name)).alias(name) if name in lists else name for name in columns))
+
+
+def with_category_and_sizes(records: DataFrame) -> DataFrame:
+    """Open an ``extra`` that the library has written itself, and that therefore needs no validation."""
+    opened = F.from_json("extra", "category string, category_path string, sizes array<string>")
+    return records.withColumn("opened", opened).withColumns(
+        {"category": F.coalesce("opened.category", "opened.category_path"), "sizes": F.col("opened.sizes")}
+    )
