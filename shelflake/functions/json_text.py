@@ -5,23 +5,20 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# An object of plain values and lists of them. Nearly all JSON in a catalog looks like this, and matching it
+# is several times cheaper than parsing. Whatever does not match goes to the parser.
+_TEXT = r'"[^"\\\x00-\x1f]*"'
+_PLAIN = rf"(?:{_TEXT}|0|[1-9][0-9]{{0,17}}|true|false|null)"
+_MEMBER = rf"{_TEXT}: ?(?:{_PLAIN}|\[(?:{_PLAIN}(?:, ?{_PLAIN})*+)?\])"
+_PLAIN_OBJECT = rf"\A\{{{_MEMBER}(?:, ?{_MEMBER})*+\}}\z"
+
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-0-9][-+.0-9eE]*+)'
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value of any type. False for null.
-
-    Spark's parser stops after the first value. The text is therefore parsed as the first item of a list that
-    ends with the text's own hash, and is valid only if that hash turns up as the second and last item.
-    """
-    seal = F.xxhash64(text).cast("string")
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
-    return F.slice(items, 2, 2).eqNullSafe(F.array(seal))
-
-
-def is_json_object(text: Column) -> Column:
-    return text.isNotNull() & text.rlike(r"\A\s*\{") & is_json(text)
+    """Whether the text is exactly one JSON value of any type. False for null."""
+    return F.when(text.rlike(_PLAIN_OBJECT), True).otherwise(_parses_to_its_end(text))
 
 
 def parse_object(text: Column, schema: str, numbers_as_written: bool = False) -> Column:
@@ -29,15 +26,30 @@ def parse_object(text: Column, schema: str, numbers_as_written: bool = False) ->
 
     ``numbers_as_written`` keeps ``8.50`` from being respelled ``8.5`` when it is read as text.
     """
-    source = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"') if numbers_as_written else text
-    return F.when(is_json_object(text), F.from_json(source, schema, _STRICT))
+    spelled = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"') if numbers_as_written else text
+    return F.from_json(_if_object(text, spelled), schema, _STRICT)
 
 
 def object_keys(text: Column) -> Column:
     """The keys of a JSON object; none for any other text."""
-    return F.when(is_json_object(text), F.json_object_keys(text)).otherwise(F.array())
+    return F.coalesce(F.json_object_keys(_if_object(text, text)), F.array())
 
 
 def text_value(value: Column) -> Column:
     """The content of a variant that holds text; null for a variant of any other type."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _if_object(text: Column, unless_plain: Column) -> Column:
+    is_object = text.rlike(r"\A\s*\{") & _parses_to_its_end(text)
+    return F.when(text.rlike(_PLAIN_OBJECT), text).when(is_object, unless_plain)
+
+
+def _parses_to_its_end(text: Column) -> Column:
+    """Spark's parser stops after the first value, so the text is parsed as the first item of a list.
+
+    The list ends with the text's own hash, and the text is valid only if that is the second and last item.
+    """
+    seal = F.xxhash64(text).cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
+    return F.slice(items, 2, 2).eqNullSafe(F.array(seal))

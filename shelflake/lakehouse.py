@@ -73,7 +73,7 @@ class Lakehouse:
     def screened(self) -> KeyedTable:
         """Raw listings, in the folders ``accepted`` and ``quarantine``."""
         schema = f"{TABLE_SCHEMAS['raw_listings']}, reasons array<string>, area string"
-        return self.table("screened", schema, DROP_KEY, partition_by=("area",))
+        return self.table("screened", schema, DROP_KEY, partition_by=("area",), gather=False)
 
     @property
     def fact(self) -> FactTable:
@@ -107,7 +107,8 @@ class Lakehouse:
     @property
     def range_sketches(self) -> KeyedTable:
         """A small summary of each drop's ids, which outlives the raw zone."""
-        return self.table("range_sketches", "brand string, snapshot_date date, listings bigint, products binary", DROP_KEY)
+        schema = "brand string, snapshot_date date, listings bigint, products binary"
+        return self.table("range_sketches", schema, DROP_KEY)
 
     @property
     def segment_centres(self) -> KeyedTable:

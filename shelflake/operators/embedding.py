@@ -71,7 +71,9 @@ def latest_staged(staged: DataFrame) -> DataFrame:
         F.max_by(F.struct("embedding", "staged_at"), "stage_id").alias("latest")
     )
     return latest.select(
-        "id", round_vector(F.col("latest.embedding")).alias("embedding"), F.col("latest.staged_at").alias("last_updated")
+        "id",
+        round_vector(F.col("latest.embedding")).alias("embedding"),
+        F.col("latest.staged_at").alias("last_updated"),
     )
 
 

@@ -119,6 +119,7 @@ def _read_entries(feeds: DataFrame, raw_entries: Column) -> DataFrame:
     """One row per entry. Missing prices stay null, so that they cannot win a minimum."""
     entry = F.col("entry")
     features = entry["featuredAttributes"]
+    flags = {name: F.array_position(features, flag) > 0 for name, flag in _FLAGS.items()}
     return feeds.select("*", F.posexplode(raw_entries).alias("entry_pos", "entry")).withColumns(
         {
             "entry_pos": F.col("entry_pos") + 1,
@@ -130,6 +131,6 @@ def _read_entries(feeds: DataFrame, raw_entries: Column) -> DataFrame:
             "price_sale": entry["prices"]["currentPrice"],
             "price_original": entry["prices"]["initialPrice"],
             "colour": null_if_empty(entry["displayColors"]["colorDescription"]),
-            **{name: F.when(F.size(features) > 0, F.array_position(features, flag) > 0) for name, flag in _FLAGS.items()},
+            **{name: F.when(F.size(features) > 0, has_flag) for name, has_flag in flags.items()},
         }
     ).drop("entry")

@@ -110,7 +110,8 @@ def duplicate_conflicts(listings: DataFrame) -> DataFrame:
 
 def column_profile(listings: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Profile each text field per drop. Values are counted first, so each distinct one is inspected once."""
-    values = listings.unpivot(list(DROP_KEY), list(fields), "field", "value").groupBy(*DROP_KEY, "field", "value").count()
+    cells = listings.unpivot(list(DROP_KEY), list(fields), "field", "value")
+    values = cells.groupBy(*DROP_KEY, "field", "value").count()
     value, rows = F.col("value"), F.col("count")
     return values.groupBy(*DROP_KEY, "field").agg(
         F.sum(rows).alias("row_count"),

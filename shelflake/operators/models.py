@@ -19,6 +19,10 @@ AGE_GROUPS = ["adult", "youth", "kids", "toddlers"]
 
 MAX_VOCABULARY = 1 << 16
 
+# A model whose highest class is 1 counts as binary and keeps hold of the session, which Spark cannot always
+# serialize into tasks. Numbering the age groups from 2 rules that out, however few of them occur.
+_FIRST_CLASS = 2
+
 
 def age_group_examples(fact: DataFrame) -> DataFrame:
     """Each product's latest state as ``terms``, with its ``label`` and ``role``."""
@@ -31,8 +35,8 @@ def age_group_examples(fact: DataFrame) -> DataFrame:
 
 def fit_age_groups(examples: DataFrame) -> PipelineModel | None:
     """Fit a multinomial logistic regression to the train products; None if there are none."""
-    target = F.array_position(F.lit(AGE_GROUPS), F.col("label")) - 1
-    learner = LogisticRegression(labelCol="target", family="multinomial", regParam=1e-4, standardization=False, maxIter=30)
+    target = F.array_position(F.lit(AGE_GROUPS), F.col("label")) - 1 + _FIRST_CLASS
+    learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=30)
     return _fit(examples, target, learner)
 
 
@@ -40,7 +44,7 @@ def predict_age_groups(examples: DataFrame, model: PipelineModel | None) -> Data
     """Add ``predicted``, which without a model is the default age group."""
     if model is None:
         return examples.withColumn("predicted", F.lit(AGE_GROUPS[0]))
-    predicted = F.lit(AGE_GROUPS)[F.col("prediction").cast("int")]
+    predicted = F.lit(AGE_GROUPS)[F.col("prediction").cast("int") - _FIRST_CLASS]
     return model.transform(examples).select(*examples.columns, predicted.alias("predicted"))
 
 
@@ -52,7 +56,7 @@ def list_price_examples(fact: DataFrame) -> DataFrame:
 
 def fit_list_prices(examples: DataFrame) -> PipelineModel | None:
     """Fit a ridge regression to the logarithm of the price, since brands and features multiply it."""
-    learner = LinearRegression(labelCol="target", solver="l-bfgs", regParam=1e-3, standardization=False, maxIter=50)
+    learner = LinearRegression(solver="l-bfgs", regParam=1e-3, standardization=False, maxIter=30)
     return _fit(examples, F.log("label"), learner)
 
 
@@ -71,7 +75,8 @@ def _terms(**categories: Column) -> Column:
         found = F.regexp_extract_all(F.lower(or_empty(F.col(name))), F.lit(r"(?U)\w+"), 0)
         return F.transform(found, lambda word: F.concat(F.lit(f"{name}="), word))
 
-    values = [F.concat(F.lit(f"{name}="), or_empty(value)) for name, value in {"brand": F.col("brand"), **categories}.items()]
+    categories["brand"] = F.col("brand")
+    values = [F.concat(F.lit(f"{name}="), or_empty(value)) for name, value in categories.items()]
     return F.concat(words("title"), words("subtitle"), F.array(*values))
 
 
@@ -83,7 +88,7 @@ def _examples(fact: DataFrame, terms: Column, label: Column, role_without_label:
 
 
 def _fit(examples: DataFrame, target: Column, learner: LogisticRegression | LinearRegression) -> PipelineModel | None:
-    train = examples.where(F.col("role") == "train").select("terms", target.cast("double").alias("target"))
+    train = examples.where(F.col("role") == "train").select("terms", target.cast("double").alias("label"))
     if train.isEmpty():
         return None
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_VOCABULARY, binary=True)

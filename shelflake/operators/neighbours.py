@@ -125,10 +125,12 @@ class NeighbourSearch:
         cuts = F.broadcast(materialize(cuts.where(F.least("probe_blocks", "member_blocks") > 0)))
 
         def blocks(rows: DataFrame, own: str, other: str):
+            # Both sides often stem from one table. Aliases keep Spark from confusing their columns.
+            columns = [F.col(name).alias(name) for name in rows.columns]
             rows = rows.join(cuts, "cell").withColumn(f"{own}_block", F.pmod(F.xxhash64(own), f"{own}_blocks"))
             rows = rows.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
             block = F.concat_ws("/", "cell", "probe_block", "member_block")
-            return rows.withColumn("block", block).drop(*cuts.columns).groupBy("block")
+            return rows.select(block.alias("block"), *columns).groupBy("block")
 
         def match(probe_block: pa.Table, member_block: pa.Table) -> pa.Table:
             return self._best_matches(probe_block, member_block)

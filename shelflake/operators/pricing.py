@@ -133,5 +133,9 @@ def brand_price_index(fact: DataFrame) -> DataFrame:
     links = snapshot_calendar(fact).join(links, step, "left").fillna(0, ["matched", "log_ratio"])
     log_index = F.sum("log_ratio").over(Window.partitionBy("brand").orderBy("dwid"))
     return links.select(
-        "brand", "dwid", "matched", F.exp("log_ratio").alias("price_ratio"), (100 * F.exp(log_index)).alias("price_index")
+        "brand",
+        "dwid",
+        "matched",
+        F.exp("log_ratio").alias("price_ratio"),
+        (100 * F.exp(log_index)).alias("price_index"),
     )

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.functions.vectors import is_usable, norm
+from shelflake.functions.vectors import is_usable, to_unit_length
 from shelflake.operators.history import latest_snapshots
 from shelflake.operators.neighbours import NeighbourSearch, differing_in, equal_pairs
 from shelflake.operators.pricing import has_real_price
@@ -19,16 +19,17 @@ BLOCK_ROWS = NeighbourSearch.block_rows
 
 def unit_vectors(rows: DataFrame) -> DataFrame:
     """Keep the rows with a usable ``embedding``, and replace it by the unit ``vector`` in its direction."""
-    usable = rows.where(is_usable(F.col("embedding"))).withColumn("norm", norm(F.col("embedding")))
-    vector = F.transform("embedding", lambda element: element / F.col("norm"))
-    return usable.withColumn("vector", vector).drop("embedding", "norm")
+    embedding = F.col("embedding")
+    return rows.where(is_usable(embedding)).withColumn("vector", to_unit_length(embedding)).drop("embedding")
 
 
 def semantic_search(
     searches: DataFrame, fact: DataFrame, embeddings: DataFrame, count: int = 10, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Answer each search exactly with the nearest current products that meet all of its filters."""
-    probes = unit_vectors(searches).select(F.struct("search_id").alias("probe"), "vector", "brand", "gender", "max_price")
+    probes = unit_vectors(searches).select(
+        F.struct("search_id").alias("probe"), "vector", "brand", "gender", "max_price"
+    )
     members = _current_products(fact, embeddings).select(
         F.struct(*PRODUCT_KEY).alias("member"), "vector", "brand", "gender", "price_sale"
     )
@@ -44,8 +45,8 @@ def similar_products(
     Among equal vectors the least ids win every tie, so only ``count + 1`` of them can be anyone's neighbour.
     Leaving the others out of the index changes no result and keeps a mass of copies from crowding one cell.
     """
-    vectors = unit_vectors(embeddings.select("id", "embedding"))
-    members = top_per_group(vectors, ["vector"], ["id"], count + 1).select(F.struct("id").alias("member"), "id", "vector")
+    vectors = materialize(unit_vectors(embeddings.select("id", "embedding")))
+    members = top_per_group(vectors, ["vector"], ["id"], count + 1).drop("place").withColumn("member", F.struct("id"))
     probes = vectors.withColumn("probe", F.struct("id"))
     hits = NeighbourSearch(count, differing_in("id"), block_rows).approximate(probes, members, recall)
     return hits.select("probe.id", "place", F.col("member.id").alias("neighbour_id"), "score")

@@ -4,6 +4,7 @@ A *selection* is a brand, a day and a ``selector``, which is ``all`` or the name
 one category of a selection, with the settings of its storefront and category.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelflake.functions.text import is_filled, trim
 from shelflake.profiles import FEED, GRID, by_profile, is_profile
-from shelflake.scaling import lookup, number_rows
+from shelflake.scaling import distinct_days, lookup, number_rows
 from shelflake.sources.tables import Tables
 
 ALL = "all"
@@ -36,14 +37,17 @@ class CrawlConfig:
         return cls(tables.read("storefronts"), tables.read("categories"), tables.read("size_facets"))
 
 
-def on_crawl_days(rows: DataFrame, days: DataFrame | date) -> DataFrame:
-    """Repeat configuration rows for one day, or for each ``crawl_date`` that occurs in a table."""
-    if isinstance(days, date):
-        return rows.withColumn("crawl_date", F.lit(days))
-    return rows.withColumn("crawl_date", F.explode(days.agg(F.collect_set("crawl_date")).scalar()))
+def crawl_days(responses: DataFrame) -> list[date]:
+    """The days on which anything was captured."""
+    return distinct_days(responses, "crawl_date")
 
 
-def all_targets(config: CrawlConfig, days: DataFrame | date) -> DataFrame:
+def on_crawl_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Repeat configuration rows for each of the days, as ``crawl_date``."""
+    return rows.withColumn("crawl_date", F.explode(F.lit(list(days)).cast("array<date>")))
+
+
+def all_targets(config: CrawlConfig, days: Sequence[date]) -> DataFrame:
     """Every category of every storefront on the given days."""
     targets = config.categories.select("brand", *_CATEGORY_COLUMNS).join(config.storefronts, "brand")
     return on_crawl_days(targets.withColumn("selector", F.lit(ALL)), days)

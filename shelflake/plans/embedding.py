@@ -55,21 +55,22 @@ def backfill(
 def refresh_stale(
     house: Lakehouse, fact: DataFrame, service: EmbeddingService = OFFLINE_SERVICE, run_time: datetime | None = None
 ) -> DataFrame:
-    """Embed renamed products again, which a backfill never does, and return what the merge did with each."""
-    stale = stale_embeddings(fact, house.embeddings.read())
-    texts = stale.select("id", F.col("current_text").alias("embed_text"), F.col("current_dwid").alias("source_dwid"))
-    return merge_vectors(house, new_vectors(texts, service, run_time))
+    """Embed renamed products again, which a backfill never does, and return their new rows.
 
-
-def merge_staged(house: Lakehouse, staged: DataFrame) -> DataFrame:
-    """Merge the last staged vector of each id, and return what the merge did with it."""
-    return merge_vectors(house, of_unknown_origin(latest_staged(staged)))
+    A row is written even if its vector comes out the same. With its old time it would be due on every run.
+    """
+    stored = house.embeddings.read()
+    stale = stale_embeddings(fact, stored).join(stored.select("id", "writes"), "id")
+    texts = stale.withColumnsRenamed({"current_text": "embed_text", "current_dwid": "source_dwid", "writes": "earlier"})
+    renewed = materialize(new_vectors(texts, service, run_time).withColumn("writes", F.col("earlier") + 1))
+    house.embeddings.upsert(renewed)
+    return renewed.select(stored.columns)
 
 
-def merge_vectors(house: Lakehouse, source: DataFrame) -> DataFrame:
-    """Insert new ids and update changed vectors. Return the source rows with their ``action``."""
-    actions = materialize(merge_actions(source, house.embeddings.read()))
-    house.embeddings.upsert(actions.where(F.col("action") != "unchanged"))
+def merge_staged(house: Lakehouse, staged: DataFrame) -> DataFrame:
+    """Merge the last staged vector of each id, and return those rows with the ``action`` taken."""
+    actions = materialize(merge_actions(latest_staged(staged), house.embeddings.read()))
+    house.embeddings.upsert(of_unknown_origin(actions.where(F.col("action") != "unchanged")))
     return actions
 
 

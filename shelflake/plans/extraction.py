@@ -22,6 +22,7 @@ from shelflake.operators.targets import (
     SELECTION_KEY,
     CrawlConfig,
     all_targets,
+    crawl_days,
     on_crawl_days,
     selected_targets,
     validate_requests,
@@ -63,11 +64,12 @@ def extract_catalog(
     """
     if day:
         responses = responses.where(F.col("crawl_date") == day)
+    days = [day] if day else crawl_days(responses)
     pages = final_pages(responses, config, profiles)
-    records = materialize(extract_records(all_targets(config, day or pages), config.size_facets, pages, profiles))
+    records = materialize(extract_records(all_targets(config, days), config.size_facets, pages, profiles))
     written = Written(0, house.raw.path) if records.isEmpty() else house.raw.write(as_listings(records))
 
-    attempted = on_crawl_days(config.storefronts.where(is_profile(*profiles)), day or responses)
+    attempted = on_crawl_days(config.storefronts.where(is_profile(*profiles)), days)
     drops = attempted.join(records.groupBy("brand", "crawl_date").count(), ["brand", "crawl_date"], "left").select(
         "brand", F.col("crawl_date").alias("snapshot_date"), F.coalesce("count", F.lit(0)).alias("rows_in")
     )
@@ -87,10 +89,11 @@ def serve_requests(house: Lakehouse, config: CrawlConfig, responses: DataFrame,
     records = materialize(extract_records(targets, config.size_facets, final_pages(wanted, config)))
     outcomes = materialize(request_outcomes(requests, records))
 
-    landed = house.requested.read().groupBy("object_key").agg(F.max("request_id").alias("landed_id"))
-    latest = latest_per_object(outcomes).join(landed, "object_key", "left")
-    latest = latest.where(F.col("request_id") >= F.coalesce("landed_id", "request_id"))
-    if not outcomes.where(F.col("outcome") == "ok").isEmpty():
+    if days := crawl_days(records):
+        landed = house.requested.read(F.col("snapshot_date").isin(days))
+        landed = landed.groupBy("object_key").agg(F.max("request_id").alias("landed_id"))
+        latest = latest_per_object(outcomes).join(landed, "object_key", "left")
+        latest = latest.where(F.col("request_id") >= F.coalesce("landed_id", "request_id"))
         house.requested.upsert(to_file_layout(as_listings(requested_records(latest, records)), _REQUEST_COLUMNS))
     return outcomes.select("request_id", "outcome", "records", "object_key")
 

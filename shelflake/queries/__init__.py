@@ -4,12 +4,29 @@ A query that runs a job lets it write to a fresh lakehouse in the shared working
 query's result, a ``.sql`` file of the same name beside it does so for DuckDB, and the tests compare the two.
 """
 
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
+from importlib import import_module
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
 _INCLUDE = re.compile(r"@(\w+)@")
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions that the packages in this folder define."""
+    packages = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if found.ispkg]
+    return {
+        name: member
+        for package in packages
+        for name, member in vars(package).items()
+        if inspect.isfunction(member) and member.__module__ == package.__name__ and not name.startswith("_")
+    }
+
+
 def expected_sql(name: str) -> str:
     """The SQL statement called ``name``, in which ``@other@`` stands for the statement called ``other``."""
     (path,) = Path(__file__).parent.glob(f"*/{name}.sql")

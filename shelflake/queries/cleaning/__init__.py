@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from shelflake.lakehouse import Lakehouse
 from shelflake.plans.cleaning import clean_drops
-from shelflake.plans.embedding import import_embeddings
 from shelflake.plans.extraction import land_listings
 from shelflake.plans.publish import publish_catalog
 from shelflake.profiles import FEED, GRID, TILE, is_profile
-from shelflake.queries.display import DESCRIPTION, flat, with_category_and_sizes
+from shelflake.queries.shared import DESCRIPTION, flat, house_with_embeddings, with_category_and_sizes
 from shelflake.schema import DROP_KEY, PRICE_FIELDS, RECORD_FIELDS
 from shelflake.sources.tables import Tables
 
@@ -44,8 +43,7 @@ def clean_all_brands(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean, gate, publish and embed; return the fact rows and whether their id was embedded in this run."""
-    tables, house = Tables(spark, sf_dir), Lakehouse.scratch(spark)
-    import_embeddings(house, tables.read("product_embeddings"))
+    tables, house = Tables(spark, sf_dir), house_with_embeddings(spark, sf_dir)
     publish_catalog(house, tables.read("storefronts"), tables.listings())
 
     state = F.when(F.col("writes") > 0, "new").otherwise("existing")

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators import extraction, feed, grid, targets, tile
-from shelflake.operators.targets import CrawlConfig, all_targets
+from shelflake.operators.targets import CrawlConfig, all_targets, crawl_days
 from shelflake.plans.daily_run import run_brands
 from shelflake.plans.extraction import extract_catalog, final_pages, serve_requests
 from shelflake.profiles import FEED, GRID, TILE
-from shelflake.queries.display import DESCRIPTION, flat, with_category_and_sizes
+from shelflake.queries.shared import DESCRIPTION, flat, with_category_and_sizes
 from shelflake.schema import PRICE_FIELDS
 from shelflake.sources.tables import Tables
 
@@ -29,7 +29,8 @@ def extract_tile_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extract_feed_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract and land one record per product of every feed brand, merged over its sizes."""
     records = _extract(spark, sf_dir, FEED)
-    return flat(records, "brand", "crawl_date", *DESCRIPTION, "category", "sizes", "colour", "best_seller", "out_of_stock")
+    extras = ("category", "sizes", "colour", "best_seller", "out_of_stock")
+    return flat(records, "brand", "crawl_date", *DESCRIPTION, *extras)
 
 
 def extract_grid_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def feed_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feed_endpoints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed behind each size page, and why a size yielded no products."""
     config, responses = _crawl(spark, sf_dir)
-    facets = feed.follow_facets(all_targets(config, responses), config.size_facets, final_pages(responses, config, [FEED]))
+    pages = final_pages(responses, config, [FEED])
+    facets = feed.follow_facets(all_targets(config, crawl_days(responses)), config.size_facets, pages)
     entries = F.coalesce(F.array_size("feed_entries"), F.lit(0)).cast("bigint")
     return facets.select("facet_id", "crawl_date", "feed_url", "outcome", entries.alias("entries"))
 
@@ -86,7 +88,7 @@ def feed_endpoints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def grid_page_walk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each grid category was read and why reading stopped, which exposes truncated catalogs."""
     config, responses = _crawl(spark, sf_dir)
-    walks = grid.walk_report(all_targets(config, responses), final_pages(responses, config, [GRID]))
+    walks = grid.walk_report(all_targets(config, crawl_days(responses)), final_pages(responses, config, [GRID]))
     return walks.select("brand", "crawl_date", "category", "total_pages", "pages_read", "cards", "stop_reason")
 
 
@@ -100,13 +102,14 @@ def fetch_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which listing addresses of a full crawl are missing, failed or needed retries."""
     tables = Tables(spark, sf_dir)
     config, responses = CrawlConfig.read(tables), tables.read("responses")
-    return extraction.fetch_outcomes(all_targets(config, responses), config.size_facets, responses)
+    return extraction.fetch_outcomes(all_targets(config, crawl_days(responses)), config.size_facets, responses)
 
 
 def crawl_frontier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listings, feeds, numbered pages and detail pages that a complete crawl still has to fetch."""
     config, responses = _crawl(spark, sf_dir)
-    return extraction.crawl_frontier(all_targets(config, responses), config.size_facets, final_pages(responses, config))
+    pages = final_pages(responses, config)
+    return extraction.crawl_frontier(all_targets(config, crawl_days(responses)), config.size_facets, pages)
 
 
 def _crawl(spark: SparkSession, sf_dir: str) -> tuple[CrawlConfig, DataFrame]:

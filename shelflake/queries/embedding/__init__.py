@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.embedders import EmbeddingService
-from shelflake.lakehouse import Lakehouse
 from shelflake.operators import embedding_audit as audit
 from shelflake.operators.embedding import embed_texts, next_batch
 from shelflake.operators.word_model import distinct_texts, train_word_vectors
 from shelflake.parameters import DatePart
-from shelflake.plans.embedding import backfill, import_embeddings, merge_staged, refresh_stale
+from shelflake.plans.embedding import backfill, merge_staged, refresh_stale
+from shelflake.queries.shared import house_with_embeddings
 from shelflake.sources.tables import Tables
 from shelflake.workspace import materialize
 
@@ -49,10 +49,10 @@ def embedding_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def embedding_refresh(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Embed renamed products again, and return their new texts and vectors with the action taken."""
+    """Embed renamed products again, and return their new texts and vectors."""
     house = house_with_embeddings(spark, sf_dir)
-    actions = refresh_stale(house, Tables(spark, sf_dir).read("fact_products"), run_time=run_time)
-    return actions.select("id", "action", "embed_text", "embedding")
+    renewed = refresh_stale(house, Tables(spark, sf_dir).read("fact_products"), run_time=run_time)
+    return renewed.select("id", "embed_text", "embedding", "last_updated")
 
 
 def embedding_next_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,13 +88,6 @@ def shared_id_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.shared_ids(*_fact_and_embeddings(spark, sf_dir))
 
 
-def house_with_embeddings(spark: SparkSession, sf_dir: str) -> Lakehouse:
-    """A fresh lakehouse whose embedding table starts as ``product_embeddings``."""
-    house = Lakehouse.scratch(spark)
-    import_embeddings(house, Tables(spark, sf_dir).read("product_embeddings"))
-    return house
-
-
 def _fact_and_embeddings(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = Tables(spark, sf_dir)
     return tables.read("fact_products"), tables.read("product_embeddings")

@@ -32,4 +32,5 @@ def age_group_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def price_estimate_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn list prices from brand and text, store the model and estimate for every product."""
     training = learn_list_prices(Lakehouse.scratch(spark), Tables(spark, sf_dir).read("fact_products"))
-    return training.products.withColumnRenamed("label", "list_price").select("brand", "id", "role", "list_price", "estimate")
+    products = training.products.withColumnRenamed("label", "list_price")
+    return products.select("brand", "id", "role", "list_price", "estimate")

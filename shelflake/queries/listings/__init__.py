@@ -7,7 +7,7 @@ from shelflake.lakehouse import Lakehouse
 from shelflake.operators import listing_audit
 from shelflake.plans.quality import quarantine_listings
 from shelflake.profiles import with_profile
-from shelflake.queries.display import flat
+from shelflake.queries.shared import flat
 from shelflake.schema import DROP_KEY
 from shelflake.sources.tables import Tables
 

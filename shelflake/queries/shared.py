@@ -1,13 +1,23 @@
-"""Shaping records into the flat rows that queries return."""
+"""What several queries have in common: their starting state and the shape of their rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.functions.text import comma_joined
+from shelflake.lakehouse import Lakehouse
+from shelflake.plans.embedding import import_embeddings
+from shelflake.sources.tables import Tables
 
 DESCRIPTION = ("id", "title", "subtitle", "url", "image", "price_sale", "price_original", "gender", "age_group")
 
 
+def house_with_embeddings(spark: SparkSession, sf_dir: str) -> Lakehouse:
+    """A fresh lakehouse whose embedding table starts as ``product_embeddings``."""
+    house = Lakehouse.scratch(spark)
+    import_embeddings(house, Tables(spark, sf_dir).read("product_embeddings"))
+    return house
+
+
 def flat(rows: DataFrame, *columns: str) -> DataFrame:
     """Select ``columns``, with lists of text joined by commas."""
     lists = {name for name, data_type in rows.dtypes if data_type == "array<string>"}

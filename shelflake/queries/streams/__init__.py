@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.targets import CrawlConfig
-from shelflake.queries.display import flat
-from shelflake.queries.embedding import house_with_embeddings
+from shelflake.queries.shared import flat, house_with_embeddings
 from shelflake.schema import PRICE_FIELDS
 from shelflake.sources.tables import Tables
 from shelflake.streaming import crawl, embedding, fact, listings
@@ -21,7 +20,8 @@ def stream_fact_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_tile_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the records of tile listings current as responses arrive."""
     tables = Tables(spark, sf_dir)
-    cards = crawl.extract_tiles(Lakehouse.scratch(spark), CrawlConfig.read(tables), tables.stream("responses"))
+    responses = tables.stream("responses", spread=True)
+    cards = crawl.extract_tiles(Lakehouse.scratch(spark), CrawlConfig.read(tables), responses)
     return flat(cards, "brand", "crawl_date", "category", "card_pos", "id", "title", "url", *PRICE_FIELDS, "sizes")
 
 
@@ -38,7 +38,7 @@ def stream_catalog_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_quality_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep running fault counts for each drop as listings land."""
-    return listings.count_faults(Lakehouse.scratch(spark), Tables(spark, sf_dir).stream("raw_listings"))
+    return listings.count_faults(Lakehouse.scratch(spark), Tables(spark, sf_dir).stream("raw_listings", spread=True))
 
 
 def stream_price_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

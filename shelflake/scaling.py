@@ -1,6 +1,7 @@
 """Joins and numbering that stay balanced when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +20,11 @@ def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Ta
     return head if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES else None
 
 
+def distinct_days(rows: DataFrame, column: str) -> list[date]:
+    """The dates in a column, in order. The calendar bounds how many there can be."""
+    return sorted(rows.select(column).distinct().toArrow()[column].to_pylist())
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join in a form that always lets adaptive execution split a hot key of ``rows``. Null keys match.
 

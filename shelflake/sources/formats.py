@@ -7,6 +7,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelflake.session import using_settings
+
+# Creating a file takes longer than filling a small one, so few bytes are no reason to use few tasks.
+_SPREAD_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 @dataclass(frozen=True)
 class Written:
@@ -25,18 +30,22 @@ class FileFormat:
     def reader(self, spark: SparkSession, schema: str) -> DataFrameReader:
         return spark.read.format(self.name).schema(schema).options(**self.read_options)
 
-    def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> Written:
+    def write(
+        self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False, gather: bool = True
+    ) -> Written:
         """Write to a new folder or, with ``replace``, over just those partitions that ``rows`` fall into.
 
-        Rebalancing gives a small partition one file and splits a large one among many tasks.
+        ``gather`` shuffles so that a small partition gets one file while a large one is split among many tasks.
+        It is not worth its cost where each task has rows for only a few partitions anyway.
         """
-        if partition_by:
+        if partition_by and gather:
             rows = rows.hint("rebalance", *partition_by)
         counter = Observation()
         writer = rows.observe(counter, F.count("*").alias("rows")).write.partitionBy(*partition_by)
         if replace:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.format(self.name).options(**self.write_options).save(path)
+        with using_settings(rows.sparkSession, _SPREAD_SMALL_PARTITIONS if partition_by else {}):
+            writer.format(self.name).options(**self.write_options).save(path)
         return Written(counter.get["rows"], path)
 
 

@@ -28,6 +28,7 @@ class KeyedTable:
     schema: str
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
+    gather: bool = True
     file_format: FileFormat = PARQUET
     compact_after: int = 32
 
@@ -70,7 +71,7 @@ class KeyedTable:
         number = max((int(commit.partition("_")[0]) + 1 for commit in self._commits()), default=0)
         commit = f"{number:010d}_{kind}_{uuid.uuid4().hex[:8]}_{batch or 'job'}"
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields()))
-        written = self.file_format.write(typed, self._folder(commit), self.partition_by)
+        written = self.file_format.write(typed, self._folder(commit), self.partition_by, gather=self.gather)
         if written.rows or kind == _WHOLE:
             Location(self.spark, f"{self.path}/_commits/{commit}").touch()
         return Written(written.rows, self.path)

@@ -13,31 +13,34 @@ _UNSPLITTABLE_BYTES = 128 << 20
 
 @dataclass(frozen=True)
 class Tables:
+    """``spread`` is for callers that do costly work on each row, such as parsing.
+
+    It deals a table of a few small files out to all cores. Larger tables are never shuffled for it.
+    """
+
     spark: SparkSession
     folder: str
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
-        """Read a table. ``spread`` is for callers that do costly work on each row, such as parsing.
-
-        It deals a table of a few small files out to all cores. Larger tables are never shuffled for it.
-        """
-        path = f"{self.folder}/{name}.parquet"
-        rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-        cores = self.spark.sparkContext.defaultParallelism
-        if spread and 2 * len(rows.inputFiles()) <= cores:
-            if Location(self.spark, path).size() <= _UNSPLITTABLE_BYTES:
-                return rows.repartition(cores)
-        return rows
+        rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self._spread(name, rows) if spread else rows
 
     def listings(self, spread: bool = False) -> DataFrame:
         """The ``raw_listings`` table, whose record order is its ``row_id``."""
         rows = self.read("raw_listings", spread)
         return rows.withColumn("record_order", rows["row_id"])
 
-    def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    def stream(self, name: str, spread: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
         """Read the files of a table as they arrive, oldest first."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         # A file stream insists on a folder unless its path is a pattern, which may also match a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self._spread(name, rows) if spread else rows
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        cores, files = self.spark.sparkContext.defaultParallelism, self.read(name).inputFiles()
+        if 2 * len(files) > cores or Location(self.spark, f"{self.folder}/{name}.parquet").size() > _UNSPLITTABLE_BYTES:
+            return rows
+        return rows.repartition(cores)

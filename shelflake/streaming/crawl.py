@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators import tile
-from shelflake.operators.targets import CrawlConfig, all_targets, listing_url
+from shelflake.operators.targets import CrawlConfig, all_targets, crawl_days, listing_url
 from shelflake.plans.extraction import final_pages
 from shelflake.profiles import TILE, is_profile
 from shelflake.schema import PAGE_KEY
-from shelflake.streaming.runner import keep_updated, on_touched_days, run_available
+from shelflake.streaming.runner import keep_updated, run_available
 from shelflake.workspace import materialize
 
 # The statuses with which a storefront turns the crawler away.
@@ -47,13 +47,14 @@ def extract_tiles(house: Lakehouse, config: CrawlConfig, responses: DataFrame) -
 
     def revise(rows: DataFrame, batch: str) -> None:
         arrived = final_pages(rows, config, [TILE])
-        on_days = on_touched_days(arrived, "crawl_date")
+        days = crawl_days(arrived)
+        on_days = F.col("crawl_date").isin(days)
         pages = house.table_like("tile_pages", arrived, PAGE_KEY, partition_by=("crawl_date",))
         stored = pages.read(on_days).select(*PAGE_KEY, F.col("response_id").alias("stored_id"))
         is_later = F.col("response_id") >= F.coalesce("stored_id", "response_id")
         pages.upsert(arrived.join(stored, list(PAGE_KEY), "left").where(is_later), batch)
 
-        targets = all_targets(config, arrived).where(is_profile(TILE))
+        targets = all_targets(config, days).where(is_profile(TILE))
         depends_on = targets.select(*_LISTING_KEY, listing_url().alias("url"))
         depends_on = depends_on.union(cards.read(on_days).select(*_LISTING_KEY, "url"))
         affected = depends_on.join(arrived, list(PAGE_KEY), "left_semi")

@@ -38,7 +38,7 @@ def apply_staged(house: Lakehouse, staged: DataFrame) -> DataFrame:
         applied = progress.read().agg(F.max("stage_id")).first()[0]
         fresh = rows if applied is None else rows.where(F.col("stage_id") > applied)
         table.upsert(of_unknown_origin(replay_staged(fresh, table.read())), batch)
-        progress.upsert(rows.agg(F.max("stage_id").alias("stage_id")), batch)
+        progress.replace(rows.agg(F.greatest(F.max("stage_id"), F.lit(applied)).alias("stage_id")))
 
     run_available(house, "staged_vectors", staged, merge)
     return table.read()

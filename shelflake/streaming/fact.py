@@ -25,7 +25,8 @@ def ingest_drops(house: Lakehouse, objects: DataFrame) -> DataFrame:
     and thus also outlive the raw zone. If a late file spoils a day, its earlier rows stay in the fact table
     and ``day_reports`` shows the failure.
     """
-    files = house.table("ingested_files", _FILES_SCHEMA, ("snapshot_date", "object_key"), partition_by=("snapshot_date",))
+    key = ("snapshot_date", "object_key")
+    files = house.table("ingested_files", _FILES_SCHEMA, key, partition_by=("snapshot_date",), gather=False)
 
     def rebuild(arrived: DataFrame, batch: str) -> None:
         files.upsert(arrived, batch)
@@ -53,5 +54,6 @@ def log_price_changes(house: Lakehouse, fact: DataFrame) -> DataFrame:
         )
         last_prices.upsert(latest, batch)
 
-    run_available(house, "price_changes", fact.where(has_real_price()).select(*PRODUCT_KEY, "dwid", "price_sale"), compare)
+    prices = fact.where(has_real_price()).select(*PRODUCT_KEY, "dwid", "price_sale")
+    run_available(house, "price_changes", prices, compare)
     return log.read()

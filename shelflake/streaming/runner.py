@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.lakehouse import Lakehouse
+from shelflake.scaling import distinct_days
 
 
 def run_available(
@@ -41,4 +42,4 @@ def keep_updated(house: Lakehouse, name: str, aggregate: DataFrame, key: tuple[s
 
 def on_touched_days(rows: DataFrame, column: str) -> Column:
     """A filter for the days that occur in a batch. As a list of literals, it prunes the stored folders."""
-    return F.col(column).isin(rows.agg(F.collect_set(column)).first()[0])
+    return F.col(column).isin(distinct_days(rows, column))

@@ -48,7 +48,8 @@ def _tile_card(node, shop):
     }
     for kind, (primary, alternate) in variants.items():
         offers = {"primary": _amount(primary) or None, "alternate": _amount(alternate)}
-        chosen = first((item for item in offers.items() if item[1] is not None), ("default", card.get("price_sale", 0.0)))
+        offers["default"] = card.get("price_sale", 0.0)
+        chosen = first(item for item in offers.items() if item[1] is not None)
         card[f"{kind}_source"], card[f"price_{kind}"] = chosen
 
     stock = strict_json(html.unescape(node["data-all-sizes"]))
@@ -176,7 +177,7 @@ class Crawl:
 
     def extract_on_request(self):
         requests = {request["request_id"]: request for request in self.tables["extract_requests"]}
-        return [{"records": None, "object_key": None, **request, **self._serve(request)} for request in requests.values()]
+        return [{"records": None, "object_key": None, **each, **self._serve(each)} for each in requests.values()]
 
     def daily_brand_run(self):
         for shop, day, categories in self._runs("tile", "feed", "grid"):
@@ -205,7 +206,8 @@ class Crawl:
 
     def _extract(self, shop, day, categories):
         if shop["profile"] == "feed":
-            entries = [{**trail, **entry} for trail in self._trails(shop, day, categories) for entry in trail["entries"]]
+            trails = self._trails(shop, day, categories)
+            entries = [{**trail, **entry} for trail in trails for entry in trail["entries"]]
             records = map(_merged, grouped(entries, "id").values())
         elif shop["profile"] == "tile":
             records = [{**each, **card} for each in categories for card in self._listing(shop, day, each)]

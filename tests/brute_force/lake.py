@@ -13,7 +13,8 @@ DEFAULTS = {"title": "", "url": "", "price_sale": 0.0, "gender": "[]", "age_grou
 
 
 def read_csv(body):
-    header, *lines = [line for line in csv.reader(io.StringIO(body.removeprefix("\N{BOM}"), newline="")) if line] or [[]]
+    reader = csv.reader(io.StringIO(body.removeprefix("\N{BOM}"), newline=""))
+    header, *lines = [line for line in reader if line] or [[]]
     return header, [{name: value or None for name, value in zip(header, line)} for line in lines]
 
 
@@ -117,7 +118,8 @@ class Lake:
         for file in self.files:
             for record_no, record in enumerate(file["records"], 1):
                 values = DEFAULTS | _typed(record)
-                yield {"object_key": file["key"], "record_no": record_no, **{name.lower(): values.get(name) for name in STANDARD}}
+                fields = {name.lower(): values.get(name) for name in STANDARD}
+                yield {"object_key": file["key"], "record_no": record_no, **fields}
 
     def csv_header_drift(self):
         for (brand, header), files in grouped(self.files, "brand", "header").items():
@@ -167,7 +169,8 @@ class Lake:
         stamped = [{**_typed(record), "brand": file["brand"]} for file in files for record in file["records"]]
         distinct = {frozenset(item for item in record.items() if item[1] is not None) for record in stamped}
         records = [dict(record) for record in distinct]
-        unused = sorted({name for file in files for name in file["header"]} - {name for each in records for name in each})
+        filled = {name for record in records for name in record}
+        unused = sorted({name for file in files for name in file["header"]} - filled)
         violations = {
             "no_records": int(not records),
             "duplicate_keys": len(records) - len({(record["brand"], record.get("id")) for record in records}),

@@ -40,11 +40,15 @@ class Node:
 
 
 class _TreeBuilder(HTMLParser):
+    """The parser reports a text in several parts at times. They are one node until any markup follows."""
+
     def __init__(self):
         super().__init__()
         self.path = [Node()]
+        self.in_text = False
 
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
         if tag in CLOSED_BY_SIBLING and self.path[-1].tag == tag:
             self.path.pop()
         node = Node(tag, dict(attrs))
@@ -53,12 +57,20 @@ class _TreeBuilder(HTMLParser):
             self.path.append(node)
 
     def handle_endtag(self, tag):
+        self.in_text = False
         depths = [depth for depth, node in enumerate(self.path) if node.tag == tag]
         if depths:
             del self.path[depths[-1] :]
 
+    def handle_comment(self, data):
+        self.in_text = False
+
+    handle_decl = handle_comment
+
     def handle_data(self, data):
-        self.path[-1].children.append(data)
+        children = self.path[-1].children
+        children.append(children.pop() + data if self.in_text else data)
+        self.in_text = True
 
 
 def parse(body):

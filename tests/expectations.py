@@ -1,10 +1,11 @@
 """Every query with an exact result, paired with an independent way to compute it."""
 
+import inspect
 from pathlib import Path
 
 import duckdb
 
-from shelflake.queries import cleaning, crawl, embedding, expected_sql, history, lake, listings, search, streams
+from shelflake.queries import all_queries, expected_sql
 from shelflake.schema import TABLE_SCHEMAS
 from tests.brute_force.crawl import Crawl
 from tests.brute_force.lake import Lake
@@ -23,9 +24,8 @@ _BRUTE_FORCE = {name: model for model in (Crawl, Lake, Vectors) for name in vars
 
 EXACT_QUERIES = {
     name: query
-    for package in (crawl, cleaning, lake, listings, history, embedding, search, streams)
-    for name, query in vars(package).items()
-    if name in _BRUTE_FORCE or Path(package.__file__).with_name(f"{name}.sql").exists()
+    for name, query in all_queries().items()
+    if name in _BRUTE_FORCE or Path(inspect.getfile(query)).with_name(f"{name}.sql").exists()
 }
 
 

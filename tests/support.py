@@ -1,7 +1,6 @@
 """Building small tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from functools import cache
 
@@ -72,6 +71,12 @@ def lake_object(key, body):
     return {"object_key": key, "created_at": NOON, "body": body}
 
 
+def evaluate(spark, function, values, data_type="string"):
+    """Apply a column function to each value."""
+    frame = spark.createDataFrame(pa.table({"value": values}), f"value {data_type}")
+    return [row["result"] for row in rows_of(frame.select(function(frame["value"]).alias("result")))]
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 
@@ -89,7 +94,7 @@ def assert_same_rows(actual, expected):
         for rows in (rows_of(actual), expected)
     )
     differences = [(mine, theirs) for mine, theirs in zip(got, wanted) if not _close(mine, theirs)]
-    assert differences[:1] == []
+    assert not differences, f"got {differences[0][0]}, expected {differences[0][1]}"
     assert len(got) == len(wanted)
 
 
@@ -97,21 +102,6 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values):
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _arrow_table(schema, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
