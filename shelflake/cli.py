@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.embedders import EmbeddingService
+from shelflake.embedders import EmbeddingService, SentenceEncoder
 from shelflake.errors import InvalidRequestError, ShelflakeError
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.targets import ALL, CrawlConfig
@@ -66,8 +66,9 @@ class Call:
 
     @property
     def service(self) -> EmbeddingService:
-        embedder = pkgutil.resolve_name(self.options.embedder)
-        return EmbeddingService(embedder, max_concurrency=self.options.max_concurrency)
+        options = self.options
+        embedder = SentenceEncoder(options.encoder) if options.encoder else pkgutil.resolve_name(options.embedder)
+        return EmbeddingService(embedder, max_concurrency=options.max_concurrency)
 
     def stream(self, table: str) -> DataFrame:
         if table == "lake_objects" and self.options.lake:
@@ -241,6 +242,7 @@ def _parser() -> argparse.ArgumentParser:
         "--key": {"help": "the key of a file in the lake"},
         "--lake": {"help": "the folder with CSV drops under raw/YYYY/MM/DD, in place of the table lake_objects"},
         "--embedder": {"default": "shelflake.embedders:hash_words", "help": "module:name of the embedder"},
+        "--encoder": {"help": "a folder with model.onnx and tokenizer.json, in place of --embedder"},
         "--max-concurrency": {"type": int, "help": "the most tasks that call the embedder at a time"},
         "--budget": {"type": int, "help": "the most texts to embed in this run"},
         "--instalments": {"type": int, "default": 1, "help": "the number of parts that are merged one by one"},
@@ -256,7 +258,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in (*required.split(), *optional.split()):
             added.add_argument(option, required=option in required.split(), **known_options[option])
 
-    embedder = "--embedder --max-concurrency"
+    embedder = "--embedder --encoder --max-concurrency"
     add(extract, required="--brand --date", optional="--category --pages")
     add(serve_requests)
     add(run_daily, optional="--date")

@@ -7,7 +7,8 @@ import hashlib
 import re
 import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -45,6 +46,55 @@ class WordVectors:
         return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+@dataclass(frozen=True)
+class SentenceEncoder:
+    """A pretrained transformer: ``model.onnx`` and ``tokenizer.json`` in a folder that every executor has.
+
+    The vector of a text is the mean of its token vectors. A text longer than the model's ``max_tokens`` is
+    read in several windows, so none of it is lost.
+    """
+
+    folder: str
+    max_tokens: int = 256
+    windows_per_run: int = 32
+
+    def __call__(self, texts: list[str]) -> np.ndarray:
+        tokenizer, _ = self._runtime
+        encoded = enumerate(map(tokenizer.encode, texts))
+        owners, windows = zip(*((row, part.ids) for row, whole in encoded for part in (whole, *whole.overflowing)))
+        starts = range(0, len(windows), self.windows_per_run)
+        sums = np.concatenate([self._token_sums(windows[start : start + self.windows_per_run]) for start in starts])
+        vectors = np.zeros((len(texts), sums.shape[1]))
+        np.add.at(vectors, list(owners), sums)
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def __getstate__(self) -> dict:
+        """A loaded model cannot be pickled. Each task loads its own."""
+        return asdict(self)
+
+    @cached_property
+    def _runtime(self) -> tuple:
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(f"{self.folder}/tokenizer.json")
+        tokenizer.no_padding()
+        tokenizer.enable_truncation(self.max_tokens)
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        return tokenizer, onnxruntime.InferenceSession(f"{self.folder}/model.onnx", options)
+
+    def _token_sums(self, windows: Sequence[list[int]]) -> np.ndarray:
+        _, model = self._runtime
+        lengths = np.array([len(window) for window in windows])
+        is_token = np.arange(lengths.max()) < lengths[:, None]
+        ids = np.zeros(is_token.shape, np.int64)
+        ids[is_token] = np.concatenate(windows)
+        inputs = {"input_ids": ids, "attention_mask": is_token.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
+        token_vectors = model.run(None, {wanted.name: inputs[wanted.name] for wanted in model.get_inputs()})[0]
+        return token_vectors.sum(axis=1, where=is_token[:, :, None], dtype=np.float64)
+
+
 @dataclass(frozen=True)
 class EmbeddingService:
     """An embedder and the limits within which it is called. ``max_concurrency`` bounds the calling tasks."""

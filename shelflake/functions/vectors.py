@@ -18,14 +18,15 @@ def is_zero(vector: Column) -> Column:
 
 
 def norm(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), _add_square, F.sqrt)
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, element: total + element * element))
 
 
 def to_unit_length(vector: Column) -> Column:
-    """Scaling happens in the finishing step, where the sum of squares is a value and is not computed again."""
-    return F.aggregate(
-        vector, F.lit(0.0), _add_square, lambda squares: F.transform(vector, lambda element: element / F.sqrt(squares))
-    )
+    """Scale a non-zero vector. ``hypot`` neither overflows nor underflows where a sum of squares would.
+
+    The division is the finishing step, where the length is a value and not an expression to compute again.
+    """
+    return F.aggregate(vector, F.lit(0.0), F.hypot, lambda length: F.transform(vector, lambda item: item / length))
 
 
 def distance(left: Column, right: Column) -> Column:
@@ -39,7 +40,3 @@ def round_vector(vector: Column, decimals: int = STORED_DECIMALS) -> Column:
     """
     scale = 10.0**decimals
     return F.transform(vector, lambda element: F.rint(element.cast("double") * scale) / scale + 0.0)
-
-
-def _add_square(total: Column, element: Column) -> Column:
-    return total + element * element

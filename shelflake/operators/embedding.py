@@ -46,8 +46,9 @@ def next_batch(fact: DataFrame, stored: DataFrame, size: int = 500) -> DataFrame
 def embed_texts(rows: DataFrame, service: EmbeddingService) -> DataFrame:
     """Add the ``embedding`` of ``embed_text``, rounded for storage.
 
-    Colourways share a text and calls cost money, so equal texts are brought together and embedded once per
-    batch. Rebalancing splits a text that very many rows share.
+    Colourways share a text and calls cost money, so rows are sorted by text and equal ones embedded once per
+    batch. The sort splits a text that very many rows share. It has a fixed number of tasks, because texts are
+    so short that sizing tasks by bytes would leave most of the allowed concurrency unused.
     """
 
     @F.arrow_udf("array<double>")
@@ -57,9 +58,8 @@ def embed_texts(rows: DataFrame, service: EmbeddingService) -> DataFrame:
             vectors = service.embed(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
             yield pa.ListArray.from_arrays(np.arange(len(texts) + 1) * vectors.shape[1], vectors.ravel())
 
-    rows = rows.hint("rebalance", "embed_text")
-    if service.max_concurrency:
-        rows = rows.coalesce(service.max_concurrency)
+    tasks = service.max_concurrency or rows.sparkSession.sparkContext.defaultParallelism
+    rows = rows.repartitionByRange(tasks, "embed_text", F.xxhash64(*rows.columns))
     # Spark is free to evaluate a deterministic function several times for one row.
     vector = embed.asNondeterministic()(F.col("embed_text"))
     return rows.sortWithinPartitions("embed_text").withColumn("embedding", round_vector(vector))

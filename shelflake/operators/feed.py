@@ -1,5 +1,8 @@
 """Extraction for feed storefronts: a page per size links to a JSON feed. No step leaves the JVM."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,13 +102,14 @@ def _is_html() -> Column:
 
 
 def _feed_link(body: Column) -> Column:
-    schema = "variant"
-    for name in reversed(_LINK_PATH):
-        schema = f"struct<{name}: {schema}>"
-    link = parse_object(F.regexp_extract(body, _STATE_PATTERN, 1), schema)
-    for name in _LINK_PATH:
-        link = link[name]
-    return F.when(body.contains(_STATE_SCRIPT), text_value(link))
+    schema = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(_LINK_PATH), "variant")
+
+    def link_in(state: Column) -> Column:
+        return reduce(operator.getitem, _LINK_PATH, parse_object(state, schema))
+
+    # As the item of a list, the script is cut out and parsed once, however often the checks refer to it.
+    states = F.array(F.regexp_extract(body, _STATE_PATTERN, 1))
+    return F.when(body.contains(_STATE_SCRIPT), F.transform(F.transform(states, link_in), text_value)[0])
 
 
 def _raw_entries(body: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelflake.functions.dates import from_dwid
 from shelflake.functions.text import comma_joined, names_where
-from shelflake.scaling import join_summary
+from shelflake.scaling import join_small
 from shelflake.schema import PRODUCT_FIELDS, PRODUCT_KEY
 
 
@@ -31,7 +31,7 @@ def snapshot_calendar(fact: DataFrame) -> DataFrame:
 
 def latest_snapshots(fact: DataFrame) -> DataFrame:
     """The rows of each brand's latest day, so that a brand that missed today's drop is still on sale."""
-    return join_summary(fact, fact.groupBy("brand").agg(F.max("dwid").alias("dwid")), ["brand", "dwid"])
+    return join_small(fact, fact.groupBy("brand").agg(F.max("dwid").alias("dwid")), ["brand", "dwid"])
 
 
 def product_summaries(fact: DataFrame, fields: tuple[str, ...] = PRODUCT_FIELDS) -> DataFrame:
@@ -50,7 +50,7 @@ def current_catalog(fact: DataFrame) -> DataFrame:
     """Each product's latest state. It is ``active`` if its brand's latest snapshot lists it."""
     products = product_summaries(fact, ("title", "subtitle", "url", "image", "price_sale", "price_original"))
     brands = fact.groupBy("brand").agg(from_dwid(F.max("dwid")).alias("brand_last_seen"))
-    products = join_summary(products, brands, ["brand"])
+    products = join_small(products, brands, ["brand"])
     return products.withColumn("active", F.col("last_seen") == F.col("brand_last_seen")).drop("brand_last_seen")
 
 
@@ -69,7 +69,7 @@ def daily_changes(fact: DataFrame) -> DataFrame:
         F.lead("dwid").over(timeline).alias("seen_next"),
         comma_joined(differing).alias("differing"),
     )
-    rows = join_summary(rows, snapshot_calendar(fact), ["brand", "dwid"])
+    rows = join_small(rows, snapshot_calendar(fact), ["brand", "dwid"])
 
     is_added = ~F.col("seen_before").eqNullSafe(F.col("previous_dwid"))
     is_removed = ~F.col("seen_next").eqNullSafe(F.col("next_dwid"))
@@ -85,7 +85,7 @@ def daily_changes(fact: DataFrame) -> DataFrame:
 
 def listing_spells(fact: DataFrame) -> DataFrame:
     """Each product's unbroken runs of snapshots. A day without a snapshot of the brand breaks none."""
-    rows = join_summary(fact.select(*PRODUCT_KEY, "dwid"), snapshot_calendar(fact), ["brand", "dwid"])
+    rows = join_small(fact.select(*PRODUCT_KEY, "dwid"), snapshot_calendar(fact), ["brand", "dwid"])
     rows = rows.withColumn("missed", F.col("snapshot_no") - F.row_number().over(product_timeline()))
     spells = rows.groupBy(*PRODUCT_KEY, "missed").agg(
         from_dwid(F.min("dwid")).alias("start_date"),

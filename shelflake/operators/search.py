@@ -46,7 +46,7 @@ def similar_products(
     Leaving the others out of the index changes no result and keeps a mass of copies from crowding one cell.
     """
     vectors = materialize(unit_vectors(embeddings.select("id", "embedding")))
-    members = top_per_group(vectors, ["vector"], ["id"], count + 1).drop("place").withColumn("member", F.struct("id"))
+    members = _least_copies(vectors, count + 1).withColumn("member", F.struct("id"))
     probes = vectors.withColumn("probe", F.struct("id"))
     hits = NeighbourSearch(count, differing_in("id"), block_rows).approximate(probes, members, recall)
     return hits.select("probe.id", "place", F.col("member.id").alias("neighbour_id"), "score")
@@ -61,7 +61,7 @@ def rival_prices(
     """
     offers = _current_products(fact, embeddings).where(has_real_price())
     offers = materialize(offers.select(F.struct(*PRODUCT_KEY, "price_sale").alias("offer"), *PRODUCT_KEY, "vector"))
-    members = top_per_group(offers, ["brand", "vector"], ["id"], 2).drop("place").withColumnRenamed("offer", "member")
+    members = _least_copies(offers, 2, "brand").withColumnRenamed("offer", "member")
     has_rival_brand = offers.agg(F.min("brand") != F.max("brand")).scalar()
     probes = offers.where(has_rival_brand).withColumnRenamed("offer", "probe")
     hits = NeighbourSearch(1, differing_in(*PRODUCT_KEY), block_rows).approximate(probes, members, recall)
@@ -75,8 +75,14 @@ def rival_prices(
     )
 
 
+def _least_copies(rows: DataFrame, count: int, *within: str) -> DataFrame:
+    """Keep the ``count`` least ids of each vector. Sorting by its hash first spares most vector comparisons."""
+    hashed = rows.withColumn("hash", F.xxhash64("vector"))
+    return top_per_group(hashed, ["hash", *within, "vector"], ["id"], count).select(rows.columns)
+
+
 def _current_products(fact: DataFrame, embeddings: DataFrame) -> DataFrame:
-    return latest_snapshots(fact).join(unit_vectors(embeddings.select("id", "embedding")), "id")
+    return unit_vectors(latest_snapshots(fact).join(embeddings.select("id", "embedding"), "id"))
 
 
 def _meets_filters(searches: pa.Table, products: pa.Table) -> np.ndarray:

@@ -42,7 +42,7 @@ def assign_segments(embeddings: DataFrame, centres: DataFrame) -> DataFrame:
 
 def _fit(points: DataFrame, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Return centres whose cells all have members, and the means of those cells."""
-    k_means = KMeans(k=count, weightCol="weight", maxIter=100, seed=seed)
+    k_means = KMeans(k=count, weightCol="weight", maxIter=100, tol=1e-3, seed=seed)
     centres = np.array(k_means.fit(points.withColumn("features", array_to_vector("vector"))).clusterCenters())
     return fill_empty_cells(points, centres, count)
 

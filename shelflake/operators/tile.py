@@ -12,7 +12,7 @@ from shelflake.functions.titles import title_from_url, without_audience
 from shelflake.functions.urls import absolute_asset, absolute_link, pick_image
 from shelflake.operators.targets import TILE_LISTING_SUFFIX, listing_url
 from shelflake.profiles import TILE, is_profile
-from shelflake.scaling import lookup
+from shelflake.scaling import join_small, lookup
 from shelflake.schema import PAGE_KEY
 from shelflake.sources.html import Attribute, Each, Inside, Selector, Text, select_elements
 
@@ -70,13 +70,13 @@ def page_digest() -> dict[str, Column]:
 
 def captured_cards(responses: DataFrame, storefronts: DataFrame) -> DataFrame:
     """The cards of every usable tile response, retries and detail pages included."""
-    pages = responses.join(storefronts, "brand").where(is_usable_page())
+    pages = join_small(responses, storefronts, ["brand"]).where(is_usable_page())
     return _read_cards(pages.drop("url"), _raw_cards(F.col("body"))).drop("body")
 
 
 def captured_sizes(responses: DataFrame, storefronts: DataFrame) -> DataFrame:
     """The ``sizes`` on every usable detail page, and whether they were ``scoped`` to a size chooser."""
-    pages = responses.join(storefronts, "brand").where(is_usable_page() & ~_is_listing())
+    pages = join_small(responses, storefronts, ["brand"]).where(is_usable_page() & ~_is_listing())
     return pages.withColumns(_size_choice(F.col("body"))).drop("body")
 
 

@@ -32,11 +32,12 @@ def train_word_vectors(texts: DataFrame, max_words: int = 50_000, epochs: int =
     if np.count_nonzero(counts >= min_count) < 2:
         return WordVectors({}, np.empty((0, EMBEDDING_DIMENSIONS)))
 
+    cores = texts.sparkSession.sparkContext.defaultParallelism
     trainer = Word2Vec(
         inputCol="words",
         vectorSize=EMBEDDING_DIMENSIONS,
         minCount=min_count,
-        numPartitions=texts.count() // _TEXTS_PER_TRAINING_TASK + 1,
+        numPartitions=min(texts.count() // _TEXTS_PER_TRAINING_TASK + 1, cores),
         maxIter=epochs,
         seed=seed,
     )

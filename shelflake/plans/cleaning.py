@@ -34,8 +34,8 @@ def clean_drops(
     """
     if brand is not None:
         listings = listings.where(F.col("brand") == known_brand(storefronts, brand))
-    written = house.clean.write(clean_listings(with_profile(listings, storefronts), rules))
-    return Cleaning(written, account_for_rows(with_profile(listings, storefronts, "left"), rules))
+    listings = with_profile(listings, storefronts, "left")
+    return Cleaning(house.clean.write(clean_listings(listings, rules)), account_for_rows(listings, rules))
 
 
 def clean_file(

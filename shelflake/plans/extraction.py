@@ -1,5 +1,6 @@
 """Jobs that extract product records and land them."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -28,12 +29,14 @@ from shelflake.operators.targets import (
     validate_requests,
 )
 from shelflake.profiles import PROFILES, is_profile
-from shelflake.scaling import join_summary
+from shelflake.scaling import join_small
 from shelflake.sources.formats import Written
 from shelflake.sources.lake import key_day
 from shelflake.sources.zones import as_text, from_file_layout, to_file_layout
 from shelflake.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
 _REQUEST_COLUMNS = ("object_key", "request_id")
 
 
@@ -67,7 +70,11 @@ def extract_catalog(
     days = [day] if day else crawl_days(responses)
     pages = final_pages(responses, config, profiles)
     records = materialize(extract_records(all_targets(config, days), config.size_facets, pages, profiles))
-    written = Written(0, house.raw.path) if records.isEmpty() else house.raw.write(as_listings(records))
+    if records.isEmpty():
+        _log.warning("Extraction found no records for the profiles %s; nothing is landed", ", ".join(profiles))
+        written = Written(0, house.raw.path)
+    else:
+        written = house.raw.write(as_listings(records))
 
     attempted = on_crawl_days(config.storefronts.where(is_profile(*profiles)), days)
     drops = attempted.join(records.groupBy("brand", "crawl_date").count(), ["brand", "crawl_date"], "left").select(
@@ -85,7 +92,7 @@ def serve_requests(house: Lakehouse, config: CrawlConfig, responses: DataFrame,
     requests = materialize(validate_requests(requests, config))
     selections = requests.where(F.col("rejection").isNull()).select(*SELECTION_KEY).distinct()
     targets = materialize(selected_targets(config, selections))
-    wanted = join_summary(responses, targets.select("brand", "crawl_date").distinct(), ["brand", "crawl_date"])
+    wanted = join_small(responses, targets.select("brand", "crawl_date").distinct(), ["brand", "crawl_date"])
     records = materialize(extract_records(targets, config.size_facets, final_pages(wanted, config)))
     outcomes = materialize(request_outcomes(requests, records))
 

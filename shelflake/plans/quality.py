@@ -7,7 +7,7 @@ from shelflake.errors import InvalidRequestError, NoInputError
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.quality import check_drops, check_files, gate_decisions, one_row_per_check, with_fault_reasons
 from shelflake.profiles import known_brand, with_profile
-from shelflake.scaling import join_summary
+from shelflake.scaling import join_small
 from shelflake.schema import DROP_KEY
 from shelflake.sources.files import Location
 from shelflake.sources.lake import key_day, raw_files, read_lake_folder, read_lines, read_records
@@ -41,7 +41,7 @@ def gate_files(house: Lakehouse, storefronts: DataFrame, objects: DataFrame) ->
     files = with_profile(raw_files(objects), storefronts, "left")
     decisions = materialize(gate_decisions(check_files(read_lines(files))))
     area = F.when(F.col("decision") == "hold", "held").otherwise("released")
-    house.gated.upsert(join_summary(read_records(files), decisions.select(*DROP_KEY, area.alias("area")), DROP_KEY))
+    house.gated.upsert(join_small(read_records(files), decisions.select(*DROP_KEY, area.alias("area")), DROP_KEY))
     return decisions
 
 
@@ -56,7 +56,7 @@ def gate_cleaned(house: Lakehouse, drops: DataFrame, cleaned: DataFrame) -> tupl
     )
     report = materialize(report)
     house.drop_reports.upsert(report)
-    return report, join_summary(cleaned, report.where(F.col("status") == "passed").select(*DROP_KEY), DROP_KEY)
+    return report, join_small(cleaned, report.where(F.col("status") == "passed").select(*DROP_KEY), DROP_KEY)
 
 
 def quarantine_listings(house: Lakehouse, listings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.errors import InvalidRequestError
+from shelflake.scaling import join_small
 
 TILE, FEED, GRID = PROFILES = ("tile", "feed", "grid")
 
@@ -28,7 +29,7 @@ def by_profile(otherwise: Column | None = None, **values: Column) -> Column:
 
 def with_profile(rows: DataFrame, storefronts: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``profile``. With ``how="left"``, brands without a storefront stay and get null."""
-    return rows.join(storefronts.select("brand", "profile"), "brand", how)
+    return join_small(rows, storefronts.select("brand", "profile"), ["brand"], how)
 
 
 def known_brand(storefronts: DataFrame, brand: str | None) -> str:

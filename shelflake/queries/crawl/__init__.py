@@ -46,6 +46,15 @@ def daily_brand_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flat(records, "brand", "crawl_date", *DESCRIPTION, "category", "sizes")
 
 
+def daily_run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the daily job and return its stored report: each drop's status, row counts and failed checks."""
+    house = Lakehouse.scratch(spark)
+    run_brands(house, *_crawl(spark, sf_dir))
+    failed = F.filter("checks", lambda check: ~check["passed"])["check_name"]
+    report = house.drop_reports.read().withColumn("failed_checks", failed)
+    return flat(report, "brand", "snapshot_date", "status", "rows_in", "rows_cleaned", "failed_checks")
+
+
 def tile_card_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The absolute product and image address of every captured tile card."""
     return _cards(spark, sf_dir, "url", "image")

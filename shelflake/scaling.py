@@ -37,22 +37,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.withColumn("_key", key).join(packed, "_key", how).drop("_key")
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
+def join_small(
+    rows: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """Inner-join an aggregate that is normally tiny, such as one row per brand and day, on non-null keys.
+    """Join a table that is normally tiny, such as one row per brand and day, on non-null keys.
 
-    Spark cannot foresee the size of an aggregate and would shuffle ``rows`` while it finds out. Here the
-    summary is measured first. A small one is broadcast, and its key range lets the scan of ``rows`` skip
-    files. A large one takes the shuffle.
+    Spark cannot foresee the size of an aggregate and would shuffle ``rows``, by very few keys, while it finds
+    out. Here the table is measured first. If it is small it is broadcast, and in an inner join its key range
+    lets the scan of ``rows`` skip files. If not, it takes the shuffle.
     """
-    table = fetch_if_small(summary, max_rows)
+    table = fetch_if_small(small, max_rows)
     if table is None:
-        return lookup(rows, summary, on, "inner")
-    for name in on:
-        bounds = pc.min_max(table[name]).as_py()
-        rows = rows.where(F.col(name).between(bounds["min"], bounds["max"]))
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table, summary.schema)), list(on))
+        return lookup(rows, small, on, how)
+    if how == "inner":
+        for name in on:
+            bounds = pc.min_max(table[name]).as_py()
+            rows = rows.where(F.col(name).between(bounds["min"], bounds["max"]))
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table, small.schema)), list(on), how)
 
 
 def top_per_group(

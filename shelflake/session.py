@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Adaptive execution merges small shuffle partitions even if that leaves cores idle. That is the wrong choice
+# where few bytes mean much work: before parsing, before exploding, or before creating one file per drop.
+KEEP_CORES_BUSY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides."""

@@ -7,10 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.session import using_settings
-
-# Creating a file takes longer than filling a small one, so few bytes are no reason to use few tasks.
-_SPREAD_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+from shelflake.session import KEEP_CORES_BUSY, using_settings
 
 
 @dataclass(frozen=True)
@@ -44,7 +41,7 @@ class FileFormat:
         writer = rows.observe(counter, F.count("*").alias("rows")).write.partitionBy(*partition_by)
         if replace:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        with using_settings(rows.sparkSession, _SPREAD_SMALL_PARTITIONS if partition_by else {}):
+        with using_settings(rows.sparkSession, KEEP_CORES_BUSY if partition_by else {}):
             writer.format(self.name).options(**self.write_options).save(path)
         return Written(counter.get["rows"], path)
 

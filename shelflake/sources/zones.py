@@ -52,7 +52,7 @@ def from_file_layout(rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return rows.select(
         or_empty(F.col("drop_brand")).alias("brand"),
         "snapshot_date",
-        F.split("record_order", r"\.").cast("array<bigint>").alias("record_order"),
+        _stored_order().alias("record_order"),
         *(F.col(name).alias(column) for name, column in COLUMN_OF.items()),
         *also,
     )
@@ -77,7 +77,8 @@ class CsvZone:
 def read_csv_drop(spark: SparkSession, key: str | None, lake_root: str | None = None) -> DataFrame:
     """Read one CSV file of any size as text, by its full path or by its key below ``lake_root``.
 
-    The result has ``record_order`` and those standard fields that the header names.
+    The result has those standard fields that the header names, and the ``record_order`` that a file from a
+    zone stores. In any other file it is the order of the lines.
     """
     if not key:
         raise InvalidRequestError("The key of a file is required")
@@ -90,4 +91,9 @@ def read_csv_drop(spark: SparkSession, key: str | None, lake_root: str | None =
     rows = spark.read.options(**CSV_DIALECT, multiLine=True).csv(path)
     fields = [F.col(name).alias(COLUMN_OF[name]) for name in rows.columns if name in COLUMN_OF]
     # One task streams through the whole file, so the generated ids follow its lines, also on a retry.
-    return rows.select(F.monotonically_increasing_id().alias("record_order"), *fields)
+    order = _stored_order() if "record_order" in rows.columns else F.monotonically_increasing_id()
+    return rows.select(order.alias("record_order"), *fields)
+
+
+def _stored_order() -> Column:
+    return F.split("record_order", r"\.").cast("array<bigint>")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.pricing import has_real_price, price_changes
 from shelflake.plans.fact import build_days
+from shelflake.scaling import join_small
 from shelflake.schema import PRODUCT_KEY
 from shelflake.sources.lake import raw_files
 from shelflake.streaming.runner import on_touched_days, run_available
@@ -33,7 +34,7 @@ def ingest_drops(house: Lakehouse, objects: DataFrame) -> DataFrame:
         build_days(house, files.read(on_touched_days(arrived, "snapshot_date")))
 
     run_available(house, "ingested_files", raw_files(objects), rebuild)
-    return house.fact.read().join(house.day_reports.read().where("overall"), "dwid", "left_semi")
+    return join_small(house.fact.read(), house.day_reports.read().where("overall").select("dwid"), ["dwid"])
 
 
 def log_price_changes(house: Lakehouse, fact: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.errors import InvalidRequestError
+from shelflake.session import KEEP_CORES_BUSY, using_settings
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,4 +30,5 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for a result that several later steps read."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with using_settings(rows.sparkSession, KEEP_CORES_BUSY):
+        return rows.checkpoint()

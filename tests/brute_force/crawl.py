@@ -187,6 +187,18 @@ class Crawl:
                 if shop["profile"] != "feed" or not re.search(CLOTHING, text, re.IGNORECASE):
                     yield _cleaned(shop["profile"], versions)
 
+    def daily_run_report(self):
+        cleaned = grouped(self.daily_brand_run(), "brand", "crawl_date")
+        for shop, day, categories in self._runs("tile", "feed", "grid"):
+            yield {
+                "brand": shop["brand"],
+                "snapshot_date": day,
+                "status": "passed" if cleaned[shop["brand"], day] else "empty",
+                "rows_in": len(self._extract(shop, day, categories)),
+                "rows_cleaned": len(cleaned[shop["brand"], day]),
+                "failed_checks": "",
+            }
+
     def _responses(self, profile):
         pairs = [(self.shops.get(response["brand"]), response) for response in self.tables["responses"]]
         return [(shop, response) for shop, response in pairs if shop and shop["profile"] == profile]

@@ -10,6 +10,7 @@ from shelflake.operators.extraction import crawl_frontier
 from shelflake.operators.targets import CrawlConfig, all_targets
 from shelflake.plans.daily_run import run_brands
 from shelflake.plans.extraction import extract_catalog, final_pages, find_requested, serve_requests
+from shelflake.sources.zones import CsvZone
 from tests.small_crawl import CATEGORIES, PAGES, SIZE_FACETS, captured
 from tests.support import DAY, STOREFRONTS, assert_same_rows, table, tuples
 
@@ -59,6 +60,21 @@ def test_a_blocked_brand_holds_up_no_other_and_a_rerun_doubles_nothing(spark, ho
     assert (house.raw.read().count(), house.clean.read().count(), house.drop_reports.read().count()) == (7, 7, 6)
 
 
+def test_a_run_that_stops_before_its_last_write_is_completed_by_the_next(spark, house, config, monkeypatch):
+    responses, write = table(spark, "responses", captured(PAGES)), CsvZone.write
+
+    def fail_for_the_clean_zone(zone, listings):
+        if zone == house.clean:
+            raise OSError("made-up outage")
+        return write(zone, listings)
+
+    with monkeypatch.context() as outage, pytest.raises(OSError):
+        outage.setattr(CsvZone, "write", fail_for_the_clean_zone)
+        run_brands(house, config, responses)
+    run_brands(house, config, responses)
+    assert (house.raw.read().count(), house.clean.read().count(), house.drop_reports.read().count()) == (4, 4, 3)
+
+
 def test_a_drop_that_cleaning_empties_is_reported(spark, house, config):
     responses = table(spark, "responses", captured(PAGES))
     run = run_brands(house, config, responses, rules=CleaningRules(excluded_keywords=("sprint",)))

@@ -52,6 +52,13 @@ def test_one_file_is_cleaned_by_path_or_key(house, storefronts, tmp_path, brand,
     ]
 
 
+def test_a_file_from_the_raw_zone_is_cleaned_in_its_stored_order(spark, house, storefronts):
+    house.raw.write(listings(spark, [listing(10, id="a", title="Later"), listing(9, id="a", title="First")]))
+    (path,) = house.raw.read().inputFiles()
+    clean_file(house, storefronts, "tilo", path, DAY)
+    assert tuples(house.clean.read(), "title") == [("First",)]
+
+
 @pytest.mark.parametrize(
     ("brand", "key", "error"),
     [
