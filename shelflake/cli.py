@@ -67,7 +67,10 @@ class Call:
     @property
     def service(self) -> EmbeddingService:
         options = self.options
-        embedder = SentenceEncoder(options.encoder) if options.encoder else pkgutil.resolve_name(options.embedder)
+        try:
+            embedder = SentenceEncoder(options.encoder) if options.encoder else pkgutil.resolve_name(options.embedder)
+        except (AttributeError, ImportError, ValueError) as error:
+            raise InvalidRequestError(f"The embedder {options.embedder!r} cannot be loaded: {error}") from error
         return EmbeddingService(embedder, max_concurrency=options.max_concurrency)
 
     def stream(self, table: str) -> DataFrame:
@@ -102,7 +105,7 @@ def run_daily(call: Call) -> dict:
     """Extract, clean and check every brand, for one day or for all captured days."""
     run = daily_run.run_brands(call.house, call.config, call.responses, call.options.date)
     drops = _tally(run.report, "status")
-    return {**asdict(run.written), "drops": drops, "passed": "failed" not in drops}
+    return {**asdict(run.written), "drops": drops, "passed": "passed" in drops and "failed" not in drops}
 
 
 def land(call: Call) -> dict:

@@ -7,7 +7,7 @@ to a small *digest*. Picking the final attempt, following links and walking page
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.operators import feed, grid, tile
@@ -60,13 +60,20 @@ def as_listings(records: DataFrame) -> DataFrame:
 def request_outcomes(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``outcome``, ``records`` and ``object_key`` to validated requests.
 
-    Records are counted per selection and page limit, so repeated requests never multiply them.
+    Records are counted once per selection and page number. Each distinct page limit is then sorted in among
+    those counts and reads off their running total, so no number of requests multiplies the records.
     """
     asked = [*SELECTION_KEY, "page_cap"]
     is_valid = F.col("rejection").isNull()
-    per_page = records.groupBy(*SELECTION_KEY, "page_no").count()
-    counts = _within_cap(lookup(per_page, requests.where(is_valid).select(asked).distinct(), SELECTION_KEY, "inner"))
-    counts = counts.groupBy(asked).agg(F.sum("count").alias("records"))
+    per_page = records.groupBy(*SELECTION_KEY, F.col("page_no").alias("page_cap")).count()
+    limits = requests.where(is_valid).select(asked).distinct()
+    up_to_limit = Window.partitionBy(*SELECTION_KEY).orderBy(F.col("page_cap").asc_nulls_last())
+    counts = (
+        per_page.unionByName(limits, allowMissingColumns=True)
+        .withColumn("records", F.sum("count").over(up_to_limit))
+        .where(F.col("count").isNull())
+        .drop("count")
+    )
 
     is_ok = is_valid & F.col("records").isNotNull()
     return lookup(requests, counts, asked).withColumns(

@@ -80,6 +80,8 @@ class NeighbourSearch:
             return self._scan(few, probes.schema["probe"], members)
 
         members = materialize(members)
+        if members.isEmpty():
+            return self.exact(probes.limit(0), members)
         centres = _train_centres(members)
         members = materialize(with_cell(members, centres))
         depth = self._calibrate(probes, members, centres, recall)
@@ -93,7 +95,7 @@ class NeighbourSearch:
 
     def _calibrate(self, probes: DataFrame, members: DataFrame, centres: np.ndarray, recall: float) -> int:
         """The number of nearest cells that hold a share ``recall`` of the true neighbours of sampled probes."""
-        sample = probes.orderBy(F.xxhash64("probe")).limit(_CALIBRATION_PROBES).drop("probe").toArrow()
+        sample = _sample_of_about(probes, _CALIBRATION_PROBES).drop("probe").toArrow()
         sample = sample.append_column("probe", pa.array(range(sample.num_rows), pa.int64()))
         located = members.withColumn("member", F.struct("member", "cell"))
         truth = self._scan(sample, StructType.fromDDL("probe bigint")["probe"], located)
@@ -171,15 +173,18 @@ class NeighbourSearch:
 
 def _train_centres(members: DataFrame) -> np.ndarray:
     """Improve randomly chosen centres by a few k-means passes over a sample, which evens out the cells."""
-    total = members.count()
-    cells = min(math.isqrt(total), MAX_CELLS)
-    sample = members.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / total), seed=1)
-    sample = materialize(sample.select("vector").repartition("vector").distinct().withColumn("weight", F.lit(1.0)))
+    cells = min(math.isqrt(members.count()), MAX_CELLS)
+    sample = _sample_of_about(members, cells * _TRAINING_ROWS_PER_CELL)
+    sample = materialize(sample.select("vector").distinct().withColumn("weight", F.lit(1.0)))
     centres = to_matrix(sample.orderBy(F.xxhash64("vector")).limit(cells).toArrow()["vector"])
     for _ in range(_TRAINING_PASSES):
         centres = cell_means(with_cell(sample, centres))
     return centres
 
 
+def _sample_of_about(rows: DataFrame, size: int) -> DataFrame:
+    return rows.sample(min(1.0, size / rows.count()), seed=1)
+
+
 def _match_schema(probe_field: StructField, members: DataFrame) -> StructType:
     return StructType([probe_field, members.schema["member"], StructField("score", DoubleType())])

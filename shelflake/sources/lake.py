@@ -110,7 +110,8 @@ def read_lake_folder(spark: SparkSession, root: str, prefix: str = "") -> DataFr
     """Read the files in ``root``, or only the folder or file ``prefix`` in it, as lake objects.
 
     Spark lists empty files but never scans them. They matter to the checks, so they are added from the
-    listing, without ``created_at``. A file must be smaller than 2 GiB.
+    listing, without ``created_at``. A file must be smaller than 2 GiB, and Spark takes one whose name starts
+    with a dot or an underscore for hidden.
     """
     location = Location(spark, f"{root}/{prefix}")
     if not location.exists():

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelflake.errors import NoInputError
 from shelflake.schema import TABLE_SCHEMAS
 from shelflake.sources.files import Location
 
@@ -22,7 +23,7 @@ class Tables:
     folder: str
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
-        rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._locate(name).path)
         return self._spread(name, rows) if spread else rows
 
     def listings(self, spread: bool = False) -> DataFrame:
@@ -39,8 +40,13 @@ class Tables:
         rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
         return self._spread(name, rows) if spread else rows
 
+    def _locate(self, name: str) -> Location:
+        location = Location(self.spark, f"{self.folder}/{name}.parquet")
+        if not location.exists():
+            raise NoInputError(f"There is no table {name} in {self.folder}")
+        return location
+
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        cores, files = self.spark.sparkContext.defaultParallelism, self.read(name).inputFiles()
-        if 2 * len(files) > cores or Location(self.spark, f"{self.folder}/{name}.parquet").size() > _UNSPLITTABLE_BYTES:
-            return rows
-        return rows.repartition(cores)
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = self._locate(name).size() <= _UNSPLITTABLE_BYTES
+        return rows.repartition(cores) if is_small and 2 * len(self.read(name).inputFiles()) <= cores else rows

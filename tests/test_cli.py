@@ -41,6 +41,13 @@ def test_from_pages_to_the_serving_table(shelflake, house):
     assert shelflake("refresh-catalog")[1]["rows"] == 4
 
 
+def test_failures_are_reported_with_an_exit_code(shelflake, tmp_path):
+    code, summary = shelflake("run-daily --date 2030-01-01")
+    assert (code, summary["drops"]) == (1, {"empty": 3})
+    assert shelflake("backfill --embedder missing:name")[0] == 2
+    assert shelflake(f"--tables {tmp_path} land") == (1, {"error": f"There is no table raw_listings in {tmp_path}"})
+
+
 def test_requests(shelflake):
     code, result = shelflake("extract --brand Grido --pages 1 --date 2025-05-12")
     assert (code, result["records"], result["object_key"]) == (0, 1, "raw/2025/05/12/grido_all_extracted.csv")
