@@ -16,7 +16,24 @@ from shelflake.scaling import lookup
 from shelflake.sources.files import Location, no_rows
 from shelflake.sources.formats import PARQUET, FileFormat, Written
 
-_WHOLE, _CHANGES = "whole", "changes"
+
+@dataclass(frozen=True)
+class _Commit:
+    """One write. It takes the place of all earlier ones from the number ``since`` on."""
+
+    number: int
+    since: int
+    attempt: str
+    batch: str
+
+    @classmethod
+    def parse(cls, name: str) -> "_Commit":
+        number, since, attempt, batch = name.split("_", 3)
+        return cls(int(number), int(since), attempt, batch)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}_{self.since}_{self.attempt}_{self.batch}"
 
 
 @dataclass(frozen=True)
@@ -34,14 +51,7 @@ class KeyedTable:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows as of now; later writes do not show. ``where`` may use key columns only."""
-        commits = self._live_commits()
-        if not commits:
-            return no_rows(self.spark, self.schema)
-        rows = self._load(commits, where)
-        if self.key and len(commits) > 1:
-            newest = self._load(commits[1:], where).groupBy(*self.key).agg(F.max("commit").alias("newest"))
-            rows = lookup(rows, newest, self.key).where(F.col("commit") == F.coalesce("newest", "commit"))
-        return rows.select(self._fields().names)
+        return self._newest_rows(self._live_commits(), where)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> Written:
         """Replace all stored rows of the keys in ``rows``, at the cost of writing just those rows.
@@ -50,47 +60,63 @@ class KeyedTable:
         """
         if batch and self.holds(batch):
             return Written(0, self.path)
-        written = self._commit(rows, _CHANGES, batch)
-        if len(self._live_commits()) > self.compact_after:
-            self.replace(self.read())
+        written = self._commit(rows, batch=batch)
+        if len(live := self._live_commits()) > self.compact_after:
+            self._compact(live)
         return written
 
     def replace(self, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
-        return self._commit(rows, _WHOLE)
+        return self._commit(rows, since=0)
 
     def holds(self, batch: str) -> bool:
-        return any(commit.endswith(f"_{batch}") for commit in self._commits())
+        return any(commit.batch == batch for commit in self._commits())
 
     def obsolete_folders(self) -> list[str]:
         """The folders that no new reader needs, for the owner of the storage to expire."""
-        live = self._live_commits()
-        return [self._folder(commit) for commit in self._commits() if commit not in live]
-
-    def _commit(self, rows: DataFrame, kind: str, batch: str | None = None) -> Written:
-        number = max((int(commit.partition("_")[0]) + 1 for commit in self._commits()), default=0)
-        commit = f"{number:010d}_{kind}_{uuid.uuid4().hex[:8]}_{batch or 'job'}"
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields()))
+        commits, live = self._commits(), self._live_commits()
+        return [self._folder(commit) for commit in commits if commit not in live]
+
+    def _compact(self, live: list[_Commit]) -> None:
+        """Merge the latest commits, back to one that outweighs them all, so that old rows are seldom rewritten."""
+        sizes = [Location(self.spark, self._folder(commit)).size() for commit in live]
+        start = len(live) - 2
+        while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        self._commit(self._newest_rows(live[start:]), since=live[start].number)
+
+    def _commit(self, rows: DataFrame, since: int | None = None, batch: str | None = None) -> Written:
+        number = max((commit.number + 1 for commit in self._commits()), default=0)
+        commit = _Commit(number, number if since is None else since, uuid.uuid4().hex[:8], batch or "job")
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
         written = self.file_format.write(typed, self._folder(commit), self.partition_by, gather=self.gather)
-        if written.rows or kind == _WHOLE:
-            Location(self.spark, f"{self.path}/_commits/{commit}").touch()
+        if written.rows or since is not None:
+            Location(self.spark, f"{self.path}/_commits/{commit.name}").touch()
         return Written(written.rows, self.path)
 
-    def _commits(self) -> list[str]:
-        return Location(self.spark, f"{self.path}/_commits").names()
+    def _commits(self) -> list[_Commit]:
+        return [_Commit.parse(name) for name in Location(self.spark, f"{self.path}/_commits").names()]
+
+    def _live_commits(self) -> list[_Commit]:
+        live = []
+        for commit in self._commits():
+            live = [*(earlier for earlier in live if earlier.number < commit.since), commit]
+        return live
 
-    def _live_commits(self) -> list[str]:
-        commits = self._commits()
-        wholes = [index for index, commit in enumerate(commits) if commit.split("_")[1] == _WHOLE]
-        return commits[max(wholes, default=0) :]
+    def _newest_rows(self, commits: list[_Commit], where: Column | None = None) -> DataFrame:
+        """The oldest commit, normally by far the largest, is only probed against the keys of the others."""
+        if not commits:
+            return no_rows(self.spark, self.schema)
+        rows = self._load(commits, where)
+        if self.key and len(commits) > 1:
+            newest = self._load(commits[1:], where).groupBy(*self.key).agg(F.max("commit").alias("newest"))
+            rows = lookup(rows, newest, self.key).where(F.col("commit") == F.coalesce("newest", "commit"))
+        return rows.select(StructType.fromDDL(self.schema).names)
 
-    def _load(self, commits: list[str], where: Column | None) -> DataFrame:
+    def _load(self, commits: list[_Commit], where: Column | None) -> DataFrame:
         reader = self.file_format.reader(self.spark, f"{self.schema}, commit string")
         rows = reader.option("basePath", self.path).load([self._folder(commit) for commit in commits])
         return rows if where is None else rows.where(where)
 
-    def _folder(self, commit: str) -> str:
-        return f"{self.path}/commit={commit}"
-
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema)
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/commit={commit.name}"

@@ -125,6 +125,15 @@ class TestKeyedTable:
         assert tuples(stock.read(), "*") == [("a", 4), *((f"n{number}", 0) for number in range(5))]
         assert len(stock.obsolete_folders()) == 4
 
+    def test_compaction_leaves_a_large_old_commit_alone(self, spark, stock, rows):
+        stock.replace(spark.range(50_000).selectExpr("string(id) AS name", "0 AS amount"))
+        old_files = stock.read().inputFiles()
+        for number in range(1, 6):
+            stock.upsert(rows(("0", number), (str(number), 1)))
+        assert stock.obsolete_folders()
+        assert set(old_files) < set(stock.read().inputFiles())
+        assert tuples(stock.read(), F.count("*"), F.sum("amount")) == [(50_000, 10)]
+
     def test_a_table_can_be_replaced_by_nothing(self, stock, rows):
         stock.upsert(rows(("a", 1)))
         stock.replace(rows())
