@@ -22,10 +22,10 @@ def to_price(text: Column) -> Column:
     return F.when(text.rlike(NUMERIC_PATTERN) & (F.abs(number) < math.inf), number)
 
 
-def price_or_zero(text: Column, keep_negative: bool = False) -> Column:
+def price_or_zero(text: Column, keep_negative: Column | bool = False) -> Column:
     """The number in a price field, with 0 for an unreadable one and, by default, for a negative one."""
-    fallback = F.coalesce if keep_negative else F.greatest
-    return fallback(to_price(text), F.lit(0.0))
+    floor = F.when(~F.lit(keep_negative), 0.0)
+    return F.coalesce(F.greatest(to_price(text), floor), F.lit(0.0))
 
 
 def original_or_sale(original: Column, sale: Column) -> Column:

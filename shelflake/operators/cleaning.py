@@ -4,6 +4,8 @@ All brands go through one scan and one shuffle. Listings are merged first, with
 absorbs a heavily repeated product, and only the survivors pay for parsing and normalization.
 """
 
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +19,15 @@ from shelflake.functions.sizes import TILE_SIZES, keep_allowed_sizes
 from shelflake.functions.text import is_filled, or_empty, trim
 from shelflake.functions.titles import CLOTHING_KEYWORDS, clean_title, mentions_any, searchable_text
 from shelflake.functions.urls import PLACEHOLDER_IMAGE
-from shelflake.profiles import FEED, GRID, by_profile, is_profile
-from shelflake.schema import DROP_KEY, PRICE_FIELDS, RECORD_FIELDS
+from shelflake.profiles import FEED, GRID, PROFILES, TILE, by_profile, is_profile
+from shelflake.schema import DROP_KEY, PRICE_FIELDS, PRODUCT_FIELDS, RECORD_FIELDS
 from shelflake.sources.zones import as_text
 
 DISCARD_REASONS = ("rejected", "missing_id", "excluded")
 
+# The id leads because Spark sorts by these columns, and the first one that differs ends a comparison.
+_PRODUCT_IN_DROP = ("id", *DROP_KEY, "profile")
+
 # The fields that a grid record takes from the first listing that has them, rather than from the first listing.
 _GAP_FILLED_FIELDS = ("title", "subtitle", "url", "image", "age_group", "extra")
 
@@ -47,42 +52,36 @@ def discard_reason(rules: CleaningRules = DEFAULT_RULES) -> Column:
     )
 
 
-def clean_listings(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Clean listings that carry their ``profile``. Absent fields other than ``id`` count as null."""
+def clean_listings(
+    listings: DataFrame, rules: CleaningRules = DEFAULT_RULES, profiles: Sequence[str] = PROFILES
+) -> DataFrame:
+    """Clean the listings whose ``profile`` is among ``profiles``. Absent fields other than ``id`` count as null."""
     if "id" not in listings.columns:
         raise InvalidRequestError("Listings without an id column cannot be cleaned")
-    products = clean_prices(merge_listings(as_text(listings).where(discard_reason(rules).isNull())))
-    products = products.withColumns(
-        {"gender": to_genders(F.col("gender")), "unpacked": F.when(~is_profile(GRID), unpack_extra(F.col("extra")))}
-    )
+    kept = as_text(listings).where(is_profile(*profiles) & discard_reason(rules).isNull())
+    products = clean_prices(merge_listings(kept) if GRID in profiles else first_listings(kept))
+
+    read = {"gender": to_genders(F.col("gender")), "unpacked": unpack_extra(F.col("extra"))}
+    products = products.withColumns({name: F.when(~is_profile(GRID), value) for name, value in read.items()})
+    cleaned = defaultdict(dict)
+    for profile in profiles:
+        for name, value in _CLEANED_FIELDS[profile](rules).items():
+            cleaned[name][profile] = value
+    products = products.withColumns({name: by_profile(F.col(name), **values) for name, values in cleaned.items()})
+    return products.withColumn("row_brand", F.col("brand")).select(*DROP_KEY, "profile", "record_order", *RECORD_FIELDS)
+
 
-    title, image, gender = F.col("title"), F.col("image"), F.col("gender")
-    category, sizes = or_empty(F.col("unpacked.category")), F.coalesce("unpacked.sizes", F.array())
-    return products.withColumns(
-        {
-            "row_brand": F.col("brand"),
-            "title": by_profile(tile=clean_title(title), otherwise=title),
-            "image": by_profile(tile=F.coalesce(image, F.lit(rules.placeholder_image)), otherwise=image),
-            "gender": by_profile(
-                tile=gender,
-                feed=unisex_if_only_both(gender),
-                grid=unite_genders(F.transform("all_genders", to_genders)),
-            ),
-            "extra": by_profile(
-                tile=pack_extra(category=trim(category), sizes=keep_allowed_sizes(sizes, rules.allowed_sizes)),
-                feed=pack_extra(category=category, sizes=F.array_compact(sizes)),
-                grid=F.col("extra"),
-            ),
-        }
-    ).select(*DROP_KEY, "profile", "record_order", "listings", *RECORD_FIELDS)
+def first_listings(listings: DataFrame) -> DataFrame:
+    """Keep the first listing of each product in a drop, nulls included."""
+    first = F.min_by(F.struct("record_order", *PRODUCT_FIELDS), "record_order")
+    return listings.groupBy(*_PRODUCT_IN_DROP).agg(first.alias("first")).select(*_PRODUCT_IN_DROP, "first.*")
 
 
 def merge_listings(listings: DataFrame) -> DataFrame:
-    """Reduce each product of a drop to its first listing. Grid fills its gaps and collects ``all_genders``."""
+    """Like ``first_listings``, but a grid product fills its gaps from later listings and has ``all_genders``."""
     order, merges = F.col("record_order"), is_profile(GRID)
-    return listings.groupBy(*DROP_KEY, "profile", "id").agg(
+    return listings.groupBy(*_PRODUCT_IN_DROP).agg(
         F.min(order).alias("record_order"),
-        F.count("*").alias("listings"),
         F.collect_set(F.when(merges, F.col("gender"))).alias("all_genders"),
         *(F.min_by(name, order).alias(name) for name in (*PRICE_FIELDS, "gender")),
         *(F.min_by(name, F.when(~merges | F.col(name).isNotNull(), order)).alias(name) for name in _GAP_FILLED_FIELDS),
@@ -91,12 +90,8 @@ def merge_listings(listings: DataFrame) -> DataFrame:
 
 def clean_prices(listings: DataFrame) -> DataFrame:
     """Turn both price texts into numbers. Only tile keeps negatives, and only grid keeps a zero original."""
-
-    def number(text: Column) -> Column:
-        return by_profile(tile=price_or_zero(text, keep_negative=True), otherwise=price_or_zero(text))
-
+    priced = listings.withColumns({name: price_or_zero(F.col(name), is_profile(TILE)) for name in PRICE_FIELDS})
     sale, original = F.col("price_sale"), F.col("price_original")
-    priced = listings.withColumns({"price_sale": number(sale), "price_original": number(original)})
     return priced.withColumn("price_original", by_profile(grid=original, otherwise=original_or_sale(original, sale)))
 
 
@@ -115,3 +110,27 @@ def account_for_rows(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES)
         )
     )
     return counts.withColumn("duplicates", F.col("duplicates") - F.col("rows_out"))
+
+
+def _tile_fields(rules: CleaningRules) -> dict[str, Column]:
+    sizes = keep_allowed_sizes(F.coalesce("unpacked.sizes", F.array()), rules.allowed_sizes)
+    return {
+        "title": clean_title(F.col("title")),
+        "image": F.coalesce("image", F.lit(rules.placeholder_image)),
+        "extra": pack_extra(category=trim(or_empty(F.col("unpacked.category"))), sizes=sizes),
+    }
+
+
+def _feed_fields(rules: CleaningRules) -> dict[str, Column]:
+    sizes = F.array_compact(F.coalesce("unpacked.sizes", F.array()))
+    return {
+        "gender": unisex_if_only_both(F.col("gender")),
+        "extra": pack_extra(category=or_empty(F.col("unpacked.category")), sizes=sizes),
+    }
+
+
+def _grid_fields(rules: CleaningRules) -> dict[str, Column]:
+    return {"gender": unite_genders(F.transform("all_genders", to_genders))}
+
+
+_CLEANED_FIELDS = {TILE: _tile_fields, FEED: _feed_fields, GRID: _grid_fields}

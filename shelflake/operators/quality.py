@@ -1,6 +1,6 @@
 """The quality suite of each profile. Any number of files and suites is checked in one aggregation."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,83 +11,80 @@ from shelflake.functions.json_text import is_json
 from shelflake.functions.prices import to_price
 from shelflake.functions.sizes import all_sizes_allowed
 from shelflake.functions.text import is_filled, names_where
-from shelflake.profiles import FEED, GRID, TILE, by_profile, is_profile
+from shelflake.profiles import FEED, GRID, PROFILES, TILE, by_profile, is_profile
 from shelflake.schema import DROP_KEY, PRICE_FIELDS, STANDARD_HEADER
 from shelflake.sources.zones import as_text
 
 CHECKS_TYPE = "array<struct<check_name: string, violations: bigint, passed: boolean>>"
 
 
-@dataclass(frozen=True)
-class _Counter:
-    """Builds the aggregates that count violations among the lines of one profile."""
+def absent_columns(*names: str) -> Column:
+    """How many of the named columns the header lacks."""
+    return F.size(F.array_except(F.lit(list(names)), "header"))
 
-    profile: str
 
-    def absent_columns(self, *names: str) -> Column:
-        return F.size(F.array_except(F.lit(list(names)), "header"))
+def count_records(is_bad: Column, *needs: str) -> Column:
+    """Count violations. The count is null, which fails the check, if the header lacks a column that it ``needs``."""
+    return F.when(absent_columns(*needs) == 0, F.count_if(is_bad))
 
-    def records_where(self, is_bad: Column, *needs: str) -> Column:
-        """Null, which fails the check, if the header lacks a column that it ``needs``."""
-        return F.when(self.absent_columns(*needs) == 0, F.count_if(self._is_record() & is_bad))
 
-    def repeats_of(self, name: str) -> Column:
-        """Records beyond the first of each value, where nulls equal each other."""
-        value = F.when(self._is_record(), F.struct(name))
-        return F.when(self.absent_columns(name) == 0, F.count_if(self._is_record()) - F.count_distinct(value))
+def count_repeats(is_record: Column, name: str) -> Column:
+    """Count the records beyond the first of each value, where nulls equal each other."""
+    values = F.count_distinct(F.when(is_record, F.struct(name)))
+    return count_records(is_record, name) - values
 
-    def _is_record(self) -> Column:
-        return is_profile(self.profile) & (F.col("record_no") > 0)
 
+def tile_suite(is_record: Column) -> dict[str, Column]:
+    extra = F.col("extra")
+    bad_sale, bad_original = (F.col(name).isNotNull() & F.col(f"{name}_number").isNull() for name in PRICE_FIELDS)
+    is_sound = has_category_and_sizes(extra) & all_sizes_allowed(unpack_extra(extra)["sizes"])
+    return {
+        "required_columns": absent_columns(*STANDARD_HEADER),
+        "prices_numeric": count_records(is_record & (bad_sale | bad_original), *PRICE_FIELDS),
+        "no_missing_ids": count_records(is_record & F.col("id").isNull(), "id"),
+        "gender_is_list": count_records(is_record & ~is_list_text(F.col("gender")), "gender"),
+        "extra_valid_json": count_records(is_record & extra.isNotNull() & ~is_sound, "extra"),
+    }
+
+
+def feed_suite(is_record: Column) -> dict[str, Column]:
+    extra = F.col("extra")
+    return {
+        "required_columns": absent_columns(*STANDARD_HEADER),
+        "prices_ok": count_records(is_record & (_lacks_a_price() | _has_negative_price()), *PRICE_FIELDS),
+        "gender_is_list": count_records(is_record & ~is_list_text(F.col("gender")), "gender"),
+        "extra_valid": count_records(is_record & extra.isNotNull() & ~has_category_and_sizes(extra), "extra"),
+    }
 
-def _suites() -> dict[str, dict[str, Column]]:
-    sale, original, extra = F.col("sale_number"), F.col("original_number"), F.col("extra")
-    no_price = sale.isNull() | original.isNull()
-    negative_price = (sale < 0) | (original < 0)
-    unreadable_price = (F.col("price_sale").isNotNull() & sale.isNull()) | (
-        F.col("price_original").isNotNull() & original.isNull()
-    )
-    bad_gender = ~is_list_text(F.col("gender"))
-    has_keys, has_allowed_sizes = has_category_and_sizes(extra), all_sizes_allowed(unpack_extra(extra)["sizes"])
 
-    tile, feed, grid = _Counter(TILE), _Counter(FEED), _Counter(GRID)
+def grid_suite(is_record: Column) -> dict[str, Column]:
+    extra = F.col("extra")
     return {
-        TILE: {
-            "required_columns": tile.absent_columns(*STANDARD_HEADER),
-            "prices_numeric": tile.records_where(unreadable_price, *PRICE_FIELDS),
-            "no_missing_ids": tile.records_where(F.col("id").isNull(), "id"),
-            "gender_is_list": tile.records_where(bad_gender, "gender"),
-            "extra_valid_json": tile.records_where(extra.isNotNull() & ~(has_keys & has_allowed_sizes), "extra"),
-        },
-        FEED: {
-            "required_columns": feed.absent_columns(*STANDARD_HEADER),
-            "prices_ok": feed.records_where(no_price | negative_price, *PRICE_FIELDS),
-            "gender_is_list": feed.records_where(bad_gender, "gender"),
-            "extra_valid": feed.records_where(extra.isNotNull() & ~has_keys, "extra"),
-        },
-        GRID: {
-            "subtitle_and_extra": grid.absent_columns("subTitle", "extra"),
-            "price_nulls": grid.records_where(no_price, *PRICE_FIELDS),
-            "price_non_negative": grid.records_where(negative_price, *PRICE_FIELDS),
-            "gender_list": grid.records_where(bad_gender, "gender"),
-            "extra_valid_json": grid.records_where(extra.isNotNull() & ~is_json(extra), "extra"),
-            "duplicate_ids": grid.repeats_of("id"),
-        },
+        "subtitle_and_extra": absent_columns("subTitle", "extra"),
+        "price_nulls": count_records(is_record & _lacks_a_price(), *PRICE_FIELDS),
+        "price_non_negative": count_records(is_record & _has_negative_price(), *PRICE_FIELDS),
+        "gender_list": count_records(is_record & ~is_list_text(F.col("gender")), "gender"),
+        "extra_valid_json": count_records(is_record & extra.isNotNull() & ~is_json(extra), "extra"),
+        "duplicate_ids": count_repeats(is_record, "id"),
     }
 
 
-def check_files(lines: DataFrame) -> DataFrame:
+# A suite gives the aggregate that counts the violations of each check among the rows that are its records.
+SUITES = {TILE: tile_suite, FEED: feed_suite, GRID: grid_suite}
+
+
+def check_files(lines: DataFrame, profiles: Sequence[str] = PROFILES) -> DataFrame:
     """Check CSV lines that carry their ``profile``: one row per file with ``checks``, ``row_count``, ``overall``.
 
-    Every check runs even if another fails. A file without a profile has no checks and no verdict.
+    Every check runs even if another fails. A file without one of ``profiles`` has no checks and no verdict.
     """
-    return _run_suites(lines, ["object_key", *DROP_KEY])
+    return _run_suites(lines, ["object_key", *DROP_KEY], profiles)
 
 
 def check_drops(records: DataFrame) -> DataFrame:
     """Check each drop of cleaned records as it would be checked once it is written to a file."""
     lines = as_text(records).withColumns({"header": F.lit(list(STANDARD_HEADER)), "record_no": F.lit(1)})
-    return _run_suites(lines, list(DROP_KEY))
+    return _run_suites(lines, DROP_KEY, PROFILES)
 
 
 def one_row_per_check(reports: DataFrame, *keys: str) -> DataFrame:
@@ -137,18 +134,26 @@ def fault_counts(listings: DataFrame) -> DataFrame:
     return counts.withColumn("passed", F.greatest(*counted) == 0)
 
 
-def _run_suites(lines: DataFrame, keys: list[str]) -> DataFrame:
-    def results(suite: dict[str, Column]) -> Column:
-        checks = [F.struct(F.lit(name), count.cast("bigint"), count.eqNullSafe(0)) for name, count in suite.items()]
+def _lacks_a_price() -> Column:
+    return F.col("price_sale_number").isNull() | F.col("price_original_number").isNull()
+
+
+def _has_negative_price() -> Column:
+    return F.least("price_sale_number", "price_original_number") < 0
+
+
+def _run_suites(lines: DataFrame, keys: Sequence[str], profiles: Sequence[str]) -> DataFrame:
+    is_record = F.col("record_no") > 0
+
+    def results(profile: str) -> Column:
+        suite = SUITES[profile](is_profile(profile) & is_record)
+        checks = [F.struct(F.lit(name), count, count.eqNullSafe(0)) for name, count in suite.items()]
         return F.array(*checks).cast(CHECKS_TYPE)
 
-    numbers = {"sale_number": to_price(F.col("price_sale")), "original_number": to_price(F.col("price_original"))}
+    checks = by_profile(**{profile: results(profile) for profile in profiles})
     reports = (
-        lines.withColumns(numbers)
+        lines.withColumns({f"{name}_number": to_price(F.col(name)) for name in PRICE_FIELDS})
         .groupBy(*keys, "profile", "header")
-        .agg(
-            by_profile(**{profile: results(suite) for profile, suite in _suites().items()}).alias("checks"),
-            F.count_if(F.col("record_no") > 0).alias("row_count"),
-        )
+        .agg(checks.alias("checks"), F.count_if(is_record).alias("row_count"))
     )
     return reports.withColumn("overall", F.array_min("checks.passed")).drop("header")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.cleaning import DEFAULT_RULES, CleaningRules, account_for_rows, clean_listings
-from shelflake.profiles import known_brand, with_profile
+from shelflake.profiles import known_brand, profiles_of, with_profile
 from shelflake.sources.formats import Written
 from shelflake.sources.zones import read_csv_drop
 
@@ -33,9 +33,11 @@ def clean_drops(
     The drops that were read replace their earlier versions. Brands without a storefront write nothing.
     """
     if brand is not None:
-        listings = listings.where(F.col("brand") == known_brand(storefronts, brand))
+        is_named = F.col("brand") == known_brand(storefronts, brand)
+        listings, storefronts = listings.where(is_named), storefronts.where(is_named)
     listings = with_profile(listings, storefronts, "left")
-    return Cleaning(house.clean.write(clean_listings(listings, rules)), account_for_rows(listings, rules))
+    written = house.clean.write(clean_listings(listings, rules, profiles_of(storefronts)))
+    return Cleaning(written, account_for_rows(listings, rules))
 
 
 def clean_file(
@@ -49,4 +51,4 @@ def clean_file(
 ) -> Cleaning:
     """Clean one CSV file, given by its full path or its key below ``lake_root``, as a brand's drop of a day."""
     drop = {"brand": F.lit(known_brand(storefronts, brand)), "snapshot_date": F.lit(day)}
-    return clean_drops(house, storefronts, read_csv_drop(house.spark, key, lake_root).withColumns(drop), rules=rules)
+    return clean_drops(house, storefronts, read_csv_drop(house.spark, key, lake_root).withColumns(drop), brand, rules)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflake.errors import InvalidRequestError, NoInputError
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.quality import check_drops, check_files, gate_decisions, one_row_per_check, with_fault_reasons
-from shelflake.profiles import known_brand, with_profile
+from shelflake.profiles import known_brand, profiles_of, with_profile
 from shelflake.scaling import join_small
 from shelflake.schema import DROP_KEY
 from shelflake.sources.files import Location
@@ -17,7 +17,7 @@ from shelflake.workspace import materialize
 def check_lake(storefronts: DataFrame, objects: DataFrame) -> DataFrame:
     """Check every raw file of the given storefronts: one row per file and check."""
     files = with_profile(raw_files(objects), storefronts)
-    return one_row_per_check(check_files(read_lines(files)), "object_key")
+    return one_row_per_check(check_files(read_lines(files), profiles_of(storefronts)), "object_key")
 
 
 def check_file(spark: SparkSession, storefronts: DataFrame, brand: str, key: str, lake_root: str) -> DataFrame:
@@ -39,7 +39,7 @@ def gate_files(house: Lakehouse, storefronts: DataFrame, objects: DataFrame) ->
     moved from one to the other.
     """
     files = with_profile(raw_files(objects), storefronts, "left")
-    decisions = materialize(gate_decisions(check_files(read_lines(files))))
+    decisions = materialize(gate_decisions(check_files(read_lines(files), profiles_of(storefronts))))
     area = F.when(F.col("decision") == "hold", "held").otherwise("released")
     house.gated.upsert(join_small(read_records(files), decisions.select(*DROP_KEY, area.alias("area")), DROP_KEY))
     return decisions

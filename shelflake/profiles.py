@@ -32,6 +32,12 @@ def with_profile(rows: DataFrame, storefronts: DataFrame, how: str = "inner") ->
     return join_small(rows, storefronts.select("brand", "profile"), ["brand"], how)
 
 
+def profiles_of(storefronts: DataFrame) -> list[str]:
+    """The profiles in use. A job that leaves out the rules of the others has a smaller and faster plan."""
+    in_use = storefronts.coalesce(1).agg(F.collect_set("profile")).first()[0]
+    return [profile for profile in PROFILES if profile in in_use] or list(PROFILES)
+
+
 def known_brand(storefronts: DataFrame, brand: str | None) -> str:
     """Return a brand given in any case as its storefront spells it, or reject it."""
     name = (brand or "").lower()

@@ -44,7 +44,7 @@ def clean_all_brands(spark: SparkSession, sf_dir: str) -> DataFrame:
 def catalog_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean, gate, publish and embed; return the fact rows and whether their id was embedded in this run."""
     tables, house = Tables(spark, sf_dir), house_with_embeddings(spark, sf_dir)
-    publish_catalog(house, tables.read("storefronts"), tables.listings())
+    publish_catalog(house, tables.read("storefronts"), tables.listings(spread=True))
 
     state = F.when(F.col("writes") > 0, "new").otherwise("existing")
     states = house.embeddings.read().select("id", state.alias("embedding_state"))

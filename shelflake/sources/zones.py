@@ -5,11 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from shelflake.errors import InvalidRequestError, NoInputError
-from shelflake.functions.text import null_if_empty, or_empty
-from shelflake.schema import COLUMN_OF, RECORD_FIELDS, STANDARD_HEADER
+from shelflake.functions.text import or_empty
+from shelflake.schema import COLUMN_OF, DROP_KEY, RECORD_FIELDS, STANDARD_HEADER
 from shelflake.sources.files import Location, no_rows
 from shelflake.sources.formats import CSV, CSV_DIALECT, Written
 
@@ -27,35 +27,25 @@ def as_text(records: DataFrame, keep_empty: bool = False) -> DataFrame:
     def text(name: str) -> Column:
         if name not in types:
             return F.lit(None).cast("string")
-        if isinstance(types[name], ArrayType | MapType | StructType):
-            return F.to_json(name)
-        return F.col(name).cast("string") if keep_empty else null_if_empty(F.col(name).cast("string"))
+        is_nested = isinstance(types[name], ArrayType | MapType | StructType)
+        return F.to_json(name) if is_nested else F.col(name).cast("string")
 
-    return records.withColumns({name: text(name) for name in RECORD_FIELDS})
+    records = records.withColumns({name: text(name) for name in RECORD_FIELDS if types.get(name) != StringType()})
+    return records if keep_empty else records.replace("", None, list(RECORD_FIELDS))
 
 
 def to_file_layout(listings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The standard header, then the record order: a number, or a list of numbers written as ``12.3.7``."""
     is_list = isinstance(listings.schema["record_order"].dataType, ArrayType)
-    order = F.col("record_order").cast("array<string>" if is_list else "string")
-    return as_text(listings, keep_empty=True).select(
-        *(F.col(column).alias(name) for name, column in COLUMN_OF.items()),
-        F.concat_ws(".", order).alias("record_order"),
-        "snapshot_date",
-        F.col("brand").alias("drop_brand"),
-        *also,
-    )
+    order = F.concat_ws(".", F.col("record_order").cast("array<string>" if is_list else "string"))
+    rows = as_text(listings, keep_empty=True).select(*RECORD_FIELDS, order, "snapshot_date", "brand", *also)
+    return rows.toDF(*STANDARD_HEADER, "record_order", *ZONE_PARTITIONS, *also)
 
 
 def from_file_layout(rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Undo ``to_file_layout``. The record order always comes back as a list."""
-    return rows.select(
-        or_empty(F.col("drop_brand")).alias("brand"),
-        "snapshot_date",
-        _stored_order().alias("record_order"),
-        *(F.col(name).alias(column) for name, column in COLUMN_OF.items()),
-        *also,
-    )
+    listings = rows.select(or_empty(F.col("drop_brand")), "snapshot_date", _stored_order(), *STANDARD_HEADER, *also)
+    return listings.toDF(*DROP_KEY, "record_order", *RECORD_FIELDS, *also)
 
 
 @dataclass(frozen=True)

@@ -34,7 +34,7 @@ def test_the_same_listings_clean_differently_by_profile(spark, storefronts):
 def test_partitioning_and_later_repeats_change_nothing(spark, storefronts):
     raw = with_profile(listings(spark, odd_tables(seed=2)["raw_listings"]), storefronts)
     repeated = raw.withColumn("record_order", F.col("record_order") + 10_000).union(raw).repartition(7)
-    assert_same_rows(clean_listings(repeated).drop("listings"), clean_listings(raw))
+    assert_same_rows(clean_listings(repeated), clean_listings(raw))
 
 
 @pytest.mark.parametrize("brand", ["TILO", "fedo", "Grido"])
