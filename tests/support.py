@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from functools import cache
 
@@ -11,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelflake.schema import TABLE_SCHEMAS
+from shelflake.session import using_settings
 
 DAY = date(2025, 5, 12)
 NOON = datetime(2025, 5, 12, 12, tzinfo=UTC)
@@ -98,6 +101,26 @@ def assert_same_rows(actual, expected):
     assert len(got) == len(wanted)
 
 
+@contextmanager
+def side_by_side(request, spark, run, settings=None):
+    """Start ``run(session, name)`` for the ``name`` of each selected test that uses the calling fixture.
+
+    A query on tiny tables leaves most cores idle, so several run at once, each in a session of its own. This
+    yields their futures by name.
+    """
+
+    def in_own_session(name):
+        session = spark.newSession()
+        with using_settings(session, settings or {}):
+            return run(session, name)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(in_own_session, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -2,10 +2,9 @@ import pytest
 
 from shelflake.errors import NoInputError
 from shelflake.queries import all_queries
-from shelflake.session import using_settings
 from tests.expectations import EXACT_QUERIES, assert_query_is_right
 from tests.odd_rows import odd_tables
-from tests.support import STOREFRONTS, write_tables
+from tests.support import STOREFRONTS, side_by_side, write_tables
 
 # No result may depend on the session's time zone, or on joins being broadcast.
 UNFRIENDLY_SETTINGS = {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -21,15 +20,29 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), storefronts=STOREFRONTS)
 
 
+@pytest.fixture(scope="module")
+def odd_rows_matched(request, spark, odd_dir):
+    def compare(session, name):
+        return assert_query_is_right(session, odd_dir, name)
+
+    with side_by_side(request, spark, compare, UNFRIENDLY_SETTINGS) as runs:
+        yield runs
+
+
+@pytest.fixture(scope="module")
+def rows_from_nothing(request, spark, empty_dir):
+    with side_by_side(request, spark, lambda session, name: all_queries()[name](session, empty_dir).collect()) as runs:
+        yield runs
+
+
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_matches_its_sql_or_brute_force_version(spark, odd_dir, name):
-    with using_settings(spark, UNFRIENDLY_SETTINGS):
-        assert assert_query_is_right(spark, odd_dir, name) > 0
+def test_query_matches_its_sql_or_brute_force_version(odd_rows_matched, name):
+    assert odd_rows_matched[name].result() > 0
 
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if name != "raw_zone_landing"])
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert all_queries()[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(rows_from_nothing, name):
+    assert rows_from_nothing[name].result() == []
 
 
 def test_landing_nothing_is_an_error(spark, empty_dir):

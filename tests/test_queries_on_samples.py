@@ -1,8 +1,15 @@
 import pytest
 
 from tests.expectations import EXACT_QUERIES, assert_query_is_right
+from tests.support import side_by_side
+
+
+@pytest.fixture(scope="module")
+def rows_matched(request, spark, sample_dir):
+    with side_by_side(request, spark, lambda session, name: assert_query_is_right(session, sample_dir, name)) as runs:
+        yield runs
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_matches_its_sql_or_brute_force_version(spark, sample_dir, name):
-    assert assert_query_is_right(spark, sample_dir, name) > 0
+def test_query_matches_its_sql_or_brute_force_version(rows_matched, name):
+    assert rows_matched[name].result() > 0
