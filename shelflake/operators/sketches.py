@@ -1,6 +1,6 @@
 """Approximate summaries. Each task sends one sketch of bounded size per group, however hot the group."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.audiences import age_group_or_unknown
@@ -26,8 +26,8 @@ def range_sizes(sketches: DataFrame, window_days: int = 7) -> DataFrame:
     is_own_day = F.col("days_later") == 0
     weeks = later.groupBy("brand", F.date_add("snapshot_date", "days_later").alias("snapshot_date")).agg(
         F.max(F.when(is_own_day, F.col("listings"))).alias("listings"),
-        F.max(F.when(is_own_day, F.hll_sketch_estimate("products"))).alias("day_products"),
-        F.hll_sketch_estimate(F.hll_union_agg("products")).alias("week_products"),
+        F.max(F.when(is_own_day, _estimate(F.col("products")))).alias("day_products"),
+        _estimate(F.hll_union_agg("products")).alias("week_products"),
     )
     return weeks.where(F.col("listings").isNotNull())
 
@@ -58,3 +58,8 @@ def flooding_products(listings: DataFrame, min_share: float = 0.015) -> DataFram
     )
     products = brands.select("brand", F.inline("frequent").alias("id", "estimated_listings"), "brand_listings")
     return products.where(F.col("estimated_listings") >= F.col("brand_listings") * min_share)
+
+
+def _estimate(sketch: Column) -> Column:
+    """The estimate of a sketch that was never merged depends on the order of its input. After a union it does not."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

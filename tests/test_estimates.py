@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from shelflake.operators import models
-from shelflake.operators.sketches import PRICE_BANDS, flooding_products
+from shelflake.operators.sketches import PRICE_BANDS, flooding_products, range_sizes, range_sketches
 from shelflake.plans.serving import learn_age_groups, learn_list_prices, summarize_ranges
 from shelflake.queries import estimates
 from tests.brute_force.values import grouped
@@ -40,6 +40,14 @@ def test_weeks_are_derived_from_stored_sketches_of_bounded_size(spark, house):
     assert max(tuples(house.range_sketches.read(), F.length("products"))) < (40_000,)
 
 
+def test_order_repeats_and_partitioning_change_no_range_size(spark):
+    drop = {"id": F.col("id").cast("string"), "brand": F.lit("b"), "snapshot_date": F.lit(DAY)}
+    rows = spark.range(0, 80_000, 1, 1).withColumns(drop)
+    variants = (rows, rows.sortWithinPartitions(F.desc("id")), rows.union(rows).repartition(5))
+    first, *others = (tuples(range_sizes(range_sketches(each)), "day_products", "week_products") for each in variants)
+    assert others == [first, first]
+
+
 def test_price_bands_are_close_in_rank(spark, sample_dir):
     priced = [row for row in load_tables(sample_dir)["fact_products"] if row["price_sale"] > 0]
     groups = grouped([row | {"age_group": row["age_group"] or "unknown"} for row in priced], "brand", "age_group")
