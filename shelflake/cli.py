@@ -193,6 +193,27 @@ def refresh_catalog(call: Call) -> dict:
     return {"rows": catalog.count(), "location": call.house.catalog.path}
 
 
+def summarize_ranges(call: Call) -> dict:
+    """Store a sketch of the products in each drop of the raw zone, or of one day, before the drop expires."""
+    sizes = serving.summarize_ranges(call.house, _raw_zone(call))
+    return {"drops": sizes.count(), "location": call.house.range_sketches.path}
+
+
+def segment(call: Call) -> dict:
+    """Group the embedded products into style segments and store the centres."""
+    segments = serving.segment_products(call.house, call.house.embeddings.read())
+    return {"products": _tally(segments, "segment"), "location": call.house.segment_centres.path}
+
+
+def train_models(call: Call) -> dict:
+    """Learn age groups and list prices from the fact table, and store both models."""
+    history = call.house.fact.read()
+    return {
+        "age_group": serving.learn_age_groups(call.house, history).location,
+        "list_price": serving.learn_list_prices(call.house, history).location,
+    }
+
+
 _STREAMS: dict[str, Callable[[Call], DataFrame]] = {
     "fetch-health": lambda call: watch_fetches(call.house, call.stream("responses")),
     "tile-cards": lambda call: extract_tiles(call.house, call.config, call.stream("responses")),
@@ -279,6 +300,9 @@ def _parser() -> argparse.ArgumentParser:
     add(refresh_stale, optional=embedder)
     add(merge_vectors)
     add(refresh_catalog)
+    add(summarize_ranges, optional="--date")
+    add(segment)
+    add(train_models)
     add(stream, required="--job", optional=f"--lake --max-files {embedder}")
     add(query, required="--name --output")
     return parser
@@ -289,7 +313,7 @@ def _raw_zone(call: Call) -> DataFrame:
     return listings.where(F.col("snapshot_date") == day) if day else listings
 
 
-def _tally(rows: DataFrame, column: str) -> dict[str, int]:
+def _tally(rows: DataFrame, column: str) -> dict:
     """Count rows by a column that takes only a few values."""
     counts = F.map_from_entries(F.sort_array(F.collect_list(F.struct(column, "count"))))
     return rows.groupBy(column).count().agg(counts).first()[0]

@@ -1,5 +1,7 @@
 """Dividing unit vectors into cells around centres, for the search index and for style segments."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,6 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 # The most scores that a task holds at a time.
 SCORES_AT_ONCE = 1 << 20
@@ -22,16 +25,17 @@ def with_nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> Data
     shared = rows.sparkSession.sparkContext.broadcast(centres)
     step = max(1, SCORES_AT_ONCE // len(centres))
 
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        matrix, cells = to_matrix(vectors), np.empty((len(vectors), count), np.int32)
-        for start in range(0, len(matrix), step):
-            remote = remoteness(matrix[start : start + step], shared.value)
-            nearest = remote.argmin(axis=1, keepdims=True) if count == 1 else remote.argpartition(count - 1, axis=1)
-            cells[start : start + step] = nearest[:, :count]
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * count, cells.ravel())
-
-    return rows.withColumn("cells", nearest_cells("vector"))
+    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, cells = to_matrix(batch["vector"]), np.empty((batch.num_rows, count), np.int32)
+            for start in range(0, len(matrix), step):
+                remote = remoteness(matrix[start : start + step], shared.value)
+                nearest = remote.argmin(axis=1, keepdims=True) if count == 1 else remote.argpartition(count - 1, axis=1)
+                cells[start : start + step] = nearest[:, :count]
+            offsets = np.arange(len(cells) + 1) * count
+            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+
+    return rows.mapInArrow(add_cells, StructType([*rows.schema, StructField("cells", ArrayType(IntegerType()))]))
 
 
 def with_cell(rows: DataFrame, centres: np.ndarray) -> DataFrame:

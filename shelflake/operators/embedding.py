@@ -33,7 +33,10 @@ def pending_texts(fact: DataFrame, stored: DataFrame, first_day_only: bool = Fal
 
 
 def next_batch(fact: DataFrame, stored: DataFrame, size: int = 500) -> DataFrame:
-    """The first ``size`` distinct namings of the ids without a stored row, for a run on a limited budget."""
+    """The first ``size`` distinct namings of the ids without a stored row, for a run on a limited budget.
+
+    The window that numbers them has no partitions, as it only ever sees those ``size`` rows.
+    """
     order = [F.col(name).asc_nulls_last() for name in ("id", "title", "subtitle")]
     batch = fact.select("id", "title", "subtitle").distinct().join(stored, "id", "left_anti").orderBy(order).limit(size)
     return batch.select(

@@ -12,12 +12,12 @@ from shelflake.functions.text import comma_joined, names_where, or_empty
 from shelflake.schema import COLUMN_OF, PRICE_FIELDS, PRODUCT_FIELDS, PRODUCT_KEY
 from shelflake.sources.fact_table import LEADING_COLUMNS
 from shelflake.sources.lake import dated_objects, is_csv, read_lines
-from shelflake.sources.zones import as_text
 from shelflake.workspace import materialize
 
 # The columns that no day can do without.
 MANDATORY_COLUMNS = ["id", "brand", "price_sale"]
 
+_RECORD_COLUMNS = ("snapshot_date", *PRODUCT_KEY, *PRODUCT_FIELDS)
 _FACT_COLUMN_OF = COLUMN_OF | {"brand": "brand"}
 
 
@@ -36,8 +36,8 @@ class CandidateDays:
         """
         objects = dated_objects(objects).withColumn("body", F.when(is_csv(F.col("object_key")), F.col("body")))
         header = F.when(F.col("record_no") == 0, F.col("header"))
-        lines = read_lines(objects).select(*_record_columns(), "other_fields", header.alias("header"))
-        lines = materialize(lines.distinct())
+        lines = read_lines(objects).withColumns({name: to_price(F.col(name)) for name in PRICE_FIELDS})
+        lines = materialize(lines.select(*_RECORD_COLUMNS, "other_fields", header.alias("header")).distinct())
         is_record = F.col("header").isNull()
         return cls(lines.where(is_record).drop("header"), lines.where(~is_record).select("snapshot_date", "header"))
 
@@ -46,7 +46,7 @@ class CandidateDays:
         """Take cleaned records directly. No header has promised them more than the mandatory columns."""
         no_others = F.array().cast("array<struct<name: string, value: string>>").alias("other_fields")
         headers = cleaned.select("snapshot_date").distinct().withColumn("header", F.lit(MANDATORY_COLUMNS))
-        return cls(as_text(cleaned).select(*_record_columns(), no_others), headers)
+        return cls(cleaned.withColumn("gender", F.to_json("gender")).select(*_RECORD_COLUMNS, no_others), headers)
 
 
 def gate_days(days: CandidateDays) -> DataFrame:
@@ -91,11 +91,6 @@ def to_fact_rows(records: DataFrame, unknown_columns: Iterable[str] = ()) -> Dat
     return records.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _record_columns() -> list[Column | str]:
-    fields = [to_price(F.col(name)).alias(name) if name in PRICE_FIELDS else name for name in PRODUCT_FIELDS]
-    return ["snapshot_date", *PRODUCT_KEY, *fields]
-
-
 def _all_names(lists: str) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))
 

@@ -95,7 +95,7 @@ def extract(targets: DataFrame, pages: DataFrame) -> DataFrame:
     return cards.withColumns(
         {
             "record_order": F.array(F.coalesce("category_id", F.lit(0)), "card_pos"),
-            "extra": pack_extra(category=F.ltrim("category", F.lit("/")), sizes=F.col("sizes")),
+            "extra": pack_extra(category=F.regexp_replace("category", "^/+", ""), sizes=F.col("sizes")),
         }
     )
 

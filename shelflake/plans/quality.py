@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.errors import InvalidRequestError, NoInputError
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.quality import check_drops, check_files, gate_decisions, one_row_per_check, with_fault_reasons
 from shelflake.profiles import known_brand, profiles_of, with_profile
 from shelflake.scaling import join_small
 from shelflake.schema import DROP_KEY
-from shelflake.sources.files import Location
-from shelflake.sources.lake import key_day, raw_files, read_lake_folder, read_lines, read_records
+from shelflake.sources.lake import key_day, raw_files, read_lake_file, read_lines, read_records
 from shelflake.workspace import materialize
 
 
@@ -22,13 +20,8 @@ def check_lake(storefronts: DataFrame, objects: DataFrame) -> DataFrame:
 
 def check_file(spark: SparkSession, storefronts: DataFrame, brand: str, key: str, lake_root: str) -> DataFrame:
     """Check one file by the suite of the given brand, whatever the file's name says."""
-    name = known_brand(storefronts, brand)
-    if not key:
-        raise InvalidRequestError("The key of a file is required")
-    if not Location(spark, f"{lake_root}/{key}").exists():
-        raise NoInputError(f"There is no file {key} in {lake_root}")
-    drop = {"brand": F.lit(name), "snapshot_date": key_day(F.col("object_key"))}
-    file = with_profile(read_lake_folder(spark, lake_root, key).withColumns(drop), storefronts)
+    drop = {"brand": F.lit(known_brand(storefronts, brand)), "snapshot_date": key_day(F.col("object_key"))}
+    file = with_profile(read_lake_file(spark, key, lake_root).withColumns(drop), storefronts)
     return one_row_per_check(check_files(read_lines(file)), "object_key")
 
 

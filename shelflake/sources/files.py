@@ -15,6 +15,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
     def absolute_path(self) -> str:
         """The path from the top of the file system, without scheme and host."""
         file_system, path = self._resolve()

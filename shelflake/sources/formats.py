@@ -49,15 +49,14 @@ class FileFormat:
 PARQUET = FileFormat("parquet")
 
 # RFC 4180: a header, doubled quotes and no special meaning for the backslash, which JSON fields are full of.
-CSV_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
+_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
 
 CSV = FileFormat(
     "csv",
     # With a null marker that never occurs, an empty field reads as null and a quoted empty one as ''.
-    read_options={**CSV_DIALECT, "multiLine": "true", "lineSep": "\n", "nullValue": uuid.uuid4().hex},
+    read_options={**_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex},
     write_options={
-        **CSV_DIALECT,
-        "lineSep": "\n",
+        **_DIALECT,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         # A file with line breaks inside quotes cannot be split among readers, so none may grow large.

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflake.errors import InvalidRequestError, NoInputError
 from shelflake.functions.text import null_if_empty, or_empty
 from shelflake.schema import COLUMN_OF, STANDARD_HEADER, TABLE_SCHEMAS
 from shelflake.sources.files import Location, no_rows
@@ -124,6 +125,19 @@ def read_lake_folder(spark: SparkSession, root: str, prefix: str = "") -> DataFr
     return _as_objects(scanned, key).unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
 
 
+def read_lake_file(spark: SparkSession, key: str | None, root: str | None = None) -> DataFrame:
+    """Read one file as a lake object, by its full path or by its key below ``root``."""
+    if not key:
+        raise InvalidRequestError("The key of a file is required")
+    if key.startswith("/") or ":/" in key:
+        root, _, key = key.rpartition("/")
+    elif not root:
+        raise InvalidRequestError(f"The bare key {key!r} needs the lake's root")
+    if not Location(spark, f"{root}/{key}").is_file():
+        raise NoInputError(f"There is no file {key} in {root}")
+    return read_lake_folder(spark, root, key)
+
+
 def stream_lake_folder(spark: SparkSession, root: str) -> DataFrame:
     """Read the files in ``root`` as lake objects while they arrive. A name is read only once."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)

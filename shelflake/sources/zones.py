@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from shelflake.errors import InvalidRequestError, NoInputError
 from shelflake.functions.text import or_empty
 from shelflake.schema import COLUMN_OF, DROP_KEY, RECORD_FIELDS, STANDARD_HEADER
 from shelflake.sources.files import Location, no_rows
-from shelflake.sources.formats import CSV, CSV_DIALECT, Written
+from shelflake.sources.formats import CSV, Written
+from shelflake.sources.lake import header_of, read_lake_file, read_records
 
 ZONE_PARTITIONS = ("snapshot_date", "drop_brand")
 ZONE_SCHEMA = (
@@ -44,7 +44,8 @@ def to_file_layout(listings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 
 def from_file_layout(rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Undo ``to_file_layout``. The record order always comes back as a list."""
-    listings = rows.select(or_empty(F.col("drop_brand")), "snapshot_date", _stored_order(), *STANDARD_HEADER, *also)
+    order = _parse_order(F.col("record_order"))
+    listings = rows.select(or_empty(F.col("drop_brand")), "snapshot_date", order, *STANDARD_HEADER, *also)
     return listings.toDF(*DROP_KEY, "record_order", *RECORD_FIELDS, *also)
 
 
@@ -65,25 +66,18 @@ class CsvZone:
 
 
 def read_csv_drop(spark: SparkSession, key: str | None, lake_root: str | None = None) -> DataFrame:
-    """Read one CSV file of any size as text, by its full path or by its key below ``lake_root``.
+    """Read one CSV file as text, by its full path or by its key below ``lake_root``.
 
     The result has those standard fields that the header names, and the ``record_order`` that a file from a
     zone stores. In any other file it is the order of the lines.
     """
-    if not key:
-        raise InvalidRequestError("The key of a file is required")
-    is_full_path = key.startswith("/") or ":/" in key
-    if not is_full_path and not lake_root:
-        raise InvalidRequestError(f"The bare key {key!r} needs the lake's root")
-    path = key if is_full_path else f"{lake_root}/{key}"
-    if not Location(spark, path).exists():
-        raise NoInputError(f"There is no file at {path}")
-    rows = spark.read.options(**CSV_DIALECT, multiLine=True).csv(path)
-    fields = [F.col(name).alias(COLUMN_OF[name]) for name in rows.columns if name in COLUMN_OF]
-    # One task streams through the whole file, so the generated ids follow its lines, also on a retry.
-    order = _stored_order() if "record_order" in rows.columns else F.monotonically_increasing_id()
-    return rows.select(order.alias("record_order"), *fields)
-
-
-def _stored_order() -> Column:
-    return F.split("record_order", r"\.").cast("array<bigint>")
+    file = read_lake_file(spark, key, lake_root)
+    header = file.select(header_of(F.col("body"))).first()[0]
+    stored_order = _parse_order(F.map_from_entries("other_fields")["record_order"])
+    order = stored_order if "record_order" in header else F.col("record_no")
+    fields = [COLUMN_OF[name] for name in header if name in COLUMN_OF]
+    return read_records(file).select(order.alias("record_order"), *fields)
+
+
+def _parse_order(text: Column) -> Column:
+    return F.split(text, r"\.").cast("array<bigint>")

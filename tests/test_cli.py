@@ -39,6 +39,9 @@ def test_from_pages_to_the_serving_table(shelflake, house):
     )
     assert shelflake("publish-catalog --date 2025-05-12")[1]["embedded"] == 4
     assert shelflake("refresh-catalog")[1]["rows"] == 4
+    assert shelflake("summarize-ranges")[1]["drops"] == 3
+    assert sorted(shelflake("segment")[1]["products"].values()) == [1, 1, 2]
+    assert shelflake("train-models")[1]["age_group"].startswith(house.root)
 
 
 def test_failures_are_reported_with_an_exit_code(shelflake, tmp_path):

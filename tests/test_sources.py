@@ -13,6 +13,7 @@ from shelflake.operators.lake_audit import conform_records
 from shelflake.plans.extraction import land_listings
 from shelflake.schema import STANDARD_HEADER
 from shelflake.sources.lake import read_lake_folder, read_records
+from shelflake.sources.zones import read_csv_drop
 from tests.odd_rows import csv_text
 from tests.support import DAY, lake_object, listing, listings, table, tuples
 
@@ -67,6 +68,12 @@ def test_a_lake_folder_reads_like_the_object_table(spark, tmp_path):
     assert read("raw/2030/") == []
 
 
+def test_a_single_file_keeps_its_line_breaks_and_tells_header_names_apart_by_case(spark, tmp_path):
+    (tmp_path / "drop.csv").write_bytes(b'subtitle,subTitle,title\nno,yes,"a\r\nb"\r\n,,c\r\n')
+    records = read_csv_drop(spark, str(tmp_path / "drop.csv"))
+    assert tuples(records, "record_order", "subtitle", "title") == [(1, "yes", "a\r\nb"), (2, None, "c")]
+
+
 def test_a_zone_is_plain_csv_with_the_standard_header(spark, house):
     title = ' a,"b"\\\r\n軽 '
     written = land_listings(house, listings(spark, [listing(-7, id="007", title=title, url="", row_brand="x")]))
