@@ -8,6 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflake.errors import InvalidRequestError
 from shelflake.session import KEEP_CORES_BUSY, using_settings
 
+_WHILE_STAGING = {
+    # The written table takes the place of the shuffles that led to it, so their files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
+
+# Row groups that stay small even if single rows are large, so that no reader or writer needs much memory.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "4"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach. Only a local session may leave it unnamed."""
@@ -27,8 +37,28 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a fresh folder that lasts until the application ends."""
+    folder = fresh_folder(spark, purpose)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for a result that several later steps read."""
     shared_folder(rows.sparkSession)
     with using_settings(rows.sparkSession, KEEP_CORES_BUSY):
         return rows.checkpoint()
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as a compressed table: its readers skip columns, and the planner knows its size."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    options = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", **SMALL_ROW_GROUPS}
+    with using_settings(spark, _WHILE_STAGING):
+        rows.write.options(**options).parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
