@@ -1,0 +1,163 @@
+"""Removing repeated and nearly repeated lines with a segment-partition edit join (Li et al., "Pass-Join", 2011).
+
+A line is split into one segment more than the edits allowed, so one segment survives any such edits. The index
+holds the segments by number and width. A line probes it with the few substrings that such a segment could have
+become, and the matches are verified by banded bit-parallel edit distance.
+
+Most lines share no segment with any other. One pass over hashes sets those aside, and only the rest travel as text.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelflake.llm.support.arrays import bounds_of, owners_of, ranges, to_lists
+from shelflake.llm.support.documents import annotate, derive, require, sliced_udf
+from shelflake.llm.support.edit_distance import within_edits
+from shelflake.llm.support.hashing import hash_spans, mix
+from shelflake.llm.support.shared_keys import link_shared_keys, linked_parts
+from shelflake.llm.support.tiles import TILE_SIDE, assign_tiles, compare_in_tiles
+from shelflake.llm.support.words import WHITE_SPACE, text_bytes
+from shelflake.scaling import top_per_group
+from shelflake.workspace import stage
+
+_PLACE = ("doc_id", "version", "number")
+_BYTES_PER_KEY = 20
+
+
+@dataclass(frozen=True)
+class LineRule:
+    """When two lines count as the same. They are compared by code point, without white space at their ends.
+
+    Lines of fewer than ``min_chars`` characters, such as blank ones or a closing brace, never do. Other lines do if
+    they are equal, or if both have ``min_fuzzy_chars`` characters and lie within ``max_edits`` edits.
+    """
+
+    max_edits: int = 3
+    min_chars: int = 10
+    min_fuzzy_chars: int = 32
+
+    def __post_init__(self) -> None:
+        require(0 <= self.max_edits < self.min_fuzzy_chars, "A line needs more characters than edits")
+        require(1 <= self.min_chars <= self.min_fuzzy_chars, "min_chars must lie between 1 and min_fuzzy_chars")
+
+
+def remove_repeated_lines(documents: DataFrame, rule: LineRule = LineRule(), tile_side: int = TILE_SIDE) -> DataFrame:
+    """Cut from ``text`` every line that counts as the same as an earlier one, and list them as ``removed_lines``.
+
+    Lines end at line feeds and are numbered from 0. A line is earlier if its document has a smaller id, or if it
+    stands higher in the same document, whether or not it is removed itself. Texts that share an id are ordered by
+    a hash. A null text stays null, and a document without an id neither loses nor causes any cut.
+    """
+    repeats = repeated_lines(documents, rule, tile_side).groupBy("doc_id", "version")
+    repeats = stage(repeats.agg(F.sort_array(F.collect_set("number")).alias("numbers")), "lines")
+    marked = annotate(documents, repeats, lambda found: {"removed_lines": F.coalesce(found["numbers"], F.array())})
+
+    def without_removed(lines: Column) -> dict[str, Column]:
+        kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed_lines")
+        return {"text": F.coalesce(F.array_join(F.transform(kept, lambda number: lines[number]), "\n"), "text")}
+
+    return derive(marked, F.when(F.size("removed_lines") > 0, F.split("text", "\n")), without_removed)
+
+
+def repeated_lines(documents: DataFrame, rule: LineRule = LineRule(), tile_side: int = TILE_SIDE) -> DataFrame:
+    """The ``doc_id``, ``version`` and ``number`` of the lines that repeat an earlier one, some more than once."""
+    lines = stage(_lines_with_shared_segments(documents, rule), "lines")
+    distinct = top_per_group(lines, [F.xxhash64("line"), "line"], _PLACE, 1)
+    probes = sliced_udf(lambda texts: _probe_lists(texts, rule), "array<struct<key long, is_entry boolean>>")("line")
+    sketch = sliced_udf(_sketches, "long")("line")
+    distinct = stage(distinct.select(*_PLACE, "line", probes.alias("probes"), sketch.alias("sketch")), "lines")
+    equal = lines.select(*_PLACE).join(distinct, list(_PLACE), "left_anti")
+
+    placed = assign_tiles(distinct.select(*_PLACE, F.inline("probes")), tile_side).join(distinct, list(_PLACE))
+    columns, schema = [*_PLACE, "sketch", "line"], "doc_id long, version int, number int"
+    return equal.union(compare_in_tiles(placed, columns, lambda tile: _near_repeats(tile, rule.max_edits), schema))
+
+
+def _lines_with_shared_segments(documents: DataFrame, rule: LineRule) -> DataFrame:
+    def find_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lines = pc.split_pattern(texts, "\n")
+        counts = pc.list_value_length(lines).to_numpy()
+        keys, holders, _ = _probes(pc.ascii_trim(lines.flatten(), WHITE_SPACE), rule)
+        return keys, owners_of(counts)[holders], ranges(0, counts)[holders]
+
+    links = link_shared_keys(documents, find_keys, F.octet_length("text") / _BYTES_PER_KEY)
+    found = linked_parts(documents, links).withColumn("lines", F.split("text", "\n"))
+    found = found.withColumn("number", F.explode("numbers"))
+    line = F.btrim(F.get("lines", F.col("number")), F.lit(WHITE_SPACE))
+    return found.select(*_PLACE, line.alias("line")).where(F.length("line") >= rule.min_chars)
+
+
+def _probes(lines: pa.Array, rule: LineRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys under which lines look for each other, the line of each, and whether it is that line's own segment.
+
+    Some segment ``i`` survives with at most ``i`` edits before it and ``max_edits - i`` after it. Half the segments
+    are therefore laid out from each end of a line, and each can move by only as many places as it has segments
+    between it and that end. A line that must match exactly has one key, for its whole text.
+    """
+    data, offsets = text_bytes(lines)
+    byte_at = np.flatnonzero((data & 0xC0) != 0x80)
+    firsts = np.searchsorted(byte_at, offsets)
+    lengths = np.diff(firsts) - 1
+
+    def substrings(holders: np.ndarray, starts: np.ndarray, widths: np.ndarray, segment: int, is_own: bool) -> tuple:
+        starts = firsts[holders] + starts
+        keys = mix(hash_spans(data, byte_at[starts], byte_at[starts + widths]), segment)
+        return keys.view(np.int64), holders, np.full(len(holders), is_own)
+
+    short = np.flatnonzero((lengths >= rule.min_chars) & (lengths < rule.min_fuzzy_chars))
+    found = [substrings(short, np.zeros_like(short), lengths[short], -1, False)]
+    own_widths = _segment_width(lengths, rule)
+    for growth in sorted({-rule.max_edits, 0, rule.max_edits}):
+        widths = _segment_width(lengths + growth, rule)
+        probing = (lengths >= rule.min_fuzzy_chars) & ((widths != own_widths) | (growth == 0))
+        for segment in range(rule.max_edits + 1):
+            depth = min(segment, rule.max_edits - segment)
+            for shift in range(-depth, depth + 1):
+                margins = depth * widths + shift
+                holders = np.flatnonzero(probing & (margins + widths <= lengths))
+                starts = margins if segment == depth else lengths - margins - widths
+                found.append(substrings(holders, starts[holders], widths[holders], segment, growth == shift == 0))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _segment_width(lengths: np.ndarray, rule: LineRule) -> np.ndarray:
+    """An even share of the line, rounded down to three binary digits so that near lengths mostly share an index."""
+    even = np.maximum(lengths, rule.min_fuzzy_chars) // (rule.max_edits + 1)
+    dropped = np.maximum(np.frexp(even)[1] - 3, 0)
+    return even >> dropped << dropped
+
+
+def _probe_lists(lines: pa.Array, rule: LineRule) -> pa.Array:
+    keys, holders, is_own = _probes(lines, rule)
+    order = np.argsort(holders, kind="stable")
+    probes = pa.StructArray.from_arrays([keys[order], is_own[order]], ["key", "is_entry"])
+    return to_lists(probes, np.bincount(holders, minlength=len(lines)))
+
+
+def _sketches(lines: pa.Array) -> pa.Array:
+    """Flip one of 64 bits for each pair of adjacent characters. One edit changes at most four bits of that."""
+    lengths = pc.utf8_length(lines).to_numpy() + 1
+    characters = np.frombuffer(("\n" + "\n".join(lines.to_pylist()) + "\n").encode("utf-32-le"), np.uint32)
+    bits = (characters[:-1] * np.uint32(0x9E3779B1) + characters[1:]) * np.uint32(0x85EBCA6B) >> 26
+    return pa.array(np.bitwise_xor.reduceat(np.uint64(1) << bits, bounds_of(lengths)[:-1]).view(np.int64))
+
+
+def _near_repeats(tile: list[tuple], max_edits: int) -> Iterator[tuple]:
+    """The places of a tile's probes that are near an earlier entry. A probe stops at its first match."""
+    earlier: list[tuple[list, int, str]] = []
+    for is_entry, is_probe, *place, sketch, line in tile:
+        sketch %= 1 << 64
+        if is_probe and any(
+            other_place != place and within_edits(line, other_line, max_edits)
+            for other_place, other_sketch, other_line in earlier
+            if (sketch ^ other_sketch).bit_count() <= 4 * max_edits
+        ):
+            yield tuple(place)
+        if is_entry:
+            earlier.append((place, sketch, line))
