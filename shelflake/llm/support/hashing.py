@@ -24,7 +24,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """Hash the bytes ``data[start:end]`` of each span, eight at a time."""
     eight_bytes_at = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
     lengths = ends - starts
-    hashes = mix(eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)], -lengths)
+    hashes = mix(eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)], ~lengths)
     longer = np.flatnonzero(lengths > 8)
     steps = (lengths[longer] - 1) >> 3
     from_end = 8 * ranges(1, steps)
