@@ -14,22 +14,20 @@ from pyspark.sql import functions as F
 from shelflake.llm.pii.candidates import candidate_spans
 from shelflake.llm.pii.labellers import LABELLERS
 from shelflake.llm.support.documents import derive, whole_text
-from shelflake.llm.support.weak_labels import Belief, WeakClassifier, fit_weak_classifier
+from shelflake.llm.support.weak_labels import WeakClassifier, fit_weak_classifier
 from shelflake.workspace import stage
 
 SLOTS = 1 << 14
 
-# Personal data rarely fails a test, but plenty of other text passes some of them.
-_BELIEF = Belief(on_positives=0.93, on_negatives=0.6)
-
 
 def fit_span_classifier(documents: DataFrame, max_examples: int = 8192) -> WeakClassifier:
     """Estimate the labellers' reliability on all candidates, and train the classifier on at most ``max_examples``."""
     span = F.col("span")
     spans = documents.select(F.explode(_voted_candidates()).alias("span"))
-    examples = spans.select("span.kind", "span.votes", F.xxhash64(span).alias("draw"), _features(span).alias("features"))
-    examples = stage(examples, "candidates")
-    return fit_weak_classifier(examples, list(LABELLERS), _BELIEF, F.col("features"), SLOTS, max_examples)
+    spans = spans.withColumns({"draw": F.xxhash64(span), "features": _features(span)})
+    examples = stage(spans.select("span.kind", "span.votes", "draw", "features"), "candidates")
+    beliefs = {labeller.__name__: belief for labeller, belief in LABELLERS.items()}
+    return fit_weak_classifier(examples, beliefs, F.col("features"), SLOTS, max_examples)
 
 
 def find_personal_data(documents: DataFrame, model: WeakClassifier | None = None, threshold: float = 0.5) -> DataFrame:
@@ -39,17 +37,18 @@ def find_personal_data(documents: DataFrame, model: WeakClassifier | None = None
     without personal data, or a null one, has an empty array. Without a ``model``, one is fitted on the documents
     themselves. The id plays no part, and nothing is shuffled.
     """
-    weights = F.from_json(F.lit(json.dumps((model or fit_span_classifier(documents)).weights.tolist())), "array<double>")
+    model = model or fit_span_classifier(documents)
+    weights = F.from_json(F.lit(json.dumps(model.weights.tolist())), "array<double>")
 
     def scored(span: Column) -> Column:
         margin = F.aggregate(_features(span), F.lit(0.0), lambda sum, part: sum + weights[part.slot] * part.value)
         fields = (span[name].alias(name) for name in ("kind", "start", "end", "is_strict"))
         return F.struct(*fields, (1 / (1 + F.exp(-margin))).alias("score"))
 
-    def accepted(spans: Column) -> dict[str, Column]:
-        return {"pii_spans": F.filter(F.transform(spans, scored), lambda span: span.is_strict | (span.score > threshold))}
+    def accepted(spans: Column) -> Column:
+        return F.filter(F.transform(spans, scored), lambda span: span.is_strict | (span.score > threshold))
 
-    return derive(documents, _voted_candidates(), accepted)
+    return derive(documents, _voted_candidates(), lambda spans: {"pii_spans": accepted(spans)})
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -64,7 +63,8 @@ def redact(text: Column, spans: Column) -> Column:
         return F.concat(done.text, F.substr(text, done.end + 1))
 
     by_start = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind"))))
-    return F.aggregate(F.sort_array(by_start), F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), replace, finish)
+    nothing_done = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
+    return F.aggregate(F.sort_array(by_start), nothing_done, replace, finish)
 
 
 def _voted_candidates() -> Column:

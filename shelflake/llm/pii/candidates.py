@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from shelflake.llm.pii.gazetteers import GIVEN_NAMES, KEY_PREFIXES, SECRET_NAMES, STREET_TYPES, TITLES
+from shelflake.llm.pii.gazetteers import FAMILY_NAMES, GIVEN_NAMES, KEY_PREFIXES, SECRET_NAMES, STREET_TYPES, TITLES
 from shelflake.llm.support.arrays import bounds_of, owners_of
 from shelflake.llm.support.documents import sliced_udf
 
@@ -120,7 +120,7 @@ _LOOSE_RULES = (
     _Rule("address", _DIGIT, rf"\b([0-9]{{1,5}} (?:{_WORD} ){{1,3}}(?:{'|'.join(STREET_TYPES)}))\b"),
     _Rule("name", f"{_TITLE} |ame is |ame: ", rf"\b(?:{_TITLE}|[Nn]ame is|[Nn]ame:) ({_NAME}(?: {_NAME})?)\b"),
     _Rule("name", _CAPITALS, rf"\b(?=[A-Z])((?:{'|'.join(GIVEN_NAMES)}) {_NAME})\b"),
-    _Rule("name", _CAPITALS, rf"\b({_WORD}(?: {_WORD}\b)+)"),
+    _Rule("name", _CAPITALS, rf"\b({_WORD} (?:{'|'.join(FAMILY_NAMES)}))\b"),
 )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelflake.llm.pii import gazetteers
-from shelflake.llm.support.weak_labels import vote
+from shelflake.llm.support.weak_labels import Belief, vote
 
 
 def _any_of(words: Iterable[str]) -> str:
@@ -40,9 +40,6 @@ _IMPERSONAL = {
     "name": rf"(?:^| ){_any_of(gazetteers.NOT_PERSONS)}(?: |$)|(?:^| )(\S++) \1(?: |$)",
 }
 
-# Dates and capitalised words are everywhere, so for them the lack of a cue is a vote against.
-_NEED_A_CUE = ("birth_date", "name")
-
 
 def _matches(span: Column, field: str, patterns: Mapping[str, str]) -> Column:
     """Whether a field of the span matches the pattern for its kind; null if there is none."""
@@ -71,13 +68,18 @@ def is_not_on_stop_list(span: Column) -> Column:
 
 
 def is_announced(span: Column) -> Column:
+    """Dates are everywhere, so for them the lack of a cue is a vote against."""
     cues = {kind: rf"(?iu)(?<!\p{{L}}){_any_of(words.split())}(?!\p{{L}})" for kind, words in gazetteers.CUES.items()}
     has_cue = _matches(span, "before", cues)
     is_about_a_thing = span.before.rlike(rf"(?i)\b{_any_of(gazetteers.COUNTER_CUES)}(?: no| number| id)?\W*$")
-    return vote(has_cue, is_about_a_thing | (span.kind.isin(*_NEED_A_CUE) & ~has_cue))
+    return vote(has_cue, is_about_a_thing | ((span.kind == "birth_date") & ~has_cue))
 
 
-LABELLERS: dict[str, Callable[[Column], Column]] = {
-    labeller.__name__: labeller
-    for labeller in (has_usual_form, checks_out, is_in_gazetteer, is_not_on_stop_list, is_announced)
+# Personal data rarely fails a test, least of all a checksum, but plenty of other text passes some of them.
+LABELLERS: dict[Callable[[Column], Column], Belief] = {
+    has_usual_form: Belief(on_positives=0.95, on_negatives=0.6),
+    checks_out: Belief(on_positives=0.999, on_negatives=0.6),
+    is_in_gazetteer: Belief(on_positives=0.8, on_negatives=0.6),
+    is_not_on_stop_list: Belief(on_positives=0.995, on_negatives=0.3),
+    is_announced: Belief(on_positives=0.97, on_negatives=0.85),
 }

@@ -65,7 +65,7 @@ def fit_quality_model(documents: DataFrame, max_examples: int = 4096) -> WeakCla
         {"kind": F.lit("document"), "votes": F.array(*votes.values()), "draw": F.xxhash64("text")}
     )
     features = sliced_udf(lambda texts: _Profile(texts).features(), "array<struct<slot int, value float>>")("text")
-    return fit_weak_classifier(examples, list(votes), _BELIEF, features, SLOTS, max_examples)
+    return fit_weak_classifier(examples, dict.fromkeys(votes, _BELIEF), features, SLOTS, max_examples)
 
 
 def classify_quality(documents: DataFrame, model: WeakClassifier | None = None, threshold: float = 0.5) -> DataFrame:

@@ -7,7 +7,7 @@ are alike to the label model, so it only needs a count of each pattern of votes:
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,17 @@ from shelflake.llm.support.documents import require
 
 _DRAWS = 1 << 40
 
+# A belief is worth this share of the examples, so that it steadies a large corpus as it does a small one.
+_BELIEF_SHARE = 0.02
+_LEAST_BELIEF = 20
+
 
 @dataclass(frozen=True)
 class Belief:
-    """The accuracy expected of a labeller on positives and on negatives, and how many examples that is worth."""
+    """The accuracy expected of a labeller on positives and on negatives, before any example is seen."""
 
     on_positives: float
     on_negatives: float
-    strength: float = 20.0
 
 
 @dataclass(frozen=True)
@@ -64,21 +67,22 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_weak_classifier(
-    examples: DataFrame, labellers: Sequence[str], belief: Belief, features: Column, slots: int, max_examples: int
+    examples: DataFrame, beliefs: Mapping[str, Belief], features: Column, slots: int, max_examples: int
 ) -> WeakClassifier:
     """Fit the label models on all ``examples``, and the scorer on at most ``max_examples`` of them.
 
-    An example has a ``kind``, an array of ``votes`` and a hash called ``draw``. ``features`` gives its array of
-    ``slot`` and ``value``. The sample takes about equally many of each pattern of votes, so rare ones are not missed.
+    An example has a ``kind``, ``votes`` in the order of the labellers in ``beliefs``, and a hash called ``draw``.
+    ``features`` gives its array of ``slot`` and ``value``. The sample takes about equally many of each pattern of
+    votes, so rare ones are not missed.
     """
     require(max_examples >= 1, "The scorer needs at least one example")
     patterns = sorted(examples.groupBy("kind", "votes").count().collect())
     if not patterns:
-        return WeakClassifier(labellers, {}, np.zeros(slots))
+        return WeakClassifier(list(beliefs), {}, np.zeros(slots))
     kinds, votes, counts = map(np.array, zip(*patterns))
     models, labels = {}, np.zeros(len(patterns))
     for kind in np.unique(kinds).tolist():
-        models[kind] = fit_label_model(votes[kinds == kind], counts[kinds == kind], belief)
+        models[kind] = fit_label_model(votes[kinds == kind], counts[kinds == kind], list(beliefs.values()))
         labels[kinds == kind] = models[kind].posterior(votes[kinds == kind])
 
     rates = _fair_quota(counts, 0.95 * max_examples) / counts
@@ -86,23 +90,26 @@ def fit_weak_classifier(
     planned = examples.join(F.broadcast(examples.sparkSession.createDataFrame(plan)), ["kind", "votes"])
     sample = planned.withColumn("turn", F.pmod("draw", F.lit(_DRAWS)) / _DRAWS / F.col("rate")).where("turn < 1")
     sample = sample.select("turn", "label", features.alias("features")).orderBy("turn").limit(max_examples).toArrow()
-    return WeakClassifier(labellers, models, fit_scorer(sample["features"].combine_chunks(), sample["label"], slots))
+    weights = fit_scorer(sample["features"].combine_chunks(), sample["label"], slots)
+    return WeakClassifier(list(beliefs), models, weights)
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, belief: Belief, max_steps: int = 500) -> LabelModel:
-    """Expectation-maximisation over patterns of votes and their counts, starting from the ``belief``."""
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, beliefs: Sequence[Belief], steps: int = 500) -> LabelModel:
+    """Expectation-maximisation over patterns of votes and their counts, with a belief in each labeller as the prior."""
+    on_positives, on_negatives = np.array(list(map(astuple, beliefs))).T
+    strength = max(_BELIEF_SHARE * counts.sum(), _LEAST_BELIEF)
 
-    def accuracy(weights: np.ndarray, right_vote: int, expected: float) -> np.ndarray:
+    def accuracy(weights: np.ndarray, right_vote: int, expected: np.ndarray) -> np.ndarray:
         right, cast = weights @ (votes == right_vote), weights @ (votes != 0)
-        return (right + expected * belief.strength) / (cast + belief.strength)
+        return (right + expected * strength) / (cast + strength)
 
-    model = LabelModel(0.5, np.full(votes.shape[1], belief.on_positives), np.full(votes.shape[1], belief.on_negatives))
-    for _ in range(max_steps):
+    model = LabelModel(0.5, on_positives, on_negatives)
+    for _ in range(steps):
         labels = model.posterior(votes)
         model = LabelModel(
-            (counts @ labels + belief.strength / 2) / (counts.sum() + belief.strength),
-            accuracy(counts * labels, 1, belief.on_positives),
-            accuracy(counts * (1 - labels), -1, belief.on_negatives),
+            (counts @ labels + strength / 2) / (counts.sum() + strength),
+            accuracy(counts * labels, 1, on_positives),
+            accuracy(counts * (1 - labels), -1, on_negatives),
         )
         if np.abs(model.posterior(votes) - labels).max() < 1e-9:
             break
