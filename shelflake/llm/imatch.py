@@ -91,8 +91,9 @@ def with_signatures(
         return documents.withColumns({output: signatures(text) for output, text in texts.items()})
     signed, key, known = documents, unused_name(), unused_name()
     for output, text in texts.items():
-        uses = documents.select(F.unhex(F.md5(text)).alias(key), F.explode(_distinct_terms(text)).alias("term"))
-        uses = uses.join(lexicon.terms, "term", "left_semi").groupBy(key).agg(F.collect_set("term").alias(known))
+        uses = documents.select(F.unhex(F.md5(text)).alias(key), _distinct_terms(text).alias("terms"))
+        uses = uses.select(key, F.explode("terms").alias("term")).join(lexicon.terms, "term", "left_semi")
+        uses = uses.groupBy(key).agg(F.collect_set("term").alias(known))
         joined = signed.join(stage(uses, "terms"), F.unhex(F.md5(text)) == F.col(key), "left")
         signed = joined.withColumn(output, sliced_udf(sign, "array<int>")(text, F.sort_array(known))).drop(key, known)
     return signed
