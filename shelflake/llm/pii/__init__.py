@@ -69,7 +69,7 @@ def redact(text: Column, spans: Column) -> Column:
 
 def _voted_candidates() -> Column:
     def with_votes(span: Column) -> Column:
-        return span.withField("votes", F.array(*(labeller(span) for labeller in LABELLERS.values())))
+        return span.withField("votes", F.array(*(labeller(span) for labeller in LABELLERS)))
 
     return F.transform(candidate_spans(whole_text()), with_votes)
 
