@@ -74,10 +74,15 @@ def annotate(documents: DataFrame, findings: DataFrame, columns: NewColumns) ->
     name = unused_name()
     finding = F.col(name)
     is_match = F.col("doc_id").cast("long").eqNullSafe(finding["doc_id"]) & (text_version() == finding["version"])
-    joined = documents.join(findings.select(F.struct("*").alias(name)), is_match, "left")
+    joined = documents.join(never_broadcast(findings.select(F.struct("*").alias(name))), is_match, "left")
     return joined.withColumns(dict(columns(finding))).drop(name)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus. Its compressed size says little about its size in memory."""
+    return rows.hint("merge")
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with any column of the caller's."""
     return f"_{uuid.uuid4().hex}"

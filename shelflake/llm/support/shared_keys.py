@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelflake.llm.support.arrays import starts_run, to_lists
-from shelflake.llm.support.documents import document_id, in_slices, text_version, whole_text
+from shelflake.llm.support.documents import document_id, in_slices, never_broadcast, text_version, whole_text
 from shelflake.workspace import stage
 
 POSTINGS_PER_CHUNK = 1 << 20
@@ -69,7 +69,7 @@ def linked_parts(documents: DataFrame, links: DataFrame) -> DataFrame:
     Where texts share an id, each also gets numbers that were meant for the others and lie outside its range.
     """
     ends = links.select(F.stack(F.lit(2), "doc_id", "tag", "source_id", "source_tag").alias("doc_id", "tag"))
-    wanted = ends.groupBy("doc_id").agg(F.collect_set("tag").alias("tags"))
+    wanted = never_broadcast(ends.groupBy("doc_id").agg(F.collect_set("tag").alias("tags")))
     found = documents.select(document_id(), "text").join(wanted, "doc_id").withColumn("version", text_version())
     numbers = F.zip_with("tags", F.array_repeat("version", F.size("tags")), lambda tag, version: part_tag(version, tag))
     return found.select("doc_id", "version", whole_text().alias("text"), numbers.alias("numbers"))
