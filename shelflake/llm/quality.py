@@ -40,19 +40,23 @@ _MEASURES = ("lettered", "plain", "shouted", "exclaimed", "symbolic", "numeric",
 
 
 def heuristic_votes(measures: Column) -> dict[str, Column]:
-    """The labellers. They overlap on purpose: each kind of junk offends several, and that is what the model sees."""
-    words, stops, brief = measures.words, measures.stops, measures.brief
+    """The labellers. They overlap on purpose: each kind of junk offends several, and that is what the model sees.
+
+    Those that look for one fault only ever object, since the lack of that fault does not make a text prose.
+    """
+    words, plain, stops, brief = measures.words, measures.plain, measures.stops, measures.brief
+    never = F.lit(False)
     return {
-        "has_letters": vote(measures.lettered >= 0.8, measures.lettered < 0.65),
-        "has_plain_words": vote(measures.plain >= 0.75, (measures.plain < 0.6) & (words >= 2)),
-        "does_not_shout": vote(measures.shouted <= 0.25, (measures.shouted > 0.5) & (words >= 3)),
-        "does_not_exclaim": vote(measures.exclaimed <= 0.1, (measures.exclaimed > 0.35) & (words >= 3)),
-        "has_few_symbols": vote(measures.symbolic <= 0.1, measures.symbolic > 0.3),
-        "has_few_numbers": vote(measures.numeric <= 0.2, measures.numeric > 0.5),
+        "has_plain_words": vote(plain >= 0.75, (plain < 0.3) | (plain < 0.6) & (words >= 15)),
         "has_sentences": vote(stops.between(0.02, 0.4), ~stops.between(0.005, 0.6) & (words >= 50)),
         "has_function_words": vote(brief.between(0.12, 0.7), ~brief.between(0.06, 0.9) & (words >= 30)),
-        "does_not_echo": vote(measures.echoed <= 0.15, measures.echoed > 0.4),
         "has_varied_words": vote(measures.variety >= 0.75, (measures.variety < 0.6) & (words >= 3)),
+        "lacks_letters": vote(never, measures.lettered < 0.55),
+        "shouts": vote(never, (measures.shouted > 0.5) & (words >= 3)),
+        "exclaims": vote(never, (measures.exclaimed > 0.35) & (words >= 3)),
+        "is_full_of_symbols": vote(never, measures.symbolic > 0.3),
+        "is_full_of_numbers": vote(never, measures.numeric > 0.5),
+        "echoes": vote(never, measures.echoed > 0.4),
     }
 
 
@@ -107,16 +111,18 @@ class _Profile:
         def share_of_words(chosen: np.ndarray) -> np.ndarray:
             return np.bincount(owners, chosen, len(texts)) / total
 
+        is_echo = ~starts_run(hashes, owners)
+        is_plain = (shapes & (_LOWER | _NOT_ASCII) > 0) & (shapes & (_DIGIT | _SYMBOL | _EXCLAMATION) == 0) & ~is_echo
         self.measures = {
             "lettered": share_of_shapes(_LETTER),
-            "plain": share_of_shapes(_LOWER | _NOT_ASCII, _DIGIT | _SYMBOL | _EXCLAMATION),
+            "plain": share_of_words(is_plain),
             "shouted": share_of_shapes(_UPPER, _LOWER),
             "exclaimed": share_of_shapes(_EXCLAMATION),
             "symbolic": share_of_shapes(_SYMBOL),
             "numeric": share_of_shapes(_DIGIT),
             "stops": share_of_shapes(_FULL_STOP | _EXCLAMATION),
-            "brief": share_of_words((words.ends - words.starts <= 3) & (shapes & _LETTER > 0)),
-            "echoed": share_of_words(~starts_run(hashes, owners)),
+            "brief": share_of_words(is_plain & (words.ends - words.starts <= 3)),
+            "echoed": share_of_words(is_echo),
             "variety": np.log(np.maximum(np.bincount(self._word_owners, minlength=len(texts)), 1)) / np.log1p(total),
         }
 
