@@ -111,6 +111,7 @@ _LOOSE_RULES = (
         _DIGIT,
         r"(?<![\w./-])([0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2})\b",
     ),
+    _Rule("phone", _DIGIT, r"((?:\+?1 )?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4})\b", _is_phone),
     _Rule(
         "phone",
         _DIGIT,
