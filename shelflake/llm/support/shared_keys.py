@@ -26,7 +26,7 @@ KeyFinder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _LINKS = pa.schema({"doc_id": pa.int64(), "tag": pa.int32(), "source_id": pa.int64(), "source_tag": pa.int32()})
 _POSTING_LISTS = {"keys": pa.list_(pa.int64()), "doc_ids": pa.list_(pa.int64()), "tags": pa.list_(pa.int32())}
-_PARCELS = pa.schema({"shard": pa.int64(), **_POSTING_LISTS, "links": pa.list_(pa.struct(_LINKS))})
+_PARCELS = pa.schema({"shard": pa.int32(), **_POSTING_LISTS, "links": pa.list_(pa.struct(_LINKS))})
 
 
 class _Postings(NamedTuple):
@@ -59,8 +59,8 @@ def link_shared_keys(documents: DataFrame, find_keys: KeyFinder, expected_keys:
             yield _parcels(*_combine(chunk), shards)
 
     texts = indexed.select(document_id(), text_version().alias("version"), whole_text().alias("text"))
-    parcels = texts.mapInArrow(send, from_arrow_schema(_PARCELS))
-    return stage(parcels.groupBy("shard").applyInArrow(_receive, from_arrow_schema(_LINKS)).distinct(), "links")
+    parcels = texts.mapInArrow(send, from_arrow_schema(_PARCELS)).repartitionById(shards, "shard")
+    return stage(parcels.mapInArrow(_receive, from_arrow_schema(_LINKS)).distinct(), "links")
 
 
 def linked_parts(documents: DataFrame, links: DataFrame) -> DataFrame:
@@ -89,7 +89,8 @@ def _receive(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             earliest, links = _combine(_concatenate(held))
             held = [earliest]
             yield from links.to_batches()
-    yield from _combine(_concatenate(held))[1].to_batches()
+    if held:
+        yield from _combine(_concatenate(held))[1].to_batches()
 
 
 def _combine(postings: _Postings) -> tuple[_Postings, pa.Table]:
@@ -105,7 +106,7 @@ def _combine(postings: _Postings) -> tuple[_Postings, pa.Table]:
     links = pa.table([doc_ids, tags, doc_ids[first], tags[first]], schema=_LINKS).filter(is_distinct & ~is_first)
     goes_on = np.ones(len(order), bool)
     goes_on[shared] = is_distinct & (doc_ids == doc_ids[first])
-    return postings.take(goes_on), links.group_by(_LINKS.names, use_threads=False).aggregate([])
+    return postings.take(goes_on), links
 
 
 def _parcels(postings: _Postings, links: pa.Table, shards: int) -> pa.RecordBatch:
@@ -114,9 +115,10 @@ def _parcels(postings: _Postings, links: pa.Table, shards: int) -> pa.RecordBatc
     order = np.argsort(destinations, kind="stable")
     firsts = np.flatnonzero(starts_run(destinations[order]))
     lists = [to_lists(column, np.diff(firsts, append=len(order))) for column in postings.take(order)]
+    links = links.group_by(_LINKS.names, use_threads=False).aggregate([])
     riders = pa.StructArray.from_arrays([column.combine_chunks() for column in links.columns], _LINKS.names)
     shares = np.diff(np.linspace(0, len(riders), len(firsts) + 1).astype(np.int64))
-    addresses = destinations[order[firsts]].astype(np.int64)
+    addresses = destinations[order[firsts]].astype(np.int32)
     return pa.record_batch([addresses, *lists, to_lists(riders, shares)], schema=_PARCELS)
 
 
