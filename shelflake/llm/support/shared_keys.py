@@ -59,6 +59,8 @@ def link_shared_keys(documents: DataFrame, find_keys: KeyFinder, expected_keys:
             yield _parcels(*_combine(chunk), shards)
 
     texts = indexed.select(document_id(), text_version().alias("version"), whole_text().alias("text"))
+    # A task that runs again after the loss of an executor must cut the same chunks, whatever order its rows come in.
+    texts = texts.sortWithinPartitions("doc_id", "version")
     parcels = texts.mapInArrow(send, from_arrow_schema(_PARCELS)).repartitionById(shards, "shard")
     return stage(parcels.mapInArrow(_receive, from_arrow_schema(_LINKS)).distinct(), "links")
 
