@@ -20,7 +20,7 @@ from shelflake.llm.support.documents import require
 _DRAWS = 1 << 40
 
 # A belief is worth this share of the examples, so that it steadies a large corpus as it does a small one.
-_BELIEF_SHARE = 0.02
+_BELIEF_SHARE = 0.005
 _LEAST_BELIEF = 20
 
 
