@@ -65,7 +65,7 @@ class _Block:
 
 
 def page_blocks(page: Column) -> Column:
-    """A non-null page's blocks: ``tags`` since the block before, ``text``, ``place`` (its path, hashed) and ``zone``."""
+    """A non-null page's blocks: ``tags`` since the last block, ``text``, ``place`` (a hashed path) and ``zone``."""
     block = pa.struct({"tags": pa.string(), "text": pa.string(), "place": pa.int64(), "zone": pa.int8()})
 
     def read(pages: pa.Array) -> pa.Array:

@@ -25,8 +25,9 @@ WITH texts AS (
     SELECT row_id, doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM texts
 ), runs AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    SELECT *, string_agg(word, ' ') OVER thirteen_words AS run
     FROM words
+    WINDOW thirteen_words AS (PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ), judged AS (
     SELECT *, coalesce(place + 12 <= n_words AND min(doc_id) OVER (PARTITION BY run) < doc_id, false) AS is_repeat
     FROM runs
