@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 # The most scores that a task holds at a time.
 SCORES_AT_ONCE = 1 << 20
@@ -20,27 +20,17 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def with_nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Add ``cells``: the numbers of the ``count`` centres nearest to each ``vector``, in no particular order."""
+def with_cell(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add ``cell``: the number of the centre nearest to each ``vector``."""
     shared = rows.sparkSession.sparkContext.broadcast(centres)
     step = max(1, SCORES_AT_ONCE // len(centres))
 
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix, cells = to_matrix(batch["vector"]), np.empty((batch.num_rows, count), np.int32)
-            for start in range(0, len(matrix), step):
-                remote = remoteness(matrix[start : start + step], shared.value)
-                nearest = remote.argmin(axis=1, keepdims=True) if count == 1 else remote.argpartition(count - 1, axis=1)
-                cells[start : start + step] = nearest[:, :count]
-            offsets = np.arange(len(cells) + 1) * count
-            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
-
-    return rows.mapInArrow(add_cells, StructType([*rows.schema, StructField("cells", ArrayType(IntegerType()))]))
+    def add_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step)):
+            nearest = remoteness(to_matrix(some["vector"]), shared.value).argmin(axis=1)
+            yield some.append_column("cell", pa.array(nearest, pa.int32()))
 
-
-def with_cell(rows: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add ``cell``: the number of the centre nearest to each ``vector``."""
-    return with_nearest_cells(rows, centres, 1).withColumn("cell", F.col("cells")[0]).drop("cells")
+    return rows.mapInArrow(add_cell, StructType([*rows.schema, StructField("cell", IntegerType())]))
 
 
 def remoteness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -11,10 +11,10 @@ from shelflake.scaling import lookup
 from shelflake.schema import EMBEDDING_DIMENSIONS, PRODUCT_KEY
 
 
-def coverage(fact: DataFrame, embeddings: DataFrame) -> DataFrame:
+def coverage(fact: DataFrame, embeddings: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) -> DataFrame:
     """The share of each snapshot that search can find. Vectors are reduced to a flag before the join."""
     usable = F.col("is_usable")
-    flags = embeddings.select("id", is_usable(F.col("embedding")).alias("is_usable"))
+    flags = embeddings.select("id", is_usable(F.col("embedding"), dimensions).alias("is_usable"))
     counts = lookup(fact, flags, ["id"]).groupBy("dwid", "brand").agg(
         F.count("*").alias("products"),
         F.count_if(usable.isNull()).alias("missing"),
@@ -41,12 +41,14 @@ def stale_embeddings(fact: DataFrame, embeddings: DataFrame) -> DataFrame:
     return texts.where(F.col("embedded_text") != F.col("current_text"))
 
 
-def vector_problems(fact: DataFrame, embeddings: DataFrame, norm_tolerance: float = 0.01) -> DataFrame:
+def vector_problems(
+    fact: DataFrame, embeddings: DataFrame, norm_tolerance: float = 0.01, dimensions: int = EMBEDDING_DIMENSIONS
+) -> DataFrame:
     """One row for each stored vector that belongs to no product, and one for each that is broken."""
     vector = F.col("embedding")
     defect = (
         F.when(vector.isNull(), "null_vector")
-        .when(F.col("dimensions") != EMBEDDING_DIMENSIONS, "wrong_length")
+        .when(F.col("dimensions") != dimensions, "wrong_length")
         .when(is_zero(vector), "zero_vector")
         .when(F.abs(F.col("norm") - 1) > norm_tolerance, "not_unit")
     )

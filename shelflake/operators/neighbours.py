@@ -17,16 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
-
-from shelflake.operators.centres import (
-    SCORES_AT_ONCE,
-    cell_means,
-    remoteness,
-    to_matrix,
-    with_cell,
-    with_nearest_cells,
-)
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+
+from shelflake.operators.centres import SCORES_AT_ONCE, cell_means, remoteness, to_matrix, with_cell
 from shelflake.scaling import fetch_if_small, top_per_group
 from shelflake.workspace import materialize
 
@@ -69,41 +62,42 @@ class NeighbourSearch:
         probes, members = (materialize(side).withColumn("cell", F.lit(0)) for side in (probes, members))
         return self._search_cells(probes, members)
 
-    def approximate(self, probes: DataFrame, members: DataFrame, recall: float) -> DataFrame:
+    def approximate(self, probes: DataFrame, members: DataFrame, recall: float, owner: str) -> DataFrame:
         """Divide ``n`` members into about ``sqrt(n)`` cells and search only those nearest to each probe.
 
-        How many that must be to reach ``recall`` is measured on a sample. Probes that come back short are
-        searched exactly, and so is a single block of probes, for which an index would not pay.
+        How many that must be to reach ``recall`` is measured on a sample. Probes that come back short visit as
+        many cells again, until they have enough or none are left. Members with a probe's own value of ``owner``
+        must not be eligible for it, and a cell that has no others is never visited.
         """
-        few = fetch_if_small(probes, self.block_rows)
-        if few is not None:
-            return self._scan(few, probes.schema["probe"], members)
-
         members = materialize(members)
-        if members.isEmpty():
+        if members.isEmpty() or probes.isEmpty():
             return self.exact(probes.limit(0), members)
         centres = _train_centres(members)
         members = materialize(with_cell(members, centres))
-        depth = self._calibrate(probes, members, centres, recall)
-        visits = materialize(with_nearest_cells(probes, centres, depth))
-        visits = visits.withColumn("cell", F.explode("cells")).drop("cells")
-
-        found = materialize(self._search_cells(visits, members))
-        complete = found.where(F.col("place") == self.count).select("probe")
-        rest = self.exact(probes.join(complete, "probe", "left_anti"), members)
-        return found.join(complete, "probe", "left_semi").unionByName(rest)
-
-    def _calibrate(self, probes: DataFrame, members: DataFrame, centres: np.ndarray, recall: float) -> int:
+        cells = _Cells.of(members, centres, owner)
+
+        first, end = 0, self._calibrate(probes, members, cells, recall)
+        found = materialize(self._search_cells(cells.visits(probes, first, end), members))
+        while end < len(cells.numbers):
+            probes = materialize(probes.join(found.where(F.col("place") == self.count), "probe", "left_anti"))
+            if probes.isEmpty():
+                break
+            first, end = end, 2 * end
+            farther = self._search_cells(cells.visits(probes, first, end), members)
+            found = materialize(self._ranked(found.unionByName(farther).drop("place")))
+        return found
+
+    def _calibrate(self, probes: DataFrame, members: DataFrame, cells: "_Cells", recall: float) -> int:
         """The number of nearest cells that hold a share ``recall`` of the true neighbours of sampled probes."""
-        sample = _sample_of_about(probes, _CALIBRATION_PROBES).drop("probe").toArrow()
+        sample = probes.orderBy(F.xxhash64("probe")).limit(_CALIBRATION_PROBES).drop("probe").toArrow()
         sample = sample.append_column("probe", pa.array(range(sample.num_rows), pa.int64()))
         located = members.withColumn("member", F.struct("member", "cell"))
         truth = self._scan(sample, StructType.fromDDL("probe bigint")["probe"], located)
         truth = truth.select("probe", "member.cell").toArrow()
         if truth.num_rows == 0:
             return 1
-        cell_ranks = remoteness(to_matrix(sample["vector"]), centres).argsort(axis=1).argsort(axis=1)
-        needed = cell_ranks[truth["probe"].to_numpy(), truth["cell"].to_numpy()] + 1
+        cell_ranks = cells.remoteness(sample).argsort(axis=1, kind="stable").argsort(axis=1)
+        needed = cell_ranks[truth["probe"].to_numpy(), np.searchsorted(cells.numbers, truth["cell"].to_numpy())] + 1
         return int(np.quantile(needed, recall, method="higher"))
 
     def _scan(self, probes: pa.Table, probe_field: StructField, members: DataFrame) -> DataFrame:
@@ -171,10 +165,50 @@ class NeighbourSearch:
         return top_per_group(matches, ["probe"], [F.desc("score"), "member"], self.count)
 
 
+@dataclass(frozen=True)
+class _Cells:
+    """The cells that have members, each with the value of ``owner`` that all of them share, if they do."""
+
+    numbers: np.ndarray
+    centres: np.ndarray
+    owner: str
+    sole_owners: pa.ChunkedArray
+
+    @classmethod
+    def of(cls, members: DataFrame, centres: np.ndarray, owner: str) -> "_Cells":
+        sole_owner = F.when(F.min(owner) == F.max(owner), F.min(owner)).alias("sole_owner")
+        cells = members.groupBy("cell").agg(sole_owner).toArrow().sort_by("cell")
+        numbers = cells["cell"].to_numpy()
+        return cls(numbers, centres[numbers], owner, cells["sole_owner"])
+
+    def remoteness(self, probes: pa.Table) -> np.ndarray:
+        """How far each cell is from each probe: infinitely, if it has nothing for the probe."""
+        is_useless = equal_pairs(probes[self.owner], self.sole_owners)
+        return np.where(is_useless, np.inf, remoteness(to_matrix(probes["vector"]), self.centres))
+
+    def visits(self, probes: DataFrame, first: int, end: int) -> DataFrame:
+        """Repeat each probe with each ``cell`` from its ``first`` nearest up to its ``end`` nearest."""
+        shared = probes.sparkSession.sparkContext.broadcast(vars(self))
+        step = max(1, SCORES_AT_ONCE // len(self.numbers))
+
+        def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cells = _Cells(**shared.value)
+            for some in (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step)):
+                remote = cells.remoteness(pa.table(some))
+                nearest = remote.argsort(axis=1, kind="stable")[:, first:end]
+                is_useful = np.isfinite(np.take_along_axis(remote, nearest, axis=1))
+                offsets = np.append(0, is_useful.sum(axis=1).cumsum())
+                yield some.append_column("cells", pa.ListArray.from_arrays(offsets, cells.numbers[nearest[is_useful]]))
+
+        schema = StructType([*probes.schema, StructField("cells", ArrayType(IntegerType()))])
+        return materialize(probes.mapInArrow(add_cells, schema)).withColumn("cell", F.explode("cells")).drop("cells")
+
+
 def _train_centres(members: DataFrame) -> np.ndarray:
     """Improve randomly chosen centres by a few k-means passes over a sample, which evens out the cells."""
-    cells = min(math.isqrt(members.count()), MAX_CELLS)
-    sample = _sample_of_about(members, cells * _TRAINING_ROWS_PER_CELL)
+    size = members.count()
+    cells = min(math.isqrt(size), MAX_CELLS)
+    sample = members.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / size), seed=1)
     sample = materialize(sample.select("vector").distinct().withColumn("weight", F.lit(1.0)))
     centres = to_matrix(sample.orderBy(F.xxhash64("vector")).limit(cells).toArrow()["vector"])
     for _ in range(_TRAINING_PASSES):
@@ -182,9 +216,5 @@ def _train_centres(members: DataFrame) -> np.ndarray:
     return centres
 
 
-def _sample_of_about(rows: DataFrame, size: int) -> DataFrame:
-    return rows.sample(min(1.0, size / rows.count()), seed=1)
-
-
 def _match_schema(probe_field: StructField, members: DataFrame) -> StructType:
     return StructType([probe_field, members.schema["member"], StructField("score", DoubleType())])

@@ -11,60 +11,76 @@ from shelflake.operators.history import latest_snapshots
 from shelflake.operators.neighbours import NeighbourSearch, differing_in, equal_pairs
 from shelflake.operators.pricing import has_real_price
 from shelflake.scaling import top_per_group
-from shelflake.schema import PRODUCT_KEY
+from shelflake.schema import EMBEDDING_DIMENSIONS, PRODUCT_KEY
 from shelflake.workspace import materialize
 
 BLOCK_ROWS = NeighbourSearch.block_rows
 
 
-def unit_vectors(rows: DataFrame) -> DataFrame:
+def unit_vectors(rows: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) -> DataFrame:
     """Keep the rows with a usable ``embedding``, and replace it by the unit ``vector`` in its direction."""
     embedding = F.col("embedding")
-    return rows.where(is_usable(embedding)).withColumn("vector", to_unit_length(embedding)).drop("embedding")
+    usable = rows.where(is_usable(embedding, dimensions))
+    return usable.withColumn("vector", to_unit_length(embedding)).drop("embedding")
 
 
 def semantic_search(
-    searches: DataFrame, fact: DataFrame, embeddings: DataFrame, count: int = 10, block_rows: int = BLOCK_ROWS
+    searches: DataFrame,
+    fact: DataFrame,
+    embeddings: DataFrame,
+    count: int = 10,
+    block_rows: int = BLOCK_ROWS,
+    dimensions: int = EMBEDDING_DIMENSIONS,
 ) -> DataFrame:
     """Answer each search exactly with the nearest current products that meet all of its filters."""
-    probes = unit_vectors(searches).select(
-        F.struct("search_id").alias("probe"), "vector", "brand", "gender", "max_price"
-    )
-    members = _current_products(fact, embeddings).select(
-        F.struct(*PRODUCT_KEY).alias("member"), "vector", "brand", "gender", "price_sale"
-    )
+    products = _current_products(fact, embeddings, dimensions)
+    return nearest_products(unit_vectors(searches, dimensions), products, count, block_rows)
+
+
+def nearest_products(searches: DataFrame, products: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The best ``count`` products that meet the filters of each search, by the product of their ``vector``."""
+    probes = searches.select(F.struct("search_id").alias("probe"), "vector", "brand", "gender", "max_price")
+    members = products.select(F.struct(*PRODUCT_KEY).alias("member"), "vector", "brand", "gender", "price_sale")
     hits = NeighbourSearch(count, _meets_filters, block_rows).exact(probes, members)
     return hits.select("probe.search_id", "place", "member.*", "score")
 
 
 def similar_products(
-    embeddings: DataFrame, count: int = 5, recall: float = 0.93, block_rows: int = BLOCK_ROWS
+    embeddings: DataFrame,
+    count: int = 5,
+    recall: float = 0.95,
+    block_rows: int = BLOCK_ROWS,
+    dimensions: int = EMBEDDING_DIMENSIONS,
 ) -> DataFrame:
     """The ``count`` other ids nearest to each id.
 
     Among equal vectors the least ids win every tie, so only ``count + 1`` of them can be anyone's neighbour.
     Leaving the others out of the index changes no result and keeps a mass of copies from crowding one cell.
     """
-    vectors = materialize(unit_vectors(embeddings.select("id", "embedding")))
+    vectors = materialize(unit_vectors(embeddings.select("id", "embedding"), dimensions))
     members = _least_copies(vectors, count + 1).withColumn("member", F.struct("id"))
     probes = vectors.withColumn("probe", F.struct("id"))
-    hits = NeighbourSearch(count, differing_in("id"), block_rows).approximate(probes, members, recall)
+    hits = NeighbourSearch(count, differing_in("id"), block_rows).approximate(probes, members, recall, "id")
     return hits.select("probe.id", "place", F.col("member.id").alias("neighbour_id"), "score")
 
 
 def rival_prices(
-    fact: DataFrame, embeddings: DataFrame, recall: float = 0.95, block_rows: int = BLOCK_ROWS
+    fact: DataFrame,
+    embeddings: DataFrame,
+    recall: float = 0.95,
+    block_rows: int = BLOCK_ROWS,
+    dimensions: int = EMBEDDING_DIMENSIONS,
 ) -> DataFrame:
     """Pair each current, priced product with the nearest one of another brand and id, and compare prices.
 
     Two of a brand's equal vectors stand for all of them, as one of the two always has another id.
     """
-    offers = _current_products(fact, embeddings).where(has_real_price())
+    offers = _current_products(fact, embeddings, dimensions).where(has_real_price())
     offers = materialize(offers.select(F.struct(*PRODUCT_KEY, "price_sale").alias("offer"), *PRODUCT_KEY, "vector"))
     members = _least_copies(offers, 2, "brand").withColumnRenamed("offer", "member")
     has_rival_brand = offers.agg(F.min("brand") != F.max("brand")).scalar()
     probes = offers.where(has_rival_brand).withColumnRenamed("offer", "probe")
-    hits = NeighbourSearch(1, differing_in(*PRODUCT_KEY), block_rows).approximate(probes, members, recall)
+    hits = NeighbourSearch(1, differing_in(*PRODUCT_KEY), block_rows).approximate(probes, members, recall, "brand")
     return hits.select(
         "probe.*",
         F.col("member.brand").alias("rival_brand"),
@@ -81,8 +97,8 @@ def _least_copies(rows: DataFrame, count: int, *within: str) -> DataFrame:
     return top_per_group(hashed, ["hash", *within, "vector"], ["id"], count).select(rows.columns)
 
 
-def _current_products(fact: DataFrame, embeddings: DataFrame) -> DataFrame:
-    return unit_vectors(latest_snapshots(fact).join(embeddings.select("id", "embedding"), "id"))
+def _current_products(fact: DataFrame, embeddings: DataFrame, dimensions: int) -> DataFrame:
+    return unit_vectors(latest_snapshots(fact).join(embeddings.select("id", "embedding"), "id"), dimensions)
 
 
 def _meets_filters(searches: pa.Table, products: pa.Table) -> np.ndarray:

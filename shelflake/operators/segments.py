@@ -10,19 +10,22 @@ from shelflake.functions.vectors import distance
 from shelflake.operators.centres import cell_means, to_matrix, with_cell
 from shelflake.operators.search import unit_vectors
 from shelflake.scaling import fetch_if_small
+from shelflake.schema import EMBEDDING_DIMENSIONS
 from shelflake.sources.files import no_rows
 from shelflake.workspace import materialize
 
 CENTRES_SCHEMA = "segment int, centre array<double>"
 
 
-def find_segments(embeddings: DataFrame, count: int = 12, seed: int = 1) -> tuple[DataFrame, DataFrame]:
+def find_segments(
+    embeddings: DataFrame, count: int = 12, seed: int = 1, dimensions: int = EMBEDDING_DIMENSIONS
+) -> tuple[DataFrame, DataFrame]:
     """Return each id's ``segment`` and ``distance`` to that segment's mean, and the table of those means.
 
     Equal vectors are clustered as one weighted point. With at most ``count`` of them, each is a segment.
     """
     spark = embeddings.sparkSession
-    vectors = unit_vectors(embeddings.select("id", "embedding"))
+    vectors = unit_vectors(embeddings.select("id", "embedding"), dimensions)
     points = materialize(vectors.groupBy("vector").agg(F.count("*").cast("double").alias("weight")))
     few = fetch_if_small(points, count)
     if few is None:
@@ -37,7 +40,7 @@ def find_segments(embeddings: DataFrame, count: int = 12, seed: int = 1) -> tupl
 def assign_segments(embeddings: DataFrame, centres: DataFrame) -> DataFrame:
     """Put new products into the segments found earlier."""
     means = to_matrix(centres.toArrow().sort_by("segment")["centre"])
-    return _assign(unit_vectors(embeddings.select("id", "embedding")), means, means)
+    return _assign(unit_vectors(embeddings.select("id", "embedding"), means.shape[1]), means, means)
 
 
 def _fit(points: DataFrame, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ from shelflake.operators import models
 from shelflake.operators.history import current_catalog
 from shelflake.operators.segments import find_segments
 from shelflake.operators.sketches import range_sizes, range_sketches
+from shelflake.schema import EMBEDDING_DIMENSIONS
 from shelflake.workspace import materialize
 
 
@@ -34,9 +35,11 @@ def summarize_ranges(house: Lakehouse, listings: DataFrame) -> DataFrame:
     return range_sizes(house.range_sketches.read())
 
 
-def segment_products(house: Lakehouse, embeddings: DataFrame, count: int = 12) -> DataFrame:
+def segment_products(
+    house: Lakehouse, embeddings: DataFrame, count: int = 12, dimensions: int = EMBEDDING_DIMENSIONS
+) -> DataFrame:
     """Group the products into style segments and store the centres for assigning new ones."""
-    segments, centres = find_segments(embeddings, count)
+    segments, centres = find_segments(embeddings, count, dimensions=dimensions)
     house.segment_centres.replace(centres)
     return segments
 

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelflake.operators.neighbours import NeighbourSearch
 from shelflake.operators.search import rival_prices, semantic_search, similar_products, unit_vectors
 from shelflake.operators.segments import assign_segments, fill_empty_cells
 from shelflake.plans.serving import segment_products
@@ -10,10 +11,15 @@ from shelflake.sources.tables import Tables
 from tests.expectations import run_sql
 from tests.support import assert_same_rows, fact_row, load_tables, rows_of, table, tuples
 
-# Small enough for the sample tables to need the index, and for its cells to be cut into blocks.
+# Small enough for the cells of the sample tables to be cut into blocks.
 TINY_BLOCKS = 16
 
 
+@pytest.fixture
+def without_exact_search(monkeypatch):
+    monkeypatch.delattr(NeighbourSearch, "exact")
+
+
 def directions(embeddings):
     usable = [row for row in embeddings if len(row["embedding"] or []) == 64 and any(row["embedding"])]
     return {row["id"]: np.array(row["embedding"]) / np.linalg.norm(row["embedding"]) for row in usable}
@@ -64,13 +70,14 @@ def test_more_searches_than_can_be_broadcast_get_the_same_answers(spark, sample_
     assert_same_rows(semantic_search(*inputs, block_rows=TINY_BLOCKS), expected)
 
 
-def test_a_small_catalog_is_searched_exactly(spark, sample_dir):
+def test_the_queries_find_most_true_neighbours_through_the_index(spark, sample_dir, without_exact_search):
     fact, embeddings = (load_tables(sample_dir)[name] for name in ("fact_products", "product_embeddings"))
-    assert recall_at_five(search.similar_products(spark, sample_dir), embeddings) == 1
-    assert share_of_best_rivals(search.rival_price_match(spark, sample_dir), fact, embeddings) == 1
+    assert recall_at_five(search.similar_products(spark, sample_dir), embeddings) >= 0.9
+    assert share_of_best_rivals(search.rival_price_match(spark, sample_dir), fact, embeddings) >= 0.9
 
 
-def test_the_index_finds_most_true_neighbours(spark, sample_dir):
+def test_cutting_cells_into_blocks_loses_no_neighbours(spark, data_root):
+    sample_dir = str(data_root / "sf0.01")
     names = ("fact_products", "product_embeddings")
     fact, embeddings = map(Tables(spark, sample_dir).read, names)
     rows = [load_tables(sample_dir)[name] for name in names]
@@ -91,6 +98,30 @@ def test_the_index_copes_with_shapeless_data_and_a_mass_of_copies(spark):
     assert share_of_best_rivals(rivals, fact, embeddings) >= 0.9
 
 
+def test_one_dominant_brand_causes_no_comparison_of_all_pairs(spark, monkeypatch, without_exact_search):
+    rng = np.random.default_rng(1)
+    embeddings = stored(np.repeat(rng.normal(size=(50, 64)), 30, axis=0) + 0.3 * rng.normal(size=(1_500, 64)))
+    fact = [fact_row(1, row["id"], "giant" if number % 500 else "rare") for number, row in enumerate(embeddings)]
+    search_cells, compared = NeighbourSearch._search_cells, []
+
+    def counting(self, probes, members):
+        compared.append(probes.select("cell").join(members.select("cell"), "cell").count())
+        return search_cells(self, probes, members)
+
+    monkeypatch.setattr(NeighbourSearch, "_search_cells", counting)
+    rivals = rival_prices(table(spark, "fact_products", fact), table(spark, "product_embeddings", embeddings))
+    assert share_of_best_rivals(rivals, fact, embeddings) >= 0.9
+    assert 0 < sum(compared) < 0.15 * len(fact) ** 2
+
+
+def test_vectors_of_another_length_are_searched_when_it_is_named(spark):
+    embeddings = table(spark, "product_embeddings", stored(np.eye(384)[:2]))
+    fact = table(spark, "fact_products", [fact_row(1, "p0000"), fact_row(1, "p0001")])
+    searches = table(spark, "search_requests", [{"search_id": 1, "embedding": np.eye(384)[1].tolist()}])
+    hits = semantic_search(searches, fact, embeddings, dimensions=384)
+    assert tuples(hits, "place", "id", "score") == [(1, "p0001", 1.0), (2, "p0000", 0.0)]
+
+
 @pytest.mark.parametrize("block_rows", [2, 100])
 def test_six_ids_or_fewer_give_all_pairs(spark, block_rows):
     embeddings = stored([*np.eye(64)[:3], -np.eye(64)[0], np.zeros(64), [1.0]]) + [{"id": "null"}]
