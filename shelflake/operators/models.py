@@ -6,7 +6,7 @@ Products that were on sale on the first day of the history are the ``train`` set
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from shelflake.operators.history import product_summaries
 
 AGE_GROUPS = ["adult", "youth", "kids", "toddlers"]
 
-MAX_VOCABULARY = 1 << 16
+# Terms are hashed into this many features, so that every term counts however many there are.
+HASHED_FEATURES = 1 << 16
 
 # A model whose highest class is 1 counts as binary and keeps hold of the session, which Spark cannot always
 # serialize into tasks. Numbering the age groups from 2 rules that out, however few of them occur.
@@ -91,5 +92,5 @@ def _fit(examples: DataFrame, target: Column, learner: LogisticRegression | Line
     train = examples.where(F.col("role") == "train").select("terms", target.cast("double").alias("label"))
     if train.isEmpty():
         return None
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_VOCABULARY, binary=True)
-    return Pipeline(stages=[vocabulary, learner]).fit(train)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    return Pipeline(stages=[hashing, learner]).fit(train)

@@ -149,6 +149,18 @@ def test_the_stored_price_model_never_sees_test_prices(spark, house):
     assert dict(tuples(loaded, "id", "estimate")) == estimated
 
 
+def test_a_rare_word_counts_among_more_words_than_there_are_features(spark, house):
+    common = " ".join(f"w{number}" for number in range(70_000))
+    adult, kids = {"age_group": "adult", "price_original": 100.0}, {"age_group": "kids", "price_original": 10.0}
+    rows = [fact_row(1, f"old{number}", title=common if number < 2 else "", **adult) for number in range(6)]
+    rows += [fact_row(1, "rare", title="zephyr", **kids), fact_row(2, "like", title="zephyr"), fact_row(2, "unlike")]
+    fact = table(spark, "fact_products", rows)
+    predicted = dict(tuples(learn_age_groups(house, fact).products, "id", "predicted"))
+    estimated = dict(tuples(learn_list_prices(house, fact).products, "id", "estimate"))
+    assert (predicted["like"], predicted["unlike"]) == ("kids", "adult")
+    assert estimated["like"] < estimated["unlike"] / 2
+
+
 @pytest.mark.parametrize(
     ("first_day", "predicted", "estimate"),
     [
