@@ -1,12 +1,13 @@
 """Embedders: picklable callables that turn a list of texts into one vector per text.
 
-The client of a hosted model is plugged in the same way. Spark decides which task embeds which texts.
+The client of a hosted model is plugged in the same way. Spark decides which task embeds which texts. Vectors of
+different models cannot be compared, so an embedder that can stand for several models tells them apart by a ``name``.
 """
 
 import hashlib
 import re
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -20,30 +21,21 @@ Embedder = Callable[[list[str]], Sequence[Sequence[float]] | np.ndarray]
 _TOKEN = re.compile(r"\w+|[^\w\s]")
 
 
-def hash_words(texts: list[str]) -> np.ndarray:
-    """The offline default: each word adds a direction taken from its hash. It knows words, not meanings."""
-    vectors = np.empty((len(texts), EMBEDDING_DIMENSIONS))
-    for row, text in enumerate(texts):
-        words = _TOKEN.findall(text.casefold()) or [""]
-        digests = b"".join(hashlib.shake_128(word.encode()).digest(EMBEDDING_DIMENSIONS) for word in words)
-        vectors[row] = np.frombuffer(digests, np.uint8).reshape(len(words), -1).mean(axis=0) - 127.5
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def split_text(text: str) -> list[str]:
+    """The words and signs of a text, whatever their case. An empty text has the empty word."""
+    return _TOKEN.findall(text.casefold()) or [""]
 
 
-@dataclass(frozen=True)
-class WordVectors:
-    """Averages learned word vectors. A text without any known word falls back to ``hash_words``."""
+def hashed_directions(words: Sequence[str], dimensions: int) -> np.ndarray:
+    """For each word a direction taken from its hash, and so nearly at right angles to those of all others."""
+    digests = b"".join(hashlib.shake_128(word.encode()).digest(dimensions) for word in words)
+    return np.frombuffer(digests, np.uint8).reshape(len(words), dimensions) - 127.5
 
-    rows: Mapping[str, int]
-    vectors: np.ndarray
-
-    def __call__(self, texts: list[str]) -> np.ndarray:
-        def embed(text: str) -> np.ndarray:
-            known = [self.rows[word] for word in text.lower().split() if word in self.rows]
-            return self.vectors[known].mean(axis=0) if known else hash_words([text])[0]
 
-        vectors = np.array([embed(text) for text in texts])
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def hash_words(texts: list[str]) -> np.ndarray:
+    """The offline default: each word adds its hashed direction. It knows words, not meanings."""
+    vectors = np.array([hashed_directions(split_text(text), EMBEDDING_DIMENSIONS).mean(axis=0) for text in texts])
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 @dataclass(frozen=True)
@@ -68,6 +60,10 @@ class SentenceEncoder:
         np.add.at(vectors, list(owners), sums)
         return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
+    @property
+    def name(self) -> str:
+        return f"encoder:{self.folder.rstrip('/')}"
+
     def __getstate__(self) -> dict:
         """A loaded model cannot be pickled. Each task loads its own."""
         return asdict(self)
@@ -105,6 +101,12 @@ class EmbeddingService:
     first_wait_seconds: float = 1.0
     max_concurrency: int | None = None
 
+    @property
+    def model(self) -> str:
+        """The tag of this embedder's vectors: its ``name`` if it has one, else that of its function or class."""
+        code = self.embedder if hasattr(self.embedder, "__qualname__") else type(self.embedder)
+        return getattr(self.embedder, "name", f"{code.__module__}:{code.__qualname__}")
+
     def embed(self, texts: list[str]) -> np.ndarray:
         starts = range(0, len(texts), self.texts_per_call)
         return np.concatenate([self._checked_call(texts[start : start + self.texts_per_call]) for start in starts])

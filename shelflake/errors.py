@@ -19,3 +19,11 @@ class FactGateError(ShelflakeError):
 
 class EmbedderError(ShelflakeError):
     """An embedder kept failing, or answered with something other than one vector per text."""
+
+
+class ModelMismatchError(ShelflakeError):
+    """Stored vectors come from another model, or have another length, than those they would be compared with."""
+
+
+class OutOfOrderError(ShelflakeError):
+    """A row reached a stream after one that had to be applied later."""

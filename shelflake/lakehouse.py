@@ -1,5 +1,6 @@
 """Where the jobs keep what they write: the layout of zones and tables below one root folder."""
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,9 +48,12 @@ class Lakehouse:
     @property
     def requested(self) -> KeyedTable:
         """The records of extraction requests, as CSV, replaced one object key at a time."""
-        schema = f"{ZONE_SCHEMA}, object_key string, request_id bigint"
-        key = ("snapshot_date", "object_key")
-        return self.table("requested", schema, key, partition_by=ZONE_PARTITIONS, file_format=CSV)
+        return self._files_by_key("requested")
+
+    @property
+    def cleaned_files(self) -> KeyedTable:
+        """The cleaned records of single requests and files, stored in the same way."""
+        return self._files_by_key("cleaned_files")
 
     @property
     def drop_reports(self) -> KeyedTable:
@@ -90,9 +94,19 @@ class Lakehouse:
 
     @property
     def embeddings(self) -> KeyedTable:
-        """One vector per id, with the text and day it was made from, if known, and the times it was written."""
-        schema = f"{TABLE_SCHEMAS['product_embeddings']}, embed_text string, source_dwid string, writes bigint"
-        return self.table("embeddings", schema, ("id",))
+        """One vector per id, with the text, day and model it was made from, if known, and the times it was written."""
+        origin = "embed_text string, source_dwid string, model string"
+        return self.table("embeddings", f"{TABLE_SCHEMAS['product_embeddings']}, {origin}, writes bigint", ("id",))
+
+    @property
+    def text_model(self) -> KeyedTable:
+        """One row with the model that embeds both products and typed searches."""
+        return self.table("text_model", "model string, dimensions int, service binary", key=())
+
+    def text_vectors(self, model: str) -> KeyedTable:
+        """A model's vector of each product text. A text's vector never changes, so the table only grows."""
+        name = f"text_vectors/{hashlib.sha256(model.encode()).hexdigest()[:16]}"
+        return self.table(name, "embed_text string, embedding array<double>, model string", key=())
 
     @property
     def catalog(self) -> KeyedTable:
@@ -113,3 +127,7 @@ class Lakehouse:
     @property
     def segment_centres(self) -> KeyedTable:
         return self.table("segment_centres", "segment int, centre array<double>", ("segment",))
+
+    def _files_by_key(self, name: str) -> KeyedTable:
+        schema = f"{ZONE_SCHEMA}, object_key string, request_id bigint"
+        return self.table(name, schema, ("snapshot_date", "object_key"), partition_by=ZONE_PARTITIONS, file_format=CSV)

@@ -3,6 +3,7 @@
 The table is keyed by id alone, so brands that use the same id share one vector.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,9 @@ from shelflake.embedders import EmbeddingService
 from shelflake.functions.titles import embedding_text
 from shelflake.functions.vectors import round_vector
 from shelflake.scaling import lookup
+from shelflake.workspace import materialize
+
+MAX_INSTALMENTS = 32
 
 
 def preferred_naming(*leading: Column | str) -> Column:
@@ -32,6 +36,12 @@ def pending_texts(fact: DataFrame, stored: DataFrame, first_day_only: bool = Fal
     return named.select("id", text_of(F.col("naming")).alias("embed_text"), "naming.source_dwid")
 
 
+def current_texts(fact: DataFrame) -> DataFrame:
+    """The ``embed_text`` of each id on the last day that lists it, and that day as ``source_dwid``."""
+    named = fact.groupBy("id").agg(F.max(preferred_naming("dwid")).alias("naming"))
+    return named.select("id", text_of(F.col("naming")).alias("embed_text"), "naming.source_dwid")
+
+
 def next_batch(fact: DataFrame, stored: DataFrame, size: int = 500) -> DataFrame:
     """The first ``size`` distinct namings of the ids without a stored row, for a run on a limited budget.
 
@@ -46,6 +56,16 @@ def next_batch(fact: DataFrame, stored: DataFrame, size: int = 500) -> DataFrame
     )
 
 
+def in_instalments(texts: DataFrame, service: EmbeddingService, count: int | None = None) -> list[DataFrame]:
+    """Split texts into parts to embed and store one by one, so that a stop loses the calls of one part only.
+
+    By default a part gives each task one call, unless that would make more than ``MAX_INSTALMENTS``.
+    """
+    texts = materialize(texts)
+    count = count or min(math.ceil(texts.count() / service.texts_per_call / _tasks(texts, service)), MAX_INSTALMENTS)
+    return [texts.where(F.pmod(F.xxhash64("embed_text"), count) == part) for part in range(count)]
+
+
 def embed_texts(rows: DataFrame, service: EmbeddingService) -> DataFrame:
     """Add the ``embedding`` of ``embed_text``, rounded for storage.
 
@@ -61,8 +81,7 @@ def embed_texts(rows: DataFrame, service: EmbeddingService) -> DataFrame:
             vectors = service.embed(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
             yield pa.ListArray.from_arrays(np.arange(len(texts) + 1) * vectors.shape[1], vectors.ravel())
 
-    tasks = service.max_concurrency or rows.sparkSession.sparkContext.defaultParallelism
-    rows = rows.repartitionByRange(tasks, "embed_text", F.xxhash64(*rows.columns))
+    rows = rows.repartitionByRange(_tasks(rows, service), "embed_text", F.xxhash64(*rows.columns))
     # Spark is free to evaluate a deterministic function several times for one row.
     vector = embed.asNondeterministic()(F.col("embed_text"))
     return rows.sortWithinPartitions("embed_text").withColumn("embedding", round_vector(vector))
@@ -135,3 +154,7 @@ def replay_staged(staged: DataFrame, stored: DataFrame, block_size: int = 100_00
         (F.coalesce(F.max(before["writes"]), F.lit(0)) + F.count_if("opens") + F.sum("changes")).alias("writes"),
     )
     return written.where(F.col("last").isNotNull()).select("id", "last.embedding", "last.last_updated", "writes")
+
+
+def _tasks(rows: DataFrame, service: EmbeddingService) -> int:
+    return service.max_concurrency or rows.sparkSession.sparkContext.defaultParallelism

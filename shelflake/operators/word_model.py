@@ -1,17 +1,68 @@
-"""A word model learned from the catalog itself, for places where no pretrained encoder is at hand."""
+"""A word model learned from the catalog itself, for places where no pretrained encoder is at hand.
+
+A word's vector has three parts: its identity, its spelling as runs of three characters, and the company that it
+keeps. The company is learned by random indexing (Sahlgren, 2005), as the sum of the identities of the words that share
+its texts, so words that are used alike come out alike. Rare words weigh more than common ones.
+
+What is learned lies in a fixed number of slots, which words reach by their hash. No word is ever left out, and one
+that was never seen still has its identity and its spelling.
+"""
+
+import hashlib
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.embedders import WordVectors
+from shelflake.embedders import hashed_directions, split_text
 from shelflake.functions.titles import embedding_text
 from shelflake.operators.centres import to_matrix
 from shelflake.schema import EMBEDDING_DIMENSIONS
 
-_TEXTS_PER_TRAINING_TASK = 25_000
+WORD_SLOTS = 1 << 17
+
+_COMPANY_DIMENSIONS = 64
+_SPELLING_WEIGHT = 1.0
+_COMPANY_WEIGHT = 0.75
+_TEXTS_AT_ONCE = 10_000
+
+
+@dataclass(frozen=True, eq=False)
+class WordModel:
+    """An embedder. For the ``slots`` in use, it has the share of texts with a word of each, and its ``company``."""
+
+    dimensions: int
+    slots: np.ndarray
+    shares: np.ndarray
+    company: np.ndarray
+
+    @property
+    def name(self) -> str:
+        digest = hashlib.sha256(self.slots.tobytes() + self.shares.tobytes() + self.company.tobytes())
+        return f"words-{self.dimensions}-{digest.hexdigest()[:12]}"
+
+    def __call__(self, texts: list[str]) -> np.ndarray:
+        words = [split_text(text) for text in texts]
+        vectors = {word: self._vector(word) for word in {word for own in words for word in own}}
+        return _unit(np.array([sum(vectors[word] for word in own) for own in words]))
+
+    def _vector(self, word: str) -> np.ndarray:
+        marked = f"<{word}>"
+        pieces = [f" {marked[start : start + 3]}" for start in range(max(len(word), 1))]
+        identity, *spelling = hashed_directions([word, *pieces], self.dimensions)
+        vector, share = _unit(identity) + _SPELLING_WEIGHT * _unit(sum(spelling)), 0.0
+        row = np.searchsorted(self.slots, _slot(word))
+        if row < len(self.slots) and self.slots[row] == _slot(word):
+            vector += _COMPANY_WEIGHT * _unit(np.resize(self.company[row], self.dimensions))
+            share = self.shares[row]
+        return _unit(vector) * (1 - 0.9 * np.sqrt(share))
 
 
 def distinct_texts(fact: DataFrame) -> DataFrame:
@@ -20,27 +71,38 @@ def distinct_texts(fact: DataFrame) -> DataFrame:
     return namings.select(embedding_text(F.col("title"), F.col("subtitle")).alias("embed_text")).distinct()
 
 
-def train_word_vectors(texts: DataFrame, max_words: int = 50_000, epochs: int = 3, seed: int = 1) -> WordVectors:
-    """Train skip-gram vectors, in which words that occur in the same company lie close together.
-
-    The model is shipped to every task, so it keeps no more than ``max_words`` of the most frequent words.
-    """
-    sentences = texts.select(F.regexp_extract_all(F.lower("embed_text"), F.lit(r"(?U)\S+"), 0).alias("words"))
-    counts = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
-    counts = counts.orderBy(F.desc("count")).limit(max_words + 1).toArrow()["count"].to_numpy()
-    min_count = int(counts[-1]) + 1 if len(counts) > max_words else 1
-    if np.count_nonzero(counts >= min_count) < 2:
-        return WordVectors({}, np.empty((0, EMBEDDING_DIMENSIONS)))
-
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    trainer = Word2Vec(
-        inputCol="words",
-        vectorSize=EMBEDDING_DIMENSIONS,
-        minCount=min_count,
-        numPartitions=min(texts.count() // _TEXTS_PER_TRAINING_TASK + 1, cores),
-        maxIter=epochs,
-        seed=seed,
-    )
-    learned = trainer.fit(sentences).getVectors().select("word", vector_to_array("vector").alias("vector")).toArrow()
-    rows = {word: row for row, word in enumerate(learned["word"].to_pylist())}
-    return WordVectors(rows, to_matrix(learned["vector"]))
+def train_word_model(texts: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) -> WordModel:
+    """Learn from all ``embed_text`` in one aggregation. Its sums are exact, so partitioning cannot change them."""
+    sums = texts.select("embed_text").mapInArrow(_company_sums, "slot long, texts long, company array<double>")
+    company = vector_to_array(Summarizer.sum(array_to_vector("company"))).alias("company")
+    learned = sums.groupBy("slot").agg(F.sum("texts").alias("texts"), company).toArrow().sort_by("slot")
+    if not learned.num_rows:
+        return WordModel(dimensions, np.empty(0, np.int64), np.empty(0), np.empty((0, _COMPANY_DIMENSIONS)))
+
+    uses, company = learned["texts"].to_numpy(), _unit(np.rint(to_matrix(learned["company"])))
+    # The commonest words are in everybody's company, which therefore says nothing about any one word.
+    company = _unit(company - np.average(company, axis=0, weights=uses)).astype(np.float16)
+    return WordModel(dimensions, learned["slot"].to_numpy(), np.minimum(uses / texts.count(), 1), company)
+
+
+def _company_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in batched((text for batch in batches for text in batch["embed_text"].to_pylist()), _TEXTS_AT_ONCE):
+        slots_of = [list({_slot(word) for word in split_text(text)}) for text in texts]
+        slots, uses = np.unique(np.concatenate(slots_of), return_inverse=True)
+        sizes = np.array([len(own) for own in slots_of])
+        identities = np.sign(hashed_directions(list(map(str, slots)), _COMPANY_DIMENSIONS)).astype(np.int32)[uses]
+        whole_texts = np.add.reduceat(identities, np.cumsum(sizes) - sizes, dtype=np.int32)
+        others = (np.repeat(whole_texts, sizes, axis=0) - identities)[np.argsort(uses)]
+        counts = np.bincount(uses)
+        company = np.add.reduceat(others, np.cumsum(counts) - counts, dtype=np.float64)
+        lists = pa.ListArray.from_arrays(np.arange(len(slots) + 1) * _COMPANY_DIMENSIONS, company.ravel())
+        yield pa.record_batch({"slot": slots, "texts": counts, "company": lists})
+
+
+def _slot(word: str) -> int:
+    return zlib.crc32(word.encode()) % WORD_SLOTS
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64, copy=False)
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)

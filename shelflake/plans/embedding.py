@@ -1,4 +1,8 @@
-"""Jobs that keep the embedding table up to date. Each writes only the rows that change."""
+"""Jobs that keep the embedding table up to date. Each writes only the rows that change.
+
+A vector is tagged with its ``model``, unless it was made elsewhere and came without. Vectors of two models cannot be
+compared, so no job adds to a table that is known to hold another model's.
+"""
 
 from datetime import UTC, datetime
 
@@ -6,8 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.embedders import EmbeddingService
+from shelflake.errors import ModelMismatchError
 from shelflake.lakehouse import Lakehouse
-from shelflake.operators.embedding import embed_texts, latest_staged, merge_actions, next_batch, pending_texts
+from shelflake.operators.embedding import (
+    current_texts,
+    embed_texts,
+    in_instalments,
+    latest_staged,
+    merge_actions,
+    next_batch,
+    pending_texts,
+)
 from shelflake.operators.embedding_audit import stale_embeddings
 from shelflake.parameters import DatePart, optional_day
 from shelflake.sources.fact_table import on_day
@@ -17,9 +30,9 @@ from shelflake.workspace import materialize
 OFFLINE_SERVICE = EmbeddingService()
 
 
-def import_embeddings(house: Lakehouse, embeddings: DataFrame) -> Written:
-    """Start the embedding table from vectors that were stored elsewhere."""
-    return house.embeddings.replace(of_unknown_origin(embeddings).withColumn("writes", F.lit(0)))
+def import_embeddings(house: Lakehouse, embeddings: DataFrame, model: str | None = None) -> Written:
+    """Start the embedding table from vectors that were stored elsewhere, by ``model`` if that is known."""
+    return house.embeddings.replace(of_unknown_origin(embeddings, model).withColumn("writes", F.lit(0)))
 
 
 def backfill(
@@ -31,24 +44,21 @@ def backfill(
     day: DatePart = None,
     run_time: datetime | None = None,
     budget: int | None = None,
-    instalments: int = 1,
+    instalments: int | None = None,
 ) -> int:
     """Embed the ids that the table lacks, on one day or in all history, and return how many there were.
 
-    ``budget`` limits the run to that many of the next pending texts. With several ``instalments`` each is
-    merged as soon as it is embedded, so a long run that stops loses one instalment's calls and not all.
+    ``budget`` limits the run to that many of the next pending texts. Each of the ``instalments`` is
+    merged as soon as it is embedded; by default their number follows from that of the texts.
     """
     if snapshot := optional_day(year, month, day):
         fact = fact.where(on_day(snapshot))
     stored = house.embeddings.read()
+    refuse_other_models(stored, service)
     pending = pending_texts(fact, stored)
     if budget is not None:
         pending = pending.join(next_batch(fact, stored, budget), "id", "left_semi")
-
-    parts = [pending]
-    if instalments > 1:
-        pending = materialize(pending)
-        parts = [pending.where(F.pmod(F.xxhash64("embed_text"), instalments) == part) for part in range(instalments)]
+    parts = in_instalments(pending, service, instalments)
     return sum(house.embeddings.upsert(new_vectors(part, service, run_time)).rows for part in parts)
 
 
@@ -57,16 +67,33 @@ def refresh_stale(
 ) -> DataFrame:
     """Embed renamed products again, which a backfill never does, and return their new rows.
 
-    A row is written even if its vector comes out the same. With its old time it would be due on every run.
+    Only vectors that are known to be this model's are replaced; see ``switch_model`` for others. A row is written
+    even if its vector comes out the same. With its old time it would be due on every run.
     """
     stored = house.embeddings.read()
-    stale = stale_embeddings(fact, stored).join(stored.select("id", "writes"), "id")
+    stale = materialize(stale_embeddings(fact, stored).join(stored.select("id", "writes", "model"), "id"))
+    refuse_other_models(stale.fillna("an unknown model", ["model"]), service)
     texts = stale.withColumnsRenamed({"current_text": "embed_text", "current_dwid": "source_dwid", "writes": "earlier"})
     renewed = materialize(new_vectors(texts, service, run_time).withColumn("writes", F.col("earlier") + 1))
     house.embeddings.upsert(renewed)
     return renewed.select(stored.columns)
 
 
+def switch_model(
+    house: Lakehouse, fact: DataFrame, service: EmbeddingService = OFFLINE_SERVICE, run_time: datetime | None = None
+) -> Written:
+    """Embed the current text of every id with another model. Readers see the earlier table until all is done."""
+    return house.embeddings.replace(new_vectors(current_texts(fact), service, run_time))
+
+
+def refuse_other_models(vectors: DataFrame, service: EmbeddingService) -> None:
+    if other := vectors.where(F.col("model") != service.model).select("model").first():
+        raise ModelMismatchError(
+            f"The table holds vectors of {other.model}, which cannot be mixed with those of {service.model}. "
+            "Use that model, or switch the whole table to the new one"
+        )
+
+
 def merge_staged(house: Lakehouse, staged: DataFrame) -> DataFrame:
     """Merge the last staged vector of each id, and return those rows with the ``action`` taken."""
     actions = materialize(merge_actions(latest_staged(staged), house.embeddings.read()))
@@ -76,10 +103,10 @@ def merge_staged(house: Lakehouse, staged: DataFrame) -> DataFrame:
 
 def new_vectors(texts: DataFrame, service: EmbeddingService, run_time: datetime | None) -> DataFrame:
     """Embed pending texts into rows of the embedding table."""
-    stamp = {"last_updated": F.lit(run_time or datetime.now(UTC)), "writes": F.lit(1)}
+    stamp = {"last_updated": F.lit(run_time or datetime.now(UTC)), "writes": F.lit(1), "model": F.lit(service.model)}
     return embed_texts(texts, service).withColumns(stamp)
 
 
-def of_unknown_origin(vectors: DataFrame) -> DataFrame:
+def of_unknown_origin(vectors: DataFrame, model: str | None = None) -> DataFrame:
     """Mark vectors that were made elsewhere, from a text that did not come with them."""
-    return vectors.withColumns({"embed_text": F.lit(None), "source_dwid": F.lit(None)})
+    return vectors.withColumns({"embed_text": F.lit(None), "source_dwid": F.lit(None), "model": F.lit(model)})

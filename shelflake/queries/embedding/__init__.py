@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.embedders import EmbeddingService
+from shelflake.lakehouse import Lakehouse
 from shelflake.operators import embedding_audit as audit
-from shelflake.operators.embedding import embed_texts, next_batch
-from shelflake.operators.word_model import distinct_texts, train_word_vectors
+from shelflake.operators.embedding import next_batch
+from shelflake.operators.word_model import distinct_texts
 from shelflake.parameters import DatePart
-from shelflake.plans.embedding import backfill, merge_staged, refresh_stale
+from shelflake.plans.embedding import backfill, merge_staged, switch_model
+from shelflake.plans.text_search import index_texts, learn_model, store_model
 from shelflake.queries.shared import house_with_embeddings
+from shelflake.schema import EMBEDDING_DIMENSIONS
 from shelflake.sources.tables import Tables
-from shelflake.workspace import materialize
 
 RUN_TIME = datetime(2025, 4, 14, tzinfo=UTC)
 
@@ -49,10 +51,16 @@ def embedding_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def embedding_refresh(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Embed renamed products again, and return their new texts and vectors."""
-    house = house_with_embeddings(spark, sf_dir)
-    renewed = refresh_stale(house, Tables(spark, sf_dir).read("fact_products"), run_time=run_time)
-    return renewed.select("id", "embed_text", "embedding", "last_updated")
+    """Give renamed products vectors of their new texts, and return those.
+
+    The model behind the imported vectors is not at hand. New vectors could not be compared with them, so the whole
+    table moves to the offline model.
+    """
+    house, fact = house_with_embeddings(spark, sf_dir), Tables(spark, sf_dir).read("fact_products")
+    renamed = audit.stale_embeddings(fact, house.embeddings.read())
+    switch_model(house, fact, run_time=run_time)
+    renewed = house.embeddings.read().join(renamed, "id", "left_semi")
+    return renewed.select("id", "embed_text", "embedding", "last_updated", "model")
 
 
 def embedding_next_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,11 +69,14 @@ def embedding_next_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def embed_with_language_model(spark: SparkSession, sf_dir: str, service: EmbeddingService | None = None) -> DataFrame:
-    """Embed every distinct product text with the caller's model, or else with a word model trained on them."""
-    texts = materialize(distinct_texts(Tables(spark, sf_dir).read("fact_products")))
-    if service is None:
-        service = EmbeddingService(train_word_vectors(texts), max_concurrency=spark.sparkContext.defaultParallelism)
-    return materialize(embed_texts(texts, service))
+    """Embed every distinct product text with the caller's model, or else with a word model learned from them.
+
+    The model is stored beside the vectors, so that typed searches can be put into the same space.
+    """
+    house, fact = Lakehouse.scratch(spark), Tables(spark, sf_dir).read("fact_products")
+    model = store_model(house, service) if service else learn_model(house, fact, EMBEDDING_DIMENSIONS)
+    index_texts(house, distinct_texts(fact))
+    return house.text_vectors(model.name).read()
 
 
 def embedding_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:

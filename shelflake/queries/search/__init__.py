@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators import search
 from shelflake.plans.serving import segment_products
+from shelflake.plans.text_search import index_catalog, learn_model, search_catalog
 from shelflake.sources.tables import Tables
 
 
@@ -14,6 +15,14 @@ def semantic_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     return search.semantic_search(read("search_requests"), read("fact_products"), read("product_embeddings"))
 
 
+def search_by_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn and store a word model, index the current catalog with it, and answer each search by its typed text."""
+    read, house = Tables(spark, sf_dir).read, Lakehouse.scratch(spark)
+    learn_model(house, read("fact_products"))
+    index_catalog(house, read("fact_products"))
+    return search_catalog(house, read("fact_products"), read("search_requests")).drop("title")
+
+
 def similar_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five similar ids for every usable vector."""
     return search.similar_products(Tables(spark, sf_dir).read("product_embeddings"))

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.embedders import EmbeddingService
+from shelflake.errors import OutOfOrderError
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.embedding import pending_texts, replay_staged
-from shelflake.plans.embedding import OFFLINE_SERVICE, new_vectors, of_unknown_origin
+from shelflake.plans.embedding import OFFLINE_SERVICE, new_vectors, of_unknown_origin, refuse_other_models
+from shelflake.scaling import lookup
 from shelflake.streaming.runner import run_available
+from shelflake.workspace import materialize
 
 
 def embed_new_products(
@@ -17,6 +20,7 @@ def embed_new_products(
 ) -> DataFrame:
     """Embed each id once, by its text on the first day that lists it. Days must arrive whole and in order."""
     table = house.embeddings
+    refuse_other_models(table.read(), service)
 
     def embed(rows: DataFrame, batch: str) -> None:
         table.upsert(new_vectors(pending_texts(rows, table.read(), first_day_only=True), service, run_time), batch)
@@ -25,20 +29,28 @@ def embed_new_products(
     return table.read()
 
 
-def apply_staged(house: Lakehouse, staged: DataFrame) -> DataFrame:
-    """Apply staged vectors, which must arrive in ``stage_id`` order, one after another.
+def apply_staged(house: Lakehouse, staged: DataFrame, skip_overtaken: bool = False) -> DataFrame:
+    """Apply staged vectors one after another. A row counts once, however often it is delivered.
 
-    A row that is delivered again could undo a later one, so a batch ignores everything up to the highest
-    ``stage_id`` of the batches before it. That mark is committed after the vectors, so a replay loses nothing.
+    Only the order among the rows of one id matters, so a late row is applied like any other unless a later one of
+    its id already has been. Such an overtaken row stops the stream, or is left out with ``skip_overtaken``. The
+    log of the rows seen is committed after the vectors, so a replay loses nothing.
     """
     table = house.embeddings
-    progress = house.table("staging_progress", "stage_id bigint", key=())
+    log = house.table("staged_rows", "stage_id bigint, id string", key=())
 
     def merge(rows: DataFrame, batch: str) -> None:
-        applied = progress.read().agg(F.max("stage_id")).first()[0]
-        fresh = rows if applied is None else rows.where(F.col("stage_id") > applied)
-        table.upsert(of_unknown_origin(replay_staged(fresh, table.read())), batch)
-        progress.replace(rows.agg(F.greatest(F.max("stage_id"), F.lit(applied)).alias("stage_id")))
-
-    run_available(house, "staged_vectors", staged, merge)
+        # For a batch that arrives in order, this filter skips every file of the log.
+        seen = log.read().where(F.col("stage_id") >= F.lit(rows.agg(F.min("stage_id")).first()[0]))
+        if not seen.isEmpty():
+            reached = seen.groupBy("id").agg(F.max("stage_id").alias("reached"))
+            rows = lookup(rows.join(seen, "stage_id", "left_anti"), reached, ["id"])
+            is_overtaken = F.col("stage_id") < F.coalesce("reached", "stage_id")
+            if not skip_overtaken and (late := rows.where(is_overtaken).first()):
+                raise OutOfOrderError(f"Row {late.stage_id} of id {late.id!r} arrived after its row {late.reached}")
+            rows = materialize(rows.where(~is_overtaken))
+        table.upsert(of_unknown_origin(replay_staged(rows, table.read())), batch)
+        log.upsert(rows, batch)
+
+    run_available(house, "staged_vectors", staged.where(F.col("id").isNotNull()), merge)
     return table.read()

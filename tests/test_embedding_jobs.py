@@ -6,11 +6,11 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from shelflake.embedders import EmbeddingService, hash_words
-from shelflake.errors import EmbedderError, InvalidRequestError
+from shelflake.errors import EmbedderError, InvalidRequestError, ModelMismatchError
 from shelflake.operators.embedding import embed_texts, replay_staged
 from shelflake.operators.embedding_audit import stale_embeddings
-from shelflake.operators.word_model import train_word_vectors
-from shelflake.plans.embedding import backfill, import_embeddings, merge_staged, refresh_stale
+from shelflake.operators.word_model import train_word_model
+from shelflake.plans.embedding import backfill, import_embeddings, merge_staged, refresh_stale, switch_model
 from shelflake.queries import all_queries, expected_sql
 from tests.brute_force.vectors import Vectors
 from tests.expectations import run_sql
@@ -96,8 +96,9 @@ def test_a_restart_embeds_only_what_was_not_merged(house, fact):
     def fails_late(texts):
         return [] if last in texts else [[1.0]] * len(texts)
 
+    fails_late.name = EmbeddingService().model
     with pytest.raises(PythonException, match="0 vectors"):
-        backfill(house, fact, EmbeddingService(fails_late), instalments=3)
+        backfill(house, fact, EmbeddingService(fails_late, texts_per_call=7, max_concurrency=1))
     merged = house.embeddings.read().count()
     assert 0 < merged < 20
     assert backfill(house, fact) == 20 - merged
@@ -134,15 +135,40 @@ def test_renamed_products_are_embedded_again_once(spark, house):
 
 def test_the_word_model_finds_meaning_without_shared_words(spark):
     rng = np.random.default_rng(1)
-    topics = [[f"{topic}{number}" for number in range(8)] for topic in ("trail", "pool", "court")]
+    topics = map(str.split, ("trail mud hike rock peak grip", "pool swim beach sun wave slide", "court net ace lob"))
     texts = [(" ".join(rng.choice(words, 4, replace=False)),) for words in topics for _ in range(300)]
     rng.shuffle(texts)
-    model = train_word_vectors(spark.createDataFrame(texts, "embed_text string"))
-    trail, other_trail, pool, unseen = model(["trail0 trail1", "Trail2 trail3", "pool0 pool1", "unseen"])
+    model = train_word_model(spark.createDataFrame(texts, "embed_text string"), 384)
+    trail, other_trail, pool, unseen = model(["trail mud hike", "Rock peak grip", "pool swim sun", "unseen"])
     assert trail @ other_trail > trail @ pool + 0.3
     assert np.isfinite(unseen).all()
 
 
+def test_every_word_counts_however_many_there_are_and_however_they_are_partitioned(spark):
+    texts = spark.range(0, 60_000, 1, 4).select(F.format_string("shoe w%d", "id").alias("embed_text"))
+    model = train_word_model(texts)
+    assert train_word_model(texts.repartition(3)).name == model.name
+    vectors = model([f"shoe w{number}" for number in range(59_500, 60_500)])
+    assert len(np.unique(vectors.round(3), axis=0)) == 1_000
+
+
+def test_vectors_of_two_models_are_never_mixed(spark, house):
+    def longer(texts):
+        return np.ones((len(texts), 384))
+
+    fact = table(spark, "fact_products", [fact_row(1, "a", title="Glide"), fact_row(9, "a", title="Soar")])
+    imported = [{"id": "a", "embedding": [1.0], "last_updated": NOON - timedelta(days=40)}]
+    import_embeddings(house, table(spark, "product_embeddings", imported))
+    with pytest.raises(ModelMismatchError, match="unknown model"):
+        refresh_stale(house, fact)
+    assert tuples(house.embeddings.read(), "embedding") == [([1.0],)]
+
+    switch_model(house, fact, service := EmbeddingService(longer))
+    assert tuples(house.embeddings.read(), "embed_text", F.size("embedding"), "model") == [("Soar", 384, service.model)]
+    with pytest.raises(ModelMismatchError, match="longer"):
+        backfill(house, fact)
+
+
 @pytest.mark.parametrize(
     "name",
     [
