@@ -12,6 +12,7 @@ from shelflake.workspace import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
+_MAX_LISTED_KEYS = 32
 
 
 def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
@@ -43,16 +44,15 @@ def join_small(
     """Join a table that is normally tiny, such as one row per brand and day, on non-null keys.
 
     Spark cannot foresee the size of an aggregate and would shuffle ``rows``, by very few keys, while it finds
-    out. Here the table is measured first. If it is small it is broadcast, and in an inner join its key range
-    lets the scan of ``rows`` skip files. If not, it takes the shuffle.
+    out. Here the table is measured first. If it is small it is broadcast, and in an inner join its keys
+    let the scan of ``rows`` skip files. If not, it takes the shuffle.
     """
     table = fetch_if_small(small, max_rows)
     if table is None:
         return lookup(rows, small, on, how)
     if how == "inner":
         for name in on:
-            bounds = pc.min_max(table[name]).as_py()
-            rows = rows.where(F.col(name).between(bounds["min"], bounds["max"]))
+            rows = rows.where(_is_among(F.col(name), pc.unique(table[name])))
     return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table, small.schema)), list(on), how)
 
 
@@ -83,3 +83,11 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
     shifts = runs.select(*group, "_run", (rows_so_far - F.col("last")).alias("_shift"))
     numbered = lookup(ordered, shifts, [*group, "_run"], "inner")
     return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def _is_among(column: Column, values: pa.Array) -> Column:
+    """A filter that a scan can apply, and that passes at least the given values."""
+    if len(values) <= _MAX_LISTED_KEYS:
+        return column.isin(values.to_pylist())
+    bounds = pc.min_max(values).as_py()
+    return column.between(bounds["min"], bounds["max"])

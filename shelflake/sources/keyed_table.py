@@ -107,11 +107,15 @@ class KeyedTable:
         """The oldest commit, normally by far the largest, is only probed against the keys of the others."""
         if not commits:
             return no_rows(self.spark, self.schema)
-        rows = self._load(commits, where)
-        if self.key and len(commits) > 1:
-            newest = self._load(commits[1:], where).groupBy(*self.key).agg(F.max("commit").alias("newest"))
-            rows = lookup(rows, newest, self.key).where(F.col("commit") == F.coalesce("newest", "commit"))
-        return rows.select(StructType.fromDDL(self.schema).names)
+        names = StructType.fromDDL(self.schema).names
+        if not self.key or len(commits) == 1:
+            return self._load(commits, where).select(names)
+        oldest, newer = self._load(commits[:1], where), self._load(commits[1:], where)
+        kept = oldest.join(newer, [oldest[name].eqNullSafe(newer[name]) for name in self.key], "left_anti")
+        if len(commits) > 2:
+            newest = newer.groupBy(*self.key).agg(F.max("commit").alias("newest"))
+            newer = lookup(newer, newest, self.key).where(F.col("commit") == F.col("newest"))
+        return kept.select(names).union(newer.select(names))
 
     def _load(self, commits: list[_Commit], where: Column | None) -> DataFrame:
         reader = self.file_format.reader(self.spark, f"{self.schema}, commit string")
