@@ -16,15 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.embedders import EmbeddingService, SentenceEncoder
-from shelflake.errors import InvalidRequestError, ShelflakeError
+from shelflake.errors import InvalidRequestError, NoInputError, ShelflakeError
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.targets import ALL, CrawlConfig
-from shelflake.plans import cleaning, daily_run, embedding, extraction, fact, publish, quality, serving
+from shelflake.plans import (
+    by_key,
+    cleaning,
+    daily_run,
+    embedding,
+    extraction,
+    fact,
+    publish,
+    quality,
+    serving,
+    text_search,
+)
 from shelflake.queries import all_queries
-from shelflake.schema import TABLE_SCHEMAS
+from shelflake.schema import EMBEDDING_DIMENSIONS, TABLE_SCHEMAS
 from shelflake.session import build_session
 from shelflake.sources.formats import PARQUET
-from shelflake.sources.lake import RAW_PREFIX, read_lake_folder, stream_lake_folder
+from shelflake.sources.lake import RAW_PREFIX, day_prefix
+from shelflake.sources.lake_folder import read_lake_folder, stream_lake_folder
 from shelflake.sources.tables import Tables
 from shelflake.streaming.crawl import extract_tiles, watch_fetches
 from shelflake.streaming.embedding import apply_staged, embed_new_products
@@ -61,21 +73,24 @@ class Call:
 
     @property
     def lake_objects(self) -> DataFrame:
-        lake = self.options.lake
-        return read_lake_folder(self.spark, lake, RAW_PREFIX) if lake else self.tables.read("lake_objects", spread=True)
+        if not self.options.lake:
+            return self.tables.read("lake_objects", spread=True)
+        day = getattr(self.options, "date", None)
+        return read_lake_folder(self.spark, self.options.lake, day_prefix(day) if day else RAW_PREFIX)
 
     @property
     def service(self) -> EmbeddingService:
         options = self.options
+        name = options.embedder or "shelflake.embedders:hash_words"
         try:
-            embedder = SentenceEncoder(options.encoder) if options.encoder else pkgutil.resolve_name(options.embedder)
+            embedder = SentenceEncoder(options.encoder) if options.encoder else pkgutil.resolve_name(name)
         except (AttributeError, ImportError, ValueError) as error:
-            raise InvalidRequestError(f"The embedder {options.embedder!r} cannot be loaded: {error}") from error
+            raise InvalidRequestError(f"The embedder {name!r} cannot be loaded: {error}") from error
         return EmbeddingService(embedder, max_concurrency=options.max_concurrency)
 
     def stream(self, table: str) -> DataFrame:
         if table == "lake_objects" and self.options.lake:
-            return stream_lake_folder(self.spark, self.options.lake)
+            return stream_lake_folder(self.spark, self.options.lake, self.house.path("lake_inbox"))
         return self.tables.stream(table, max_files_per_trigger=self.options.max_files)
 
     def _folder(self, option: str) -> str:
@@ -84,6 +99,12 @@ class Call:
         return getattr(self.options, option)
 
 
+def crawl_frontier(call: Call) -> dict:
+    """List the addresses that the crawl of a day still has to fetch, in a new Parquet folder."""
+    addresses = extraction.next_fetches(call.config, call.responses, call.options.date)
+    return asdict(PARQUET.write(addresses, call.options.output))
+
+
 def extract(call: Call) -> dict:
     """Extract one category of a brand, or all, and store the records under their object key."""
     options = call.options
@@ -92,7 +113,7 @@ def extract(call: Call) -> dict:
     result = extraction.serve_requests(call.house, call.config, call.responses, requests).first()
     if result.records is None:
         raise InvalidRequestError(f"The request was rejected: {result.outcome}")
-    return result.asDict()
+    return {name: result[name] for name in ("request_id", "outcome", "records", "object_key")}
 
 
 def serve_requests(call: Call) -> dict:
@@ -101,6 +122,15 @@ def serve_requests(call: Call) -> dict:
     return _tally(extraction.serve_requests(call.house, call.config, call.responses, requests), "outcome")
 
 
+def run_requests(call: Call) -> dict:
+    """Extract, clean and check all requests in the table extract_requests, each by its key."""
+    report = by_key.run_requests(call.house, call.config, call.responses, call.tables.read("extract_requests"))
+    keys, rows, failed = report.agg(F.count("*"), F.sum("cleaned"), F.count_if(~F.col("passed"))).first()
+    if call.options.output:
+        PARQUET.write(report, call.options.output)
+    return {"keys": keys, "rows": rows or 0, "failed": failed, "passed": not failed}
+
+
 def run_daily(call: Call) -> dict:
     """Extract, clean and check every brand, for one day or for all captured days."""
     run = daily_run.run_brands(call.house, call.config, call.responses, call.options.date)
@@ -115,20 +145,29 @@ def land(call: Call) -> dict:
 
 def clean(call: Call) -> dict:
     """Clean the raw zone into the clean zone: all brands and days, or those given."""
-    return asdict(cleaning.clean_drops(call.house, call.storefronts, _raw_zone(call), call.options.brand).written)
+    result = cleaning.clean_drops(call.house, call.storefronts, _raw_zone(call), call.options.brand)
+    return _cleaning_summary(call, result)
+
+
+def clean_drops(call: Call) -> dict:
+    """Clean all files of each storefront's day in the lake together: all brands and days, or those given."""
+    options = call.options
+    result = cleaning.clean_lake(call.house, call.storefronts, call.lake_objects, options.brand, options.date)
+    incomplete = {file.object_key: file.missing_columns for file in result.incomplete_files.toLocalIterator()}
+    return {**_cleaning_summary(call, result), "incomplete_files": incomplete}
 
 
 def clean_file(call: Call) -> dict:
-    """Clean one CSV file, given by its full path or by its key in the lake."""
+    """Clean what extract has landed under a key, or one CSV file, and return the key of the cleaned records."""
     options = call.options
-    result = cleaning.clean_file(call.house, call.storefronts, options.brand, options.key, options.date, options.lake)
-    return asdict(result.written)
+    result = by_key.clean_file(call.house, call.storefronts, options.brand, options.key, options.date, options.lake)
+    return {"key": result.key, "rows": result.rows, "location": result.drop.written.location}
 
 
 def check_file(call: Call) -> dict:
-    """Run a brand's quality checks on one file in the lake."""
+    """Run a brand's quality checks on the cleaned records under a key, or on one CSV file."""
     options = call.options
-    report = quality.check_file(call.spark, call.storefronts, options.brand, options.key, options.lake)
+    report = by_key.check_file(call.house, call.storefronts, options.brand, options.key, options.lake)
     violations = F.map_from_entries(F.collect_list(F.struct("check_name", "violations"))).alias("violations")
     return report.agg(F.max("row_count").alias("rows"), violations, F.min("overall").alias("passed")).first().asDict()
 
@@ -157,6 +196,12 @@ def build_all_days(call: Call) -> dict:
     return {**asdict(build), "passed": not build.rejected}
 
 
+def publish_days(call: Call) -> dict:
+    """Build one day, or all, from the clean zone together with the lake's drops of other brands."""
+    build = fact.build_from_clean_zone(call.house, call.storefronts, call.lake_objects, call.options.date)
+    return {**asdict(build), "passed": bool(build.published) and not build.rejected}
+
+
 def publish_catalog(call: Call) -> dict:
     """Take the raw zone, or one day of it, through cleaning and both gates to the fact and embedding tables."""
     result = publish.publish_catalog(call.house, call.storefronts, _raw_zone(call), call.service)
@@ -165,9 +210,10 @@ def publish_catalog(call: Call) -> dict:
 
 def import_warehouse(call: Call) -> dict:
     """Start the fact and embedding tables from the tables fact_products and product_embeddings."""
+    vectors = call.tables.read("product_embeddings")
     return {
         "fact": asdict(call.house.fact.import_history(call.tables.read("fact_products"))),
-        "embeddings": asdict(embedding.import_embeddings(call.house, call.tables.read("product_embeddings"))),
+        "embeddings": asdict(embedding.import_embeddings(call.house, vectors, call.options.model)),
     }
 
 
@@ -182,6 +228,34 @@ def refresh_stale(call: Call) -> dict:
     return {"embedded": embedding.refresh_stale(call.house, call.house.fact.read(), call.service).count()}
 
 
+def switch_model(call: Call) -> dict:
+    """Replace the embedding table by another model's vectors of all published products."""
+    return asdict(embedding.switch_model(call.house, call.house.fact.read(), call.service))
+
+
+def set_text_model(call: Call) -> dict:
+    """Store the model for typed searches: the given embedder or encoder, or else one learned from the fact table."""
+    if call.options.embedder or call.options.encoder:
+        model = text_search.store_model(call.house, call.service)
+    else:
+        model = text_search.learn_model(call.house, call.house.fact.read())
+    return {"model": model.name, "dimensions": model.dimensions}
+
+
+def index_texts(call: Call) -> dict:
+    """Embed the texts of current products that the stored model has not embedded yet."""
+    return {"embedded": text_search.index_catalog(call.house, call.house.fact.read(), call.options.max_concurrency)}
+
+
+def search(call: Call) -> dict:
+    """Find the current products that are nearest to a typed text."""
+    options = call.options
+    request = (0, options.text, None, options.brand and options.brand.lower(), options.gender, options.max_price)
+    searches = call.spark.createDataFrame([request], TABLE_SCHEMAS["search_requests"])
+    hits = text_search.search_catalog(call.house, call.house.fact.history(), searches).orderBy("place")
+    return {"products": hits.select("brand", "id", "title", "score").toArrow().to_pylist()}
+
+
 def merge_vectors(call: Call) -> dict:
     """Merge the table staged_vectors into the embedding table."""
     return _tally(embedding.merge_staged(call.house, call.tables.read("staged_vectors")), "action")
@@ -201,7 +275,7 @@ def summarize_ranges(call: Call) -> dict:
 
 def segment(call: Call) -> dict:
     """Group the embedded products into style segments and store the centres."""
-    segments = serving.segment_products(call.house, call.house.embeddings.read())
+    segments = serving.segment_products(call.house, call.house.embeddings.read(), dimensions=call.options.dimensions)
     return {"products": _tally(segments, "segment"), "location": call.house.segment_centres.path}
 
 
@@ -263,13 +337,18 @@ def _parser() -> argparse.ArgumentParser:
         "--year": {},
         "--month": {},
         "--day": {},
-        "--key": {"help": "the key of a file in the lake"},
+        "--key": {"help": "the key that the stage before returned, or that of a file in the lake"},
         "--lake": {"help": "the folder with CSV drops under raw/YYYY/MM/DD, in place of the table lake_objects"},
-        "--embedder": {"default": "shelflake.embedders:hash_words", "help": "module:name of the embedder"},
+        "--embedder": {"help": "module:name of the embedder"},
         "--encoder": {"help": "a folder with model.onnx and tokenizer.json, in place of --embedder"},
         "--max-concurrency": {"type": int, "help": "the most tasks that call the embedder at a time"},
         "--budget": {"type": int, "help": "the most texts to embed in this run"},
-        "--instalments": {"type": int, "default": 1, "help": "the number of parts that are merged one by one"},
+        "--instalments": {"type": int, "help": "the number of parts that are merged one by one"},
+        "--model": {"help": "the tag of the model that made the vectors, such as the module:name of its embedder"},
+        "--dimensions": {"type": int, "default": EMBEDDING_DIMENSIONS, "help": "the length of the stored vectors"},
+        "--text": {"help": "what the shopper typed"},
+        "--gender": {},
+        "--max-price": {"type": float},
         "--job": {"choices": list(_STREAMS)},
         "--max-files": {"type": int, "help": "the most files in one micro-batch"},
         "--name": {"choices": list(all_queries()), "metavar": "QUERY"},
@@ -283,25 +362,33 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(option, required=option in required.split(), **known_options[option])
 
     embedder = "--embedder --encoder --max-concurrency"
+    add(crawl_frontier, required="--output", optional="--date")
     add(extract, required="--brand --date", optional="--category --pages")
     add(serve_requests)
+    add(run_requests, optional="--output")
     add(run_daily, optional="--date")
     add(land)
     add(clean, optional="--brand --date")
-    add(clean_file, required="--brand --key --date", optional="--lake")
-    add(check_file, required="--brand --key --lake")
+    add(clean_drops, optional="--brand --date --lake")
+    add(clean_file, required="--brand --key", optional="--date --lake")
+    add(check_file, required="--brand --key", optional="--lake")
     add(gate, optional="--lake")
     add(quarantine)
     add(build_day, optional="--year --month --day --lake")
     add(build_all_days, optional="--lake")
+    add(publish_days, optional="--date --lake")
     add(publish_catalog, optional=f"--date {embedder}")
-    add(import_warehouse)
+    add(import_warehouse, optional="--model")
     add(backfill, optional=f"--year --month --day --budget --instalments {embedder}")
     add(refresh_stale, optional=embedder)
+    add(switch_model, optional=embedder)
+    add(set_text_model, optional=embedder)
+    add(index_texts, optional="--max-concurrency")
+    add(search, required="--text", optional="--brand --gender --max-price")
     add(merge_vectors)
     add(refresh_catalog)
     add(summarize_ranges, optional="--date")
-    add(segment)
+    add(segment, optional="--dimensions")
     add(train_models)
     add(stream, required="--job", optional=f"--lake --max-files {embedder}")
     add(query, required="--name --output")
@@ -313,6 +400,14 @@ def _raw_zone(call: Call) -> DataFrame:
     return listings.where(F.col("snapshot_date") == day) if day else listings
 
 
+def _cleaning_summary(call: Call, result: cleaning.Cleaning) -> dict:
+    accounts = result.accounts.where(F.col("rejected") == 0).toLocalIterator()
+    drops = {call.house.clean.folder(drop.brand, drop.snapshot_date): drop.rows_out for drop in accounts}
+    if not drops:
+        raise NoInputError("There is no drop of a storefront to clean")
+    return {**asdict(result.written), "drops": dict(sorted(drops.items()))}
+
+
 def _tally(rows: DataFrame, column: str) -> dict:
     """Count rows by a column that takes only a few values."""
     counts = F.map_from_entries(F.sort_array(F.collect_list(F.struct(column, "count"))))

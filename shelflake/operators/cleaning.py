@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelflake.errors import InvalidRequestError
@@ -26,7 +26,7 @@ from shelflake.sources.zones import as_text
 DISCARD_REASONS = ("rejected", "missing_id", "excluded")
 
 # The id leads because Spark sorts by these columns, and the first one that differs ends a comparison.
-_PRODUCT_IN_DROP = ("id", *DROP_KEY, "profile")
+_PRODUCT_IN_DROP = ("id", *DROP_KEY, "profile", "reason")
 
 # The fields that a grid record takes from the first listing that has them, rather than from the first listing.
 _GAP_FILLED_FIELDS = ("title", "subtitle", "url", "image", "age_group", "extra")
@@ -56,10 +56,25 @@ def clean_listings(
     listings: DataFrame, rules: CleaningRules = DEFAULT_RULES, profiles: Sequence[str] = PROFILES
 ) -> DataFrame:
     """Clean the listings whose ``profile`` is among ``profiles``. Absent fields other than ``id`` count as null."""
+    counted = clean_and_count(listings.where(is_profile(*profiles)), rules, profiles)
+    return counted.where(F.col("reason").isNull()).drop("reason", "listings")
+
+
+def clean_and_count(
+    listings: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    profiles: Sequence[str] = PROFILES,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """The cleaned records, and one row per drop and ``reason`` for discarding, each with its number of ``listings``.
+
+    Listings that differ in a column of ``within`` are never merged.
+    """
     if "id" not in listings.columns:
         raise InvalidRequestError("Listings without an id column cannot be cleaned")
-    kept = as_text(listings).where(is_profile(*profiles) & discard_reason(rules).isNull())
-    products = clean_prices(merge_listings(kept) if GRID in profiles else first_listings(kept))
+    judged = as_text(listings).withColumn("reason", discard_reason(rules))
+    groups = judged.withColumn("id", F.when(F.col("reason").isNull(), F.col("id"))).groupBy(*_PRODUCT_IN_DROP, *within)
+    products = clean_prices(merge_listings(groups) if GRID in profiles else first_listings(groups))
 
     read = {"gender": to_genders(F.col("gender")), "unpacked": unpack_extra(F.col("extra"))}
     products = products.withColumns({name: F.when(~is_profile(GRID), value) for name, value in read.items()})
@@ -68,21 +83,23 @@ def clean_listings(
         for name, value in _CLEANED_FIELDS[profile](rules).items():
             cleaned[name][profile] = value
     products = products.withColumns({name: by_profile(F.col(name), **values) for name, values in cleaned.items()})
-    return products.withColumn("row_brand", F.col("brand")).select(*DROP_KEY, "profile", "record_order", *RECORD_FIELDS)
+    products = products.withColumn("row_brand", F.col("brand"))
+    return products.select(*DROP_KEY, *within, "profile", "record_order", *RECORD_FIELDS, "reason", "listings")
 
 
-def first_listings(listings: DataFrame) -> DataFrame:
-    """Keep the first listing of each product in a drop, nulls included."""
+def first_listings(products: GroupedData) -> DataFrame:
+    """Keep the first listing of each product, nulls included."""
     first = F.min_by(F.struct("record_order", *PRODUCT_FIELDS), "record_order")
-    return listings.groupBy(*_PRODUCT_IN_DROP).agg(first.alias("first")).select(*_PRODUCT_IN_DROP, "first.*")
+    return products.agg(F.count("record_order").alias("listings"), first.alias("first")).select("*", "first.*")
 
 
-def merge_listings(listings: DataFrame) -> DataFrame:
+def merge_listings(products: GroupedData) -> DataFrame:
     """Like ``first_listings``, but a grid product fills its gaps from later listings and has ``all_genders``."""
     order, merges = F.col("record_order"), is_profile(GRID)
-    return listings.groupBy(*_PRODUCT_IN_DROP).agg(
+    return products.agg(
+        F.count(order).alias("listings"),
         F.min(order).alias("record_order"),
-        F.collect_set(F.when(merges, F.col("gender"))).alias("all_genders"),
+        F.collect_set(F.when(merges & F.col("reason").isNull(), F.col("gender"))).alias("all_genders"),
         *(F.min_by(name, order).alias(name) for name in (*PRICE_FIELDS, "gender")),
         *(F.min_by(name, F.when(~merges | F.col(name).isNotNull(), order)).alias(name) for name in _GAP_FILLED_FIELDS),
     )
@@ -95,21 +112,15 @@ def clean_prices(listings: DataFrame) -> DataFrame:
     return priced.withColumn("price_original", by_profile(grid=original, otherwise=original_or_sale(original, sale)))
 
 
-def account_for_rows(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Tell per drop what cleaning does with its listings. The five outcomes add up to ``rows_in``."""
-    reason = F.col("reason")
-    counts = (
-        as_text(listings)
-        .withColumn("reason", discard_reason(rules))
-        .groupBy(*DROP_KEY, F.coalesce("profile", F.lit("unsupported")).alias("profile"))
-        .agg(
-            F.count("*").alias("rows_in"),
-            *(F.count_if(reason == name).alias(name) for name in DISCARD_REASONS),
-            F.count_if(reason.isNull()).alias("duplicates"),
-            F.count_distinct(F.when(reason.isNull(), F.col("id"))).alias("rows_out"),
-        )
+def account_for_rows(counted: DataFrame) -> DataFrame:
+    """Tell per drop what ``clean_and_count`` did with its listings. The five outcomes add up to ``rows_in``."""
+    reason, listings = F.col("reason"), F.col("listings")
+    return counted.groupBy(*DROP_KEY, F.coalesce("profile", F.lit("unsupported")).alias("profile")).agg(
+        F.sum(listings).alias("rows_in"),
+        *(F.sum(F.when(reason == name, listings).otherwise(0)).alias(name) for name in DISCARD_REASONS),
+        F.sum(F.when(reason.isNull(), listings - 1).otherwise(0)).alias("duplicates"),
+        F.count_if(reason.isNull()).alias("rows_out"),
     )
-    return counts.withColumn("duplicates", F.col("duplicates") - F.col("rows_out"))
 
 
 def _tile_fields(rules: CleaningRules) -> dict[str, Column]:

@@ -9,59 +9,72 @@ from pyspark.sql import functions as F
 from shelflake.functions.dates import day_stamp, to_dwid
 from shelflake.functions.prices import to_price
 from shelflake.functions.text import comma_joined, names_where, or_empty
-from shelflake.schema import COLUMN_OF, PRICE_FIELDS, PRODUCT_FIELDS, PRODUCT_KEY
+from shelflake.schema import COLUMN_OF, PRICE_FIELDS, PRODUCT_FIELDS, PRODUCT_KEY, STANDARD_HEADER
 from shelflake.sources.fact_table import LEADING_COLUMNS
 from shelflake.sources.lake import dated_objects, is_csv, read_lines
-from shelflake.workspace import materialize
-
-# The columns that no day can do without.
-MANDATORY_COLUMNS = ["id", "brand", "price_sale"]
+from shelflake.sources.zones import as_text
+from shelflake.workspace import stage
 
 _RECORD_COLUMNS = ("snapshot_date", *PRODUCT_KEY, *PRODUCT_FIELDS)
+_LINE_COLUMNS = (*_RECORD_COLUMNS, "other_fields", "header")
 _FACT_COLUMN_OF = COLUMN_OF | {"brand": "brand"}
 
 
 @dataclass(frozen=True)
 class CandidateDays:
-    """Days on their way to the gate: their distinct ``records``, and the ``headers`` these came under."""
+    """Days on their way to the gate. Their ``lines`` are distinct records, and the ``header`` lines above those."""
+
+    lines: DataFrame
 
-    records: DataFrame
-    headers: DataFrame
+    @property
+    def records(self) -> DataFrame:
+        return self.lines.where(F.col("header").isNull()).drop("header")
 
     @classmethod
     def from_lake(cls, objects: DataFrame) -> "CandidateDays":
-        """Parse and deduplicate the CSV files of all days. Other objects only show that their day exists.
+        """Parse and deduplicate the CSV files of all days. Other objects only show that their day exists."""
+        return cls.from_lines(typed_lines(objects))
 
-        The brand is the one in the file's name. Header lines take part in the same pass as the records.
-        """
-        objects = dated_objects(objects).withColumn("body", F.when(is_csv(F.col("object_key")), F.col("body")))
-        header = F.when(F.col("record_no") == 0, F.col("header"))
-        lines = read_lines(objects).withColumns({name: to_price(F.col(name)) for name in PRICE_FIELDS})
-        lines = materialize(lines.select(*_RECORD_COLUMNS, "other_fields", header.alias("header")).distinct())
-        is_record = F.col("header").isNull()
-        return cls(lines.where(is_record).drop("header"), lines.where(~is_record).select("snapshot_date", "header"))
+    @classmethod
+    def from_lines(cls, lines: DataFrame) -> "CandidateDays":
+        return cls(stage(lines.select(*_LINE_COLUMNS).distinct(), "fact-lines"))
 
     @classmethod
-    def from_cleaned(cls, cleaned: DataFrame) -> "CandidateDays":
-        """Take cleaned records directly. No header has promised them more than the mandatory columns."""
-        no_others = F.array().cast("array<struct<name: string, value: string>>").alias("other_fields")
-        headers = cleaned.select("snapshot_date").distinct().withColumn("header", F.lit(MANDATORY_COLUMNS))
-        return cls(cleaned.withColumn("gender", F.to_json("gender")).select(*_RECORD_COLUMNS, no_others), headers)
+    def from_cleaned(cls, cleaned: DataFrame, drops: DataFrame) -> "CandidateDays":
+        """Take cleaned records as if from a file with the standard header. The days of ``drops`` are judged anyway."""
+        records = as_text(cleaned).withColumns({name: F.col(name).cast("double") for name in PRICE_FIELDS})
+        records = records.withColumn("other_fields", F.array().cast("array<struct<name: string, value: string>>"))
+        standard, bare = (
+            rows.select("snapshot_date").distinct().withColumn("header", F.lit(header).cast("array<string>"))
+            for rows, header in ((cleaned, list(STANDARD_HEADER)), (drops, []))
+        )
+        return cls(records.unionByName(standard.union(bare), allowMissingColumns=True).select(*_LINE_COLUMNS))
+
+    def union(self, other: "CandidateDays") -> "CandidateDays":
+        return CandidateDays(self.lines.unionByName(other.lines))
+
+
+def typed_lines(objects: DataFrame) -> DataFrame:
+    """The lines of dated objects, with the brand of the file's name and a ``header`` only on header lines."""
+    objects = dated_objects(objects).withColumn("body", F.when(is_csv(F.col("object_key")), F.col("body")))
+    lines = read_lines(objects).withColumns({name: to_price(F.col(name)) for name in PRICE_FIELDS})
+    lines = lines.withColumn("header", F.when(F.col("record_no") == 0, F.col("header")))
+    return lines.select("object_key", *_LINE_COLUMNS)
 
 
 def gate_days(days: CandidateDays) -> DataFrame:
     """One row per day with its ``checks``, ``row_count``, ``overall`` verdict and ``unknown_columns``."""
-    named = days.headers.groupBy("snapshot_date").agg(_all_names("header").alias("named"))
-    with_others = days.records.where(F.size("other_fields") > 0)
-    unknown = with_others.groupBy("snapshot_date").agg(_all_names("other_fields.name").alias("unknown_columns"))
-    counts = days.records.groupBy("snapshot_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(F.struct(*PRODUCT_KEY)).alias("products"),
-        F.count_if(F.col("brand") == "").alias("without_brand"),
-        *(F.count(column).alias(f"with_{column}") for column in _FACT_COLUMN_OF.values()),
+    is_record = F.col("header").isNull()
+    summary = days.lines.groupBy("snapshot_date").agg(
+        _all_names("header").alias("named"),
+        _all_names(F.when(F.array_size("other_fields") > 0, F.col("other_fields.name"))).alias("unknown_columns"),
+        F.count_if(is_record).alias("row_count"),
+        F.count_if(is_record & (F.col("brand") == "")).alias("without_brand"),
+        *(F.count_if(is_record & F.col(name).isNotNull()).alias(f"with_{name}") for name in _FACT_COLUMN_OF.values()),
     )
-    summary = named.join(counts, "snapshot_date", "left").join(unknown, "snapshot_date", "left").fillna(0)
-    summary = summary.withColumn("unknown_columns", F.coalesce("unknown_columns", F.array()))
+    # On its own, this count reads three columns and shuffles nothing else.
+    products = days.records.groupBy("snapshot_date").agg(F.count_distinct(F.struct(*PRODUCT_KEY)).alias("products"))
+    summary = summary.join(products, "snapshot_date", "left").fillna(0, ["products"])
 
     rows = F.col("row_count")
     filled = names_where({name: F.col(f"with_{column}") > 0 for name, column in _FACT_COLUMN_OF.items()})
@@ -91,7 +104,7 @@ def to_fact_rows(records: DataFrame, unknown_columns: Iterable[str] = ()) -> Dat
     return records.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _all_names(lists: str) -> Column:
+def _all_names(lists: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.dates import utc_date
@@ -33,6 +33,11 @@ def conform_records(files: DataFrame) -> DataFrame:
     return read_records(files).select("object_key", "record_no", *fields, generated_id.alias("generated_id"))
 
 
+def missing_columns(header: Column) -> Column:
+    """The standard columns that a header lacks, sorted."""
+    return F.sort_array(F.array_except(F.lit(list(STANDARD_HEADER)), header)).alias("missing_columns")
+
+
 def header_drift(files: DataFrame) -> DataFrame:
     """The layouts that each brand has delivered, and how they depart from the standard header."""
     names, standard = F.col("names"), F.lit(list(STANDARD_HEADER))
@@ -40,7 +45,7 @@ def header_drift(files: DataFrame) -> DataFrame:
         files.withColumn("names", header_of(F.col("body")))
         .groupBy("brand", comma_joined(names).alias("header"))
         .agg(
-            F.count("*").alias("files"),
+            F.count_distinct("object_key").alias("files"),
             F.min("snapshot_date").alias("first_day"),
             F.max("snapshot_date").alias("last_day"),
             F.min(names).alias("names"),
@@ -48,7 +53,7 @@ def header_drift(files: DataFrame) -> DataFrame:
     )
     return layouts.withColumns(
         {
-            "missing_columns": comma_joined(F.sort_array(F.array_except(standard, names))),
+            "missing_columns": comma_joined(missing_columns(names)),
             "unknown_columns": comma_joined(F.sort_array(F.array_except(names, standard))),
             "reordered": F.array_intersect(names, standard) != F.array_intersect(standard, names),
         }

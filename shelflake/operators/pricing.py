@@ -47,12 +47,6 @@ def with_previous_price(fact: DataFrame) -> DataFrame:
     )
 
 
-def price_changes(fact: DataFrame) -> DataFrame:
-    """One event for each real price that differs from the product's previous one."""
-    old, new = F.col("old_price"), F.col("new_price")
-    return with_previous_price(fact).where(new != old).withColumn("change_rate", (new - old) / old)
-
-
 def new_lows(fact: DataFrame, lookback_days: int = 14) -> DataFrame:
     """The days on which a product is cheaper than on all of the preceding calendar days."""
     day_number = F.unix_date(from_dwid(F.col("dwid")))

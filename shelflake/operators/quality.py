@@ -13,10 +13,14 @@ from shelflake.functions.sizes import all_sizes_allowed
 from shelflake.functions.text import is_filled, names_where
 from shelflake.profiles import FEED, GRID, PROFILES, TILE, by_profile, is_profile
 from shelflake.schema import DROP_KEY, PRICE_FIELDS, STANDARD_HEADER
+from shelflake.sources.lake import has_records, header_of
 from shelflake.sources.zones import as_text
 
 CHECKS_TYPE = "array<struct<check_name: string, violations: bigint, passed: boolean>>"
 
+# Cleaning can make up for the other three.
+ESSENTIAL_COLUMNS = [name for name in STANDARD_HEADER if name not in ("subTitle", "brand", "extra")]
+
 
 def absent_columns(*names: str) -> Column:
     """How many of the named columns the header lacks."""
@@ -87,6 +91,14 @@ def check_drops(records: DataFrame) -> DataFrame:
     return _run_suites(lines, DROP_KEY, PROFILES)
 
 
+def check_layouts(files: DataFrame) -> DataFrame:
+    """Count for each drop, as its ``earlier_checks``, the files that have records but lack an essential column."""
+    lacks_a_column = F.size(F.array_except(F.lit(ESSENTIAL_COLUMNS), header_of(F.col("body")))) > 0
+    count = F.count_distinct(F.when(lacks_a_column & has_records(F.col("body")), F.col("object_key")))
+    check = F.array(F.struct(F.lit("essential_columns"), count, count == 0)).cast(CHECKS_TYPE)
+    return files.groupBy(*DROP_KEY).agg(check.alias("earlier_checks"))
+
+
 def one_row_per_check(reports: DataFrame, *keys: str) -> DataFrame:
     return reports.select(*keys, F.inline("checks"), "row_count", "overall")
 

@@ -1,24 +1,32 @@
 """Jobs that clean listings into the clean zone."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.lakehouse import Lakehouse
-from shelflake.operators.cleaning import DEFAULT_RULES, CleaningRules, account_for_rows, clean_listings
-from shelflake.profiles import known_brand, profiles_of, with_profile
+from shelflake.operators.cleaning import DEFAULT_RULES, CleaningRules, account_for_rows, clean_and_count
+from shelflake.operators.lake_audit import missing_columns
+from shelflake.profiles import is_profile, known_brand, profiles_of, with_profile
+from shelflake.schema import DROP_KEY
 from shelflake.sources.formats import Written
-from shelflake.sources.zones import read_csv_drop
+from shelflake.sources.lake import of_day, raw_files, read_lines
+from shelflake.workspace import materialize, stage
 
 
 @dataclass(frozen=True)
 class Cleaning:
-    """What was ``written``, and the ``accounts`` of what happened to the listings of each drop."""
+    """The ``records`` that were ``written``, and the ``accounts`` of what happened to the listings of each drop.
 
+    A job that reads files also lists the ``incomplete_files`` with their ``missing_columns``.
+    """
+
+    records: DataFrame
     written: Written
     accounts: DataFrame
+    incomplete_files: DataFrame | None = None
 
 
 def clean_drops(
@@ -26,29 +34,43 @@ def clean_drops(
     storefronts: DataFrame,
     listings: DataFrame,
     brand: str | None = None,
+    profile: str | None = None,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> Cleaning:
-    """Clean all brands, or the one named in any case, each by the rules of its profile.
+    """Clean all brands, those of one profile, or the one named in any case, each by the rules of its profile.
 
-    The drops that were read replace their earlier versions. Brands without a storefront write nothing.
+    Every drop that was read replaces its earlier version, even if nothing of it is left. Brands without a storefront
+    write nothing. The listings are scanned once, and only those of the chosen brands.
     """
     if brand is not None:
-        is_named = F.col("brand") == known_brand(storefronts, brand)
-        listings, storefronts = listings.where(is_named), storefronts.where(is_named)
-    listings = with_profile(listings, storefronts, "left")
-    written = house.clean.write(clean_listings(listings, rules, profiles_of(storefronts)))
-    return Cleaning(written, account_for_rows(listings, rules))
+        storefronts = storefronts.where(F.col("brand") == known_brand(storefronts, brand))
+    if profile is not None:
+        storefronts = storefronts.where(is_profile(profile))
+    listings = with_profile(listings, storefronts, "inner" if brand or profile else "left")
+    counted = materialize(clean_and_count(listings, rules, [profile] if profile else profiles_of(storefronts)))
 
+    records = counted.where(F.col("reason").isNull()).drop("reason", "listings")
+    written = house.clean.write(records, replacing=counted.where(F.col("profile").isNotNull()))
+    return Cleaning(records, written, account_for_rows(counted))
 
-def clean_file(
+
+def clean_lake(
     house: Lakehouse,
     storefronts: DataFrame,
-    brand: str,
-    key: str,
-    day: date,
-    lake_root: str | None = None,
+    objects: DataFrame,
+    brand: str | None = None,
+    day: date | None = None,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> Cleaning:
-    """Clean one CSV file, given by its full path or its key below ``lake_root``, as a brand's drop of a day."""
-    drop = {"brand": F.lit(known_brand(storefronts, brand)), "snapshot_date": F.lit(day)}
-    return clean_drops(house, storefronts, read_csv_drop(house.spark, key, lake_root).withColumns(drop), brand, rules)
+    """Clean all raw files of each storefront and day together, so that a product in several comes out once.
+
+    Records count in the order of their files' keys and their places there. A file without ids adds nothing.
+    """
+    if brand is not None:
+        storefronts = storefronts.where(F.col("brand") == known_brand(storefronts, brand))
+    files = with_profile(raw_files(of_day(objects, day)), storefronts).drop("profile")
+    lines = stage(read_lines(files), "lines")
+    order = F.when(F.col("record_no") > 0, F.struct("object_key", "record_no"))
+    cleaning = clean_drops(house, storefronts, lines.withColumn("record_order", order), rules=rules)
+    layouts = lines.where(F.col("record_no") == 0).select("object_key", *DROP_KEY, missing_columns(F.col("header")))
+    return replace(cleaning, incomplete_files=layouts.where(F.size("missing_columns") > 0))

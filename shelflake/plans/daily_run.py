@@ -33,10 +33,10 @@ def run_brands(
 ) -> DailyRun:
     """Take one day, or every captured day, from responses to the clean zone.
 
-    An empty or failing brand is reported and holds up no other. Every write replaces whole drops, so a run
-    that was stopped is simply started again.
+    An empty or failing brand is reported and holds up no other, and loses its earlier clean records of that day.
+    Every write replaces whole drops, so a run that was stopped is simply started again.
     """
     extraction = extract_catalog(house, config, responses, day=day)
     cleaned = materialize(clean_listings(as_listings(extraction.records), rules))
     report, passed = gate_cleaned(house, extraction.drops, cleaned)
-    return DailyRun(passed, report, house.clean.write(passed))
+    return DailyRun(passed, report, house.clean.write(passed, replacing=report))

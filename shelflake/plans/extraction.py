@@ -12,6 +12,7 @@ from shelflake.errors import NoInputError
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.extraction import (
     as_listings,
+    crawl_frontier,
     digest_responses,
     extract_records,
     final_attempts,
@@ -31,13 +32,13 @@ from shelflake.operators.targets import (
 from shelflake.profiles import PROFILES, is_profile
 from shelflake.scaling import join_small
 from shelflake.sources.formats import Written
-from shelflake.sources.lake import key_day
+from shelflake.sources.lake import has_key
 from shelflake.sources.zones import as_text, from_file_layout, to_file_layout
 from shelflake.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
-_REQUEST_COLUMNS = ("object_key", "request_id")
+REQUEST_COLUMNS = ("object_key", "request_id")
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def extract_catalog(
 
 
 def serve_requests(house: Lakehouse, config: CrawlConfig, responses: DataFrame, requests: DataFrame) -> DataFrame:
-    """Run a batch of extraction requests and return the outcome of each.
+    """Run a batch of extraction requests and return each with its ``outcome``, ``records`` and ``object_key``.
 
     Each distinct selection is extracted once. Its records are stored under the object key of the last request
     for it, also across runs; rejected and empty requests store nothing.
@@ -101,14 +102,21 @@ def serve_requests(house: Lakehouse, config: CrawlConfig, responses: DataFrame,
         landed = landed.groupBy("object_key").agg(F.max("request_id").alias("landed_id"))
         latest = latest_per_object(outcomes).join(landed, "object_key", "left")
         latest = latest.where(F.col("request_id") >= F.coalesce("landed_id", "request_id"))
-        house.requested.upsert(to_file_layout(as_listings(requested_records(latest, records)), _REQUEST_COLUMNS))
-    return outcomes.select("request_id", "outcome", "records", "object_key")
+        house.requested.upsert(to_file_layout(as_listings(requested_records(latest, records)), REQUEST_COLUMNS))
+    return outcomes
 
 
 def find_requested(house: Lakehouse, object_key: str) -> DataFrame:
     """The listings stored under an object key. Only the folders of its day are read."""
-    is_object = (F.col("snapshot_date") == key_day(F.lit(object_key))) & (F.col("object_key") == object_key)
-    return from_file_layout(house.requested.read(is_object), _REQUEST_COLUMNS)
+    return from_file_layout(house.requested.read(has_key(object_key)), REQUEST_COLUMNS)
+
+
+def next_fetches(config: CrawlConfig, responses: DataFrame, day: date | None = None) -> DataFrame:
+    """What the crawl of one day, even one without any response yet, or of every captured day still has to fetch."""
+    if day:
+        responses = responses.where(F.col("crawl_date") == day)
+    targets = all_targets(config, [day] if day else crawl_days(responses))
+    return crawl_frontier(targets, config.size_facets, final_pages(responses, config))
 
 
 def land_listings(house: Lakehouse, listings: DataFrame) -> Written:

@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.errors import FactGateError, NoInputError
+from shelflake.functions.dates import to_dwid
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.fact import CandidateDays, gate_days, to_fact_rows
+from shelflake.operators.quality import check_layouts
 from shelflake.parameters import DatePart, day_or_today
+from shelflake.plans.quality import gate_cleaned
+from shelflake.profiles import with_profile
+from shelflake.scaling import join_small
+from shelflake.schema import DROP_KEY
 from shelflake.sources.formats import Written
-from shelflake.sources.lake import day_prefix, raw_files, read_lake_folder
+from shelflake.sources.lake import day_prefix, of_day, raw_files
+from shelflake.sources.lake_folder import read_lake_folder
+from shelflake.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -24,8 +32,32 @@ class FactBuild:
 
 
 def build_days(house: Lakehouse, objects: DataFrame) -> FactBuild:
-    """Build every day for which the lake has files. A rejected day keeps whatever was stored for it."""
-    return publish_days(house, CandidateDays.from_lake(raw_files(objects)))
+    """Build every day for which the lake has files, without the drops that ``gate_files`` is holding back.
+
+    A rejected day keeps whatever was stored for it.
+    """
+    held = house.gated.read().where(F.col("area") == "held").select(*DROP_KEY).distinct()
+    return publish_days(house, CandidateDays.from_lake(join_small(raw_files(objects), held, DROP_KEY, "left_anti")))
+
+
+def build_from_clean_zone(
+    house: Lakehouse, storefronts: DataFrame, objects: DataFrame, day: date | None = None
+) -> FactBuild:
+    """Build one day, or all, from the storefronts' clean records together with the raw files of all other brands.
+
+    A storefront's day is held back, and its verdict stored, if its records fail their checks or one of its files
+    lacks an essential column. Each day that passes is replaced whole, so neither source overwrites the other.
+    """
+    cleaned = with_profile(house.clean.read(), storefronts)
+    cleaned = stage(cleaned.where(F.col("snapshot_date") == day) if day else cleaned, "clean-records")
+    files = with_profile(raw_files(of_day(objects, day)), storefronts, "left")
+    is_outside = F.col("profile").isNull()
+
+    drops = cleaned.groupBy(*DROP_KEY).agg(F.count("*").alias("rows_in"))
+    drops = drops.join(check_layouts(files.where(~is_outside)), list(DROP_KEY), "full").fillna(0, ["rows_in"])
+    report, passed = gate_cleaned(house, drops, cleaned)
+    days = CandidateDays.from_cleaned(passed, report).union(CandidateDays.from_lake(files.where(is_outside)))
+    return publish_days(house, days)
 
 
 def build_day(
@@ -43,13 +75,15 @@ def build_day(
     for dwid, failures in build.rejected.items():
         raise FactGateError(f"Day {dwid} was not published: {'; '.join(failures)}")
     if not build.published:
-        raise NoInputError(f"There are no CSV files under {prefix}")
+        raise NoInputError(f"There are no CSV files under {prefix}, or the gate holds them all")
     return build.written
 
 
-def publish_days(house: Lakehouse, days: CandidateDays) -> FactBuild:
+def publish_days(house: Lakehouse, days: CandidateDays, replacing: DataFrame | None = None) -> FactBuild:
     """Run the gate, write the days that pass and record the outcome of all.
 
+    A day is replaced whole, or only in the drops ``replacing``, in which case its other brands stay as they are.
+
     The report has one row per calendar day, so it can be held in memory. It is stored last, so that it never
     vouches for a day whose rows are not in place yet.
     """
@@ -57,13 +91,19 @@ def publish_days(house: Lakehouse, days: CandidateDays) -> FactBuild:
     verdicts = report.toArrow()
     passed = verdicts.filter(verdicts["overall"]).to_pylist()
 
-    written = Written(0, house.fact.path)
     if passed:
         records = days.records.where(F.col("snapshot_date").isin([day["snapshot_date"] for day in passed]))
         unknown_columns = {name for day in passed for name in day["unknown_columns"]}
-        written = house.fact.write_days(to_fact_rows(records, unknown_columns))
+        rows = to_fact_rows(records, unknown_columns)
+        if replacing is not None:
+            replaced = replacing.select("brand", to_dwid(F.col("snapshot_date")).alias("dwid"))
+            earlier = house.fact.read_days(day["snapshot_date"] for day in passed)
+            others = join_small(earlier, replaced, ["brand", "dwid"], "left_anti")
+            rows = rows.unionByName(others, allowMissingColumns=True).fillna("")
+        house.fact.write_days(rows)
     house.day_reports.upsert(house.spark.createDataFrame(verdicts, report.schema).coalesce(1))
 
+    written = Written(sum(day["row_count"] for day in passed), house.fact.path)
     rejected = {day["dwid"]: _failures(day["checks"]) for day in verdicts.to_pylist() if not day["overall"]}
     return FactBuild(sorted(day["dwid"] for day in passed), rejected, written)
 

@@ -40,12 +40,14 @@ def publish_catalog(
 ) -> Publication:
     """Clean the listings of whole days, hold back failing drops, publish the rest and embed new ids.
 
-    Days are replaced and embedded ids skipped, so a rerun or a restart ends with the same tables.
+    A drop that is held back changes nothing: whatever was published for it stays, as do brands from other sources and
+    days that the fact gate rejects. The other drops are replaced and embedded ids are skipped, so a rerun or a restart
+    ends with the same tables.
     """
     listings = with_profile(listings, storefronts)
     cleaned = materialize(clean_listings(listings, rules))
     report, passed = gate_cleaned(house, listings.groupBy(*DROP_KEY).agg(F.count("*").alias("rows_in")), cleaned)
-    build = publish_days(house, CandidateDays.from_cleaned(passed))
+    build = publish_days(house, CandidateDays.from_cleaned(passed, report), report.where(F.col("status") != "failed"))
     embedded = backfill(house, house.fact.read().where(on_days(build.published)), service, run_time=run_time)
 
     rows = F.col("rows_cleaned")

@@ -1,15 +1,15 @@
 """Jobs that check records and keep the failing ones apart."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.quality import check_drops, check_files, gate_decisions, one_row_per_check, with_fault_reasons
-from shelflake.profiles import known_brand, profiles_of, with_profile
+from shelflake.profiles import profiles_of, with_profile
 from shelflake.scaling import join_small
 from shelflake.schema import DROP_KEY
-from shelflake.sources.lake import key_day, raw_files, read_lake_file, read_lines, read_records
-from shelflake.workspace import materialize
+from shelflake.sources.lake import raw_files, read_lines
+from shelflake.workspace import materialize, stage
 
 
 def check_lake(storefronts: DataFrame, objects: DataFrame) -> DataFrame:
@@ -18,35 +18,33 @@ def check_lake(storefronts: DataFrame, objects: DataFrame) -> DataFrame:
     return one_row_per_check(check_files(read_lines(files), profiles_of(storefronts)), "object_key")
 
 
-def check_file(spark: SparkSession, storefronts: DataFrame, brand: str, key: str, lake_root: str) -> DataFrame:
-    """Check one file by the suite of the given brand, whatever the file's name says."""
-    drop = {"brand": F.lit(known_brand(storefronts, brand)), "snapshot_date": key_day(F.col("object_key"))}
-    file = with_profile(read_lake_file(spark, key, lake_root).withColumns(drop), storefronts)
-    return one_row_per_check(check_files(read_lines(file)), "object_key")
-
-
 def gate_files(house: Lakehouse, storefronts: DataFrame, objects: DataFrame) -> DataFrame:
     """Release or hold the delivered files of each drop, and return the decisions.
 
     Both areas are written in one commit, so a record is in exactly one of them even after a repaired drop has
     moved from one to the other.
     """
-    files = with_profile(raw_files(objects), storefronts, "left")
-    decisions = materialize(gate_decisions(check_files(read_lines(files), profiles_of(storefronts))))
+    lines = stage(read_lines(with_profile(raw_files(objects), storefronts, "left")), "lines")
+    decisions = materialize(gate_decisions(check_files(lines, profiles_of(storefronts))))
+    records = lines.where(F.col("record_no") > 0)
     area = F.when(F.col("decision") == "hold", "held").otherwise("released")
-    house.gated.upsert(join_small(read_records(files), decisions.select(*DROP_KEY, area.alias("area")), DROP_KEY))
+    house.gated.upsert(join_small(records, decisions.select(*DROP_KEY, area.alias("area")), DROP_KEY))
     return decisions
 
 
 def gate_cleaned(house: Lakehouse, drops: DataFrame, cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Check cleaned records and store a report on each of ``drops``. Return it and the records that passed.
 
-    A drop is ``passed``, ``failed`` or, if cleaning left nothing, ``empty``. None affects another.
+    A drop is ``passed``, ``failed`` or, if cleaning left nothing, ``empty``. None affects another. ``drops`` may
+    bring the results of ``earlier_checks``, which count like the others.
     """
-    status = F.when(F.col("overall"), "passed").when(~F.col("overall"), "failed").otherwise("empty")
-    report = drops.join(check_drops(cleaned), list(DROP_KEY), "left").select(
-        *DROP_KEY, status.alias("status"), "rows_in", F.coalesce("row_count", F.lit(0)).alias("rows_cleaned"), "checks"
-    )
+    report = drops.join(check_drops(cleaned), list(DROP_KEY), "left")
+    if "earlier_checks" in drops.columns:
+        report = report.withColumn("checks", F.flatten(F.array_compact(F.array("earlier_checks", "checks"))))
+    has_failed = F.array_contains("checks.passed", False)
+    status = F.when(has_failed, "failed").when(F.col("overall"), "passed").otherwise("empty")
+    rows_cleaned = F.coalesce("row_count", F.lit(0)).alias("rows_cleaned")
+    report = report.select(*DROP_KEY, status.alias("status"), "rows_in", rows_cleaned, "checks")
     report = materialize(report)
     house.drop_reports.upsert(report)
     return report, join_small(cleaned, report.where(F.col("status") == "passed").select(*DROP_KEY), DROP_KEY)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.lakehouse import Lakehouse
-from shelflake.plans.cleaning import clean_drops
+from shelflake.plans.cleaning import clean_drops, clean_lake
 from shelflake.plans.extraction import land_listings
 from shelflake.plans.publish import publish_catalog
 from shelflake.profiles import FEED, GRID, TILE, is_profile
-from shelflake.queries.shared import DESCRIPTION, flat, house_with_embeddings, with_category_and_sizes
+from shelflake.queries.shared import DESCRIPTION, flat, house_with_embeddings, typed, with_category_and_sizes
 from shelflake.schema import DROP_KEY, PRICE_FIELDS, RECORD_FIELDS
 from shelflake.sources.tables import Tables
 
@@ -41,6 +41,17 @@ def clean_all_brands(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clean_drops(Lakehouse.scratch(spark), tables.read("storefronts"), tables.listings()).accounts
 
 
+def clean_lake_drops(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean all CSV files of each storefront's day together, and tell in which file each product came first."""
+    tables = Tables(spark, sf_dir)
+    objects = tables.read("lake_objects", spread=True)
+    records = with_category_and_sizes(clean_lake(Lakehouse.scratch(spark), tables.read("storefronts"), objects).records)
+    records = flat(records, *DROP_KEY, *DESCRIPTION, "category", "sizes", "extra", "record_order.object_key", "profile")
+    parts = {name: F.when(~is_profile(GRID), F.col(name)) for name in ("category", "sizes")}
+    parts["extra"] = F.when(is_profile(GRID), F.col("extra"))
+    return records.withColumns(parts).withColumnRenamed("object_key", "source_key").drop("profile")
+
+
 def catalog_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean, gate, publish and embed; return the fact rows and whether their id was embedded in this run."""
     tables, house = Tables(spark, sf_dir), house_with_embeddings(spark, sf_dir)
@@ -54,6 +65,5 @@ def catalog_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _clean(spark: SparkSession, sf_dir: str, profile: str) -> DataFrame:
     tables, house = Tables(spark, sf_dir), Lakehouse.scratch(spark)
-    clean_drops(house, tables.read("storefronts").where(is_profile(profile)), tables.listings())
-    typed = {name: F.col(name).cast("double") for name in PRICE_FIELDS}
-    return house.clean.read().withColumns({**typed, "gender": F.from_json("gender", "array<string>")})
+    clean_drops(house, tables.read("storefronts"), tables.listings(), profile=profile)
+    return typed(house.clean.read())

@@ -6,18 +6,33 @@ from pyspark.sql import functions as F
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators import extraction, feed, grid, targets, tile
 from shelflake.operators.targets import CrawlConfig, all_targets, crawl_days
+from shelflake.plans.by_key import run_requests
 from shelflake.plans.daily_run import run_brands
-from shelflake.plans.extraction import extract_catalog, final_pages, serve_requests
+from shelflake.plans.extraction import extract_catalog, final_pages, next_fetches, serve_requests
 from shelflake.profiles import FEED, GRID, TILE
-from shelflake.queries.shared import DESCRIPTION, flat, with_category_and_sizes
+from shelflake.queries.shared import DESCRIPTION, flat, typed, with_category_and_sizes
+from shelflake.scaling import lookup
 from shelflake.schema import PRICE_FIELDS
 from shelflake.sources.tables import Tables
+from shelflake.sources.zones import from_file_layout
 
 
 def extract_on_request(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validate and run every extraction request, land its records and return its outcome."""
     requests = Tables(spark, sf_dir).read("extract_requests")
-    return serve_requests(Lakehouse.scratch(spark), *_crawl(spark, sf_dir), requests)
+    outcomes = serve_requests(Lakehouse.scratch(spark), *_crawl(spark, sf_dir), requests)
+    return outcomes.select("request_id", "outcome", "records", "object_key")
+
+
+def run_on_request(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extract, clean and check each request by its key, and return the stored records with their key's report."""
+    house = Lakehouse.scratch(spark)
+    report = run_requests(house, *_crawl(spark, sf_dir), Tables(spark, sf_dir).read("extract_requests"))
+    stored = from_file_layout(house.cleaned_files.read(), ["object_key"]).withColumnRenamed("object_key", "cleaned_key")
+    records = with_category_and_sizes(typed(stored.where(F.col("record_order").isNotNull())))
+    described = ("id", "title", "subtitle", *PRICE_FIELDS, "gender", "age_group", "sizes")
+    reported = lookup(records, report, ["brand", "snapshot_date", "cleaned_key"], "inner")
+    return flat(reported, "object_key", "request_id", "brand", *described, "extracted", "cleaned", "passed")
 
 
 def extract_tile_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,9 +131,7 @@ def fetch_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def crawl_frontier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listings, feeds, numbered pages and detail pages that a complete crawl still has to fetch."""
-    config, responses = _crawl(spark, sf_dir)
-    pages = final_pages(responses, config)
-    return extraction.crawl_frontier(all_targets(config, crawl_days(responses)), config.size_facets, pages)
+    return next_fetches(*_crawl(spark, sf_dir))
 
 
 def _crawl(spark: SparkSession, sf_dir: str) -> tuple[CrawlConfig, DataFrame]:

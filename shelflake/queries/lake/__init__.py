@@ -9,9 +9,10 @@ from shelflake.lakehouse import Lakehouse
 from shelflake.operators import lake_audit
 from shelflake.operators.fact import CandidateDays, gate_days
 from shelflake.operators.quality import one_row_per_check
-from shelflake.plans.fact import build_days
+from shelflake.plans.cleaning import clean_lake
+from shelflake.plans.fact import build_days, build_from_clean_zone
 from shelflake.plans.quality import check_lake, gate_files
-from shelflake.profiles import FEED, GRID, TILE, is_profile
+from shelflake.profiles import FEED, GRID, TILE, is_profile, with_profile
 from shelflake.schema import PRICE_FIELDS
 from shelflake.sources.lake import raw_files
 from shelflake.sources.tables import Tables
@@ -44,6 +45,16 @@ def daily_fact_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return house.fact.read()
 
 
+def fact_from_clean_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean the storefronts' files, and publish each day from the clean zone together with the outside drops."""
+    house, storefronts = Lakehouse.scratch(spark), Tables(spark, sf_dir).read("storefronts")
+    clean_lake(house, storefronts, _objects(spark, sf_dir))
+    build_from_clean_zone(house, storefronts, _objects(spark, sf_dir))
+    origin = F.when(F.col("profile").isNull(), "outside").otherwise("cleaned").alias("origin")
+    described = ("title", "subtitle", "url", "image", *PRICE_FIELDS, "age_group")
+    return with_profile(house.fact.read(), storefronts, "left").select("dwid", "brand", "id", origin, *described)
+
+
 def fact_gate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All fact checks for every day in the lake, without publishing anything."""
     return one_row_per_check(gate_days(CandidateDays.from_lake(_objects(spark, sf_dir))), "dwid")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelflake.functions.text import comma_joined
 from shelflake.lakehouse import Lakehouse
 from shelflake.plans.embedding import import_embeddings
+from shelflake.schema import PRICE_FIELDS
 from shelflake.sources.tables import Tables
 
 DESCRIPTION = ("id", "title", "subtitle", "url", "image", "price_sale", "price_original", "gender", "age_group")
@@ -24,6 +25,12 @@ def flat(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*(comma_joined(F.col(name)).alias(name) if name in lists else name for name in columns))
 
 
+def typed(records: DataFrame) -> DataFrame:
+    """Give cleaned records that were read back from CSV their numbers and lists again."""
+    prices = {name: F.col(name).cast("double") for name in PRICE_FIELDS}
+    return records.withColumns({**prices, "gender": F.from_json("gender", "array<string>")})
+
+
 def with_category_and_sizes(records: DataFrame) -> DataFrame:
     """Open an ``extra`` that the library has written itself, and that therefore needs no validation."""
     opened = F.from_json("extra", "category string, category_path string, sizes array<string>")

@@ -2,7 +2,8 @@
 
 A *listing* is one sighting of a product, with every field as text. It belongs to a *drop*, which is one
 brand's delivery for one day. Since a DataFrame has no row order, "the first listing" always means the one
-with the least ``record_order``, a column of any sortable type.
+with the least ``record_order``, a column of any sortable type. A row without one is no listing, and only
+shows that its drop was delivered.
 """
 
 # The header of a product CSV file.

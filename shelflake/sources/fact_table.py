@@ -50,6 +50,13 @@ class FactTable:
         reader = reader.option("mergeSchema", True) if unknown_columns else reader.schema(_PUBLISHED_SCHEMA)
         return _leading_first(reader.parquet(self.path))
 
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """All columns of some days. No other day's folder is listed."""
+        folders = [f"{self.path}/year={day.year}/month={day.month}/day={day.day}" for day in days]
+        if not (folders := [folder for folder in folders if Location(self.spark, folder).exists()]):
+            return no_rows(self.spark, _PUBLISHED_SCHEMA)
+        return _leading_first(self.spark.read.options(mergeSchema=True, basePath=self.path).parquet(*folders))
+
     def history(self) -> DataFrame:
         """The table with gender as a list, which is what the history and search operators take."""
         return self.read().withColumn("gender", to_genders(F.col("gender")))

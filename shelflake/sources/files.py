@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whatever file system Spark is configured to reach."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,26 @@ class Location:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().getPath()
 
+    def qualified(self) -> str:
+        """The path with its scheme and host."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The qualified path, size and time in milliseconds of this file, or of all files below this folder."""
+        file_system, path = self._resolve()
+        entries = [file_system.getFileStatus(path)] if file_system.exists(path) else []
+        while entries:
+            if (entry := entries.pop()).isDirectory():
+                entries.extend(file_system.listStatus(entry.getPath()))
+            else:
+                yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+
+    def copy_to(self, target: str) -> None:
+        """Copy a file to a path that does not exist yet, on any file system."""
+        ends = *self._resolve(), *Location(self.spark, target)._resolve()
+        self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, False, self.spark._jsc.hadoopConfiguration())
+
     def size(self) -> int:
         """The bytes in a file, or in all files below a folder."""
         file_system, path = self._resolve()

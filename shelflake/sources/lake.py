@@ -2,34 +2,37 @@
 
 Spark's CSV reader binds columns by position, so a scan of files with different layouts swaps values without
 a word, and a scan per layout needs every header known beforehand. Here a file is a row of ``object_key``,
-``created_at`` and ``body``, and column expressions split it, so any mix of layouts takes one pass.
+``created_at`` and ``body``, and column expressions split it, so any mix of layouts takes one pass. A large
+file may come as several such rows, each with the header line and with the number of ``records_before`` it.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.errors import InvalidRequestError, NoInputError
-from shelflake.functions.text import null_if_empty, or_empty
-from shelflake.schema import COLUMN_OF, STANDARD_HEADER, TABLE_SCHEMAS
-from shelflake.sources.files import Location, no_rows
+from shelflake.functions.text import null_if_empty
+from shelflake.schema import COLUMN_OF, STANDARD_HEADER
 
 RAW_PREFIX = "raw/"
 
 # Possessive repeats keep Java's matcher from recursing, so long quoted values cannot overflow its stack.
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?)?+[^,\r\n]*+'
-_LINE = rf"(?!\A\x{{FEFF}})(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+RECORD_PATTERN = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_LINE = rf"(?!\A\x{{FEFF}}){RECORD_PATTERN}"
 _CELL = rf'"?+((?<="){_QUOTED}|[^,]*+)[^,]*+,'
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def day_prefix(day: date) -> str:
     return f"{RAW_PREFIX}{day:%Y/%m/%d}/"
 
 
+def of_day(objects: DataFrame, day: date | None) -> DataFrame:
+    """The objects in one day's folder, or all of them."""
+    return objects.where(F.col("object_key").startswith(day_prefix(day))) if day else objects
+
+
 def drop_key(day: Column, brand: Column, category: Column) -> Column:
     """The object key of the records extracted for a brand and category."""
     folder = F.date_format(day, "yyyy/MM/dd/")
@@ -37,11 +40,16 @@ def drop_key(day: Column, brand: Column, category: Column) -> Column:
 
 
 def key_day(object_key: Column) -> Column:
-    """The date in a key of the raw zone; null for other keys."""
-    folder = F.regexp_extract(object_key, rf"\A{RAW_PREFIX}([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/", 1)
+    """The date that follows the zone in a key; null for other keys."""
+    folder = F.regexp_extract(object_key, r"\A[a-z]+/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
     return F.translate(folder, "/", "-").try_cast("date")
 
 
+def has_key(object_key: str) -> Column:
+    """Select the rows of a key by its ``snapshot_date`` too, so that no other day's files are opened."""
+    return (F.col("snapshot_date") == key_day(F.lit(object_key))) & (F.col("object_key") == object_key)
+
+
 def file_brand(object_key: Column) -> Column:
     """The brand that a file's name starts with."""
     return F.substring_index(F.substring_index(object_key, "/", -1), "_", 1)
@@ -69,6 +77,11 @@ def header_of(body: Column) -> Column:
     return F.coalesce(F.transform(_cells(line), _unquote), F.array())
 
 
+def has_records(body: Column) -> Column:
+    """Whether a CSV file goes on after its header line."""
+    return body.rlike(rf"\A\x{{FEFF}}?+[\r\n]*+(?>{RECORD_PATTERN})[\r\n]++[^\r\n]")
+
+
 def read_lines(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by one row per line, with the file's ``header`` on all of them.
 
@@ -76,7 +89,8 @@ def read_lines(files: DataFrame) -> DataFrame:
     standard fields become text columns, null if absent or empty. ``other_fields`` lists the name and value
     of every other field that is filled, sorted by name.
     """
-    kept = [name for name in files.columns if name != "body"]
+    kept = [name for name in files.columns if name not in ("body", "records_before")]
+    before = F.col("records_before") if "records_before" in files.columns else F.lit(0)
     header, cells = F.col("header"), F.col("cells")
     places = F.array(*((F.array_position(header, name) - 1).cast("int") for name in STANDARD_HEADER))
     has_others = F.size(F.array_except(header, F.lit(list(STANDARD_HEADER)))) > 0
@@ -85,6 +99,7 @@ def read_lines(files: DataFrame) -> DataFrame:
         files.withColumn("header", header_of(F.col("body")))
         .withColumns({"places": places, "has_others": has_others})
         .select("*", F.posexplode_outer(F.regexp_extract_all("body", F.lit(_LINE), 0)).alias("line_no", "line"))
+        .where((before == 0) | (F.col("line_no") > 0))
         .withColumn("cells", F.when(F.col("line_no") > 0, _cells(F.col("line"))))
     )
     standard = [
@@ -96,7 +111,7 @@ def read_lines(files: DataFrame) -> DataFrame:
     return lines.select(
         *kept,
         header,
-        F.coalesce("line_no", F.lit(0)).alias("record_no"),
+        (before + F.coalesce("line_no", F.lit(0))).alias("record_no"),
         *standard,
         F.coalesce(F.when(F.col("has_others"), F.sort_array(others)), F.array()).alias("other_fields"),
     )
@@ -107,55 +122,6 @@ def read_records(files: DataFrame) -> DataFrame:
     return read_lines(files).where(F.col("record_no") > 0)
 
 
-def read_lake_folder(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Read the files in ``root``, or only the folder or file ``prefix`` in it, as lake objects.
-
-    Spark lists empty files but never scans them. They matter to the checks, so they are added from the
-    listing, without ``created_at``. A file must be smaller than 2 GiB, and Spark takes one whose name starts
-    with a dot or an underscore for hidden.
-    """
-    location = Location(spark, f"{root}/{prefix}")
-    if not location.exists():
-        return no_rows(spark, TABLE_SCHEMAS["lake_objects"])
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location.path)
-    scanned = files.withColumn("uri", F.col("_metadata.file_path"))
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    key = _key_below(spark, root, F.col("uri"))
-    empty = listed.select(key).join(scanned.select(key), "object_key", "left_anti")
-    return _as_objects(scanned, key).unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
-
-
-def read_lake_file(spark: SparkSession, key: str | None, root: str | None = None) -> DataFrame:
-    """Read one file as a lake object, by its full path or by its key below ``root``."""
-    if not key:
-        raise InvalidRequestError("The key of a file is required")
-    if key.startswith("/") or ":/" in key:
-        root, _, key = key.rpartition("/")
-    elif not root:
-        raise InvalidRequestError(f"The bare key {key!r} needs the lake's root")
-    if not Location(spark, f"{root}/{key}").is_file():
-        raise NoInputError(f"There is no file {key} in {root}")
-    return read_lake_folder(spark, root, key)
-
-
-def stream_lake_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Read the files in ``root`` as lake objects while they arrive. A name is read only once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.option("recursiveFileLookup", True).load(root)
-    return _as_objects(files, _key_below(spark, root, F.col("_metadata.file_path")))
-
-
-def _as_objects(files: DataFrame, key: Column) -> DataFrame:
-    body = or_empty(F.col("content").cast("string"))
-    return files.select(key, F.col("modificationTime").alias("created_at"), body.alias("body"))
-
-
-def _key_below(spark: SparkSession, root: str, uri: Column) -> Column:
-    encoded = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(Location(spark, root).absolute_path().rstrip("/")) + 2)).alias("object_key")
-
-
 def _cells(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
 

@@ -1,17 +1,21 @@
 """The raw and clean zones: listings as CSV files, in one folder per day and brand."""
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from shelflake.functions.text import or_empty
+from shelflake.functions.text import null_if_empty, or_empty
 from shelflake.schema import COLUMN_OF, DROP_KEY, RECORD_FIELDS, STANDARD_HEADER
 from shelflake.sources.files import Location, no_rows
 from shelflake.sources.formats import CSV, Written
-from shelflake.sources.lake import header_of, read_lake_file, read_records
+from shelflake.sources.lake import read_lines
+from shelflake.sources.lake_folder import read_lake_file
+from shelflake.workspace import stage
 
 ZONE_PARTITIONS = ("snapshot_date", "drop_brand")
 ZONE_SCHEMA = (
@@ -19,6 +23,10 @@ ZONE_SCHEMA = (
     + ", record_order string, snapshot_date date, drop_brand string"
 )
 
+# The characters that Spark escapes in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_CSV_WITHOUT_HEADER = replace(CSV, write_options={**CSV.write_options, "header": "false"})
+
 
 def as_text(records: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Give records all standard fields as text. Lists become JSON. Absent and, by default, empty ones are null."""
@@ -35,9 +43,11 @@ def as_text(records: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 
 def to_file_layout(listings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The standard header, then the record order: a number, or a list of numbers written as ``12.3.7``."""
-    is_list = isinstance(listings.schema["record_order"].dataType, ArrayType)
-    order = F.concat_ws(".", F.col("record_order").cast("array<string>" if is_list else "string"))
+    """The standard header, then the record order: a number, a place in a file, or numbers written as ``12.3.7``."""
+    order, order_type = F.col("record_order"), listings.schema["record_order"].dataType
+    if not isinstance(order_type, ArrayType):
+        order = F.array(order["record_no"] if isinstance(order_type, StructType) else order)
+    order = null_if_empty(F.array_join(order.cast("array<string>"), "."))
     rows = as_text(listings, keep_empty=True).select(*RECORD_FIELDS, order, "snapshot_date", "brand", *also)
     return rows.toDF(*STANDARD_HEADER, "record_order", *ZONE_PARTITIONS, *also)
 
@@ -54,9 +64,20 @@ class CsvZone:
     spark: SparkSession
     path: str
 
-    def write(self, listings: DataFrame) -> Written:
-        """Replace the drops that ``listings`` belong to and leave all others alone."""
-        return CSV.write(to_file_layout(listings), self.path, ZONE_PARTITIONS, replace=True)
+    def write(self, listings: DataFrame, replacing: DataFrame | None = None) -> Written:
+        """Replace the drops that ``listings`` belong to, and empty the others among those of the rows ``replacing``."""
+        had_drops = Location(self.spark, self.path).exists()
+        written = CSV.write(to_file_layout(listings), self.path, ZONE_PARTITIONS, replace=True)
+        if had_drops and replacing is not None:
+            drops = listings.select(*DROP_KEY, F.lit(True).alias("has_rows"))
+            drops = drops.union(replacing.select(*DROP_KEY, F.lit(False)))
+            unwritten = drops.groupBy(*DROP_KEY).agg(F.max("has_rows").alias("has_rows")).where("NOT has_rows")
+            self._empty([(brand, day) for brand, day, _ in unwritten.toLocalIterator() if self._has(brand, day)])
+        return written
+
+    def folder(self, brand: str, day: date) -> str:
+        """Where the files of a drop lie."""
+        return f"{self.path}/snapshot_date={day}/drop_brand={_ESCAPED.sub(lambda sign: f'%{ord(sign[0]):02X}', brand)}"
 
     def read(self) -> DataFrame:
         """All listings, character for character. A filter on day or brand reads only those folders."""
@@ -64,19 +85,29 @@ class CsvZone:
             return from_file_layout(no_rows(self.spark, ZONE_SCHEMA))
         return from_file_layout(CSV.reader(self.spark, ZONE_SCHEMA).load(self.path))
 
+    def _has(self, brand: str, day: date) -> bool:
+        return Location(self.spark, self.folder(brand, day)).exists()
+
+    def _empty(self, drops: list[tuple[str, date]]) -> None:
+        """An overwrite reaches only the folders that it has rows for, so the header line is written as a row."""
+        if drops:
+            rows = self.spark.createDataFrame(drops, "drop_brand string, snapshot_date date")
+            header = [F.lit(name).alias(name) for name in (*STANDARD_HEADER, "record_order")]
+            _CSV_WITHOUT_HEADER.write(rows.select(*header, *ZONE_PARTITIONS), self.path, ZONE_PARTITIONS, replace=True)
+
 
 def read_csv_drop(spark: SparkSession, key: str | None, lake_root: str | None = None) -> DataFrame:
-    """Read one CSV file as text, by its full path or by its key below ``lake_root``.
+    """Read one CSV file as text, once, by its full path or by its key below ``lake_root``.
 
     The result has those standard fields that the header names, and the ``record_order`` that a file from a
-    zone stores. In any other file it is the order of the lines.
+    zone stores. In any other file it is the order of the lines. A file without records gives one row without an order.
     """
-    file = read_lake_file(spark, key, lake_root)
-    header = file.select(header_of(F.col("body"))).first()[0]
-    stored_order = _parse_order(F.map_from_entries("other_fields")["record_order"])
-    order = stored_order if "record_order" in header else F.col("record_no")
-    fields = [COLUMN_OF[name] for name in header if name in COLUMN_OF]
-    return read_records(file).select(order.alias("record_order"), *fields)
+    lines = stage(read_lines(read_lake_file(spark, key, lake_root)), "lines")
+    header, records = lines.agg(F.first("header"), F.max("record_no")).first()
+    stored_order = _parse_order(F.try_element_at(F.map_from_entries("other_fields"), F.lit("record_order")))
+    order = F.coalesce(stored_order, F.array("record_no")) if "record_order" in header else F.col("record_no")
+    is_record, fields = F.col("record_no") > 0, [COLUMN_OF[name] for name in header if name in COLUMN_OF]
+    return lines.where(is_record | (records == 0)).select(F.when(is_record, order).alias("record_order"), *fields)
 
 
 def _parse_order(text: Column) -> Column:

@@ -1,60 +1,70 @@
 """Streams that feed the fact table, and that follow it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelflake.lakehouse import Lakehouse
-from shelflake.operators.pricing import has_real_price, price_changes
-from shelflake.plans.fact import build_days
+from shelflake.operators.fact import CandidateDays, typed_lines
+from shelflake.operators.pricing import has_real_price
+from shelflake.plans.fact import publish_days
 from shelflake.scaling import join_small
 from shelflake.schema import PRODUCT_KEY
+from shelflake.session import using_settings
 from shelflake.sources.lake import raw_files
-from shelflake.streaming.runner import on_touched_days, run_available
+from shelflake.streaming.runner import STATE_ON_DISK, on_touched_days, run_available
+from shelflake.workspace import materialize, stage
 
-_FILES_SCHEMA = "object_key string, body string, snapshot_date date"
-_PRICES_SCHEMA = "brand string, id string, dwid string, price_sale double"
-_CHANGES_SCHEMA = (
-    "brand string, id string, dwid string, previous_dwid string, old_price double, new_price double, "
-    "change_rate double"
-)
+_CHANGES = "brand string, id string, dwid string, previous_dwid string, old_price double, new_price double"
 
 
 def ingest_drops(house: Lakehouse, objects: DataFrame) -> DataFrame:
     """Rebuild a day of the fact table whenever a file of it arrives. Return the days whose last build passed.
 
-    A day is judged as a whole, so it is rebuilt from all of its files so far, which are kept for that purpose
-    and thus also outlive the raw zone. If a late file spoils a day, its earlier rows stay in the fact table
-    and ``day_reports`` shows the failure.
+    Each file is parsed once, and its lines are logged by day. A day is judged as a whole, so it is rebuilt from all
+    its lines so far, in which a key that came again counts by its last arrival. If a late file spoils a day, its
+    earlier rows stay in the fact table and ``day_reports`` shows the failure.
     """
-    key = ("snapshot_date", "object_key")
-    files = house.table("ingested_files", _FILES_SCHEMA, key, partition_by=("snapshot_date",), gather=False)
+    lines = typed_lines(raw_files(objects)).withColumn("arrival", F.current_timestamp())
+    log = house.table_like("ingested_lines", lines, key=(), partition_by=("snapshot_date",), gather=False)
 
     def rebuild(arrived: DataFrame, batch: str) -> None:
-        files.upsert(arrived, batch)
-        build_days(house, files.read(on_touched_days(arrived, "snapshot_date")))
+        arrived = stage(arrived, "arrived-lines")
+        log.upsert(arrived, batch)
+        days = log.read(on_touched_days(arrived, "snapshot_date"))
+        files = days.where(F.col("header").isNotNull()).select("object_key", "arrival")
+        files = files.withColumn("last", F.max("arrival").over(Window.partitionBy("object_key")))
+        current = join_small(days, files.where("arrival < last"), ["object_key", "arrival"], "left_anti")
+        publish_days(house, CandidateDays.from_lines(current))
 
-    run_available(house, "ingested_files", raw_files(objects), rebuild)
+    run_available(house, "ingested_lines", lines, rebuild)
     return join_small(house.fact.read(), house.day_reports.read().where("overall").select("dwid"), ["dwid"])
 
 
 def log_price_changes(house: Lakehouse, fact: DataFrame) -> DataFrame:
     """Append an event for each change of a sale price. Days must arrive whole and in order.
 
-    The events of a batch are committed before its prices are. A replay therefore either finds its events
-    logged, or still compares with the prices from before the batch.
+    Each product's last price is Spark's keyed state, so a batch touches only the products that it lists.
     """
-    log = house.table("price_changes", _CHANGES_SCHEMA, key=())
-    last_prices = house.table("last_prices", _PRICES_SCHEMA, PRODUCT_KEY)
-
-    def compare(rows: DataFrame, batch: str) -> None:
-        if last_prices.holds(batch):
-            return
-        log.upsert(price_changes(rows.unionByName(last_prices.read())), batch)
-        latest = rows.groupBy(*PRODUCT_KEY).agg(
-            F.max("dwid").alias("dwid"), F.max_by("price_sale", "dwid").alias("price_sale")
-        )
-        last_prices.upsert(latest, batch)
-
-    prices = fact.where(has_real_price()).select(*PRODUCT_KEY, "dwid", "price_sale")
-    run_available(house, "price_changes", prices, compare)
+    prices = fact.where(has_real_price()).select(*PRODUCT_KEY, "dwid", "price_sale").groupBy(*PRODUCT_KEY)
+    changes = prices.applyInPandasWithState(
+        _price_changes, _CHANGES, "dwid string, price double", "append", GroupStateTimeout.NoTimeout
+    )
+    changes = changes.withColumn("change_rate", (F.col("new_price") - F.col("old_price")) / F.col("old_price"))
+    log = house.table_like("price_changes", changes, key=())
+    with using_settings(house.spark, STATE_ON_DISK):
+        # A replayed batch is computed even if the log has it, because the state only advances that way.
+        run_available(house, "price_states", changes, lambda rows, batch: log.upsert(materialize(rows), batch))
     return log.read()
+
+
+def _price_changes(product: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    prices = [state.get] if state.exists else []
+    prices += sorted(day for part in parts for day in zip(part["dwid"], part["price_sale"]))
+    state.update(prices[-1])
+    steps = zip(prices, prices[1:])
+    if changes := [(*product, dwid, before, old, new) for (before, old), (dwid, new) in steps if new != old]:
+        yield pd.DataFrame(changes, columns=[field.split()[0] for field in _CHANGES.split(", ")])

@@ -11,15 +11,7 @@ from shelflake.operators.quality import fault_counts
 from shelflake.profiles import with_profile
 from shelflake.schema import DROP_KEY, PRICE_FIELDS, PRODUCT_KEY
 from shelflake.session import using_settings
-from shelflake.streaming.runner import keep_updated, on_touched_days, run_available
-
-# The default state store keeps all state on the executors' heaps, which one row per product outgrows.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from shelflake.streaming.runner import STATE_ON_DISK, keep_updated, on_touched_days, run_available
 
 _PRICED_KEY = (*DROP_KEY, "id")
 _PRICED_SCHEMA = (
@@ -43,7 +35,7 @@ def track_products(house: Lakehouse, listings: DataFrame) -> DataFrame:
         F.max_by(F.struct("row_id", "title", "url", "price_sale"), recency).alias("current"),
     )
     products = products.select("*", "current.*").drop("current").withColumn("price_sale", to_price(F.col("price_sale")))
-    with using_settings(house.spark, _STATE_ON_DISK):
+    with using_settings(house.spark, STATE_ON_DISK):
         return keep_updated(house, "latest_products", products, PRODUCT_KEY)
 
 
