@@ -179,13 +179,17 @@ class Crawl:
         requests = {request["request_id"]: request for request in self.tables["extract_requests"]}
         return [{"records": None, "object_key": None, **each, **self._serve(each)} for each in requests.values()]
 
+    def run_on_request(self):
+        served = sorted(self.extract_on_request(), key=lambda request: request["request_id"])
+        for request in {each["object_key"]: each for each in served if each["object_key"]}.values():
+            cleaned = list(clean_records(self.shops[request["brand"].lower()]["profile"], request["landed"]))
+            report = {"extracted": request["records"], "cleaned": len(cleaned), "passed": True}
+            for record in cleaned:
+                yield {**record, **report, "object_key": request["object_key"], "request_id": request["request_id"]}
+
     def daily_brand_run(self):
         for shop, day, categories in self._runs("tile", "feed", "grid"):
-            records = [record for record in self._extract(shop, day, categories) if record["id"]]
-            for versions in grouped(records, "id").values():
-                text = f"{versions[0]['title']} {versions[0]['subtitle'] or ''}"
-                if shop["profile"] != "feed" or not re.search(CLOTHING, text, re.IGNORECASE):
-                    yield _cleaned(shop["profile"], versions)
+            yield from clean_records(shop["profile"], self._extract(shop, day, categories))
 
     def daily_run_report(self):
         cleaned = grouped(self.daily_brand_run(), "brand", "crawl_date")
@@ -278,12 +282,15 @@ class Crawl:
             if not categories:
                 return {"outcome": "unknown_category"}
         elif wanted.lower() != "all":
-            categories = [{"category": wanted, "gender": [], "subtitle": ""}]
+            unconfigured = {"brand": shop["brand"], "category": wanted, "gender": [], "subtitle": "", "age_group": ""}
+            categories = [each for each in categories if each["category"] == wanted] or [unconfigured]
 
         records = self._extract(shop, request["run_date"], categories)
-        count = sum(not 0 < int(limit) < record.get("page_no", 0) for record in records)
+        landed = [record for record in records if not 0 < int(limit) < record.get("page_no", 0)]
+        if not landed:
+            return {"outcome": "empty", "records": 0}
         key = f"raw/{request['run_date']:%Y/%m/%d}/{shop['brand']}_{wanted}_extracted.csv"
-        return {"outcome": "ok", "records": count, "object_key": key} if count else {"outcome": "empty", "records": 0}
+        return {"outcome": "ok", "records": len(landed), "object_key": key, "landed": landed}
 
 
 def _feed_url(body, api_base):
@@ -309,6 +316,14 @@ def _merged(entries):
     }
 
 
+def clean_records(profile, records):
+    def is_clothing(record):
+        return re.search(CLOTHING, f"{record['title'] or ''} {record['subtitle'] or ''}", re.IGNORECASE)
+
+    kept = [record for record in records if record["id"] and not (profile == "feed" and is_clothing(record))]
+    return [_cleaned(profile, versions) for versions in grouped(kept, "id").values()]
+
+
 def _cleaned(profile, versions):
     versions = versions if profile == "grid" else versions[:1]
     record = {"sizes": "", **versions[0]}

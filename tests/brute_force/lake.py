@@ -1,11 +1,14 @@
 """The lake read one file at a time."""
 
+import ast
 import csv
 import io
+import json
 import re
 from datetime import date
 
-from tests.brute_force.values import ALLOWED_SIZES, INVALID, grouped, is_list_text, number, strict_json
+from tests.brute_force.crawl import clean_records
+from tests.brute_force.values import ALLOWED_SIZES, INVALID, dig, first, grouped, is_list_text, number, strict_json
 
 STANDARD = "id,title,subTitle,url,image,price_sale,price_original,gender,age_group,brand,extra".split(",")
 PRICES = ("price_sale", "price_original")
@@ -67,6 +70,27 @@ def _violations(profile, header, records):
     }.get(profile, {})
 
 
+def _genders(text):
+    items = ast.literal_eval(text.strip()) if is_list_text(text) else [text] if (text or "").strip() else []
+    return ",".join(items)
+
+
+def _as_listing(profile, file, record):
+    extra = strict_json(record.get("extra"), parse_int=str, parse_float=str)
+    category, sizes = dig(extra, "category") or "", dig(extra, "sizes")
+    sizes = [size for size in sizes if size is not None] if isinstance(sizes, list) else []
+    if profile == "tile":
+        category, sizes = category.strip(), [size for size in sizes if size in ALLOWED_SIZES]
+    return {
+        **{name.lower(): record.get(name) for name in STANDARD},
+        **{name: number(record.get(name)) or 0.0 for name in PRICES},
+        "gender": _genders(record.get("gender")),
+        "category": category,
+        "sizes": ",".join(size if isinstance(size, str) else json.dumps(size) for size in sizes),
+        "source_key": file["key"],
+    }
+
+
 def _report(violations, **columns):
     overall = all(count == 0 for count in violations.values())
     return [
@@ -135,15 +159,38 @@ class Lake:
                 "reordered": present != sorted(present, key=STANDARD.index),
             }
 
+    def clean_lake_drops(self):
+        files = sorted((file for file in self.files if file["profile"]), key=lambda file: file["key"])
+        for (day, brand, profile), own in grouped(files, "day", "brand", "profile").items():
+            listings = [_as_listing(profile, file, record) for file in own for record in file["records"]]
+            versions = grouped(listings, "id")
+            for record in clean_records(profile, listings):
+                extra = first(version["extra"] for version in versions[record["id"],])
+                parts = {"category": None, "sizes": None, "extra": extra} if profile == "grid" else {"extra": None}
+                yield {**record, **parts, "brand": brand, "snapshot_date": day}
+
+    def fact_from_clean_zone(self):
+        files = [file for file in self.files if not file["profile"]]
+        outsiders, delivered = {file["brand"] for file in files}, grouped(self.files, "day", "brand")
+        essential = set(STANDARD) - {"subTitle", "brand", "extra"}
+        for (day, brand), records in grouped(self.clean_lake_drops(), "snapshot_date", "brand").items():
+            is_complete = all(essential <= set(file["header"]) for file in delivered[day, brand] if file["records"])
+            if is_complete and all(strict_json(record["extra"] or "{}") is not INVALID for record in records):
+                written = [
+                    {name: None if record[name.lower()] == "" else record[name.lower()] for name in STANDARD}
+                    | {name: str(record[name]) for name in PRICES}
+                    | {"gender": "[]", "extra": record["extra"] if record["sizes"] is None else "{}"}
+                    for record in records
+                ]
+                files.append({"day": day, "brand": brand, "header": STANDARD, "records": written})
+        rows = self._published(files)
+        return [{**row, "origin": "outside" if row["brand"] in outsiders else "cleaned"} for row in rows]
+
     def fact_gate_report(self):
-        return [row for day in self.days for row in self._build(day)[0]]
+        return [row for day in self.days for row in self._build(day, self.files)[0]]
 
     def daily_fact_build(self):
-        for day in self.days:
-            report, records = self._build(day)
-            for record in records if report[0]["overall"] else []:
-                fields = {name.lower(): record.get(name, None if name in PRICES else "") for name in STANDARD}
-                yield {"dwid": f"{day:%Y%m%d}", "year": day.year, "month": day.month, "day": day.day, **fields}
+        return self._published(self.files)
 
     stream_fact_ingest = daily_fact_build
 
@@ -164,8 +211,15 @@ class Lake:
             )
         ]
 
-    def _build(self, day):
-        files = [file for file in self.files if file["day"] == day]
+    def _published(self, files):
+        for day in self.days:
+            report, records = self._build(day, files)
+            for record in records if report[0]["overall"] else []:
+                fields = {name.lower(): record.get(name, None if name in PRICES else "") for name in STANDARD}
+                yield {"dwid": f"{day:%Y%m%d}", "year": day.year, "month": day.month, "day": day.day, **fields}
+
+    def _build(self, day, files):
+        files = [file for file in files if file["day"] == day]
         stamped = [{**_typed(record), "brand": file["brand"]} for file in files for record in file["records"]]
         distinct = {frozenset(item for item in record.items() if item[1] is not None) for record in stamped}
         records = [dict(record) for record in distinct]

@@ -12,7 +12,11 @@ CATEGORIES = [
 SIZE_FACETS = [{"facet_id": 1, "category_id": 2, "size_label": "9 US", "facet_path": "/men-9"}]
 
 TILE_LISTING, TILE_DETAIL = ("tilo", "https://t.example/en/road/?sz=200"), ("tilo", "https://t.example/en/t1.html")
-_FEED_PRODUCT = {"productCode": "f1", "copy": {"title": "Sprint"}, "featuredAttributes": ["BEST_SELLER"]}
+_FEED_PRODUCT = {
+    "productCode": "f1",
+    "copy": {"title": "Sprint", "subTitle": "Road"},
+    "featuredAttributes": ["BEST_SELLER"],
+}
 
 PAGES = {
     TILE_LISTING: '<div class="product" data-pid="t1"><a class="js-pdp-link" href="t1.html">Glide</a></div>',

@@ -55,6 +55,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_lake(folder, bodies):
+    """Write files by their keys."""
+    for key, body in bodies.items():
+        (folder / key).parent.mkdir(parents=True, exist_ok=True)
+        (folder / key).write_bytes(body.encode())
+    return str(folder)
+
+
 def listing(row_id, brand="tilo", **fields):
     return {"row_id": row_id, "brand": brand, "snapshot_date": DAY, "landed_at": NOON, **fields}
 
@@ -125,6 +133,29 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """Yield a list that afterwards holds the final plan of everything that ran in the block."""
+    events, store, plans = spark._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest_id():
+        events.waitUntilEmpty()
+        latest = store.executionsList(max(store.executionsCount() - 1, 0), 1)
+        return latest.head().executionId() if latest.size() else -1
+
+    first = latest_id() + 1
+    with using_settings(spark, {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "2000"}):
+        yield plans
+    for number in range(first, latest_id() + 1):
+        plans.append(store.execution(number).get().physicalPlanDescription().partition("== Initial Plan ==")[0])
+
+
+def shuffled_bytes(spark):
+    """All that the session has written to shuffles so far."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def _arrow_table(schema, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 

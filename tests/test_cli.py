@@ -4,7 +4,7 @@ import pytest
 
 from shelflake.cli import main
 from tests.small_crawl import CATEGORIES, PAGES, SIZE_FACETS, captured
-from tests.support import DAY, NOON, STOREFRONTS, fact_row, lake_object, listing, write_tables
+from tests.support import DAY, NOON, STOREFRONTS, fact_row, lake_object, listing, tuples, write_lake, write_tables
 
 
 @pytest.fixture
@@ -42,6 +42,24 @@ def test_from_pages_to_the_serving_table(shelflake, house):
     assert shelflake("summarize-ranges")[1]["drops"] == 3
     assert sorted(shelflake("segment")[1]["products"].values()) == [1, 1, 2]
     assert shelflake("train-models")[1]["age_group"].startswith(house.root)
+    assert shelflake("search --text sprnt")[0] == 1
+    assert shelflake("set-text-model")[1]["dimensions"] == 384
+    assert shelflake("index-texts") == (0, {"embedded": 2})
+    assert [product["title"] for product in shelflake("search --text sprnt")[1]["products"]] == ["Sprint", "Glide"]
+
+
+def test_each_stage_takes_the_key_that_the_one_before_returned(shelflake, house, tmp_path):
+    assert shelflake(f"crawl-frontier --date 2030-01-01 --output {tmp_path / 'frontier'}")[1]["rows"] == 3
+    landed = shelflake("extract --brand grido --date 2025-05-12")[1]["object_key"]
+    code, cleaned = shelflake(f"clean-file --brand Grido --key {landed}")
+    assert (code, cleaned["rows"]) == (0, 2)
+    code, report = shelflake(f"check-file --brand grido --key {house.path(cleaned['key'])}")
+    assert (code, report["rows"], report["passed"]) == (0, 2, True)
+
+    outside = {"raw/2025/05/12/other_a.csv": "id,title,subTitle,image,price_sale\nx,t,s,i,1\n"}
+    lake = write_lake(tmp_path / "lake", outside)
+    assert shelflake(f"publish-days --date 2025-05-12 --lake {lake}")[1]["published"] == ["20250512"]
+    assert tuples(house.fact.read(), "brand", "id") == [("grido", "g1"), ("grido", "g2"), ("other", "x")]
 
 
 def test_failures_are_reported_with_an_exit_code(shelflake, tmp_path):
@@ -57,9 +75,11 @@ def test_requests(shelflake):
     rejection = {"error": "The request was rejected: unknown_brand"}
     assert shelflake("extract --brand nobody --date 2025-05-12") == (2, rejection)
     assert shelflake("serve-requests") == (0, {"no_category": 1})
+    assert shelflake("run-requests") == (0, {"keys": 0, "rows": 0, "failed": 0, "passed": True})
 
 
 def test_listings(shelflake):
+    assert shelflake("clean") == (1, {"error": "There is no drop of a storefront to clean"})
     assert shelflake("land")[1]["rows"] == 1
     assert shelflake("clean --brand TILO")[1]["rows"] == 1
     assert shelflake("quarantine") == (0, {"gender_not_list": 1, "price_not_numeric": 1})
@@ -72,18 +92,22 @@ def test_files_in_a_lake_folder(shelflake, tmp_path):
     (tmp_path / key).write_text("id,price_sale\na,1\n")
     code, report = shelflake(f"check-file --brand tilo --key {key} --lake {tmp_path}")
     assert (code, report["rows"], report["violations"]["required_columns"]) == (1, 1, 9)
-    assert shelflake(f"clean-file --brand tilo --key {key} --date 2025-04-01 --lake {tmp_path}")[1]["rows"] == 1
-    assert shelflake(f"gate --lake {tmp_path}") == (0, {"hold": 1})
+    assert shelflake(f"clean-file --brand tilo --key {key} --lake {tmp_path}")[1]["rows"] == 1
+    code, cleaned = shelflake(f"clean-drops --date 2025-04-01 --lake {tmp_path}")
+    assert (code, list(cleaned["drops"].values()), list(cleaned["incomplete_files"])) == (0, [1], [key])
     assert shelflake(f"build-day --year 2025 --month 4 --day 1 --lake {tmp_path}")[1]["rows"] == 1
     assert shelflake(f"build-day --year 2025 --month 4 --day 9 --lake {tmp_path}")[0] == 1
+    assert shelflake(f"gate --lake {tmp_path}") == (0, {"hold": 1})
+    assert shelflake(f"build-day --year 2025 --month 4 --day 1 --lake {tmp_path}")[0] == 1
 
 
 def test_taking_over_a_warehouse(shelflake):
-    assert shelflake("import-warehouse")[0] == 0
+    assert shelflake("import-warehouse --model shelflake.embedders:hash_words")[0] == 0
     assert shelflake("build-all-days")[1]["published"] == ["20250402"]
     assert shelflake("backfill --year 2025")[0] == 2
     assert shelflake("backfill --max-concurrency 2") == (0, {"embedded": 1})
     assert shelflake("refresh-stale") == (0, {"embedded": 1})
+    assert shelflake("switch-model")[1]["rows"] == 2
     assert shelflake("merge-vectors") == (0, {"inserted": 1})
 
 

@@ -1,18 +1,22 @@
 import json
 from datetime import timedelta
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelflake.operators.cleaning import CleaningRules
-from shelflake.operators.extraction import crawl_frontier
-from shelflake.operators.targets import CrawlConfig, all_targets
+from shelflake.errors import NoInputError
+from shelflake.operators.cleaning import CleaningRules, clean_listings
+from shelflake.operators.targets import CrawlConfig
+from shelflake.plans import daily_run
+from shelflake.plans.by_key import check_file, run_requests
 from shelflake.plans.daily_run import run_brands
-from shelflake.plans.extraction import extract_catalog, final_pages, find_requested, serve_requests
+from shelflake.plans.extraction import extract_catalog, find_requested, next_fetches, serve_requests
+from shelflake.queries import crawl
 from shelflake.sources.zones import CsvZone
 from tests.small_crawl import CATEGORIES, PAGES, SIZE_FACETS, captured
-from tests.support import DAY, STOREFRONTS, assert_same_rows, table, tuples
+from tests.support import DAY, STOREFRONTS, assert_same_rows, listing, listings, table, tuples, write_tables
 
 NEXT_DAY = DAY + timedelta(days=1)
 
@@ -63,10 +67,10 @@ def test_a_blocked_brand_holds_up_no_other_and_a_rerun_doubles_nothing(spark, ho
 def test_a_run_that_stops_before_its_last_write_is_completed_by_the_next(spark, house, config, monkeypatch):
     responses, write = table(spark, "responses", captured(PAGES)), CsvZone.write
 
-    def fail_for_the_clean_zone(zone, listings):
+    def fail_for_the_clean_zone(zone, listings, replacing=None):
         if zone == house.clean:
             raise OSError("made-up outage")
-        return write(zone, listings)
+        return write(zone, listings, replacing)
 
     with monkeypatch.context() as outage, pytest.raises(OSError):
         outage.setattr(CsvZone, "write", fail_for_the_clean_zone)
@@ -75,13 +79,45 @@ def test_a_run_that_stops_before_its_last_write_is_completed_by_the_next(spark,
     assert (house.raw.read().count(), house.clean.read().count(), house.drop_reports.read().count()) == (4, 4, 3)
 
 
-def test_a_drop_that_cleaning_empties_is_reported(spark, house, config):
+def test_a_drop_that_cleaning_now_empties_is_reported_and_loses_its_records(spark, house, config):
     responses = table(spark, "responses", captured(PAGES))
+    house.clean.write(listings(spark, [listing(1, "fedo", id="earlier")]))
     run = run_brands(house, config, responses, rules=CleaningRules(excluded_keywords=("sprint",)))
     assert ("fedo", "empty", 1, 0) in tuples(run.report, "brand", "status", "rows_in", "rows_cleaned")
     assert tuples(house.clean.read(), "id") == [("g1",), ("g2",), ("t1",)]
 
 
+def test_the_report_names_a_failing_check(spark, tmp_path, monkeypatch):
+    def clean_badly(*arguments):
+        # A made-up fault, since correct cleaning never gives a record that fails its checks.
+        return clean_listings(*arguments).withColumn("extra", F.expr("if(id = 'g1', '{bad', extra)"))
+
+    monkeypatch.setattr(daily_run, "clean_listings", clean_badly)
+    config = {"storefronts": STOREFRONTS, "categories": CATEGORIES, "size_facets": SIZE_FACETS}
+    report = crawl.daily_run_report(spark, write_tables(tmp_path, responses=captured(PAGES), **config))
+    assert tuples(report, "brand", "status", "failed_checks") == [
+        ("fedo", "passed", ""),
+        ("grido", "failed", "extra_valid_json"),
+        ("tilo", "passed", ""),
+    ]
+
+
+def test_a_rerun_replaces_only_its_own_keys_even_with_nothing(spark, house, config):
+    ids = count()
+
+    def run(*categories, rules=CleaningRules()):
+        rows = [{"request_id": next(ids), "run_date": DAY, "brand": "fedo", "category": name} for name in categories]
+        inputs = table(spark, "responses", captured(PAGES)), table(spark, "extract_requests", rows)
+        return tuples(run_requests(house, config, *inputs, rules), "cleaned_key", "extracted", "cleaned", "passed")
+
+    whole, part = (f"clean/2025/05/12/fedo_{name}_extracted.csv" for name in ("all", "men"))
+    assert run("all", "men", "unknown") == [(whole, 1, 1, True), (part, 1, 1, True)]
+    assert run("men", rules=CleaningRules(excluded_keywords=("sprint",))) == [(part, 1, 0, True)]
+    assert tuples(house.cleaned_files.read().where("id IS NOT NULL"), "object_key") == [(whole,)]
+    with pytest.raises(NoInputError):
+        check_file(house, config.storefronts, "tilo", whole)
+
+
 def test_the_last_successful_request_decides_what_an_object_holds(spark, house, config):
     def serve(*requests):
         fields = ("request_id", "brand", "category", "max_pages")
@@ -106,8 +142,7 @@ def test_the_last_successful_request_decides_what_an_object_holds(spark, house,
 def test_fetching_the_frontier_until_it_is_empty_completes_the_crawl(spark, config):
     fetched = {}
     for _ in range(5):
-        pages = final_pages(table(spark, "responses", captured(fetched)), config)
-        wanted = tuples(crawl_frontier(all_targets(config, [DAY]), config.size_facets, pages), "brand", "url")
+        wanted = tuples(next_fetches(config, table(spark, "responses", captured(fetched)), DAY), "brand", "url")
         if not wanted:
             break
         fetched |= {key: PAGES[key] for key in wanted}

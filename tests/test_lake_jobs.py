@@ -5,11 +5,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelflake.errors import FactGateError, InvalidRequestError, NoInputError
-from shelflake.plans.fact import build_day, build_days
-from shelflake.plans.quality import check_file, gate_files
+from shelflake.lakehouse import Lakehouse
+from shelflake.plans.by_key import check_file
+from shelflake.plans.cleaning import clean_lake
+from shelflake.plans.fact import build_day, build_days, build_from_clean_zone
+from shelflake.plans.quality import gate_files
 from shelflake.sources.fact_table import on_day, on_days
+from shelflake.sources.lake_folder import read_lake_folder, stream_lake_folder
+from shelflake.streaming.fact import ingest_drops
 from tests.odd_rows import STANDARD, csv_text, odd_tables
-from tests.support import STOREFRONTS, assert_same_rows, fact_row, lake_object, plan_of, table, tuples
+from tests.support import STOREFRONTS, assert_same_rows, fact_row, lake_object, plan_of, table, tuples, write_lake
 
 
 def drop(*prices):
@@ -106,14 +111,14 @@ def test_imported_history_reads_back_and_prunes_by_day(spark, house):
         assert "PartitionFilters: []" not in plan
 
 
-def test_one_file_is_checked_by_the_suite_of_the_named_brand(spark, storefronts, lake):
-    report = check_file(spark, storefronts, "GRIDO", "raw/2025/04/02/tilo_a.csv", lake)
+def test_one_file_is_checked_by_the_suite_of_the_named_brand(house, storefronts, lake):
+    report = check_file(house, storefronts, "GRIDO", "raw/2025/04/02/tilo_a.csv", lake)
     assert dict(tuples(report, "check_name", "violations")) == {
         "subtitle_and_extra": 2,
         "duplicate_ids": 1,
         **dict.fromkeys(["price_nulls", "price_non_negative", "gender_list", "extra_valid_json"]),
     }
-    empty = check_file(spark, storefronts, "tilo", "raw/2025/04/04/tilo_empty.csv", lake)
+    empty = check_file(house, storefronts, "tilo", "raw/2025/04/04/tilo_empty.csv", lake)
     assert tuples(empty, "row_count", "passed") == [(0, False)] * 5
 
 
@@ -121,9 +126,9 @@ def test_one_file_is_checked_by_the_suite_of_the_named_brand(spark, storefronts,
     ("brand", "key", "error"),
     [("nobody", "x.csv", InvalidRequestError), ("tilo", None, InvalidRequestError), ("tilo", "x.csv", NoInputError)],
 )
-def test_unusable_check_requests_are_rejected(spark, storefronts, lake, brand, key, error):
+def test_unusable_check_requests_are_rejected(house, storefronts, lake, brand, key, error):
     with pytest.raises(error):
-        check_file(spark, storefronts, brand, key, lake)
+        check_file(house, storefronts, brand, key, lake)
 
 
 def test_a_repaired_drop_moves_from_held_to_released(spark, house, storefronts):
@@ -136,3 +141,47 @@ def test_a_repaired_drop_moves_from_held_to_released(spark, house, storefronts):
 
     gate_files(house, storefronts, objects(spark, {"01/fedo_a.csv": drop(1), "01/fedo_b.csv": drop(2)}))
     assert tuples(house.gated.read(), "id", "area") == sorted([("p1", "released"), ("p2", "released"), *others])
+
+
+def test_a_day_is_built_without_the_drops_that_the_gate_holds(spark, house, storefronts):
+    delivered = objects(spark, {"01/fedo_a.csv": drop(-2), "01/other_a.csv": "id,price_sale\na,1\n"})
+    gate_files(house, storefronts, delivered)
+    assert build_days(house, delivered).published == ["20250401"]
+    assert tuples(house.fact.read(), "brand") == [("other",)]
+
+
+def test_hidden_and_empty_files_count_alike_in_a_table_a_folder_and_a_folder_stream(spark, tmp_path):
+    names = ("01/tilo_a.csv", "01/_b.csv", "02/tilo_a.csv", "02/_late/fedo_a.csv", "02/.x.csv", "02/_SUCCESS")
+    bodies = {f"raw/2025/04/{name}": "id,price_sale\na,1\n" for name in names} | {"raw/2025/04/03/tilo_a.csv": ""}
+    root = write_lake(tmp_path / "lake", bodies)
+    houses = [Lakehouse(spark, str(tmp_path / name)) for name in ("table", "folder", "stream")]
+    build_days(houses[0], table(spark, "lake_objects", [lake_object(*item) for item in bodies.items()]))
+    build_days(houses[1], read_lake_folder(spark, root))
+    for _ in range(2):
+        ingest_drops(houses[2], stream_lake_folder(spark, root, houses[2].path("inbox")))
+
+    assert spark.read.parquet(houses[2].path("inbox")).count() == 5
+    for house in houses:
+        verdicts = tuples(house.day_reports.read(), "dwid", "overall", "row_count")
+        assert verdicts == [("20250401", False, 2), ("20250402", True, 3), ("20250403", False, 0)]
+        assert tuples(house.fact.read(), "day", "brand") == [(2, ".x.csv"), (2, "fedo"), (2, "tilo")]
+
+
+def test_a_day_unites_the_clean_zone_and_outside_drops_without_held_brands(spark, house, storefronts):
+    def publish(bodies, day=None):
+        clean_lake(house, storefronts, objects(spark, bodies), day=day)
+        return build_from_clean_zone(house, storefronts, objects(spark, bodies), day)
+
+    bodies = {"01/tilo_a.csv": drop(1), "01/fedo_a.csv": drop(-2), "01/other_a.csv": "id,price_sale,note\nx,3,kept\n"}
+    assert publish(bodies | {"02/tilo_a.csv": drop(4)}).written.rows == 4
+    assert tuples(house.fact.read(unknown_columns=True), "day", "brand", "price_sale", "gender", "note") == [
+        (1, "fedo", 0.0, "[]", ""),
+        (1, "other", 3.0, "", "kept"),
+        (1, "tilo", 1.0, "[]", ""),
+        (2, "tilo", 4.0, "[]", ""),
+    ]
+
+    rerun = publish(bodies | {"01/fedo_thin.csv": "id\ny\n", "01/tilo_header.csv": "id\n"}, date(2025, 4, 1))
+    assert rerun.published == ["20250401"]
+    assert tuples(house.fact.read(), "day", "brand") == [(1, "other"), (1, "tilo"), (2, "tilo")]
+    assert tuples(house.drop_reports.read().where("status = 'failed'"), "brand") == [("fedo",)]

@@ -1,16 +1,32 @@
-from datetime import timedelta
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelflake.errors import InvalidRequestError, NoInputError
 from shelflake.operators.cleaning import clean_listings
-from shelflake.plans.cleaning import clean_drops, clean_file
+from shelflake.plans.by_key import check_file, clean_file
+from shelflake.plans.cleaning import clean_drops, clean_lake
 from shelflake.plans.publish import Publication, publish_catalog
 from shelflake.plans.quality import quarantine_listings
 from shelflake.profiles import with_profile
 from tests.odd_rows import odd_tables
-from tests.support import DAY, NOON, STOREFRONTS, assert_same_rows, listing, listings, rows_of, table, tuples
+from tests.support import (
+    DAY,
+    NOON,
+    STOREFRONTS,
+    assert_same_rows,
+    fact_row,
+    lake_object,
+    listing,
+    listings,
+    rows_of,
+    table,
+    tuples,
+)
+
+DESCRIBED = {"title": "t", "subtitle": "s", "url": "u", "image": "i", "age_group": "adult", "extra": "{}"}
 
 
 @pytest.fixture
@@ -45,8 +61,9 @@ def test_one_file_is_cleaned_by_path_or_key(house, storefronts, tmp_path, brand,
     key, root = ((tmp_path / "drop.csv").as_uri(), None) if by_full_path else ("drop.csv", str(tmp_path))
 
     result = clean_file(house, storefronts, brand, key, DAY, root)
-    assert (result.written.rows, result.written.location) == (1, house.clean.path)
-    assert tuples(result.accounts, "rows_in", "duplicates") == [(2, 1)]
+    assert (result.rows, result.drop.written.location) == (1, house.clean.path)
+    assert set(tuples(check_file(house, storefronts, brand, result.key), "row_count", "passed")) == {(1, True)}
+    assert tuples(result.drop.accounts, "rows_in", "duplicates") == [(2, 1)]
     assert tuples(house.clean.read(), "row_brand", "id", "subtitle", "price_sale", "gender") == [
         (brand.lower(), "007", None, "5.0", '["male"]')
     ]
@@ -83,6 +100,41 @@ def test_cleaning_one_brand_replaces_only_its_drops(spark, house, storefronts):
     assert tuples(house.clean.read(), "brand", "id") == [("fedo", "old"), ("tilo", "new")]
 
 
+def test_a_drop_that_now_cleans_to_nothing_is_emptied_and_no_other_is_touched(spark, house, storefronts):
+    tomorrow = DAY + timedelta(days=1)
+    rows = [listing(1, id="a"), listing(2, "fedo", id="b"), listing(3, id="c", snapshot_date=tomorrow)]
+    clean_drops(house, storefronts, listings(spark, rows))
+    files = set(house.clean.read().inputFiles())
+
+    rerun = clean_drops(house, storefronts, listings(spark, [listing(4, id=""), listing(5, "grido")]))
+    assert tuples(rerun.accounts, "brand", "rows_out") == [("grido", 0), ("tilo", 0)]
+    assert tuples(house.clean.read(), "id") == [("b",), ("c",)]
+    assert len(files & set(house.clean.read().inputFiles())) == 2
+    (emptied,) = Path(house.clean.folder("tilo", DAY)).glob("*.csv")
+    assert emptied.read_text().startswith("id,title,")
+    assert not Path(house.clean.folder("grido", DAY)).exists()
+
+
+def test_all_files_of_a_drop_are_cleaned_together(spark, house, storefronts):
+    def clean(bodies, **choice):
+        objects = [lake_object(f"raw/2025/05/{key}", body) for key, body in bodies.items()]
+        return clean_lake(house, storefronts, table(spark, "lake_objects", objects), **choice)
+
+    bodies = {
+        "12/tilo_women_extracted.csv": "title,id\nLater,both\nHers,w\n",
+        "12/tilo_men_extracted.csv": "id,title\nm,His\nboth,First\n",
+        "12/tilo_no_ids.csv": "title\nx\n",
+        "13/tilo_a.csv": "id,title\nn,Next\n",
+    }
+    cleaning = clean(bodies)
+    assert tuples(house.clean.read(), "title") == [("First",), ("Hers",), ("His",), ("Next",)]
+    assert tuples(cleaning.accounts, "rows_in", "missing_id", "duplicates", "rows_out") == [(1, 0, 0, 1), (5, 1, 1, 3)]
+    assert cleaning.incomplete_files.where(F.array_contains("missing_columns", "id")).count() == 1
+
+    assert tuples(clean(dict.fromkeys(bodies, ""), brand="TILO", day=DAY).accounts, "rows_in", "rows_out") == [(0, 0)]
+    assert tuples(house.clean.read(), "title") == [("Next",)]
+
+
 def test_each_listing_is_accepted_or_quarantined_until_it_is_repaired(spark, house):
     sound = {"id": "a", "price_sale": "1", "price_original": "1", "gender": "[]", "extra": ""}
     rows = [listing(1, **sound), listing(2, **sound | {"id": "", "price_sale": "-1"})]
@@ -103,6 +155,7 @@ def test_publishing_holds_back_one_drop_and_can_be_repeated(spark, house, storef
         listing(5, "grido", id="a", snapshot_date=DAY + timedelta(days=1)),
         listing(6, "outsider", id="d"),
     ]
+    rows = [DESCRIBED | row for row in rows]
     assert publish_catalog(house, storefronts, listings(spark, rows), run_time=NOON) == Publication(4, 2, 2, 1, {})
     statuses = tuples(house.drop_reports.read(), "brand", "status")
     assert statuses == [("grido", "failed"), ("grido", "passed"), ("tilo", "passed")]
@@ -111,3 +164,25 @@ def test_publishing_holds_back_one_drop_and_can_be_repeated(spark, house, storef
     assert publish_catalog(house, storefronts, listings(spark, rows)) == Publication(4, 2, 2, 0, {})
     assert_same_rows(house.fact.read(), fact)
     assert_same_rows(house.embeddings.read(), embeddings)
+
+
+@pytest.mark.parametrize("another_brand_passes", [True, False])
+def test_a_newly_held_brand_keeps_what_was_published_for_it(spark, house, storefronts, another_brand_passes):
+    def publish(*rows):
+        dated = [DESCRIBED | row | {"snapshot_date": date(2025, 4, 1)} for row in rows]
+        return publish_catalog(house, storefronts, listings(spark, dated))
+
+    earlier = [fact_row(1, "old", brand) for brand in ("grido", "outsider", "tilo")]
+    house.fact.import_history(table(spark, "fact_products", earlier))
+    result = publish(listing(1, "grido", id="new", extra="{bad"), *[listing(2, id="new")] * another_brand_passes)
+
+    tilo = "new" if another_brand_passes else "old"
+    assert tuples(house.fact.read(), "brand", "id") == [("grido", "old"), ("outsider", "old"), ("tilo", tilo)]
+    assert (result.held, result.loaded) == (1, another_brand_passes)
+    assert tuples(house.day_reports.read(), "overall") == [(another_brand_passes,)]
+
+
+def test_a_day_without_any_value_in_a_column_is_neither_published_nor_embedded(spark, house, storefronts):
+    rows = listings(spark, [listing(1, id="a", **DESCRIBED | {"title": " ", "url": None})])
+    rejected = {"20250512": ["all_null_columns: title,url"]}
+    assert publish_catalog(house, storefronts, rows) == Publication(1, 0, 0, 0, rejected)

@@ -1,4 +1,5 @@
 import csv
+import random
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,10 +13,12 @@ from shelflake.errors import NoInputError
 from shelflake.operators.lake_audit import conform_records
 from shelflake.plans.extraction import land_listings
 from shelflake.schema import STANDARD_HEADER
-from shelflake.sources.lake import read_lake_folder, read_records
+from shelflake.sources import lake_folder
+from shelflake.sources.lake import read_lines, read_records
+from shelflake.sources.lake_folder import read_lake_folder
 from shelflake.sources.zones import read_csv_drop
 from tests.odd_rows import csv_text
-from tests.support import DAY, lake_object, listing, listings, table, tuples
+from tests.support import DAY, assert_same_rows, lake_object, listing, listings, plan_of, table, tuples, write_lake
 
 AWKWARD_TEXT = st.text('a ,"\\\r\n\t#軽', max_size=6)
 
@@ -68,6 +71,25 @@ def test_a_lake_folder_reads_like_the_object_table(spark, tmp_path):
     assert read("raw/2030/") == []
 
 
+@pytest.mark.parametrize("piece_chars", [1, 300])
+def test_a_large_file_is_read_in_pieces_with_the_same_lines(spark, tmp_path, monkeypatch, piece_chars):
+    monkeypatch.setattr(lake_folder, "MAX_WHOLE_BYTES", 3)
+    monkeypatch.setattr(lake_folder, "PIECE_CHARS", piece_chars)
+    rng = random.Random(1)
+    records = [["".join(rng.choices('a ,"\\\r\n\n軽', k=rng.randrange(8))) for _ in range(3)] for _ in range(400)]
+    bodies = {
+        "a [1].csv": "\N{BOM}" + csv_text(["url", "no\nte", "id"], records),
+        "ragged.csv": '\n\nid,title\n1\n\n2,5" heel,surplus\n3,"open',
+        "header.csv": "id,title\r\n",
+        "blank.csv": "\n\n\n\n",
+    }
+    pieces = read_lake_folder(spark, write_lake(tmp_path, bodies))
+    assert pieces.agg(F.max(F.length("body"))).first()[0] < piece_chars + 200
+    whole = table(spark, "lake_objects", [lake_object(*item) for item in bodies.items()])
+    comparable = {"created_at": F.lit(0), "other_fields": F.to_json("other_fields")}
+    assert_same_rows(read_lines(pieces).withColumns(comparable), read_lines(whole).withColumns(comparable))
+
+
 def test_a_single_file_keeps_its_line_breaks_and_tells_header_names_apart_by_case(spark, tmp_path):
     (tmp_path / "drop.csv").write_bytes(b'subtitle,subTitle,title\nno,yes,"a\r\nb"\r\n,,c\r\n')
     records = read_csv_drop(spark, str(tmp_path / "drop.csv"))
@@ -118,6 +140,12 @@ class TestKeyedTable:
         assert tuples(stock.read(), "*") == [(None, 2), ("a", 3), ("b", 1), ("c", 1)]
         assert tuples(before, "*") == [(None, 1), ("a", 1), ("a", 2), ("b", 1)]
 
+    def test_old_rows_are_only_probed_against_the_keys_of_new_ones(self, stock, rows):
+        stock.upsert(rows(("a", 1), ("b", 1)))
+        stock.upsert(rows(("a", 2)))
+        plan = plan_of(stock.read())
+        assert (plan.count("Join"), plan.count("LeftAnti"), plan.count("ReadSchema: struct<name:string>")) == (1, 1, 1)
+
     def test_a_failed_write_leaves_the_table_as_it_was(self, stock, rows):
         stock.upsert(rows(("a", 1)))
         with pytest.raises(PySparkException):
