@@ -1,10 +1,12 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All
-but the last return the columns that they were given, with ``n_chars`` brought up to date where a text has changed.
+but the last return the columns that they were given, and the one that changes texts counts ``n_chars`` anew.
 Each treats nulls, repeats and ties as its operator does, and an empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from shelflake.llm.quality import classify_quality
 from shelflake.llm.queries import read_table
 from shelflake.llm.simhash import drop_near_duplicates
 from shelflake.llm.support.tokenizer import tokenizer_file
+from shelflake.session import build_session
 from shelflake.workspace import stage
 
 
@@ -72,3 +75,11 @@ def _boxed(docs: DataFrame) -> DataFrame:
 
 def _unboxed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("box").withField("text", F.col("text")).alias("box")).select("box.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
