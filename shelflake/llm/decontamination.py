@@ -1,7 +1,7 @@
 """Finding benchmark items in documents by greedy string tiling (Wise, 1993), even if their parts are reordered.
 
 A tile is a run of terms that an item and a document have in common, and no term of either lies in two tiles. Tiles
-are laid longest first. A document is contaminated if its tiles cover enough of some item.
+are laid longest first. A document is contaminated if its tiles cover enough of some item, or one of them is long.
 
 A tile consists of seeds, the runs of the least length that counts. One pass reduces each document to an excerpt:
 the terms of those seeds that a bit filter of fixed size cannot rule out. Excerpts are joined with items on their
@@ -11,6 +11,7 @@ seeds, and then tiled. The benchmark can be of any size; a crowded filter only m
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
@@ -20,7 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.llm.support.arrays import bounds_of, to_lists
-from shelflake.llm.support.documents import annotate, document_id, require, sliced_udf, text_version, whole_text
+from shelflake.llm.support.documents import (
+    annotate,
+    document_id,
+    never_broadcast,
+    require,
+    sliced_udf,
+    text_version,
+    whole_text,
+)
 from shelflake.llm.support.hashing import window_hashes
 from shelflake.llm.support.words import split_terms
 from shelflake.scaling import lookup
@@ -34,15 +43,29 @@ _DOCUMENT = ("doc_id", "version")
 _ITEM = ("item_id", "item_version")
 
 
-def flag_contamination(
-    documents: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
-) -> DataFrame:
+@dataclass(frozen=True)
+class TilingRule:
+    """Tiles have ``min_match`` terms or more, and reveal an item if they cover ``min_coverage`` of its terms.
+
+    A single tile of ``long_match`` terms reveals it too, since that is a quotation however long the item is.
+    """
+
+    min_match: int = 4
+    min_coverage: float = 0.5
+    long_match: int = 13
+
+    def __post_init__(self) -> None:
+        require(1 <= self.min_match <= self.long_match, "min_match must lie between 1 and long_match")
+        require(0 < self.min_coverage <= 1, "The coverage must be above 0 and at most 1")
+
+
+def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: TilingRule = TilingRule()) -> DataFrame:
     """Add ``contaminated``, ``n_items`` (how many items were found), and the best one's ``item_id`` and ``coverage``.
 
     Of equally covered items the smallest id is the best. A clean document has no item and the coverage 0.
     """
     best = F.min(F.struct((-F.col("coverage")).alias("shortfall"), "item_id", "coverage"))
-    matches = benchmark_matches(documents, benchmark, min_match, min_coverage)
+    matches = benchmark_matches(documents, benchmark, rule)
     findings = matches.groupBy(*_DOCUMENT).agg(F.count("*").alias("n_items"), best.alias("best"))
 
     def columns(found: Column) -> dict[str, Column]:
@@ -56,31 +79,29 @@ def flag_contamination(
     return annotate(documents, stage(findings, "contamination"), columns)
 
 
-def benchmark_matches(
-    documents: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
-) -> DataFrame:
-    """Every document and item (``item_id``, ``text``) whose tiles cover ``min_coverage`` of the item's terms.
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: TilingRule = TilingRule()) -> DataFrame:
+    """Every pair of a document and an item (``item_id``, ``text``) that its tiles reveal.
 
-    Terms ignore case and punctuation, and a tile has at least ``min_match`` of them, so a shorter or null item is
-    never found. Returns ``doc_id``, ``version``, ``item_id``, ``coverage``, and the ``tiles`` by term position.
-    Repeated rows count once on either side, and a null id is an id like any other.
+    Terms ignore case and punctuation, and an item that is null or shorter than a tile is never found. Returns
+    ``doc_id``, ``version``, ``item_id``, ``coverage``, and the ``tiles`` by term position. Repeated rows count once on
+    either side, and a null id is an id like any other.
     """
-    require(min_match >= 1 and 0 < min_coverage <= 1, "Tiles need a term, and the coverage must lie in (0, 1]")
-    items = stage(_items(benchmark, min_match, min_coverage), "items")
-    excerpts = stage(_excerpts(documents, _seed_filter(items), min_match), "excerpts")
+    items = stage(_items(benchmark, rule), "items")
+    excerpts = stage(_excerpts(documents, _seed_filter(items), rule.min_match), "excerpts")
+    fewest_terms = F.least("needed", F.lit(rule.long_match))
 
     shared = excerpts.select(*_DOCUMENT, F.size("terms").alias("offered"), F.explode("seeds").alias("seed"))
-    shared = shared.join(_telling_seeds(items, min_match), "seed").where("offered >= needed")
-    pairs = lookup(shared.select(*_DOCUMENT, *_ITEM).distinct(), items, _ITEM, "inner")
-    pairs = lookup(pairs, excerpts, _DOCUMENT, "inner")
+    shared = shared.join(_telling_seeds(items, rule), "seed").where(F.col("offered") >= fewest_terms)
+    pairs = lookup(shared.select(*_DOCUMENT, *_ITEM).distinct(), never_broadcast(excerpts), _DOCUMENT, "inner")
+    pairs = lookup(pairs, items, _ITEM, "inner")
     seeds_met = F.size(F.filter("item_seeds", lambda seed: F.array_contains("seeds", seed)))
-    pairs = pairs.where(seeds_met * min_match >= F.col("needed"))
+    pairs = pairs.where(seeds_met * rule.min_match >= fewest_terms)
 
-    tile = sliced_udf(partial(_tile_pairs, min_match=min_match), _TILES)
+    tile = sliced_udf(partial(_tile_pairs, min_match=rule.min_match), _TILES)
     tiled = pairs.withColumn("tiles", tile("item_terms", "terms", "positions"))
-    tiled = tiled.withColumn("covered", F.aggregate("tiles", F.lit(0), lambda total, found: total + found["length"]))
-    coverage = F.col("covered") / F.size("item_terms")
-    return tiled.where("covered >= needed").select(*_DOCUMENT, "item_id", coverage.alias("coverage"), "tiles")
+    covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
+    revealed = tiled.where((covered >= F.col("needed")) | (F.array_max("tiles.length") >= rule.long_match))
+    return revealed.select(*_DOCUMENT, "item_id", (covered / F.size("item_terms")).alias("coverage"), "tiles")
 
 
 def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
@@ -149,17 +170,17 @@ def _tile_pairs(items: pa.Array, excerpts: pa.Array, positions: pa.Array, min_ma
     return pa.array(tiles, pa.list_(pa.struct(dict.fromkeys(_TILE_FIELDS, pa.int32()))))
 
 
-def _items(benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+def _items(benchmark: DataFrame, rule: TilingRule) -> DataFrame:
     def analyse(texts: pa.Array) -> pa.Array:
         terms = split_terms(texts)
-        seeds, counts = terms.windows(min_match)
+        seeds, counts = terms.windows(rule.min_match)
         fields = [to_lists(terms.hashes().view(np.int64), terms.counts()), to_lists(seeds.view(np.int64), counts)]
         return pa.StructArray.from_arrays(fields, ["item_terms", "item_seeds"])
 
     analysed = sliced_udf(analyse, "item_terms array<long>, item_seeds array<long>")("text").alias("analysed")
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     items = items.select("item_id", F.xxhash64("text").alias("item_version"), analysed).select(*_ITEM, "analysed.*")
-    return items.withColumn("needed", F.ceil(F.size("item_terms") * min_coverage - 1e-9).cast("int"))
+    return items.withColumn("needed", F.ceil(F.size("item_terms") * rule.min_coverage - 1e-9).cast("int"))
 
 
 def _seed_filter(items: DataFrame) -> np.ndarray:
@@ -198,8 +219,8 @@ def _excerpts(documents: DataFrame, seed_filter: np.ndarray, min_match: int) ->
     return found.withColumn("seeds", F.array_distinct("seeds")).dropDuplicates(list(_DOCUMENT))
 
 
-def _telling_seeds(items: DataFrame, min_match: int) -> DataFrame:
-    """Each item's seeds, without as many of those most common in the benchmark as cannot cover it on their own.
+def _telling_seeds(items: DataFrame, rule: TilingRule) -> DataFrame:
+    """Each item's seeds, without as many of those most common in the benchmark as cannot reveal it on their own.
 
     A phrase that thousands of items begin with would otherwise pair them all with every document that has it.
     """
@@ -208,10 +229,17 @@ def _telling_seeds(items: DataFrame, min_match: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("start", "uses", "seed")))
     counted = seeds.groupBy(*_ITEM, "needed").agg(in_order.alias("seeds")).withColumn("uses", F.col("seeds.uses"))
 
-    def commonest_seed_over(term: Column) -> Column:
-        return F.array_max(F.slice("uses", F.greatest(term - min_match + 1, F.lit(1)), F.least(term, F.lit(min_match))))
+    def commonest_over_term(term: Column) -> Column:
+        first = F.greatest(term - rule.min_match + 1, F.lit(1))
+        return F.array_max(F.slice("uses", first, term - first + 1))
+
+    def rarest_in_long_match(first: Column) -> Column:
+        seeds_inside = rule.long_match - rule.min_match + 1
+        return F.when(first + seeds_inside - 1 <= F.size("uses"), F.array_min(F.slice("uses", first, seeds_inside)))
 
-    by_term = F.transform(F.sequence(F.lit(1), F.size("uses") + min_match - 1), commonest_seed_over)
-    counted = counted.withColumn("most_uses", F.element_at(F.sort_array(by_term, asc=False), F.col("needed")))
+    terms = F.sequence(F.lit(1), F.size("uses") + rule.min_match - 1)
+    for_coverage = F.element_at(F.sort_array(F.transform(terms, commonest_over_term), asc=False), F.col("needed"))
+    for_long_match = F.array_max(F.transform(terms, rarest_in_long_match))
+    counted = counted.withColumn("most_uses", F.greatest(for_coverage, for_long_match))
     telling = counted.select(*_ITEM, "needed", "most_uses", F.inline("seeds")).where("uses <= most_uses")
     return telling.select(*_ITEM, "needed", "seed")

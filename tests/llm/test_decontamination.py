@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from shelflake.llm import decontamination
-from shelflake.llm.decontamination import benchmark_matches, flag_contamination, greedy_tiles
+from shelflake.llm.decontamination import TilingRule, benchmark_matches, flag_contamination, greedy_tiles
 from shelflake.llm.queries import benchmark_contamination
 from tests.llm.corpus import frame, odd_documents, prose, read_rows, sentence
 from tests.support import tuples
@@ -46,10 +46,11 @@ def test_the_seed_join_loses_no_pair_even_with_a_full_filter(spark, monkeypatch,
         (doc_id, item_id, tiles)
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(tests)
-        if (tiles := tiles_by_trying_everything(item, text, 3)) and 5 * sum(tile[2] for tile in tiles) >= 3 * len(item)
+        if (tiles := tiles_by_trying_everything(item, text, 3))
+        if 5 * sum(tile[2] for tile in tiles) >= 3 * len(item) or max(tile[2] for tile in tiles) >= 5
     ]
     documents, benchmark = (list(enumerate(map(" ".join, rows))) for rows in (texts, tests))
-    matches = benchmark_matches(frame(spark, documents), items(spark, benchmark), 3, 0.6)
+    matches = benchmark_matches(frame(spark, documents), items(spark, benchmark), TilingRule(3, 0.6, 5))
     found = tuples(matches, "doc_id", "item_id", "tiles")
     assert len(expected) > 20
     assert [(doc_id, item_id, [tuple(tile.values()) for tile in tiles]) for doc_id, item_id, tiles in found] == expected
@@ -64,6 +65,7 @@ def test_reordered_and_reworded_items_are_caught_among_odd_rows(spark):
         (102, f" {sentence(rng)}\n".join(reversed(parts))),
         (103, " ".join("changed" if place % 10 == 9 else word for place, word in enumerate(item.split()))),
         (104, f"{parts[0]} " * 4),
+        (105, " ".join(item.split()[5:19])),
         (None, item),
         (None, item),
     ]
@@ -76,6 +78,7 @@ def test_reordered_and_reworded_items_are_caught_among_odd_rows(spark):
         (101, 2, 5, 1.0),
         (102, 2, 5, 1.0),
         (103, 2, 5, 0.9),
+        (105, 2, 5, 0.35),
     ]
 
 
