@@ -5,8 +5,8 @@ substrings that occur on several distinct pages. Blocks covered by those are the
 in between are kept. Adverts and reader comments differ from page to page, and a host may have a single page, so what
 the markup itself declares as lying outside the article goes as well.
 
-A large host is dealt at random into groups of bounded size. Each is a fair sample with hundreds of pages, in which a
-template shows just as it does in the whole host.
+A large host is dealt at random into groups of bounded size. Each is a fair sample of it, in which a template shows
+just as it does in the whole host.
 """
 
 from dataclasses import dataclass
@@ -24,7 +24,8 @@ from shelflake.llm.support.documents import require, whole_text
 from shelflake.llm.support.words import split_words
 from shelflake.workspace import stage
 
-GROUP_BYTES = 4 << 20
+GROUP_PAGES = 128
+GROUP_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,9 @@ class TemplateRule:
         require(self.min_tokens >= 1 and min(self.min_pages, self.article_pages) >= 2, "A repeat takes two pages")
 
 
-def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), group_bytes: int = GROUP_BYTES) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, rule: TemplateRule = TemplateRule(), group_bytes: int = GROUP_BYTES
+) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: its id and url, ``text``, and ``n_template_blocks``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by an empty
@@ -53,8 +56,8 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), gro
     not erase each other. A page without a host is judged alone, and the id plays no part.
     """
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    groups = hosted.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html")) / group_bytes).alias("groups"))
-    large_hosts = stage(groups.where("groups > 1"), "hosts")
+    groups = F.ceil(F.greatest(F.count("*") / GROUP_PAGES, F.sum(F.octet_length("html")) / group_bytes))
+    large_hosts = stage(hosted.groupBy("host").agg(groups.alias("groups")).where("groups > 1"), "hosts")
 
     parsed = hosted.select("page_id", "url", "host", page_blocks(whole_text("html")).alias("blocks"))
     group = F.pmod(F.xxhash64("page_id", "url", "blocks.text"), F.coalesce("groups", F.lit(1)))
@@ -62,7 +65,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), gro
 
     def strip_template(group: pa.Table) -> pa.Table:
         texts, template_blocks = _main_texts(group["blocks"].combine_chunks(), bool(group["host"][0].as_py()), rule)
-        return group.select(["page_id", "url"]).append_column("text", texts).append_column("n_template_blocks", template_blocks)
+        return pa.table([group["page_id"], group["url"], texts, template_blocks], schema.names)
 
     schema = parsed.select("page_id", "url").schema.toNullable().add("text", "string").add("n_template_blocks", "long")
     return grouped.groupBy("host", "group").applyInArrow(strip_template, schema)
@@ -90,8 +93,9 @@ def _main_texts(pages: pa.Array, share_a_host: bool, rule: TemplateRule) -> tupl
 
 def _find_template(blocks: pa.Array, page_of: np.ndarray, content_of: np.ndarray, rule: TemplateRule) -> np.ndarray:
     """Which blocks belong to the template. ``content_of`` gives pages with the same content the same number."""
-    stream = split_words(pc.binary_join_element_wise(*(blocks.field(name).cast(pa.string()) for name in ("tags", "text")), " "))
-    block_of, sizes = stream.owners(), pc.count_substring(blocks.field("text"), " ").to_numpy() + 1
+    tags, texts = (blocks.field(name).cast(pa.string()) for name in ("tags", "text"))
+    stream = split_words(pc.binary_join_element_wise(tags, texts, " "))
+    block_of, sizes = stream.owners(), pc.count_substring(texts, " ").to_numpy() + 1
     is_word = np.arange(len(block_of)) >= (stream.bounds[1:] - sizes)[block_of]
     support = pages_sharing(stream.hashes(), page_of[block_of], content_of, rule.min_tokens)
 
@@ -105,6 +109,7 @@ def _find_template(blocks: pa.Array, page_of: np.ndarray, content_of: np.ndarray
 
     in_article = blocks.field("zone").to_numpy() == ARTICLE
     # An article of which hardly anything is unique is a near copy, and that is for deduplication to deal with.
-    is_copy = np.bincount(page_of, sizes * (in_article & ~is_everywhere)) < 0.2 * np.bincount(page_of, sizes * in_article)
+    article_sizes = sizes * in_article
+    is_copy = np.bincount(page_of, article_sizes * ~is_everywhere) < 0.2 * np.bincount(page_of, article_sizes)
     around_article = is_everywhere | (is_template_place[place_of] & (repeated >= 0.5 * sizes))
     return np.where(in_article, is_everywhere & ~is_copy[page_of], around_article)
