@@ -1,6 +1,7 @@
 """Turning texts into token ids inside tasks, with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 from itertools import chain
 from pathlib import Path
 
@@ -17,7 +18,9 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 _CACHED_WORDS = 1 << 22
 _CACHED_IDS = 1 << 24
-_SAMPLE_TEXT = "  It's a Sample,\twith\n\nodd   unspaceable spacing.\r\n Café 12.5% (more). "
+_LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x80), *range(0xC0, 0x100)))))
+_PLAIN_WORD = re.compile(f'([{_LETTERS}]+)([.,!?;:)"#$%&*]{{0,4}})')
+_SAMPLE_TEXT = f"  It's a Sample,\twith\n\nodd   spacing.\r\n Café: 12.5% (more); why? so! {_LETTERS}; "
 
 
 def tokenizer_file(name: str = DEFAULT_VOCABULARY, folder: str | None = None) -> str:
@@ -46,17 +49,30 @@ class SharedTokenizer:
 
 
 class _Encoder:
-    """If a tokenizer ignores white space, a word's ids never depend on its neighbours, and can be remembered."""
+    """Encodes word by word, and remembers the words, if a sample shows that the tokenizer ignores white space.
+
+    Most of the library's time goes into normalizing and splitting. A word of Latin letters needs that only letter by
+    letter, so it is respelled by a table and given straight to the model.
+    """
 
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _LETTERS}
+        self._endings: dict[str, list[int]] = {}
         self._forget()
         sample = pa.array([_SAMPLE_TEXT])
-        goes_by_word = np.array_equal(self._by_word(sample)[0], self._by_text(sample)[0])
-        self.encode = self._by_word if goes_by_word else self._by_text
+        self._goes_by_word = np.array_equal(self._by_word(sample)[0], self._by_text(sample)[0])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._by_word(texts) if self._goes_by_word else self._by_text(texts)
+
+    def _spelling(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
 
     def _forget(self) -> None:
         self._slots = np.zeros(_CACHED_WORDS, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
@@ -85,13 +101,16 @@ class _Encoder:
         return ids, np.diff(bounds_of(entries["count"])[words.bounds])
 
     def _learn(self, words: list[str], hashes: np.ndarray) -> np.ndarray:
-        # A word of the letters a to z has nothing to normalize or split, so the model can take it as it is.
-        is_plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
-        others = iter(self._library_ids([word for word, plain in zip(words, is_plain) if not plain]))
+        matches = list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(self._library_ids([word for word, match in zip(words, matches) if not match]))
         tokenize = self._tokenizer.model.tokenize
-        ids, counts = _flatten(
-            [[token.id for token in tokenize(word)] if plain else next(others) for word, plain in zip(words, is_plain)]
-        )
+
+        def plain_ids(letters: str, ending: str) -> list[int]:
+            if ending not in self._endings:
+                (self._endings[ending],) = self._library_ids([ending])
+            return [token.id for token in tokenize(letters.translate(self._spellings))] + self._endings[ending]
+
+        ids, counts = _flatten([plain_ids(*match.groups()) if match else next(others) for match in matches])
         first, self._used = self._used, self._used + len(ids)
         if self._used > len(self._ids):
             self._ids = np.resize(self._ids, self._used)
