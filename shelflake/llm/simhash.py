@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from shelflake.llm.support.arrays import bounds_of, owners_of, ranges
 from shelflake.llm.support.components import EDGES, connected_components, to_stars
-from shelflake.llm.support.documents import document_id, require, sliced_udf, text_version, unused_name, whole_text
+from shelflake.llm.support.documents import (
+    document_id,
+    document_key,
+    never_broadcast,
+    require,
+    sliced_udf,
+    text_version,
+    unused_name,
+    whole_text,
+)
 from shelflake.llm.support.tiles import TILE_SIDE, assign_tiles, compare_in_tiles
 from shelflake.llm.support.words import split_words
 from shelflake.scaling import lookup
@@ -60,10 +69,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep exactly one row of each group of near duplicates, that with the smallest id, with all its columns."""
-    key, identity = unused_name(), F.struct(document_id(), text_version().alias("version"))
+    key = unused_name()
     firsts = near_duplicate_groups(documents, shingle_words, max_distance).where("is_first")
-    firsts = firsts.select(F.struct("doc_id", "version").alias(key))
-    return documents.withColumn(key, identity).dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
+    firsts = never_broadcast(firsts.select(F.struct("doc_id", "version").alias(key)))
+    return documents.withColumn(key, document_key()).dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, tile_side: int = TILE_SIDE) -> DataFrame:

@@ -37,6 +37,10 @@ def text_version() -> Column:
     return F.hash(F.col("text").cast("string"))
 
 
+def document_key() -> Column:
+    return F.struct(document_id(), text_version().alias("version"))
+
+
 def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``SLICE_BYTES`` of text, or more if one row alone has more."""
     for batch in batches:
@@ -69,13 +73,12 @@ def derive(documents: DataFrame, value: Column, columns: NewColumns) -> DataFram
 def annotate(documents: DataFrame, findings: DataFrame, columns: NewColumns) -> DataFrame:
     """Set ``columns`` from each document's row of ``findings``, which is null for a document that has none.
 
-    ``findings`` has at most one row for each ``doc_id`` and ``version``.
+    ``findings`` has at most one row for each ``doc_id`` and ``version``. Texts are shuffled only if used later.
     """
-    name = unused_name()
-    finding = F.col(name)
-    is_match = F.col("doc_id").cast("long").eqNullSafe(finding["doc_id"]) & (text_version() == finding["version"])
-    joined = documents.join(never_broadcast(findings.select(F.struct("*").alias(name))), is_match, "left")
-    return joined.withColumns(dict(columns(finding))).drop(name)
+    key, finding = unused_name(), unused_name()
+    keyed = findings.select(F.struct("doc_id", "version").alias(key), F.struct("*").alias(finding))
+    joined = documents.withColumn(key, document_key()).join(never_broadcast(keyed), key, "left")
+    return joined.withColumns(dict(columns(F.col(finding)))).drop(key, finding)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
