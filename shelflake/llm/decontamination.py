@@ -94,8 +94,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: TilingRu
     shared = shared.join(_telling_seeds(items, rule), "seed").where(F.col("offered") >= fewest_terms)
     pairs = lookup(shared.select(*_DOCUMENT, *_ITEM).distinct(), never_broadcast(excerpts), _DOCUMENT, "inner")
     pairs = lookup(pairs, items, _ITEM, "inner")
-    seeds_met = F.size(F.filter("item_seeds", lambda seed: F.array_contains("seeds", seed)))
-    pairs = pairs.where(seeds_met * rule.min_match >= fewest_terms)
+    most_seeds_met = F.size("item_seeds") - F.size(F.array_except("item_seeds", "seeds"))
+    pairs = pairs.where(most_seeds_met * rule.min_match >= fewest_terms)
 
     tile = sliced_udf(partial(_tile_pairs, min_match=rule.min_match), _TILES)
     tiled = pairs.withColumn("tiles", tile("item_terms", "terms", "positions"))
@@ -227,17 +227,18 @@ def _telling_seeds(items: DataFrame, rule: TilingRule) -> DataFrame:
     seeds = items.select(*_ITEM, "needed", F.posexplode("item_seeds").alias("start", "seed"))
     seeds = lookup(seeds, seeds.groupBy("seed").agg(F.count("*").alias("uses")), ["seed"])
     in_order = F.sort_array(F.collect_list(F.struct("start", "uses", "seed")))
-    counted = seeds.groupBy(*_ITEM, "needed").agg(in_order.alias("seeds")).withColumn("uses", F.col("seeds.uses"))
+    counted = seeds.groupBy(*_ITEM, "needed").agg(in_order.alias("seeds"))
 
     def commonest_over_term(term: Column) -> Column:
         first = F.greatest(term - rule.min_match + 1, F.lit(1))
-        return F.array_max(F.slice("uses", first, term - first + 1))
+        return F.array_max(F.slice("seeds", first, term - first + 1).uses)
 
     def rarest_in_long_match(first: Column) -> Column:
         seeds_inside = rule.long_match - rule.min_match + 1
-        return F.when(first + seeds_inside - 1 <= F.size("uses"), F.array_min(F.slice("uses", first, seeds_inside)))
+        rarest = F.array_min(F.slice("seeds", first, seeds_inside).uses)
+        return F.when(first + seeds_inside - 1 <= F.size("seeds"), rarest)
 
-    terms = F.sequence(F.lit(1), F.size("uses") + rule.min_match - 1)
+    terms = F.sequence(F.lit(1), F.size("seeds") + rule.min_match - 1)
     for_coverage = F.element_at(F.sort_array(F.transform(terms, commonest_over_term), asc=False), F.col("needed"))
     for_long_match = F.array_max(F.transform(terms, rarest_in_long_match))
     counted = counted.withColumn("most_uses", F.greatest(for_coverage, for_long_match))

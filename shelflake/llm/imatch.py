@@ -89,7 +89,7 @@ def with_signatures(
     if shared is not None:
         signatures = sliced_udf(look_up_and_sign, "array<int>")
         return documents.withColumns({output: signatures(text) for output, text in texts.items()})
-    signed, key, known = documents, unused_name(), unused_name()
+    signed, key, known = documents, unused_name(documents, "key"), unused_name(documents, "known")
     for output, text in texts.items():
         uses = documents.select(F.unhex(F.md5(text)).alias(key), _distinct_terms(text).alias("terms"))
         uses = uses.select(key, F.explode("terms").alias("term")).join(lexicon.terms, "term", "left_semi")

@@ -28,7 +28,7 @@ from shelflake.llm.support.documents import (
     unused_name,
     whole_text,
 )
-from shelflake.llm.support.tiles import TILE_SIDE, assign_tiles, compare_in_tiles
+from shelflake.llm.support.tiles import TILE_SIDE, assign_tiles, compare_in_tiles, measure_buckets
 from shelflake.llm.support.words import split_words
 from shelflake.scaling import lookup
 from shelflake.workspace import stage
@@ -69,7 +69,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep exactly one row of each group of near duplicates, that with the smallest id, with all its columns."""
-    key = unused_name()
+    key = unused_name(documents, "key")
     firsts = near_duplicate_groups(documents, shingle_words, max_distance).where("is_first")
     firsts = never_broadcast(firsts.select(F.struct("doc_id", "version").alias(key)))
     return documents.withColumn(key, document_key()).dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
@@ -94,9 +94,10 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, tile_side: int = T
     key = F.col("own_key").bitwiseXOR(F.col("flipped"))
     # A pair would be found from both its ends, so the lower half of each ball is enough.
     probes = probes.where(key <= F.col("own_key"))
-    probes = probes.select("fingerprint", key.alias("key"), (F.col("flipped") == 0).alias("is_entry"))
-    verify = partial(_verified_links, max_distance=max_distance)
-    return compare_in_tiles(assign_tiles(probes, tile_side), ["fingerprint"], verify, EDGES)
+    roles = (F.col("flipped") == 0).alias("is_entry"), F.lit(True).alias("is_probe")
+    probes = probes.select("fingerprint", key.alias("key"), *roles)
+    placed = assign_tiles(probes, measure_buckets(probes), tile_side)
+    return compare_in_tiles(placed, ["fingerprint"], partial(_verified_links, max_distance=max_distance), EDGES)
 
 
 def _verified_links(tile: list[tuple], max_distance: int) -> Iterable[tuple[int, int]]:

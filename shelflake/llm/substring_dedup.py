@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.llm.support.arrays import bounds_of, owners_of, ranges
-from shelflake.llm.support.documents import annotate, derive, require, sliced_udf, whole_text
+from shelflake.llm.support.documents import annotate, derive, never_broadcast, require, sliced_udf, whole_text
 from shelflake.llm.support.shared_keys import link_shared_keys, linked_parts, part_tag
 from shelflake.llm.support.words import split_words
 from shelflake.workspace import stage
@@ -57,7 +57,8 @@ def duplicate_spans(documents: DataFrame, min_words: int = 13, block_words: int
     blocks = stage(blocks.dropDuplicates(["doc_id", "version", "number"]), "blocks")
 
     references = blocks.selectExpr("doc_id AS source_id", "tag AS source_tag", "block AS reference")
-    pairs = links.join(references, ["source_id", "source_tag"]).join(blocks, ["doc_id", "tag"])
+    pairs = links.join(never_broadcast(references), ["source_id", "source_tag"])
+    pairs = pairs.join(never_broadcast(blocks), ["doc_id", "tag"])
     factors = sliced_udf(partial(_parse_blocks, min_words=min_words), _SPANS)("block", "reference")
     factors = pairs.select("doc_id", "version", "source_id", "number", F.inline(factors))
     first_word = F.col("number") * block_words

@@ -1,6 +1,5 @@
 """Handing texts to array routines in slices of bounded size, and putting results back on their documents."""
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -66,7 +65,7 @@ def sliced_udf(routine: Callable[..., pa.Array], return_type: str) -> Callable[.
 
 def derive(documents: DataFrame, value: Column, columns: NewColumns) -> DataFrame:
     """Compute ``value`` once for each document, and set the ``columns`` that follow from it."""
-    name = unused_name()
+    name = unused_name(documents, "value")
     return documents.withColumn(name, value).withColumns(dict(columns(F.col(name)))).drop(name)
 
 
@@ -75,7 +74,7 @@ def annotate(documents: DataFrame, findings: DataFrame, columns: NewColumns) ->
 
     ``findings`` has at most one row for each ``doc_id`` and ``version``. Texts are shuffled only if used later.
     """
-    key, finding = unused_name(), unused_name()
+    key, finding = unused_name(documents, "key"), unused_name(documents, "finding")
     keyed = findings.select(F.struct("doc_id", "version").alias(key), F.struct("*").alias(finding))
     joined = documents.withColumn(key, document_key()).join(never_broadcast(keyed), key, "left")
     return joined.withColumns(dict(columns(F.col(finding)))).drop(key, finding)
@@ -86,6 +85,7 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def unused_name() -> str:
-    """A name for a working column that cannot clash with any column of the caller's."""
-    return f"_{uuid.uuid4().hex}"
+def unused_name(documents: DataFrame, purpose: str) -> str:
+    """A name for a working column that does not clash with any column of the caller's."""
+    name = f"_{purpose}"
+    return unused_name(documents, name) if name in map(str.lower, documents.columns) else name

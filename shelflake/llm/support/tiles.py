@@ -20,26 +20,26 @@ from shelflake.workspace import stage
 TILE_SIDE = 256
 
 
-def assign_tiles(probes: DataFrame, side: int = TILE_SIDE) -> DataFrame:
-    """Send probes to their tiles, and drop those that have nothing to meet.
+def measure_buckets(probes: DataFrame) -> DataFrame:
+    """The number of ``entries`` and ``probes`` under each ``key`` where two rows can meet.
 
-    ``probes`` has a ``key``, the flag ``is_entry`` on those that the index also stores under that key, and columns
-    that identify their owner. The result has the owner, the tile as ``key`` and ``cell``, and the owner's roles
-    there as ``is_entry`` and ``is_probe``.
+    A row of ``probes`` has a ``key``, the roles ``is_entry`` and ``is_probe``, and columns that identify its owner.
     """
-    owner = [name for name in probes.columns if name not in ("key", "is_entry")]
-    buckets = probes.groupBy("key").agg(F.count_if("is_entry").alias("entries"), F.count("*").alias("probes"))
-    grids = buckets.where("entries > 0 AND probes > 1").select(
-        "key", F.ceil(F.col("entries") / side).alias("height"), F.ceil(F.col("probes") / side).alias("width")
-    )
-    height, width, cell = F.col("height"), F.col("width"), F.col("cell")
+    counts = F.count_if("is_entry").alias("entries"), F.count_if("is_probe").alias("probes"), F.count("*").alias("size")
+    buckets = probes.groupBy("key").agg(*counts).where("entries > 0 AND probes > 0 AND size > 1")
+    return stage(buckets.drop("size"), "buckets")
+
+
+def assign_tiles(probes: DataFrame, buckets: DataFrame, side: int = TILE_SIDE) -> DataFrame:
+    """Repeat the rows of the given buckets for each of their tiles (``key`` and ``cell``), with their roles there."""
+    owner = [name for name in probes.columns if name not in ("key", "is_entry", "is_probe")]
+    height, width, cell = F.ceil(F.col("entries") / side), F.ceil(F.col("probes") / side), F.col("cell")
     row, column = F.pmod(F.xxhash64(*owner), height), F.pmod(F.hash(*owner), width)
-    down = F.sequence(column, (height - 1) * width + column, width)
-    across = F.sequence(row * width, (row + 1) * width - 1)
-    cells = F.when(F.col("is_entry"), F.array_union(down, across)).otherwise(down)
-    placed = probes.join(stage(grids, "buckets"), "key").withColumn("cell", F.explode(cells))
-    is_entry = F.col("is_entry") & (F.floor(cell / width) == row)
-    return placed.select(*owner, "key", "cell", is_entry.alias("is_entry"), (cell % width == column).alias("is_probe"))
+    across = F.when(F.col("is_entry"), F.sequence(row * width, (row + 1) * width - 1)).otherwise(F.array())
+    down = F.when(F.col("is_probe"), F.sequence(column, (height - 1) * width + column, width)).otherwise(F.array())
+    placed = probes.join(buckets, "key").withColumn("cell", F.explode(F.array_union(across, down)))
+    roles = {"is_entry": F.floor(cell / width) == row, "is_probe": cell % width == column}
+    return placed.select(*owner, "key", "cell", *((F.col(name) & here).alias(name) for name, here in roles.items()))
 
 
 def compare_in_tiles(

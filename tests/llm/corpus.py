@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = ("version", "key", "number", "line", "tag", "fingerprint", "keep", "votes", "start", "box", "item_id")
+CLASHING_NAMES = "version key _KEY __key _value _finding number line tag fingerprint keep votes box item_id".split()
 
 _SYLLABLES = "ka lo mi ren sut ba dé vo an ter is que ül po na shi".split()
 _FUNCTION_WORDS = "the of and a to in is it".split()

@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from shelflake.errors import InvalidRequestError
+from shelflake.llm import line_dedup
 from shelflake.llm.line_dedup import LineRule, remove_repeated_lines
 from shelflake.llm.queries import deduplicated_lines
 from shelflake.llm.support.edit_distance import within_edits
@@ -61,10 +62,28 @@ def test_edits_anywhere_in_lines_of_any_length_are_found(spark, rule):
     rng.shuffle(lines)
     rows = [(doc_id, "\n".join(lines[doc_id::90])) for doc_id in range(90)]
 
-    cut = remove_repeated_lines(frame(spark, rows), rule, tile_side=16)
+    cut = remove_repeated_lines(frame(spark, rows), rule, tile_side=8)
     assert_same_rows(cut.select("doc_id", "text", "removed_lines"), list(compare_with_all_earlier_lines(rows, rule)))
 
 
+def test_lines_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    rng, letters = random.Random(1), "abcdefghijklmnopqrstuvwxyzé"
+    links = [f"Made-up notice: read the whole story under {''.join(rng.choices(letters, k=14))}" for _ in range(500)]
+    lines = [*links, *(edited(rng, line, 3, letters) for line in links[:200]), *(line[:-3] for line in links[-20:])]
+    lines += [f"This is page {number} of a made-up report that goes on and on" for number in range(10_000, 10_700)]
+    rows = list(enumerate(rng.sample(lines, len(lines))))
+    near_repeats, tile_rows = line_dedup.near_repeats, []
+
+    def counting(placed, max_edits):
+        tile_rows.append(placed.count())
+        return near_repeats(placed, max_edits)
+
+    monkeypatch.setattr(line_dedup, "near_repeats", counting)
+    cut = remove_repeated_lines(frame(spark, rows), tile_side=16)
+    assert_same_rows(cut.select("doc_id", "removed_lines"), list(compare_with_all_earlier_lines(rows, LineRule())))
+    assert sum(tile_rows) < 35 * len(rows)
+
+
 def test_short_lines_stay_and_white_space_at_the_ends_is_ignored(spark):
     rows = [(1, "}\n\na longer line\r\n}\n\n  a longer line"), (2, "a longer line"), (3, "a longer lime")]
     assert tuples(remove_repeated_lines(frame(spark, rows)), "doc_id", "text") == [

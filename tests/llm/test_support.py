@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from shelflake.llm.support import tokenizer as tokenizer_module
 from shelflake.llm.support.components import EDGES, connected_components
 from shelflake.llm.support.documents import SLICE_BYTES, in_slices, whole_text
-from shelflake.llm.support.tiles import assign_tiles, compare_in_tiles
+from shelflake.llm.support.tiles import assign_tiles, compare_in_tiles, measure_buckets
 from shelflake.llm.support.tokenizer import SharedTokenizer, tokenizer_file
 from shelflake.llm.support.weak_labels import Belief, fit_label_model
 from shelflake.llm.support.words import split_terms, split_words
@@ -82,14 +82,16 @@ def test_remembered_words_give_the_ids_of_the_library(monkeypatch, name, cache_s
 
 def test_each_probe_meets_each_entry_of_a_crowded_bucket_in_one_small_tile(spark):
     probes = spark.range(300).selectExpr("id", "if(id < 200, 0, id div 2) AS key", "id % 4 = 0 AS is_entry")
+    probes = probes.withColumn("is_probe", F.col("id") % 3 > 0)
+    placed = assign_tiles(probes, measure_buckets(probes), side=10)
 
     def meetings(tile):
         entries = [owner for is_entry, _, owner in tile if is_entry]
         return [(owner, entry, len(tile)) for _, is_probe, owner in tile if is_probe for entry in entries]
 
-    met = tuples(compare_in_tiles(assign_tiles(probes, 10), ["id"], meetings, "probe long, entry long, size int"), "*")
-    rows = tuples(probes, "*")
-    expected = [(a, b) for a, key, _ in rows for b, other, is_entry in rows if is_entry and key == other]
+    met = tuples(compare_in_tiles(placed, ["id"], meetings, "probe long, entry long, size int"), "*")
+    rows = probes.collect()
+    expected = [(a.id, b.id) for a in rows for b in rows if a.is_probe and b.is_entry and a.key == b.key]
     assert [row[:2] for row in met] == expected
     assert max(size for *_, size in met) < 40
 
