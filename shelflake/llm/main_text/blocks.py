@@ -39,6 +39,8 @@ _FURNITURE_WORDS = frozenset(
     consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# A class that says what an element has or is about, and not what it is.
+_TRAIT = re.compile(r"(?<!\S)(?:category|tag|has|no|with)-\S*")
 
 
 @dataclass(slots=True)
@@ -153,7 +155,7 @@ def _describe(tag: str, attributes: str, parent: _Element) -> _Element:
     element.block, element.furniture = parent.block, parent.furniture
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
     names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-    words = re.findall("[a-z]+", names) if names and tag not in ("html", "body", "main") else ()
+    words = re.findall("[a-z]+", _TRAIT.sub("", names)) if names and tag not in ("html", "body", "main") else ()
     is_page_header = parent.scope < 2 and (tag == "header" or "header" in words)
     is_furniture = tag in _FURNITURE_TAGS or is_page_header or not _FURNITURE_WORDS.isdisjoint(words)
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
@@ -168,7 +170,7 @@ def _describe(tag: str, attributes: str, parent: _Element) -> _Element:
     if is_furniture:
         element.furniture = element
     elif is_main or (tag == "h1" and parent.scope):
-        # Whatever holds the content is a wrapper and no furniture, be it a form or called "with-sidebar".
+        # Whatever holds the content is a wrapper and no furniture, be it a form or called "sidebar-layout".
         wrapper = element.furniture
         while wrapper is not None and not wrapper.wraps_content:
             wrapper.wraps_content, wrapper = True, wrapper.parent.furniture
