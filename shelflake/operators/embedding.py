@@ -56,24 +56,37 @@ def next_batch(fact: DataFrame, stored: DataFrame, size: int = 500) -> DataFrame
     )
 
 
-def in_instalments(texts: DataFrame, service: EmbeddingService, count: int | None = None) -> list[DataFrame]:
-    """Split texts into parts to embed and store one by one, so that a stop loses the calls of one part only.
+def embed_texts(rows: DataFrame, service: EmbeddingService) -> DataFrame:
+    """Add the ``embedding`` of ``embed_text``, rounded for storage, and the ``model`` that made it."""
+    return _embed_sorted(_sorted_by_text(rows, service), service)
+
+
+def embed_in_instalments(rows: DataFrame, service: EmbeddingService, count: int | None = None) -> list[DataFrame]:
+    """Like ``embed_texts``, in parts to be stored one by one, so that a stop loses the calls of one part only.
 
     By default a part gives each task one call, unless that would make more than ``MAX_INSTALMENTS``.
     """
-    texts = materialize(texts)
-    count = count or min(math.ceil(texts.count() / service.texts_per_call / _tasks(texts, service)), MAX_INSTALMENTS)
-    return [texts.where(F.pmod(F.xxhash64("embed_text"), count) == part) for part in range(count)]
+    rows = materialize(_sorted_by_text(rows, service))
+    count = count or min(math.ceil(rows.count() / service.texts_per_call / _tasks(rows, service)), MAX_INSTALMENTS)
+    part = F.pmod(F.xxhash64("embed_text"), count)
+    return [_embed_sorted(rows.where(part == number), service) for number in range(count)]
 
 
-def embed_texts(rows: DataFrame, service: EmbeddingService) -> DataFrame:
-    """Add the ``embedding`` of ``embed_text``, rounded for storage.
+def _sorted_by_text(rows: DataFrame, service: EmbeddingService) -> DataFrame:
+    """Colourways share a text and calls cost money, so equal texts are brought together and embedded once per batch.
 
-    Colourways share a text and calls cost money, so rows are sorted by text and equal ones embedded once per
-    batch. The sort splits a text that very many rows share. It has a fixed number of tasks, because texts are
-    so short that sizing tasks by bytes would leave most of the allowed concurrency unused.
+    The sort splits a text that very many rows share. It has a fixed number of tasks, because texts are so short that
+    sizing tasks by bytes would leave most of the allowed concurrency unused.
     """
+    rows = rows.repartitionByRange(_tasks(rows, service), "embed_text", F.xxhash64(*rows.columns))
+    return rows.sortWithinPartitions("embed_text")
+
 
+def _tasks(rows: DataFrame, service: EmbeddingService) -> int:
+    return service.max_concurrency or rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _embed_sorted(rows: DataFrame, service: EmbeddingService) -> DataFrame:
     @F.arrow_udf("array<double>")
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -81,10 +94,9 @@ def embed_texts(rows: DataFrame, service: EmbeddingService) -> DataFrame:
             vectors = service.embed(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
             yield pa.ListArray.from_arrays(np.arange(len(texts) + 1) * vectors.shape[1], vectors.ravel())
 
-    rows = rows.repartitionByRange(_tasks(rows, service), "embed_text", F.xxhash64(*rows.columns))
     # Spark is free to evaluate a deterministic function several times for one row.
     vector = embed.asNondeterministic()(F.col("embed_text"))
-    return rows.sortWithinPartitions("embed_text").withColumn("embedding", round_vector(vector))
+    return rows.withColumns({"embedding": round_vector(vector), "model": F.lit(service.model)})
 
 
 def latest_staged(staged: DataFrame) -> DataFrame:
@@ -154,7 +166,3 @@ def replay_staged(staged: DataFrame, stored: DataFrame, block_size: int = 100_00
         (F.coalesce(F.max(before["writes"]), F.lit(0)) + F.count_if("opens") + F.sum("changes")).alias("writes"),
     )
     return written.where(F.col("last").isNotNull()).select("id", "last.embedding", "last.last_updated", "writes")
-
-
-def _tasks(rows: DataFrame, service: EmbeddingService) -> int:
-    return service.max_concurrency or rows.sparkSession.sparkContext.defaultParallelism

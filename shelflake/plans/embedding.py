@@ -14,8 +14,8 @@ from shelflake.errors import ModelMismatchError
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.embedding import (
     current_texts,
+    embed_in_instalments,
     embed_texts,
-    in_instalments,
     latest_staged,
     merge_actions,
     next_batch,
@@ -58,8 +58,8 @@ def backfill(
     pending = pending_texts(fact, stored)
     if budget is not None:
         pending = pending.join(next_batch(fact, stored, budget), "id", "left_semi")
-    parts = in_instalments(pending, service, instalments)
-    return sum(house.embeddings.upsert(new_vectors(part, service, run_time)).rows for part in parts)
+    parts = embed_in_instalments(pending, service, instalments)
+    return sum(house.embeddings.upsert(_first_written(part, run_time)).rows for part in parts)
 
 
 def refresh_stale(
@@ -103,10 +103,13 @@ def merge_staged(house: Lakehouse, staged: DataFrame) -> DataFrame:
 
 def new_vectors(texts: DataFrame, service: EmbeddingService, run_time: datetime | None) -> DataFrame:
     """Embed pending texts into rows of the embedding table."""
-    stamp = {"last_updated": F.lit(run_time or datetime.now(UTC)), "writes": F.lit(1), "model": F.lit(service.model)}
-    return embed_texts(texts, service).withColumns(stamp)
+    return _first_written(embed_texts(texts, service), run_time)
 
 
 def of_unknown_origin(vectors: DataFrame, model: str | None = None) -> DataFrame:
     """Mark vectors that were made elsewhere, from a text that did not come with them."""
     return vectors.withColumns({"embed_text": F.lit(None), "source_dwid": F.lit(None), "model": F.lit(model)})
+
+
+def _first_written(vectors: DataFrame, run_time: datetime | None) -> DataFrame:
+    return vectors.withColumns({"last_updated": F.lit(run_time or datetime.now(UTC)), "writes": F.lit(1)})

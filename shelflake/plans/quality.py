@@ -1,21 +1,23 @@
 """Jobs that check records and keep the failing ones apart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.quality import check_drops, check_files, gate_decisions, one_row_per_check, with_fault_reasons
-from shelflake.profiles import profiles_of, with_profile
+from shelflake.profiles import PROFILES, is_profile, profiles_of, with_profile
 from shelflake.scaling import join_small
 from shelflake.schema import DROP_KEY
 from shelflake.sources.lake import raw_files, read_lines
 from shelflake.workspace import materialize, stage
 
 
-def check_lake(storefronts: DataFrame, objects: DataFrame) -> DataFrame:
-    """Check every raw file of the given storefronts: one row per file and check."""
-    files = with_profile(raw_files(objects), storefronts)
-    return one_row_per_check(check_files(read_lines(files), profiles_of(storefronts)), "object_key")
+def check_lake(storefronts: DataFrame, objects: DataFrame, profiles: Sequence[str] = PROFILES) -> DataFrame:
+    """Check every raw file of the storefronts with the given profiles: one row per file and check."""
+    files = with_profile(raw_files(objects), storefronts.where(is_profile(*profiles)))
+    return one_row_per_check(check_files(read_lines(files), profiles), "object_key")
 
 
 def gate_files(house: Lakehouse, storefronts: DataFrame, objects: DataFrame) -> DataFrame:

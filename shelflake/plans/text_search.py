@@ -16,7 +16,7 @@ from shelflake.functions.text import is_filled, trim
 from shelflake.functions.titles import embedding_text
 from shelflake.functions.vectors import is_zero, to_unit_length
 from shelflake.lakehouse import Lakehouse
-from shelflake.operators.embedding import embed_texts, in_instalments
+from shelflake.operators.embedding import embed_in_instalments, embed_texts
 from shelflake.operators.history import latest_snapshots
 from shelflake.operators.search import nearest_products
 from shelflake.operators.word_model import distinct_texts, train_word_model
@@ -67,17 +67,20 @@ def index_texts(house: Lakehouse, texts: DataFrame, max_concurrency: int | None
     model = load_model(house, max_concurrency)
     table = house.text_vectors(model.name)
     pending = texts.select("embed_text").distinct().join(_checked(table.read(), model), "embed_text", "left_anti")
-    return sum(table.upsert(_embedded(part, model)).rows for part in in_instalments(pending, model.service))
+    return sum(table.upsert(part).rows for part in embed_in_instalments(pending, model.service))
 
 
 def search_catalog(house: Lakehouse, fact: DataFrame, searches: DataFrame, count: int = 10) -> DataFrame:
     """Embed each non-blank ``search_text`` and find the nearest indexed products that meet the search's filters."""
     model = load_model(house)
     vectors = _checked(house.text_vectors(model.name).read(), model)
-    products = lookup(_current_products(fact), vectors, ["embed_text"], "inner")
+    products = _current_products(fact)
+    if vectors.isEmpty() and not products.isEmpty():
+        raise ModelMismatchError(f"The catalog has not been indexed with the model {model.name}")
+    products = lookup(products, vectors, ["embed_text"], "inner")
     typed = searches.where(is_filled(trim(F.col("search_text"))))
     typed = typed.select("search_id", F.col("search_text").alias("embed_text"), "brand", "gender", "max_price")
-    typed = _checked(materialize(_embedded(typed, model)), model)
+    typed = _checked(materialize(embed_texts(typed, model.service)), model)
 
     embedding = F.col("embedding")
     direction = F.when(is_zero(embedding), embedding).otherwise(to_unit_length(embedding))
@@ -93,10 +96,6 @@ def _current_products(fact: DataFrame) -> DataFrame:
     return products.where(F.col("embed_text") != "")
 
 
-def _embedded(texts: DataFrame, model: TextModel) -> DataFrame:
-    return embed_texts(texts, model.service).withColumn("model", F.lit(model.name))
-
-
 def _checked(vectors: DataFrame, model: TextModel) -> DataFrame:
     kinds = vectors.select("model", F.array_size("embedding").alias("dimensions"))
     is_own = F.col("model").eqNullSafe(model.name) & F.col("dimensions").eqNullSafe(model.dimensions)

@@ -12,7 +12,7 @@ from shelflake.operators.quality import one_row_per_check
 from shelflake.plans.cleaning import clean_lake
 from shelflake.plans.fact import build_days, build_from_clean_zone
 from shelflake.plans.quality import check_lake, gate_files
-from shelflake.profiles import FEED, GRID, TILE, is_profile, with_profile
+from shelflake.profiles import FEED, GRID, TILE, with_profile
 from shelflake.schema import PRICE_FIELDS
 from shelflake.sources.lake import raw_files
 from shelflake.sources.tables import Tables
@@ -89,4 +89,4 @@ def _objects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _check(spark: SparkSession, sf_dir: str, profile: str) -> DataFrame:
-    return check_lake(Tables(spark, sf_dir).read("storefronts").where(is_profile(profile)), _objects(spark, sf_dir))
+    return check_lake(Tables(spark, sf_dir).read("storefronts"), _objects(spark, sf_dir), [profile])

@@ -50,6 +50,8 @@ def join_small(
     table = fetch_if_small(small, max_rows)
     if table is None:
         return lookup(rows, small, on, how)
+    if how == "left_anti" and not table.num_rows:
+        return rows
     if how == "inner":
         for name in on:
             rows = rows.where(_is_among(F.col(name), pc.unique(table[name])))

@@ -114,7 +114,9 @@ def test_a_callers_model_is_stored_and_a_stopped_index_is_completed(spark, house
 @pytest.mark.parametrize(("other_model", "vector"), [("another", [1.0, 0.0, 0.0]), (None, [1.0])])
 def test_vectors_of_another_model_or_length_are_refused(spark, house, fact, searches, other_model, vector):
     name = store_model(house, EmbeddingService(count_letters)).name
+    with pytest.raises(ModelMismatchError, match="not been indexed"):
+        search_catalog(house, fact, searches)
     stray = {"embed_text": F.lit("a"), "embedding": F.lit(vector), "model": F.lit(other_model or name)}
     house.text_vectors(name).upsert(spark.range(1).withColumns(stray))
-    with pytest.raises(ModelMismatchError):
+    with pytest.raises(ModelMismatchError, match="Found a vector"):
         search_catalog(house, fact, searches)
