@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.llm.support.documents import require
+from shelflake.workspace import stage
 
 _DRAWS = 1 << 40
 
@@ -89,7 +90,9 @@ def fit_weak_classifier(
     plan = pa.table({"kind": kinds, "votes": list(votes.astype(np.int32)), "label": labels, "rate": rates})
     planned = examples.join(F.broadcast(examples.sparkSession.createDataFrame(plan)), ["kind", "votes"])
     sample = planned.withColumn("turn", F.pmod("draw", F.lit(_DRAWS)) / _DRAWS / F.col("rate")).where("turn < 1")
-    sample = sample.select("turn", "label", features.alias("features")).orderBy("turn").limit(max_examples).toArrow()
+    # Staged, so that no task needs one Python worker for the votes and another for the features.
+    sample = stage(sample, "sample").select("turn", "label", features.alias("features"))
+    sample = sample.orderBy("turn").limit(max_examples).toArrow()
     weights = fit_scorer(sample["features"].combine_chunks(), sample["label"], slots)
     return WeakClassifier(list(beliefs), models, weights)
 
