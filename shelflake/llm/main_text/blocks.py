@@ -4,6 +4,7 @@ import html
 import re
 import zlib
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,6 +14,9 @@ from shelflake.llm.support.documents import sliced_udf
 # What a page's own markup says about a block: not part of the article, nothing, or part of it.
 OUTSIDE, UNMARKED, ARTICLE = range(3)
 
+# The innermost declared part that an element lies in.
+_PAGE, _MAIN, _ARTICLE = range(3)
+
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
     |(script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -45,17 +49,19 @@ _TRAIT = re.compile(r"(?<!\S)(?:category|tag|has|no|with)-\S*")
 
 @dataclass(slots=True)
 class _Element:
-    """``scope`` is 2 inside an article, else 1 inside the main part. ``furniture`` is the nearest such ancestor."""
+    """``block`` and ``furniture`` are the nearest such elements around it, and ``first_block`` is the first in it."""
 
     tag: str
     parent: "_Element | None" = None
     place: int = 0
-    scope: int = 0
+    scope: int = _PAGE
     is_hidden: bool = False
     is_link: bool = False
     wraps_content: bool = False
     block: "_Element | None" = None
     furniture: "_Element | None" = None
+    first_block: int = 0
+    end_block: int | None = None
 
 
 @dataclass(slots=True)
@@ -78,7 +84,7 @@ def page_blocks(page: Column) -> Column:
 
 def read_blocks(page: str) -> list[tuple[str, str, int, int]]:
     reader = _Reader()
-    parts = _MARKUP.split(page.removeprefix("﻿"))
+    parts = _MARKUP.split(page.removeprefix("\N{BOM}"))
     reader.add_text(parts[0])
     for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if is_end:
@@ -88,22 +94,42 @@ def read_blocks(page: str) -> list[tuple[str, str, int, int]]:
         if text:
             reader.add_text(text)
 
-    texts = [(block, text) for block in reader.blocks if (text := " ".join("".join(block.pieces).split()))]
-    scope = max((block.element.scope for block, _ in texts if not _is_furniture(block)), default=0)
+    texts = [" ".join("".join(block.pieces).split()) for block in reader.blocks]
+    blocks = zip(reader.blocks, texts, _zones(reader.blocks, texts))
+    return [(" ".join(block.tags), text, block.element.place, zone) for block, text, zone in blocks if text]
+
+
+def _zones(blocks: list[_Block], texts: list[str]) -> list[int]:
+    sizes = [0 if _is_furniture(block) else len(text) for block, text in zip(blocks, texts)]
+    content = [block.element for block, size in zip(blocks, sizes) if size]
+    scope = max((element.scope for element in content), default=_PAGE)
+    if scope == _PAGE:
+        titles = [element for element in content if element.tag == "h1"]
+        part = _part_around(titles[0], sizes) if len(titles) == 1 else range(len(blocks))
+        return [UNMARKED if size and number in part else OUTSIDE for number, size in enumerate(sizes)]
+
+    def is_in_scope(element: _Element) -> bool:
+        return element.scope >= (_MAIN if element.tag == "h1" else scope)
+
+    return [ARTICLE if size and is_in_scope(block.element) else OUTSIDE for block, size in zip(blocks, sizes)]
 
-    def zone(block: _Block) -> int:
-        if _is_furniture(block) or block.element.scope < (min(scope, 1) if block.element.tag == "h1" else scope):
-            return OUTSIDE
-        return ARTICLE if scope else UNMARKED
 
-    return [(" ".join(block.tags), text, block.element.place, zone(block)) for block, text in texts]
+def _part_around(title: _Element, sizes: list[int]) -> range:
+    """The blocks of the smallest element around a page's title that holds two thirds of its text."""
+    sizes_before, element = list(accumulate(sizes, initial=0)), title.parent
+    while True:
+        part = range(len(sizes))[element.first_block : element.end_block]
+        if 3 * (sizes_before[part.stop] - sizes_before[part.start]) >= 2 * sizes_before[-1]:
+            return part
+        element = element.parent
 
 
 def _is_furniture(block: _Block) -> bool:
     """Whether a block lies in furniture, or is nothing but links where a menu could be."""
     element = block.element
-    is_menu = not block.has_own_words and element.tag != "h1" and (element.scope < 2 or element.tag in ("li", "div"))
-    return is_menu or (element.furniture is not None and not element.furniture.wraps_content)
+    could_be_menu = element.tag in ("li", "div") or (element.scope < _ARTICLE and element.tag != "h1")
+    is_in_furniture = element.furniture is not None and not element.furniture.wraps_content
+    return is_in_furniture or (could_be_menu and not block.has_own_words)
 
 
 class _Reader:
@@ -137,6 +163,7 @@ class _Reader:
             self._tags.append("<hr>")
         elif tag not in _VOID_TAGS and (tag in _BLOCK_TAGS or tag == "a" or not attributes.endswith("/")):
             self._element = _describe(tag, attributes, self._element)
+            self._element.first_block = len(self.blocks)
             self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
             if tag in _BLOCK_TAGS:
                 self._tags.append(f"<{tag}>")
@@ -145,6 +172,7 @@ class _Reader:
         remaining = self._open_tags.get(tag, 0) - 1
         while self._open_tags.get(tag, 0) > remaining >= 0:
             ended, self._element = self._element, self._element.parent
+            ended.end_block = len(self.blocks)
             self._open_tags[ended.tag] -= 1
             if ended.tag in _BLOCK_TAGS:
                 self._tags.append(f"</{ended.tag}>")
@@ -156,7 +184,7 @@ def _describe(tag: str, attributes: str, parent: _Element) -> _Element:
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
     names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
     words = re.findall("[a-z]+", _TRAIT.sub("", names)) if names and tag not in ("html", "body", "main") else ()
-    is_page_header = parent.scope < 2 and (tag == "header" or "header" in words)
+    is_page_header = parent.scope < _ARTICLE and (tag == "header" or "header" in words)
     is_furniture = tag in _FURNITURE_TAGS or is_page_header or not _FURNITURE_WORDS.isdisjoint(words)
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         element.is_hidden = True
@@ -166,7 +194,8 @@ def _describe(tag: str, attributes: str, parent: _Element) -> _Element:
 
     element.block, element.place = element, zlib.crc32(" ".join((tag, *words)).encode(), parent.place)
     is_main = tag == "main" or values.get("role") == "main"
-    element.scope = 2 if tag == "article" or values.get("itemprop") == "articlebody" else max(parent.scope, is_main)
+    is_article = tag == "article" or values.get("itemprop") == "articlebody"
+    element.scope = max(parent.scope, _ARTICLE if is_article else _MAIN if is_main else _PAGE)
     if is_furniture:
         element.furniture = element
     elif is_main or (tag == "h1" and parent.scope):
@@ -187,4 +216,4 @@ def _decode(text: str) -> str:
         return html.unescape(text)
     except ValueError:
         # Python refuses to convert a reference with thousands of digits, which no character has.
-        return html.unescape(re.sub("&#[0-9]{100,};?", "�", text))
+        return html.unescape(re.sub("&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text))

@@ -78,6 +78,8 @@ def test_near_copies_keep_their_article_and_a_line_in_every_article_goes(spark):
         ("<div>outside</div><main><h1>T</h1>by<article><header><h2>U</h2></header>v</article></main>", ["T", "U", "v"]),
         ("<form><div class=sidebar-layout><main>kept<div class=sidebar>s</div></main></div></form>", ["kept"]),
         ("<article class='post tag-cookies has-comments'><p>recipe", ["recipe"]),
+        ("<div>ad</div><div><div><h1>T</h1></div><p>the whole story</div><div>reply", ["T", "the whole story"]),
+        ("<div><h1>Site</h1></div><div>the whole story</div>", ["Site", "the whole story"]),
         ("<div><a href=/>Home</a> | <a>News</a></div><p>See <a>this</a>.<p hidden>h", ["See this."]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d<hr>e<p class='never closed", ["a", "b", "c", "d", "e"]),
         ("<div>" * 50_000 + "deep" + "&#" + "9" * 5_000, ["deep\N{REPLACEMENT CHARACTER}"]),
