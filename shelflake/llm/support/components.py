@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Rewire edges from ``node`` to a lesser ``root`` until each node has one edge, to the least of its component."""
     while True:
         gathered = edges.repartition("node").sortWithinPartitions("node", "root")
-        stars = stage(gathered.mapInArrow(_contract, EDGES), "components")
+        stars = stage(gathered.mapInArrow(_replace_by_stars, EDGES), "components")
         if _are_disjoint(stars):
             return stars
         onward = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
@@ -45,7 +45,7 @@ def to_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return nodes[is_leaf], nodes[roots[is_leaf]]
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _replace_by_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
         yield pa.record_batch(list(to_stars(chunk["node"].to_numpy(), chunk["root"].to_numpy())), ["node", "root"])
 

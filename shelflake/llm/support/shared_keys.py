@@ -21,6 +21,9 @@ from shelflake.workspace import stage
 
 POSTINGS_PER_CHUNK = 1 << 20
 
+# Beyond this many shards, a task takes several, one after another.
+MAX_TASKS = 1 << 17
+
 # From texts to three arrays: keys, and for each key the index of its text and the number of its part of that text.
 KeyFinder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -61,8 +64,8 @@ def link_shared_keys(documents: DataFrame, find_keys: KeyFinder, expected_keys:
     texts = indexed.select(document_id(), text_version().alias("version"), whole_text().alias("text"))
     # A task that runs again after the loss of an executor must cut the same chunks, whatever order its rows come in.
     texts = texts.sortWithinPartitions("doc_id", "version")
-    parcels = texts.mapInArrow(send, from_arrow_schema(_PARCELS)).repartitionById(shards, "shard")
-    return stage(parcels.mapInArrow(_receive, from_arrow_schema(_LINKS)).distinct(), "links")
+    parcels = texts.mapInArrow(send, from_arrow_schema(_PARCELS)).repartitionById(min(shards, MAX_TASKS), "shard")
+    return stage(parcels.groupBy("shard").applyInArrow(_receive, from_arrow_schema(_LINKS)).distinct(), "links")
 
 
 def linked_parts(documents: DataFrame, links: DataFrame) -> DataFrame:
@@ -91,8 +94,7 @@ def _receive(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             earliest, links = _combine(_concatenate(held))
             held = [earliest]
             yield from links.to_batches()
-    if held:
-        yield from _combine(_concatenate(held))[1].to_batches()
+    yield from _combine(_concatenate(held))[1].to_batches()
 
 
 def _combine(postings: _Postings) -> tuple[_Postings, pa.Table]:

@@ -1,12 +1,16 @@
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelflake.llm.queries import DEDUPLICATED_PASSAGES_SQL, deduplicated_passages
 from shelflake.llm.substring_dedup import long_factors, remove_repeated_passages
 from shelflake.llm.support import shared_keys
-from tests.llm.corpus import frame, run_sql
-from tests.support import assert_same_rows, tuples
+from shelflake.llm.support.arrays import owners_of
+from shelflake.llm.support.words import split_words
+from tests.llm.corpus import frame, prose, run_sql
+from tests.support import assert_same_rows, executed_plans, shuffled_bytes, tuples
 
 
 def test_the_query_matches_its_sql(spark, mixed_corpus):
@@ -18,6 +22,7 @@ def test_the_query_matches_its_sql(spark, mixed_corpus):
 @pytest.mark.parametrize(("min_words", "block_words", "chunk"), [(6, 5, 1 << 20), (9, 256, 64)])
 def test_texts_of_few_distinct_words_lose_exactly_the_repeated_runs(spark, monkeypatch, min_words, block_words, chunk):
     monkeypatch.setattr(shared_keys, "POSTINGS_PER_CHUNK", chunk)
+    monkeypatch.setattr(shared_keys, "MAX_TASKS", 3)
     rng = random.Random(min_words)
     texts = [rng.choices(["a", "aa", "A"], [6, 3, 1], k=rng.randrange(70)) for _ in range(60)]
     seen, expected = set(), []
@@ -31,6 +36,20 @@ def test_texts_of_few_distinct_words_lose_exactly_the_repeated_runs(spark, monke
     assert [(text.split(), removed) for _, text, removed in tuples(cut, "doc_id", "text", "n_removed")] == expected
 
 
+def test_a_passage_in_every_document_is_combined_before_the_one_shuffle_of_the_index(spark):
+    def block_keys(texts):
+        hashes, counts = split_words(texts).windows(13)
+        return hashes, owners_of(counts), np.zeros(len(hashes))
+
+    copies = spark.range(0, 2_000, 1, 2).toDF("doc_id").withColumn("text", F.lit(prose(random.Random(1), 9)))
+    before = shuffled_bytes(spark)
+    with executed_plans(spark) as plans:
+        links = shared_keys.link_shared_keys(copies, block_keys, F.lit(250))
+    assert links.count() == 1_999
+    assert shuffled_bytes(spark) - before < 100 * 2_000
+    assert sum("Exchange" in line and "shard" in line for plan in plans for line in plan.splitlines()) == 1
+
+
 def test_a_match_that_straddles_two_factors_is_found():
     block, reference = b" a b c d e ", b" a b c d x c d e "
     assert list(long_factors(block, range(0, 11, 2), reference, [0, 1, 2], 3)) == [(0, 4), (2, 5)]
