@@ -37,7 +37,8 @@ def text_version() -> Column:
 
 
 def document_key() -> Column:
-    return F.struct(document_id(), text_version().alias("version"))
+    """The id and version, typed as a table returns them, so that a join on this key needs no cast."""
+    return F.struct("doc_id", text_version()).cast("struct<doc_id: bigint, version: int>")
 
 
 def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
