@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.errors import InvalidRequestError
@@ -13,6 +13,7 @@ from shelflake.llm.support.arrays import starts_run
 
 SLICE_BYTES = 1 << 20
 _BYTES_PER_ROW = 256
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 NewColumns = Callable[[Column], Mapping[str, Column]]
 
@@ -54,7 +55,13 @@ def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sliced_udf(routine: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
-    """An Arrow UDF that calls ``routine`` slice by slice, so that its memory does not depend on the batch size."""
+    """An Arrow UDF that calls ``routine`` slice by slice, so that its memory does not depend on the batch size.
+
+    By default Spark sends up to 64 MB of text at once, and holds several copies of it outside its heap. Unless the
+    session has a limit of its own, this sets a lower one.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, str(8 * SLICE_BYTES)))
 
     def over_slices(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(columns), names=[str(number) for number in range(len(columns))])

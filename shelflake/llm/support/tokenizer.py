@@ -16,8 +16,8 @@ from shelflake.llm.support.words import split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_CACHED_WORDS = 1 << 22
-_CACHED_IDS = 1 << 24
+_CACHED_WORDS = 1 << 21
+_CACHED_IDS = 1 << 23
 _LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x80), *range(0xC0, 0x100)))))
 _PLAIN_WORD = re.compile(f'([{_LETTERS}]+)([.,!?;:)"#$%&*]{{0,4}})')
 _SAMPLE_TEXT = f"  It's a Sample,\twith\n\nodd   spacing.\r\n Café: 12.5% (more); why? so! {_LETTERS}; "
