@@ -2,6 +2,11 @@
 
 Documents are cut into overlapping blocks of words, and every block is indexed as a reference. The index only says
 which earlier blocks are worth parsing a block against. The parse then finds the spans, on the words themselves.
+
+An entry for every run of words would take more room than the corpus, so the index has two levels. The first holds
+one anchor for each run, its shorter phrase with the least hash (Schleimer et al., "Winnowing", 2003). Neighbouring
+runs mostly have the same one, and equal runs always do. A block that shares no anchor therefore shares no run, and
+only the other blocks enter the second level with all their runs.
 """
 
 from bisect import bisect_left
@@ -13,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.llm.support.arrays import bounds_of, owners_of, ranges
+from shelflake.llm.support.arrays import bounds_of, owners_of, ranges, starts_run
 from shelflake.llm.support.documents import annotate, derive, never_broadcast, require, sliced_udf, whole_text
+from shelflake.llm.support.hashing import window_hashes
 from shelflake.llm.support.shared_keys import link_shared_keys, linked_parts, part_tag
 from shelflake.llm.support.words import split_words
 from shelflake.workspace import stage
@@ -47,15 +53,11 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 13, block_wo
 def duplicate_spans(documents: DataFrame, min_words: int = 13, block_words: int = 256) -> DataFrame:
     """The long factors: ``doc_id``, ``version``, word positions ``start`` and ``end``, and an earlier ``source_id``."""
     require(min_words >= 1 and block_words >= 1, "Passages and blocks need at least one word")
-    shape = {"min_words": min_words, "block_words": block_words}
-    links = link_shared_keys(documents, partial(_block_keys, **shape), F.octet_length("text") / _BYTES_PER_WORD)
+    blocks = stage(_blocks_with_shared_anchors(documents, min_words, block_words), "blocks")
+    run_keys = partial(_run_keys, min_words=min_words)
+    links = link_shared_keys(blocks.withColumnRenamed("block", "text"), run_keys, _expected_words(), F.col("tag"))
     links = links.where("source_id < doc_id")
 
-    block_texts = sliced_udf(partial(_block_texts, **shape), "array<struct<number int, block string>>")
-    blocks = linked_parts(documents, links).select("doc_id", "version", F.inline(block_texts("text", "numbers")))
-    blocks = blocks.withColumn("tag", part_tag(F.col("version"), F.col("number")))
-    blocks = stage(blocks.dropDuplicates(["doc_id", "version", "number"]), "blocks")
-
     references = blocks.selectExpr("doc_id AS source_id", "tag AS source_tag", "block AS reference")
     pairs = links.join(never_broadcast(references), ["source_id", "source_tag"])
     pairs = pairs.join(never_broadcast(blocks), ["doc_id", "tag"])
@@ -94,22 +96,64 @@ def long_factors(
                 break
 
 
-def _block_keys(texts: pa.Array, min_words: int, block_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    hashes, counts = split_words(texts).windows(min_words)
-    return hashes, owners_of(counts), ranges(0, counts) // block_words
+def anchor_keys(texts: pa.Array, min_words: int, block_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each anchor, the index of its text, and its place in half blocks.
+
+    An anchor whose runs all start in block ``n`` has the place ``2 * n``. One whose runs go on into the next block
+    has the odd place in between, so that the two blocks do not seem to share it.
+    """
+    words, choices = split_words(texts), _anchor_choices(min_words, block_words)
+    counts = np.maximum(words.counts() - min_words + 1, 0)
+    runs, numbers = ranges(words.bounds[:-1], counts), ranges(0, counts) // block_words
+    phrases = window_hashes(words.hashes(), min_words - choices + 1)
+
+    # With its position in the low half of each hash, the least value also tells where it stands.
+    ranks = phrases >> 32 << 32 | np.arange(len(phrases), dtype=np.uint64)
+    least = ranks.copy()
+    for ahead in range(1, choices):
+        np.minimum(least[:-ahead], ranks[ahead:], out=least[:-ahead])
+    anchors = least[runs].astype(np.uint32)
+    firsts = np.flatnonzero(starts_run(anchors))
+    lasts = firsts + np.diff(firsts, append=len(anchors)) - 1
+    return phrases[anchors[firsts]], owners_of(counts)[firsts], numbers[firsts] + numbers[lasts]
+
+
+def _anchor_choices(min_words: int, block_words: int) -> int:
+    """How many phrases a run picks its anchor from. They stay over half its length, to be rarely equal by chance."""
+    return max(min(min_words // 2, block_words), 1)
+
+
+def _expected_words() -> Column:
+    return F.octet_length("text") / _BYTES_PER_WORD
+
+
+def _blocks_with_shared_anchors(documents: DataFrame, min_words: int, block_words: int) -> DataFrame:
+    shape = {"min_words": min_words, "block_words": block_words}
+    expected_anchors = _expected_words() * 2 / (_anchor_choices(**shape) + 1)
+    links = link_shared_keys(documents, partial(anchor_keys, **shape), expected_anchors)
+
+    block_texts = sliced_udf(partial(_block_texts, **shape), "array<struct<number int, block string>>")
+    blocks = linked_parts(documents, links).select("doc_id", "version", F.inline(block_texts("text", "numbers")))
+    blocks = blocks.withColumn("tag", part_tag(F.col("version"), F.col("number")))
+    return blocks.dropDuplicates(["doc_id", "version", "number"])
+
+
+def _run_keys(blocks: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    hashes, counts = split_words(blocks).windows(min_words)
+    return hashes, owners_of(counts), np.zeros(len(hashes), np.int32)
 
 
-def _block_texts(texts: pa.Array, numbers: pa.Array, min_words: int, block_words: int) -> pa.Array:
+def _block_texts(texts: pa.Array, places: pa.Array, min_words: int, block_words: int) -> pa.Array:
     def blocks(words: list[bytes], wanted: list[int]) -> list[tuple[int, bytes]]:
         return [
             (number, b" %b " % b" ".join(words[number * block_words : (number + 1) * block_words + min_words - 1]))
-            for number in wanted
+            for number in sorted({(place + side) // 2 for place in wanted for side in (0, 1)})
             if 0 <= number * block_words < len(words)
         ]
 
     words = (text.split() for text in texts.cast(pa.binary()).to_pylist())
     block_type = pa.struct({"number": pa.int32(), "block": pa.string()})
-    return pa.array(map(blocks, words, numbers.to_pylist()), pa.list_(block_type))
+    return pa.array(map(blocks, words, places.to_pylist()), pa.list_(block_type))
 
 
 def _parse_blocks(blocks: pa.Array, references: pa.Array, min_words: int) -> pa.Array:

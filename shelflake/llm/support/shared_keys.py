@@ -41,12 +41,15 @@ class _Postings(NamedTuple):
         return _Postings(*(column[rows] for column in self))
 
 
-def link_shared_keys(documents: DataFrame, find_keys: KeyFinder, expected_keys: Column) -> DataFrame:
+def link_shared_keys(
+    documents: DataFrame, find_keys: KeyFinder, expected_keys: Column, version: Column | None = None
+) -> DataFrame:
     """Link parts of documents (``doc_id``, ``tag``) to earlier parts (``source_id``, ``source_tag``) with a same key.
 
     For each key of a part that a document with a smaller id has too, the part is linked to a part of such a document
     with that key. Every part that shares a key with any other is at one end of some link. Documents without an id
     take no part. ``expected_keys`` estimates the keys of a document, which decides the number of shards.
+    ``version`` tells apart the texts of one id, and is by default their hash.
     """
     indexed = documents.where(F.col("doc_id").isNotNull())
     total = indexed.agg(F.sum(expected_keys)).first()[0] or 0
@@ -61,7 +64,8 @@ def link_shared_keys(documents: DataFrame, find_keys: KeyFinder, expected_keys:
         for chunk in _chunks(map(post, in_slices(batches))):
             yield _parcels(*_combine(chunk), shards)
 
-    texts = indexed.select(document_id(), text_version().alias("version"), whole_text().alias("text"))
+    version = text_version() if version is None else version
+    texts = indexed.select(document_id(), version.alias("version"), whole_text().alias("text"))
     # A task that runs again after the loss of an executor must cut the same chunks, whatever order its rows come in.
     texts = texts.sortWithinPartitions("doc_id", "version")
     parcels = texts.mapInArrow(send, from_arrow_schema(_PARCELS)).repartitionById(min(shards, MAX_TASKS), "shard")

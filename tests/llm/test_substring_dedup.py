@@ -1,15 +1,16 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelflake.llm.queries import DEDUPLICATED_PASSAGES_SQL, deduplicated_passages
-from shelflake.llm.substring_dedup import long_factors, remove_repeated_passages
+from shelflake.llm.substring_dedup import anchor_keys, long_factors, remove_repeated_passages
 from shelflake.llm.support import shared_keys
 from shelflake.llm.support.arrays import owners_of
 from shelflake.llm.support.words import split_words
-from tests.llm.corpus import frame, prose, run_sql
+from tests.llm.corpus import frame, prose, run_sql, sentence
 from tests.support import assert_same_rows, executed_plans, shuffled_bytes, tuples
 
 
@@ -50,6 +51,30 @@ def test_a_passage_in_every_document_is_combined_before_the_one_shuffle_of_the_i
     assert sum("Exchange" in line and "shard" in line for plan in plans for line in plan.splitlines()) == 1
 
 
+@pytest.mark.parametrize(("min_words", "block_words"), [(13, 16), (13, 1), (1, 4)])
+def test_a_shortest_passage_is_found_wherever_it_lies_in_its_blocks(spark, min_words, block_words):
+    def around(passage, doc_id, lead):
+        own = [f"own{doc_id}-{place}" for place in range(lead + doc_id % 3)]
+        return doc_id, " ".join(own[:lead] + passage + own[lead:])
+
+    rows, expected = [], []
+    for number in range(20 * 20):
+        passage = [f"shared{number}-{place}" for place in range(min_words)]
+        source_lead, lead = divmod(number, 20)
+        rows += [around(passage, 2 * number, source_lead), around(passage, 2 * number + 1, lead)]
+        expected += [[], [{"start": lead, "end": lead + min_words}]]
+    cut = remove_repeated_passages(frame(spark, rows), min_words, block_words)
+    assert [spans for _, spans in tuples(cut, "doc_id", "removed_spans")] == expected
+
+
+def test_anchors_are_sparse_and_neighbouring_blocks_do_not_share_them():
+    keys, owners, places = anchor_keys(pa.array(["", "too short", sentence(random.Random(1), 20_000)]), 13, 256)
+    assert len(set(keys)) == len(keys) < 0.3 * 20_000
+    assert set(owners) == {2}
+    assert set(places // 2) == set(range(79))
+    assert not len(anchor_keys(pa.array(["", "too short"]), 13, 256)[0])
+
+
 def test_a_match_that_straddles_two_factors_is_found():
     block, reference = b" a b c d e ", b" a b c d x c d e "
     assert list(long_factors(block, range(0, 11, 2), reference, [0, 1, 2], 3)) == [(0, 4), (2, 5)]
