@@ -118,19 +118,18 @@ def cut_to_fit(piece: Piece, limits: Limits) -> Iterator[Piece]:
 
 def fill_sequences(pool: Sequence[Piece], limits: Limits, max_gap: int | None = None) -> Iterator[list[Piece]]:
     """Place all pieces of a pool. Demands and free room are both measured as shares of their limit."""
-    waiting = list(pool)
+    waiting = dict(enumerate(pool))
     capacity = np.array(astuple(limits), np.float64)
-    demands = np.array([piece.demand() for piece in waiting], np.float64).T.copy()
+    demands = np.array([piece.demand() for piece in pool], np.float64).T.copy()
     while waiting:
         free, sequence = capacity.copy(), []
         while waiting and free[0] and free[1]:
-            tokens, _, loss_tokens = open_demands = demands[:, : len(waiting)]
+            tokens, is_waiting, loss_tokens = demands
             room = np.minimum(free[0], tokens - loss_tokens + free[2])
-            scores = (free / capacity**2) @ open_demands * (tokens <= room)
+            scores = (free / capacity**2) @ demands * (tokens <= room)
             if scores[best := scores.argmax()] > 0:
-                piece, waiting[best], demands[:, best] = waiting[best], waiting[-1], open_demands[:, -1]
-                waiting.pop()
-            elif max_gap is not None and room[best := room.argmax()] > max_gap:
+                piece, demands[:, best] = waiting.pop(best), 0
+            elif max_gap is not None and (room := room * is_waiting)[best := room.argmax()] > max_gap:
                 piece, waiting[best] = waiting[best].cut(int(room[best]))
                 demands[:, best] = waiting[best].demand()
             else:

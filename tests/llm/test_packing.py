@@ -103,3 +103,9 @@ def test_an_oversized_example_is_cut_at_whichever_limit_comes_first():
         (180, 50, 1, 50),
         (230, 20, 1, 20),
     ]
+
+
+def test_of_pieces_that_fit_equally_well_the_earlier_wins():
+    pool = [Piece(doc_id, 4, 0, np.zeros(4), 2) for doc_id in range(7)]
+    sequences = fill_sequences(pool, Limits(tokens=12, segments=8, loss_tokens=12))
+    assert [[piece.doc_id for piece in sequence] for sequence in sequences] == [[0, 1, 2], [3, 4, 5], [6]]
