@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NumericType, StructField
 
 from shelflake.workspace import materialize
 
@@ -16,9 +17,18 @@ _MAX_LISTED_KEYS = 32
 
 
 def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
-    """Return all of ``rows`` if they are few enough to broadcast, else None."""
-    head = rows.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES else None
+    """Return all of ``rows`` if they are small enough to broadcast, else None.
+
+    A row that is wider than its share of the allowed bytes at first sends only its size, so that measuring a
+    table never fetches more than is allowed. If such rows turn out to fit, a second pass brings them.
+    """
+    size = sum(map(_bytes_of, rows.schema))
+    is_narrow = size <= MAX_BROADCAST_BYTES // (max_rows + 1)
+    values = (F.when(is_narrow, rows[name]).alias(name) for name in rows.columns)
+    head = rows.select(*values, size.alias("_bytes"), is_narrow.alias("_is_narrow")).limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head["_bytes"].to_numpy().sum() > MAX_BROADCAST_BYTES:
+        return None
+    return head.select(rows.columns) if head["_is_narrow"].to_numpy().all() else rows.limit(max_rows).toArrow()
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
@@ -48,14 +58,17 @@ def join_small(
     let the scan of ``rows`` skip files. If not, it takes the shuffle.
     """
     table = fetch_if_small(small, max_rows)
-    if table is None:
-        return lookup(rows, small, on, how)
+    return lookup(rows, small, on, how) if table is None else join_fetched(rows, table, on, how)
+
+
+def join_fetched(rows: DataFrame, table: pa.Table, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join what ``fetch_if_small`` returned, without shuffling ``rows``."""
     if how == "left_anti" and not table.num_rows:
         return rows
     if how == "inner":
         for name in on:
             rows = rows.where(_is_among(F.col(name), pc.unique(table[name])))
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table, small.schema)), list(on), how)
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), list(on), how)
 
 
 def top_per_group(
@@ -87,6 +100,16 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
     return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
+def _bytes_of(field: StructField) -> Column:
+    """About how much room a value takes. Whatever is not made of numbers counts as its text."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, NumericType):
+        return F.lit(8)
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return F.coalesce(F.array_size(value), F.lit(0)).cast("long") * 8 + 4
+    return F.coalesce(F.octet_length(value.cast("string")), F.lit(0)).cast("long") + 4
+
+
 def _is_among(column: Column, values: pa.Array) -> Column:
     """A filter that a scan can apply, and that passes at least the given values."""
     if len(values) <= _MAX_LISTED_KEYS:
