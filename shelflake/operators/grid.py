@@ -53,8 +53,7 @@ def page_digest() -> dict[str, Column]:
 def walk_pages(targets: DataFrame, pages: DataFrame) -> DataFrame:
     """Add each grid target's landing ``url``, ``total_pages``, ``pages_read`` and ``stop_reason``."""
     landings = targets.where(is_profile(GRID)).withColumn("url", listing_url())
-    walks = landings.join(pages.select(*PAGE_KEY, "total_pages"), list(PAGE_KEY), "left")
-    walks = walks.join(_first_bad_pages(pages), list(PAGE_KEY), "left")
+    walks = landings.join(_walk_limits(pages), list(PAGE_KEY), "left")
 
     total_pages, good_pages = F.col("total_pages"), F.coalesce(F.col("bad_page") - 1, F.lit(0))
     stop_reason = (
@@ -100,33 +99,47 @@ def extract(targets: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def _is_numbered_page() -> Column:
+    return F.col("grid_cards").isNotNull() & F.col("url").rlike(_NUMBERED_URL)
+
+
+def _landing_url() -> Column:
+    return F.regexp_extract("url", _NUMBERED_URL, 1).alias("url")
+
+
+def _page_no() -> Column:
+    return F.regexp_extract("url", _NUMBERED_URL, 2).try_cast("int")
+
+
 def _numbered_pages(pages: DataFrame) -> DataFrame:
     """The usable numbered pages, under the ``url`` of their landing page."""
-    return pages.where(F.col("grid_cards").isNotNull() & F.col("url").rlike(_NUMBERED_URL)).select(
-        "brand",
-        "crawl_date",
-        F.regexp_extract("url", _NUMBERED_URL, 1).alias("url"),
-        F.regexp_extract("url", _NUMBERED_URL, 2).try_cast("int").alias("page_no"),
-        "grid_cards",
-    )
+    numbered = pages.where(_is_numbered_page())
+    return numbered.select("brand", "crawl_date", _landing_url(), _page_no().alias("page_no"), "grid_cards")
 
 
-def _first_bad_pages(pages: DataFrame) -> DataFrame:
-    """Find the first missing, failed or empty page behind each landing page.
+def _walk_limits(pages: DataFrame) -> DataFrame:
+    """In one pass, each landing page's ``total_pages`` and the first missing, failed or empty page behind it.
 
-    It is page 1, a usable page or the successor of one. Looking only at those keeps the work in proportion to
+    That is page 1, a usable page or the successor of one. Looking only at those keeps the work in proportion to
     what was captured, whatever page count a landing page claims, and needs no window over a category.
     """
-    page_no, wanted = F.col("page_no"), F.col("wanted")
-    candidates = _numbered_pages(pages).withColumn("wanted", F.explode(F.array(F.lit(1), page_no, page_no + 1)))
-    candidates = candidates.groupBy(*PAGE_KEY, wanted).agg(
-        F.max(F.when(wanted == page_no, F.size("grid_cards"))).alias("cards")
-    )
-    is_empty = F.col("cards").eqNullSafe(0)
+    unknown, wanted = F.lit(None).cast("int"), F.col("wanted")
+
+    def mention(url: Column, page_no: Column, cards: Column = unknown, total_pages: Column = unknown) -> Column:
+        return F.struct(url, page_no.alias("wanted"), cards.alias("cards"), total_pages.alias("total_pages"))
+
+    as_landing = mention(F.col("url"), F.lit(1), total_pages=F.col("total_pages"))
+    as_numbered = mention(_landing_url(), _page_no(), F.size("grid_cards")), mention(_landing_url(), _page_no() + 1)
+    mentions = F.when(_is_numbered_page(), F.array(as_landing, *as_numbered)).otherwise(F.array(as_landing))
+    candidates = pages.where(F.col("total_pages").isNotNull()).select("brand", "crawl_date", F.inline(mentions))
+
+    total_pages, is_empty = F.max("total_pages").alias("total_pages"), F.col("cards").eqNullSafe(0)
+    bad_page = F.when(F.col("cards").isNull() | is_empty, wanted)
     return (
-        candidates.where(F.col("cards").isNull() | is_empty)
+        candidates.groupBy(*PAGE_KEY, wanted)
+        .agg(total_pages, F.max("cards").alias("cards"))
         .groupBy(*PAGE_KEY)
-        .agg(F.min(wanted).alias("bad_page"), F.min_by(is_empty, wanted).alias("bad_page_is_empty"))
+        .agg(total_pages, F.min(bad_page).alias("bad_page"), F.min_by(is_empty, bad_page).alias("bad_page_is_empty"))
     )
 
 
