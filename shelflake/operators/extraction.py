@@ -5,6 +5,7 @@ to a small *digest*. Picking the final attempt, following links and walking page
 """
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,10 @@ from shelflake.sources.lake import drop_key
 
 _PAGE_DIGESTS = {TILE: tile.page_digest, FEED: feed.page_digest, GRID: grid.page_digest}
 
+# Together they bound the broadcast list of retried pages, at 16 MB.
+_MAX_RETRIED_PAGES = 16_384
+_MAX_ADDRESS_BYTES = 1_024
+
 _RECORD_COLUMNS = (*SELECTION_KEY, "profile", "category", "record_order", "id", *PRODUCT_FIELDS)
 _PROFILE_COLUMNS = {
     TILE: ("card_pos", "sizes"),
@@ -33,6 +38,24 @@ def digest_responses(responses: DataFrame, storefronts: DataFrame, profiles: Seq
     return with_profile(responses, storefronts.where(is_profile(*profiles))).select(*PAGE_KEY, "response_id", *digest)
 
 
+def attempts_per_page(responses: DataFrame) -> dict[date, float]:
+    """For each day on which anything was captured, about how often its average page was fetched."""
+    pages = F.approx_count_distinct(F.xxhash64("brand", "url"), rsd=0.1)
+    return dict(responses.groupBy("crawl_date").agg(F.count("*") / pages).collect())
+
+
+def thin_out_retries(responses: DataFrame, max_pages: int = _MAX_RETRIED_PAGES) -> DataFrame:
+    """Drop the earlier attempts at the most retried pages, so that a storm of retries is not parsed.
+
+    Those pages are found without reading a body. Attempts at all others stay, for ``final_attempts`` to decide.
+    """
+    pages = responses.groupBy(*PAGE_KEY).agg(F.count("*").alias("attempts"), F.max("response_id").alias("last_id"))
+    retried = pages.where((F.col("attempts") > 1) & (F.octet_length(F.concat("brand", "url")) <= _MAX_ADDRESS_BYTES))
+    most_retried = retried.orderBy(F.desc("attempts")).limit(max_pages).drop("attempts")
+    marked = responses.join(F.broadcast(most_retried), list(PAGE_KEY), "left")
+    return marked.where(F.col("last_id").isNull() | (F.col("response_id") == F.col("last_id"))).drop("last_id")
+
+
 def final_attempts(responses: DataFrame) -> DataFrame:
     """Keep the last attempt at each page, even where an earlier one went better."""
     values = F.struct(*(name for name in responses.columns if name not in PAGE_KEY))

@@ -12,6 +12,7 @@ from shelflake.errors import NoInputError
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.extraction import (
     as_listings,
+    attempts_per_page,
     crawl_frontier,
     digest_responses,
     extract_records,
@@ -19,18 +20,23 @@ from shelflake.operators.extraction import (
     latest_per_object,
     request_outcomes,
     requested_records,
+    thin_out_retries,
 )
+from shelflake.operators.grid import PAGE_PARAMETER
 from shelflake.operators.targets import (
+    ALL,
     SELECTION_KEY,
     CrawlConfig,
     all_targets,
     crawl_days,
     on_crawl_days,
+    planned_fetches,
     selected_targets,
     validate_requests,
 )
 from shelflake.profiles import PROFILES, is_profile
-from shelflake.scaling import join_small
+from shelflake.scaling import fetch_if_small, join_fetched, join_small
+from shelflake.schema import PAGE_KEY
 from shelflake.sources.formats import Written
 from shelflake.sources.lake import has_key
 from shelflake.sources.zones import as_text, from_file_layout, to_file_layout
@@ -39,6 +45,10 @@ from shelflake.workspace import materialize
 _log = logging.getLogger(__name__)
 
 REQUEST_COLUMNS = ("object_key", "request_id")
+_CRAWL_KEY = ("brand", "crawl_date")
+
+# From this many attempts per page on, finding the superseded ones is worth a pass over the addresses.
+_STORM_ATTEMPTS = 1.5
 
 
 @dataclass(frozen=True)
@@ -55,6 +65,24 @@ def final_pages(responses: DataFrame, config: CrawlConfig, profiles: Sequence[st
     return materialize(final_attempts(digest_responses(responses, config.storefronts, profiles)))
 
 
+def needed_pages(responses: DataFrame, config: CrawlConfig, targets: DataFrame) -> DataFrame:
+    """Like ``final_pages``, but of a brand that is asked for single categories, only what those lead to is parsed.
+
+    If their addresses are too many to broadcast, its whole day is parsed instead, so that no body is shuffled.
+    The records are the same either way.
+    """
+
+    def whole_days(crawls: DataFrame) -> DataFrame:
+        return final_pages(thin_out_retries(join_small(responses, crawls, _CRAWL_KEY)), config)
+
+    complete = targets.where(F.col("selector") == ALL).select(*_CRAWL_KEY).distinct()
+    single = join_small(targets, complete, _CRAWL_KEY, "left_anti")
+    followed = None if single.isEmpty() else _follow_links(responses, config, single)
+    if followed is None:
+        return whole_days(targets.select(*_CRAWL_KEY).distinct())
+    return followed.unionByName(whole_days(complete))
+
+
 def extract_catalog(
     house: Lakehouse,
     config: CrawlConfig,
@@ -66,9 +94,7 @@ def extract_catalog(
 
     A failed page only lacks its records. A drop without any is reported, and its folder is left as it was.
     """
-    if day:
-        responses = responses.where(F.col("crawl_date") == day)
-    days = [day] if day else crawl_days(responses)
+    responses, days = _worth_parsing(responses, day)
     pages = final_pages(responses, config, profiles)
     records = materialize(extract_records(all_targets(config, days), config.size_facets, pages, profiles))
     if records.isEmpty():
@@ -93,8 +119,7 @@ def serve_requests(house: Lakehouse, config: CrawlConfig, responses: DataFrame,
     requests = materialize(validate_requests(requests, config))
     selections = requests.where(F.col("rejection").isNull()).select(*SELECTION_KEY).distinct()
     targets = materialize(selected_targets(config, selections))
-    wanted = join_small(responses, targets.select("brand", "crawl_date").distinct(), ["brand", "crawl_date"])
-    records = materialize(extract_records(targets, config.size_facets, final_pages(wanted, config)))
+    records = materialize(extract_records(targets, config.size_facets, needed_pages(responses, config, targets)))
     outcomes = materialize(request_outcomes(requests, records))
 
     if days := crawl_days(records):
@@ -113,10 +138,8 @@ def find_requested(house: Lakehouse, object_key: str) -> DataFrame:
 
 def next_fetches(config: CrawlConfig, responses: DataFrame, day: date | None = None) -> DataFrame:
     """What the crawl of one day, even one without any response yet, or of every captured day still has to fetch."""
-    if day:
-        responses = responses.where(F.col("crawl_date") == day)
-    targets = all_targets(config, [day] if day else crawl_days(responses))
-    return crawl_frontier(targets, config.size_facets, final_pages(responses, config))
+    responses, days = _worth_parsing(responses, day)
+    return crawl_frontier(all_targets(config, days), config.size_facets, final_pages(responses, config))
 
 
 def land_listings(house: Lakehouse, listings: DataFrame) -> Written:
@@ -124,3 +147,26 @@ def land_listings(house: Lakehouse, listings: DataFrame) -> Written:
     if listings.isEmpty():
         raise NoInputError("There are no listings to land")
     return house.raw.write(as_text(listings))
+
+
+def _worth_parsing(responses: DataFrame, day: date | None) -> tuple[DataFrame, list[date]]:
+    """The responses of one day, or of all, without any storm of retries; and the days to extract."""
+    if day:
+        responses = responses.where(F.col("crawl_date") == day)
+    attempts = attempts_per_page(responses)
+    if max(attempts.values(), default=0) >= _STORM_ATTEMPTS:
+        responses = thin_out_retries(responses)
+    return responses, [day] if day else sorted(attempts)
+
+
+def _follow_links(responses: DataFrame, config: CrawlConfig, targets: DataFrame) -> DataFrame | None:
+    """Parse the targets' listings with their numbered pages, then the feeds and detail pages that those name."""
+    stem = F.substring_index("url", PAGE_PARAMETER, 1).alias("stem")
+    starts = fetch_if_small(planned_fetches(targets, config.size_facets).select(*_CRAWL_KEY, stem).distinct())
+    if starts is None:
+        return None
+    listings = final_pages(join_fetched(responses.select("*", stem), starts, starts.column_names), config)
+    links = fetch_if_small(crawl_frontier(targets, config.size_facets, listings).select(*PAGE_KEY).distinct())
+    if links is None:
+        return None
+    return listings.unionByName(final_pages(join_fetched(responses, links, PAGE_KEY), config))

@@ -8,15 +8,35 @@ from pyspark.sql import functions as F
 
 from shelflake.errors import NoInputError
 from shelflake.operators.cleaning import CleaningRules, clean_listings
-from shelflake.operators.targets import CrawlConfig
+from shelflake.operators.extraction import extract_records, final_attempts, thin_out_retries
+from shelflake.operators.targets import CrawlConfig, crawl_days, on_crawl_days, selected_targets
 from shelflake.plans import daily_run
 from shelflake.plans.by_key import check_file, run_requests
 from shelflake.plans.daily_run import run_brands
-from shelflake.plans.extraction import extract_catalog, find_requested, next_fetches, serve_requests
+from shelflake.plans.extraction import (
+    extract_catalog,
+    final_pages,
+    find_requested,
+    needed_pages,
+    next_fetches,
+    serve_requests,
+)
 from shelflake.queries import crawl
+from shelflake.sources.tables import Tables
 from shelflake.sources.zones import CsvZone
-from tests.small_crawl import CATEGORIES, PAGES, SIZE_FACETS, captured
-from tests.support import DAY, STOREFRONTS, assert_same_rows, listing, listings, table, tuples, write_tables
+from tests.odd_rows import odd_tables
+from tests.small_crawl import CATEGORIES, PAGES, SIZE_FACETS, TILE_DETAIL, captured
+from tests.support import (
+    DAY,
+    STOREFRONTS,
+    assert_same_rows,
+    executed_plans,
+    listing,
+    listings,
+    table,
+    tuples,
+    write_tables,
+)
 
 NEXT_DAY = DAY + timedelta(days=1)
 
@@ -155,4 +175,40 @@ def test_a_storm_of_retries_changes_nothing(spark, house, config):
     earlier_ids = F.explode(F.sequence(F.lit(-500), F.lit(-1)))
     retries = responses.withColumns({"response_id": earlier_ids, "body": F.lit("")})
     expected = extract_catalog(house, config, responses).records
-    assert_same_rows(extract_catalog(house, config, responses.union(retries).repartition(5)).records, expected)
+    with executed_plans(spark) as plans:
+        stormy = extract_catalog(house, config, responses.union(retries).repartition(5)).records
+    assert_same_rows(stormy, expected)
+    assert any("last_id" in plan for plan in plans)
+
+
+@pytest.mark.parametrize(("max_pages", "left"), [(len(PAGES), len(PAGES)), (1, 2 * len(PAGES) - 1)])
+def test_the_most_retried_pages_are_parsed_only_once(spark, max_pages, left):
+    storm = [row for number in range(100, 150) for row in captured({TILE_DETAIL: ""}, status=503, first_id=number)]
+    responses = table(spark, "responses", captured(PAGES) + captured(PAGES, first_id=20) + storm)
+    thinned = thin_out_retries(responses, max_pages)
+    assert thinned.count() == left
+    assert_same_rows(final_attempts(thinned), final_attempts(responses))
+
+
+@pytest.mark.parametrize(("max_bytes", "also_parsed"), [(1 << 25, ["fedo"]), (10, ["fedo", "grido", "tilo"])])
+def test_a_request_for_one_category_parses_only_its_pages(spark, config, monkeypatch, max_bytes, also_parsed):
+    monkeypatch.setattr("shelflake.scaling.MAX_BROADCAST_BYTES", max_bytes)
+    asked = [("tilo", DAY, "/road"), ("grido", DAY, "/court"), ("fedo", DAY, "all")]
+    others = {(brand, "https://other.example"): "" for brand, _, _ in asked}
+    targets = selected_targets(config, spark.createDataFrame(asked, "brand string, crawl_date date, selector string"))
+    pages = needed_pages(table(spark, "responses", captured(PAGES | others)), config, targets)
+    assert tuples(pages, "brand", "url") == sorted([*PAGES, *(key for key in others if key[0] in also_parsed)])
+
+
+@pytest.mark.parametrize("is_odd", [False, True])
+def test_following_links_gives_the_records_that_parsing_everything_does(spark, tmp_path, data_root, is_odd):
+    tables = Tables(spark, write_tables(tmp_path, **odd_tables(seed=1)) if is_odd else str(data_root / "sf0.01"))
+    config, responses = CrawlConfig.read(tables), tables.read("responses")
+    asked = on_crawl_days(config.categories.selectExpr("brand", "category AS selector"), crawl_days(responses))
+    targets = selected_targets(config, asked)
+    followed, expected = (
+        extract_records(targets, config.size_facets, pages)
+        for pages in (needed_pages(responses, config, targets), final_pages(responses, config))
+    )
+    assert not expected.isEmpty()
+    assert_same_rows(followed, expected)
