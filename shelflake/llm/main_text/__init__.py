@@ -5,27 +5,33 @@ substrings that occur on several distinct pages. Blocks covered by those are the
 in between are kept. Adverts and reader comments differ from page to page, and a host may have a single page, so what
 the markup itself declares as lying outside the article goes as well.
 
-A large host is dealt at random into groups of bounded size. Each is a fair sample of it, in which a template shows
-just as it does in the whole host.
+A large host is sorted in groups of bounded size. Their counts are summed over the host before any block is judged, so
+the text does not depend on how the pages were grouped.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelflake.llm.main_text.blocks import ARTICLE, OUTSIDE, page_blocks
-from shelflake.llm.main_text.suffix_array import pages_sharing
+from shelflake.llm.main_text.hosts import GROUP_BYTES, Stream, in_groups, in_portions, sum_substrings, template_places
 from shelflake.llm.support.arrays import owners_of, to_lists
 from shelflake.llm.support.documents import require, whole_text
-from shelflake.llm.support.words import split_words
-from shelflake.workspace import stage
+from shelflake.workspace import Stager, short_lived_stages, stage
 
-GROUP_PAGES = 128
-GROUP_BYTES = 8 << 20
+# Whether a block belongs to the template: no, only if its place mostly holds repeated text, or yes.
+_KEEP, _BY_PLACE, _DROP = range(3)
+_TEMPLATE_SHARE = 0.6
+
+_CARRIED = ("page_id", "url", "host", "group")
+_JUDGED = """host string, group long, blocks array<struct<text string, place long, verdict byte>>,
+    places array<struct<place long, words long, repeated long>>"""
 
 
 @dataclass(frozen=True)
@@ -55,20 +61,13 @@ def extract_main_text(
     line. A null or empty page has an empty text. Pages with the same content count as one page, so repeated rows do
     not erase each other. A page without a host is judged alone, and the id plays no part.
     """
-    hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    groups = F.ceil(F.greatest(F.count("*") / GROUP_PAGES, F.sum(F.octet_length("html")) / group_bytes))
-    large_hosts = stage(hosted.groupBy("host").agg(groups.alias("groups")).where("groups > 1"), "hosts")
-
-    parsed = hosted.select("page_id", "url", "host", page_blocks(whole_text("html")).alias("blocks"))
-    group = F.pmod(F.xxhash64("page_id", "url", "blocks.text"), F.coalesce("groups", F.lit(1)))
-    grouped = parsed.join(large_hosts, "host", "left").withColumn("group", group).drop("groups")
-
-    def strip_template(group: pa.Table) -> pa.Table:
-        texts, template_blocks = _main_texts(group["blocks"].combine_chunks(), bool(group["host"][0].as_py()), rule)
-        return pa.table([group["page_id"], group["url"], texts, template_blocks], schema.names)
-
-    schema = parsed.select("page_id", "url").schema.toNullable().add("text", "string").add("n_template_blocks", "long")
-    return grouped.groupBy("host", "group").applyInArrow(strip_template, schema)
+    size = F.coalesce(F.octet_length("html"), F.lit(0))
+    hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"), size.alias("size"))
+    texts = []
+    for portion in in_portions(hosted):
+        with short_lived_stages(pages.sparkSession) as hold:
+            texts.append(stage(_main_texts(portion, rule, group_bytes, hold), "texts"))
+    return reduce(DataFrame.union, texts)
 
 
 def host_of(url: Column) -> Column:
@@ -77,39 +76,76 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(F.lower(url), pattern, 1), F.lit(""))
 
 
-def _main_texts(pages: pa.Array, share_a_host: bool, rule: TemplateRule) -> tuple[pa.Array, pa.Array]:
-    blocks, page_of = pages.flatten(), owners_of(pc.list_value_length(pages).to_numpy())
-    may_stay = blocks.field("zone").to_numpy() != OUTSIDE
-
-    def joined(kept: np.ndarray) -> pa.Array:
-        texts = blocks.field("text").filter(kept).cast(pa.string())
-        return pc.binary_join(to_lists(texts, np.bincount(page_of[kept], minlength=len(pages))), "\n\n")
-
-    is_template = np.zeros(len(blocks), bool)
-    if share_a_host and len(blocks):
-        is_template = _find_template(blocks, page_of, joined(may_stay).dictionary_encode().indices.to_numpy(), rule)
-    return joined(may_stay & ~is_template), pa.array(np.bincount(page_of[is_template], minlength=len(pages)))
-
-
-def _find_template(blocks: pa.Array, page_of: np.ndarray, content_of: np.ndarray, rule: TemplateRule) -> np.ndarray:
-    """Which blocks belong to the template. ``content_of`` gives pages with the same content the same number."""
-    tags, texts = (blocks.field(name).cast(pa.string()) for name in ("tags", "text"))
-    stream = split_words(pc.binary_join_element_wise(tags, texts, " "))
-    block_of, sizes = stream.owners(), pc.count_substring(texts, " ").to_numpy() + 1
-    is_word = np.arange(len(block_of)) >= (stream.bounds[1:] - sizes)[block_of]
-    support = pages_sharing(stream.hashes(), page_of[block_of], content_of, rule.min_tokens)
+def _main_texts(pages: DataFrame, rule: TemplateRule, group_bytes: int, hold: Stager) -> DataFrame:
+    parsed = pages.withColumns({"blocks": page_blocks(whole_text("html")), "row": F.monotonically_increasing_id()})
+    content = F.xxhash64(F.filter("blocks", lambda block: block.zone != OUTSIDE)["text"])
+    grouped = in_groups(hold(parsed.drop("html").withColumn("content", content)), group_bytes, hold)
+    repeats = sum_substrings(grouped, rule.min_tokens, min(rule.min_pages, rule.article_pages), hold)
+
+    def with_ids(fields: str) -> StructType:
+        return StructType([*pages.select("page_id", "url").schema.toNullable(), *StructType.fromDDL(fields)])
+
+    def judge(group: pa.Table, sums: pa.Table) -> pa.Table:
+        blocks, places = _judge(group, sums, rule)
+        return pa.table({name: group[name] for name in _CARRIED} | {"blocks": blocks, "places": places})
+
+    groups = grouped.select(*_CARRIED, "host_pages", "content", "blocks").groupBy("group")
+    judged = hold(groups.cogroup(repeats.groupBy("group")).applyInArrow(judge, with_ids(_JUDGED)))
+    places = template_places(judged.select("host", "group", F.inline("places")), _TEMPLATE_SHARE, hold)
+    groups = judged.drop("host", "places").groupBy("group").cogroup(places.groupBy("group"))
+    return groups.applyInArrow(_strip_template, with_ids("text string, n_template_blocks long"))
+
+
+def _judge(group: pa.Table, sums: pa.Table, rule: TemplateRule) -> tuple[pa.Array, pa.Array]:
+    """Each page's blocks with their verdicts, and on the first page the word totals of all the group's places."""
+    pages = group["blocks"].combine_chunks()
+    blocks = pages.flatten()
+    verdicts, sizes, repeated = np.full(len(blocks), _KEEP), np.zeros(len(blocks)), np.zeros(len(blocks))
+    if group["host"][0].as_py() and len(blocks):
+        stream, host_pages = Stream(group), group["host_pages"][0].as_py()
+        if host_pages is None:
+            support, host_pages = stream.own_support(rule.min_tokens), len(group["content"].unique())
+        else:
+            support = stream.host_support(sums, rule.min_tokens)
+        sizes, (verdicts, repeated) = stream.sizes, _verdicts(stream, support, host_pages, rule)
+
+    texts = pc.if_else(blocks.field("zone").to_numpy() != OUTSIDE, blocks.field("text").cast(pa.string()), None)
+    judged = [texts, blocks.field("place"), verdicts.astype(np.int8)]
+    judged = pa.StructArray.from_arrays(judged, ["text", "place", "verdict"])
+    places, place_of = np.unique(blocks.field("place").to_numpy(), return_inverse=True)
+    totals = [np.bincount(place_of, words).astype(np.int64) for words in (sizes, repeated)]
+    totals = pa.StructArray.from_arrays([places, *totals], ["place", "words", "repeated"])
+    on_first_page = len(places) * (np.arange(len(pages)) == 0)
+    return to_lists(judged, pc.list_value_length(pages).to_numpy()), to_lists(totals, on_first_page)
+
+
+def _verdicts(stream: Stream, support: np.ndarray, host_pages: int, rule: TemplateRule) -> tuple[np.ndarray, ...]:
+    """The verdict on each block, and how many of its words are repeated."""
+    page_of, sizes = stream.page_of, stream.sizes
 
     def covered_words(pages: float) -> np.ndarray:
-        return np.bincount(block_of, is_word & (support >= pages))
+        return np.bincount(stream.block_of, stream.is_word & (support >= pages))
 
     repeated = covered_words(rule.min_pages)
-    place_of = blocks.field("place").dictionary_encode().indices.to_numpy()
-    is_template_place = np.bincount(place_of, repeated) >= 0.6 * np.bincount(place_of, sizes)
-    is_everywhere = covered_words(max(rule.article_pages, rule.article_share * (content_of.max() + 1))) >= 0.9 * sizes
+    is_everywhere = covered_words(max(rule.article_pages, rule.article_share * host_pages)) >= 0.9 * sizes
 
-    in_article = blocks.field("zone").to_numpy() == ARTICLE
+    in_article = stream.blocks.field("zone").to_numpy() == ARTICLE
     # An article of which hardly anything is unique is a near copy, and that is for deduplication to deal with.
     article_sizes = sizes * in_article
     is_copy = np.bincount(page_of, article_sizes * ~is_everywhere) < 0.2 * np.bincount(page_of, article_sizes)
-    around_article = is_everywhere | (is_template_place[place_of] & (repeated >= 0.5 * sizes))
-    return np.where(in_article, is_everywhere & ~is_copy[page_of], around_article)
+    is_template = is_everywhere & ~(in_article & is_copy[page_of])
+    return np.select([is_template, ~in_article & (repeated >= 0.5 * sizes)], [_DROP, _BY_PLACE], _KEEP), repeated
+
+
+def _strip_template(group: pa.Table, places: pa.Table) -> pa.Table:
+    pages = group["blocks"].combine_chunks()
+    blocks, page_of = pages.flatten(), owners_of(pc.list_value_length(pages).to_numpy())
+    verdicts = blocks.field("verdict").to_numpy()
+    in_template_place = np.isin(blocks.field("place").to_numpy(), places["place"].to_numpy())
+    is_template = (verdicts == _DROP) | ((verdicts == _BY_PLACE) & in_template_place)
+
+    kept = blocks.field("text").is_valid().to_numpy(zero_copy_only=False) & ~is_template
+    texts = blocks.field("text").filter(kept).cast(pa.string())
+    texts = pc.binary_join(to_lists(texts, np.bincount(page_of[kept], minlength=len(pages))), "\n\n")
+    counts = np.bincount(page_of[is_template], minlength=len(pages))
+    return pa.table({"page_id": group["page_id"], "url": group["url"], "text": texts, "n_template_blocks": counts})

@@ -30,14 +30,36 @@ def pages_sharing(tokens: np.ndarray, page_of: np.ndarray, content_of: np.ndarra
 
     ``page_of`` numbers the page of each token, in ascending order. Pages equal in ``content_of`` count once.
     """
-    ends = np.cumsum(np.bincount(page_of))[page_of]
-    suffixes, intervals = suffix_array(tokens, ends, length)
-    sightings = np.sort(intervals * len(content_of) + content_of[page_of[suffixes]])
-    pages = np.bincount(sightings[starts_run(sightings)] // len(content_of))
-
+    suffixes, intervals, pages = _counted_intervals(tokens, page_of, content_of, length)
     from_here = np.zeros(len(tokens), np.int64)
-    from_here[suffixes] = np.where(suffixes + length <= ends[suffixes], pages[intervals], 0)
+    from_here[suffixes] = pages[intervals]
+    return most_around(from_here, length)
+
+
+def count_substrings(
+    tokens: np.ndarray, page_of: np.ndarray, content_of: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct substring of ``length`` tokens, one of its starts and the number of its distinct pages."""
+    suffixes, intervals, pages = _counted_intervals(tokens, page_of, content_of, length)
+    is_first = starts_run(intervals)
+    return suffixes[is_first], pages[intervals[is_first]]
+
+
+def most_around(from_here: np.ndarray, length: int) -> np.ndarray:
+    """Given a count for the substring that starts at each token, the greatest of those that cover each token."""
     support = from_here.copy()
     for back in range(1, length):
         np.maximum(support[back:], from_here[:-back], out=support[back:])
     return support
+
+
+def _counted_intervals(
+    tokens: np.ndarray, page_of: np.ndarray, content_of: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted suffixes of ``length`` or more tokens, the interval of each, and every interval's distinct pages."""
+    ends = np.cumsum(np.bincount(page_of))[page_of]
+    suffixes, intervals = suffix_array(tokens, ends, length)
+    sightings = np.sort(intervals * len(content_of) + content_of[page_of[suffixes]])
+    pages = np.bincount(sightings[starts_run(sightings)] // len(content_of))
+    is_long = suffixes + length <= ends[suffixes]
+    return suffixes[is_long], intervals[is_long], pages

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,8 @@ _WHILE_STAGING = {
 # Row groups that stay small even if single rows are large, so that no reader or writer needs much memory.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "4"}
 
+Stager = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach. Only a local session may leave it unnamed."""
@@ -56,8 +60,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``materialize``, but as a compressed table: its readers skip columns, and the planner knows its size."""
+    return _stage_in(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[Stager]:
+    """Stage tables for the length of a block, in a folder that is made for it and removed when it ends."""
+    folder = scratch_folder(spark, "steps")
+    try:
+        yield lambda rows: _stage_in(f"{folder}/{uuid.uuid4().hex}", rows)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _stage_in(folder: str, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
     options = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", **SMALL_ROW_GROUPS}
     with using_settings(spark, _WHILE_STAGING):
         rows.write.options(**options).parquet(f"{folder}/rows")

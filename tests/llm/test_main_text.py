@@ -59,6 +59,46 @@ def test_repetition_alone_reveals_a_template(spark, group_bytes):
     assert lone.startswith("Welcome")
 
 
+@pytest.mark.parametrize("group_bytes", [1 << 22, 10_000])
+def test_notices_on_few_pages_of_a_large_host_go(spark, group_bytes):
+    rng = random.Random(1)
+    notices, articles = [sentence(rng, 12) for _ in range(200)], [sentence(rng, 30) for _ in range(600)]
+    rows = [
+        (number, "//large.example", f"<div class=a>{notices[number % 200]}</div><div class=b>{article}</div>")
+        for number, article in enumerate(articles)
+    ]
+    found = extract_main_text(pages(spark, rows), group_bytes=group_bytes)
+    assert tuples(found, "page_id", "text", "n_template_blocks") == [(*row, 1) for row in enumerate(articles)]
+
+
+def test_the_grouping_of_a_host_changes_nothing(spark):
+    rng = random.Random(1)
+    quotes, twice, often = [sentence(rng, 10) for _ in range(25)], sentence(rng, 10), sentence(rng, 10)
+    bodies = [
+        f"<div class=a>{rng.choice(quotes)}</div><p>{sentence(rng, 30)}<p>{rng.choice(quotes)}<p>{often * (number > 9)}"
+        for number in range(60)
+    ]
+    # However many groups these copies fill, they are two distinct pages.
+    bodies += [f"<nav>{sentence(rng)}</nav><div class=c>{twice}</div><p>Part {number % 2}" for number in range(50)]
+    rows = [(number, "//a.example", body) for number, body in enumerate([*bodies, None, "", "<p>short"])]
+
+    whole, split = (
+        tuples(extract_main_text(pages(spark, rows), group_bytes=size), "page_id", "text", "n_template_blocks")
+        for size in (1 << 22, 300)
+    )
+    assert split == whole
+    assert sum(twice in text for _, text, _ in split) == 50
+    assert not any(often in text for _, text, _ in split)
+
+
+def test_hosts_stay_whole_when_taken_in_portions(spark, monkeypatch):
+    rng = random.Random(1)
+    articles = [sentence(rng, 30) for _ in range(30)]
+    rows = [(number, f"//{number // 6}.example", bare_page([text], number)) for number, text in enumerate(articles)]
+    monkeypatch.setattr("shelflake.llm.main_text.hosts.PORTION_BYTES", sum(len(page) for *_, page in rows) - 1)
+    assert tuples(extract_main_text(pages(spark, rows)), "page_id", "text") == list(enumerate(articles))
+
+
 def test_near_copies_keep_their_article_and_a_line_in_every_article_goes(spark):
     rng = random.Random(1)
     story, own = sentence(rng, 80), [sentence(rng, 30) for _ in range(8)]
