@@ -16,12 +16,12 @@ from shelflake.llm.support.words import text_bytes
 class LineRule:
     """When two lines count as the same. They are compared by code point, without white space at their ends.
 
-    Lines of fewer than ``min_chars`` characters, such as blank ones or a closing brace, never do. Other lines do if
-    they are equal, or if both have ``min_fuzzy_chars`` characters and lie within ``max_edits`` edits.
+    Lines of fewer than ``min_chars`` characters, by default only the blank ones, never do. Other lines do if they are
+    equal, or if both have ``min_fuzzy_chars`` characters and lie within ``max_edits`` edits.
     """
 
     max_edits: int = 3
-    min_chars: int = 10
+    min_chars: int = 1
     min_fuzzy_chars: int = 32
 
     def __post_init__(self) -> None:

@@ -84,9 +84,14 @@ def test_lines_of_one_template_are_not_all_compared_with_each_other(spark, monke
     assert sum(tile_rows) < 35 * len(rows)
 
 
-def test_short_lines_stay_and_white_space_at_the_ends_is_ignored(spark):
+def test_short_lines_stay_only_on_request_and_white_space_at_the_ends_is_ignored(spark):
     rows = [(1, "}\n\na longer line\r\n}\n\n  a longer line"), (2, "a longer line"), (3, "a longer lime")]
     assert tuples(remove_repeated_lines(frame(spark, rows)), "doc_id", "text") == [
+        (1, "}\n\na longer line\r\n"),
+        (2, ""),
+        (3, "a longer lime"),
+    ]
+    assert tuples(remove_repeated_lines(frame(spark, rows), LineRule(min_chars=10)), "doc_id", "text") == [
         (1, "}\n\na longer line\r\n}\n"),
         (2, ""),
         (3, "a longer lime"),
