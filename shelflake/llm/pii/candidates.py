@@ -10,7 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from shelflake.llm.pii.gazetteers import FAMILY_NAMES, GIVEN_NAMES, KEY_PREFIXES, SECRET_NAMES, STREET_TYPES, TITLES
+from shelflake.llm.pii.gazetteers import (
+    CUES,
+    FAMILY_NAMES,
+    GIVEN_NAMES,
+    KEY_PREFIXES,
+    SECRET_NAMES,
+    STREET_TYPES,
+    TITLES,
+)
 from shelflake.llm.support.arrays import bounds_of, owners_of
 from shelflake.llm.support.documents import sliced_udf
 
@@ -75,6 +83,8 @@ class _Rule(NamedTuple):
 _WORD = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,30}"
 _NAME = rf"(?:[A-Z]\. )?(?:O'|Mc)?{_WORD}(?:-{_WORD})?"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.?"
+_NAME_CUE = rf"(?i:{'|'.join(CUES['name'].split())})(?:[.,:][ \t]*+|[ \t]++)"
+_PAIR = rf"{_NAME} {_NAME}\b"
 _AT, _DOT = (rf"(?: ?[\[({{]{word}[\])}}] ?| {word} )" for word in ("at", "dot"))
 _SECRET_NAME = rf"(?i:{'|'.join(SECRET_NAMES)})[\"']? ?[:=]"
 _KEY_PREFIX = f"(?:{'|'.join(KEY_PREFIXES)})"
@@ -122,6 +132,8 @@ _LOOSE_RULES = (
     _Rule("name", f"{_TITLE} |ame is |ame: ", rf"\b(?:{_TITLE}|[Nn]ame is|[Nn]ame:) ({_NAME}(?: {_NAME})?)\b"),
     _Rule("name", _CAPITALS, rf"\b(?=[A-Z])((?:{'|'.join(GIVEN_NAMES)}) {_NAME})\b"),
     _Rule("name", _CAPITALS, rf"\b({_WORD} (?:{'|'.join(FAMILY_NAMES)}))\b"),
+    # Of several cues in a row, the name follows the last.
+    _Rule("name", _CAPITALS, rf"\b{_NAME_CUE}(?!{_NAME_CUE}{_PAIR})({_PAIR})"),
 )
 
 

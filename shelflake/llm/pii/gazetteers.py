@@ -54,5 +54,8 @@ CUES = {
     "name": " ".join([*TITLES, "name named dear signed regards sincerely contact patient"]),
 }
 
+# The cues for a name that announce a place or a body as readily as a person.
+BODY_CUES = "contact named".split()
+
 # Words that announce a number that is about a thing.
 COUNTER_CUES = "order invoice tracking serial isbn sku part model version release build ticket ref reference".split()

@@ -72,6 +72,9 @@ def is_announced(span: Column) -> Column:
     cues = {kind: rf"(?iu)(?<!\p{{L}}){_any_of(words.split())}(?!\p{{L}})" for kind, words in gazetteers.CUES.items()}
     has_cue = _matches(span, "before", cues)
     is_about_a_thing = span.before.rlike(rf"(?i)\b{_any_of(gazetteers.COUNTER_CUES)}(?: no| number| id)?\W*$")
+    names_a_body = span.value.rlike(_IMPERSONAL["name"]) & ~span.value.rlike(_LISTED["name"])
+    has_body_cue = _matches(span, "before", {"name": rf"(?i)\b{_any_of(gazetteers.BODY_CUES)}\W*$"})
+    is_about_a_thing |= has_body_cue & names_a_body
     return vote(has_cue, is_about_a_thing | ((span.kind == "birth_date") & ~has_cue))
 
 
