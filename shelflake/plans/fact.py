@@ -1,5 +1,6 @@
 """Jobs that build days of the fact table."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -21,6 +22,10 @@ from shelflake.sources.lake import day_prefix, of_day, raw_files
 from shelflake.sources.lake_folder import read_lake_folder
 from shelflake.workspace import stage
 
+# Days that are not gathered get one file from each task. Beyond a month, fewer files are worth the shuffle.
+MAX_OPEN_DAYS = 31
+_ROWS_PER_WRITING_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class FactBuild:
@@ -79,10 +84,13 @@ def build_day(
     return build.written
 
 
-def publish_days(house: Lakehouse, days: CandidateDays, replacing: DataFrame | None = None) -> FactBuild:
+def publish_days(
+    house: Lakehouse, days: CandidateDays, replacing: DataFrame | None = None, gather: bool = True
+) -> FactBuild:
     """Run the gate, write the days that pass and record the outcome of all.
 
     A day is replaced whole, or only in the drops ``replacing``, in which case its other brands stay as they are.
+    Without ``gather``, up to ``MAX_OPEN_DAYS`` are written unshuffled, which suits records that are evenly spread.
 
     The report has one row per calendar day, so it can be held in memory. It is stored last, so that it never
     vouches for a day whose rows are not in place yet.
@@ -90,20 +98,24 @@ def publish_days(house: Lakehouse, days: CandidateDays, replacing: DataFrame | N
     report = gate_days(days)
     verdicts = report.toArrow()
     passed = verdicts.filter(verdicts["overall"]).to_pylist()
+    written = Written(sum(day["row_count"] for day in passed), house.fact.path)
 
     if passed:
         records = days.records.where(F.col("snapshot_date").isin([day["snapshot_date"] for day in passed]))
         unknown_columns = {name for day in passed for name in day["unknown_columns"]}
         rows = to_fact_rows(records, unknown_columns)
+        open_days = 0 if gather or len(passed) > MAX_OPEN_DAYS else len(passed)
+        if open_days:
+            cores = house.spark.sparkContext.defaultParallelism
+            rows = rows.coalesce(max(cores, math.ceil(written.rows / _ROWS_PER_WRITING_TASK)))
         if replacing is not None:
             replaced = replacing.select("brand", to_dwid(F.col("snapshot_date")).alias("dwid"))
             earlier = house.fact.read_days(day["snapshot_date"] for day in passed)
             others = join_small(earlier, replaced, ["brand", "dwid"], "left_anti")
             rows = rows.unionByName(others, allowMissingColumns=True).fillna("")
-        house.fact.write_days(rows)
+        house.fact.write_days(rows, open_days)
     house.day_reports.upsert(house.spark.createDataFrame(verdicts, report.schema).coalesce(1))
 
-    written = Written(sum(day["row_count"] for day in passed), house.fact.path)
     rejected = {day["dwid"]: _failures(day["checks"]) for day in verdicts.to_pylist() if not day["overall"]}
     return FactBuild(sorted(day["dwid"] for day in passed), rejected, written)
 

@@ -47,7 +47,8 @@ def publish_catalog(
     listings = with_profile(listings, storefronts)
     cleaned = materialize(clean_listings(listings, rules))
     report, passed = gate_cleaned(house, listings.groupBy(*DROP_KEY).agg(F.count("*").alias("rows_in")), cleaned)
-    build = publish_days(house, CandidateDays.from_cleaned(passed, report), report.where(F.col("status") != "failed"))
+    replacing = report.where(F.col("status") != "failed")
+    build = publish_days(house, CandidateDays.from_cleaned(passed, report), replacing, gather=False)
     embedded = backfill(house, house.fact.read().where(on_days(build.published)), service, run_time=run_time)
 
     rows = F.col("rows_cleaned")

@@ -1,7 +1,7 @@
 """The published fact table: one row per day and product, as Parquet by year, month and day."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelflake.functions.audiences import to_genders
 from shelflake.schema import TABLE_SCHEMAS
+from shelflake.session import using_settings
 from shelflake.sources.files import Location, no_rows
 from shelflake.sources.formats import PARQUET, Written
 
@@ -18,6 +19,9 @@ LEADING_COLUMNS = ("dwid", *FACT_PARTITIONS, "brand")
 # Gender is published as the text that was delivered, like every other field but the prices.
 _PUBLISHED_SCHEMA = TABLE_SCHEMAS["fact_products"].replace("gender array<string>", "gender string")
 
+# What Parquet buffers for one file by default. The files that a task has open together share this room.
+_WRITER_BYTES = {"parquet.block.size": 128 << 20, "parquet.page.size": 1 << 20, "parquet.dictionary.page.size": 1 << 20}
+
 
 def on_day(day: date) -> Column:
     """Select one day of fact rows by the partition columns, so that no other day's files are opened."""
@@ -34,9 +38,18 @@ class FactTable:
     spark: SparkSession
     path: str
 
-    def write_days(self, rows: DataFrame) -> Written:
-        """Replace or add the days of ``rows``. Each day's folder is swapped in whole once it is complete."""
-        return PARQUET.write(_leading_first(rows), self.path, FACT_PARTITIONS, replace=True)
+    def write_days(self, rows: DataFrame, open_days: int = 0) -> Written:
+        """Replace or add the days of ``rows``. Each day's folder is swapped in whole once it is complete.
+
+        With ``open_days``, rows are not gathered and sorted by day: each task writes to that many files at once.
+        """
+        rows = _leading_first(rows)
+        if not open_days:
+            return PARQUET.write(rows, self.path, FACT_PARTITIONS, replace=True)
+        parquet = replace(PARQUET, write_options={name: str(size // open_days) for name, size in _WRITER_BYTES.items()})
+        # Spark goes back to sorting as soon as the limit is reached.
+        with using_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(open_days + 1)}):
+            return parquet.write(rows, self.path, FACT_PARTITIONS, replace=True, gather=False)
 
     def import_history(self, history: DataFrame) -> Written:
         """Take over days from a warehouse table in which gender is a list."""

@@ -8,6 +8,7 @@ from shelflake.errors import InvalidRequestError, NoInputError
 from shelflake.operators.cleaning import clean_listings
 from shelflake.plans.by_key import check_file, clean_file
 from shelflake.plans.cleaning import clean_drops, clean_lake
+from shelflake.plans.fact import MAX_OPEN_DAYS
 from shelflake.plans.publish import Publication, publish_catalog
 from shelflake.plans.quality import quarantine_listings
 from shelflake.profiles import with_profile
@@ -17,6 +18,7 @@ from tests.support import (
     NOON,
     STOREFRONTS,
     assert_same_rows,
+    executed_plans,
     fact_row,
     lake_object,
     listing,
@@ -166,6 +168,20 @@ def test_publishing_holds_back_one_drop_and_can_be_repeated(spark, house, storef
     assert_same_rows(house.embeddings.read(), embeddings)
 
 
+@pytest.mark.parametrize(("days", "is_gathered"), [(2, False), (MAX_OPEN_DAYS + 1, True)])
+def test_only_a_long_backfill_shuffles_cleaned_records_again(spark, house, storefronts, days, is_gathered):
+    odd = [{"id": "a", "subtitle": None}, {"id": "a"}, {"id": "b"}, {"id": ""}, {"id": None}]
+    dated = [DESCRIBED | row | {"snapshot_date": DAY + timedelta(days=day)} for day in range(days) for row in odd]
+    rows = [listing(number, **row) for number, row in enumerate(dated)]
+    with executed_plans(spark) as plans:
+        result = publish_catalog(house, storefronts, listings(spark, rows * 2))
+
+    assert result == Publication(2 * days, 0, 2 * days, 2, {})
+    assert tuples(house.fact.read(), "id", "subtitle") == [("a", "")] * days + [("b", "s")] * days
+    assert any("Exchange hashpartitioning(year" in plan for plan in plans) == is_gathered
+    assert any("Sort [year" in plan for plan in plans) == is_gathered
+
+
 @pytest.mark.parametrize("another_brand_passes", [True, False])
 def test_a_newly_held_brand_keeps_what_was_published_for_it(spark, house, storefronts, another_brand_passes):
     def publish(*rows):
