@@ -2,5 +2,5 @@
 
 Late rows always count in full, so no job has a watermark. Aggregates with few keys, or one key per product,
 live in Spark's state store. Where keys pile up day by day, the written table itself is the state, and a batch
-reads back only the days that it touches.
+reads back only the days that it touches. Last prices are a table too, so that a plain window can compare them.
 """

stream_price_changes: compare prices in a window, not in Python

Symptom: The stream took 4091 CPU seconds per GB to compare each price with the one before it.
Evidence: One stage called a pandas function for every product. It took 149 task seconds, and Python accounted for 3337 CPU seconds per GB.
Fix: A lag window compares each batch, and a table with one row per product remembers last prices across restarts. State in older checkpoints is not taken over, so start the stream in a new house.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1306 -> 295 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5512 -> 564 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 39 -> 7 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 1 GB of input CPU 1274 -> 253 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -1,11 +1,7 @@
 """Streams that feed the fact table, and that follow it."""
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelflake.lakehouse import Lakehouse
 from shelflake.operators.fact import CandidateDays, typed_lines
@@ -13,12 +9,13 @@ from shelflake.operators.pricing import has_real_price
 from shelflake.plans.fact import publish_days
 from shelflake.scaling import join_small
 from shelflake.schema import PRODUCT_KEY
-from shelflake.session import using_settings
 from shelflake.sources.lake import raw_files
-from shelflake.streaming.runner import STATE_ON_DISK, on_touched_days, run_available
+from shelflake.streaming.runner import on_touched_days, run_available
 from shelflake.workspace import materialize, stage
 
-_CHANGES = "brand string, id string, dwid string, previous_dwid string, old_price double, new_price double"
+_CHANGES = (
+    "brand string, id string, dwid string, previous_dwid string, old_price double, new_price double, change_rate double"
+)
 
 
 def ingest_drops(house: Lakehouse, objects: DataFrame) -> DataFrame:
@@ -47,24 +44,50 @@ def ingest_drops(house: Lakehouse, objects: DataFrame) -> DataFrame:
 def log_price_changes(house: Lakehouse, fact: DataFrame) -> DataFrame:
     """Append an event for each change of a sale price. Days must arrive whole and in order.
 
-    Each product's last price is Spark's keyed state, so a batch touches only the products that it lists.
+    The table ``last_prices`` remembers each product's last price. It is compacted after every batch, so that the next
+    one reads a single copy.
     """
-    prices = fact.where(has_real_price()).select(*PRODUCT_KEY, "dwid", "price_sale").groupBy(*PRODUCT_KEY)
-    changes = prices.applyInPandasWithState(
-        _price_changes, _CHANGES, "dwid string, price double", "append", GroupStateTimeout.NoTimeout
-    )
-    changes = changes.withColumn("change_rate", (F.col("new_price") - F.col("old_price")) / F.col("old_price"))
-    log = house.table_like("price_changes", changes, key=())
-    with using_settings(house.spark, STATE_ON_DISK):
-        # A replayed batch is computed even if the log has it, because the state only advances that way.
-        run_available(house, "price_states", changes, lambda rows, batch: log.upsert(materialize(rows), batch))
+    prices = fact.where(has_real_price()).select(*PRODUCT_KEY, "dwid", "price_sale")
+    log = house.table("price_changes", _CHANGES, key=())
+    last_prices = house.table_like("last_prices", prices, PRODUCT_KEY, compact_after=1)
+
+    def log_batch(arrived: DataFrame, batch: str) -> None:
+        steps = materialize(_price_steps(arrived))
+        # The log comes first, so that a batch that is replayed for it still finds the prices from before.
+        log.upsert(_price_changes(steps, last_prices.read()), batch)
+        last_prices.upsert(steps.where("is_last"), batch)
+
+    run_available(house, "price_states", prices, log_batch)
     return log.read()
 
 
-def _price_changes(product: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    prices = [state.get] if state.exists else []
-    prices += sorted(day for part in parts for day in zip(part["dwid"], part["price_sale"]))
-    state.update(prices[-1])
-    steps = zip(prices, prices[1:])
-    if changes := [(*product, dwid, before, old, new) for (before, old), (dwid, new) in steps if new != old]:
-        yield pd.DataFrame(changes, columns=[field.split()[0] for field in _CHANGES.split(", ")])
+def _price_steps(prices: DataFrame) -> DataFrame:
+    """Each product's first row, last row and changed rows in a batch, with the day and price of the row before."""
+    # Rows this narrow compress so well that adaptive execution would give each task far more of them to sort.
+    prices = prices.repartition(int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions")), *PRODUCT_KEY)
+    timeline = Window.partitionBy(*PRODUCT_KEY).orderBy("dwid", "price_sale")
+    steps = prices.withColumns(
+        {
+            "previous_dwid": F.lag("dwid").over(timeline),
+            "old_price": F.lag("price_sale").over(timeline),
+            "is_last": F.lead("price_sale").over(timeline).isNull(),
+        }
+    )
+    return steps.where(F.col("is_last") | F.col("old_price").isNull() | _is_change())
+
+
+def _price_changes(steps: DataFrame, last_prices: DataFrame) -> DataFrame:
+    """The events of a batch. Only a product's first row in it has to look up the remembered price."""
+    firsts = steps.where(F.col("old_price").isNull()).select(*PRODUCT_KEY, "dwid", "price_sale")
+    same_product = [F.col(f"firsts.{name}").eqNullSafe(F.col(f"known.{name}")) for name in PRODUCT_KEY]
+    resumed = firsts.alias("firsts").join(last_prices.alias("known"), same_product).select(
+        "firsts.*", F.col("known.dwid").alias("previous_dwid"), F.col("known.price_sale").alias("old_price")
+    )
+    changes = steps.where(F.col("old_price").isNotNull()).drop("is_last").unionByName(resumed).where(_is_change())
+    old, new = (F.nanvl(name, F.lit(None)) for name in ("old_price", "price_sale"))
+    return changes.withColumns({"old_price": old, "new_price": new, "change_rate": (new - old) / old})
+
+
+def _is_change() -> Column:
+    """A price of NaN equals no other, and is logged as null."""
+    return (F.col("price_sale") != F.col("old_price")) | F.isnan("price_sale")
