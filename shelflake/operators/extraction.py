@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.operators import feed, grid, tile
-from shelflake.operators.targets import SELECTION_KEY, planned_fetches
+from shelflake.operators.targets import ALL, SELECTION_KEY, planned_fetches
 from shelflake.profiles import FEED, GRID, PROFILES, TILE, is_profile, with_profile
-from shelflake.scaling import lookup
+from shelflake.scaling import join_small, lookup
 from shelflake.schema import PAGE_KEY, PRODUCT_FIELDS
 from shelflake.sources.lake import drop_key
 
@@ -117,8 +117,15 @@ def latest_per_object(outcomes: DataFrame) -> DataFrame:
 
 
 def requested_records(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """The records of each request's selection, up to its page limit."""
-    return _within_cap(lookup(records, requests, SELECTION_KEY, "inner"))
+    """The records of each request's selection, up to its page limit.
+
+    The largest selections are those of ``all``, which have only a few object keys per brand and day. Their records are
+    joined where they lie. Requests for single categories can be many, so their records take the shuffle.
+    """
+    is_whole = F.col("selector").eqNullSafe(ALL) & F.col("brand").isNotNull() & F.col("crawl_date").isNotNull()
+    whole = join_small(records.where(is_whole), requests.where(is_whole), SELECTION_KEY)
+    others = lookup(records.where(~is_whole), requests.where(~is_whole), SELECTION_KEY, "inner")
+    return _within_cap(others.unionByName(whole))
 
 
 def fetch_outcomes(targets: DataFrame, size_facets: DataFrame, responses: DataFrame) -> DataFrame:

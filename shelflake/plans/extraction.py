@@ -126,7 +126,7 @@ def serve_requests(house: Lakehouse, config: CrawlConfig, responses: DataFrame,
         landed = house.requested.read(F.col("snapshot_date").isin(days))
         landed = landed.groupBy("object_key").agg(F.max("request_id").alias("landed_id"))
         latest = latest_per_object(outcomes).join(landed, "object_key", "left")
-        latest = latest.where(F.col("request_id") >= F.coalesce("landed_id", "request_id"))
+        latest = materialize(latest.where(F.col("request_id") >= F.coalesce("landed_id", "request_id")))
         house.requested.upsert(to_file_layout(as_listings(requested_records(latest, records)), REQUEST_COLUMNS))
     return outcomes
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelflake.errors import NoInputError
 from shelflake.operators.cleaning import CleaningRules, clean_listings
-from shelflake.operators.extraction import extract_records, final_attempts, thin_out_retries
+from shelflake.operators.extraction import extract_records, final_attempts, requested_records, thin_out_retries
 from shelflake.operators.targets import CrawlConfig, crawl_days, on_crawl_days, selected_targets
 from shelflake.plans import daily_run
 from shelflake.plans.by_key import check_file, run_requests
@@ -22,6 +22,7 @@ from shelflake.plans.extraction import (
     serve_requests,
 )
 from shelflake.queries import crawl
+from shelflake.session import using_settings
 from shelflake.sources.tables import Tables
 from shelflake.sources.zones import CsvZone
 from tests.odd_rows import odd_tables
@@ -33,6 +34,7 @@ from tests.support import (
     executed_plans,
     listing,
     listings,
+    shuffled_bytes,
     table,
     tuples,
     write_tables,
@@ -212,3 +214,34 @@ def test_following_links_gives_the_records_that_parsing_everything_does(spark, t
     )
     assert not expected.isEmpty()
     assert_same_rows(followed, expected)
+
+
+def match_requests(spark, requests, records):
+    selection = "brand string, crawl_date date, selector string"
+    requests = spark.createDataFrame(requests, f"request_id int, {selection}, page_cap bigint")
+    records = spark.createDataFrame(records, f"id string, {selection}, page_no int")
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return tuples(requested_records(requests.coalesce(1), records), "request_id", "id")
+
+
+def test_records_of_whole_brands_meet_their_requests_without_a_shuffle(spark):
+    costs = []
+    for size in (1, 2_000):
+        records = [(f"p{number}", "tilo", DAY, "all", None) for number in range(size)]
+        before = shuffled_bytes(spark)
+        assert len(match_requests(spark, [(1, "tilo", DAY, "all", None)], records)) == size
+        costs.append(shuffled_bytes(spark) - before)
+    assert costs[1] == costs[0]
+
+
+def test_requests_keep_null_keys_repeated_records_and_page_limits(spark):
+    selections = [("grido", DAY, selector) for selector in ("all", "/court", "", None)]
+    selections += [("grido", None, "all"), (None, DAY, "all")]
+    requests = [(number, *selection, 1) for number, selection in enumerate(selections)]
+    cards = [("a", 1), ("a", 1), (None, 1), ("b", 2)]
+    records = [(card, *selection, page_no) for selection in selections for card, page_no in cards]
+
+    capped = [(number, card) for number in range(len(selections)) for card in (None, "a", "a")]
+    uncapped = [(9, card) for card in (None, "a", "a", "b")]
+    assert match_requests(spark, [*requests, (9, *selections[0], None)], records) == capped + uncapped
+    assert match_requests(spark, [], records) == []
